@@ -4,21 +4,28 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+import time
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
+from tickmood.schemas import TEXT, layout
 from tickmood.sources.datasets import TABLES, table_path
 
 START = datetime(2025, 3, 11)
 
+_LAST_HOUR = time.time() - 3600
+
 
 def at(minutes: float = 0, seconds: float = 0, days: int = 0) -> datetime:
     """A time relative to a midnight."""
@@ -38,6 +45,12 @@ def frame(spark: SparkSession, rows: Iterable[Mapping], schema: T.StructType) ->
     return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
+def evaluate(spark: SparkSession, expression: Column, values: Iterable, kind: T.DataType = TEXT) -> list:
+    """The expression's result for each of the values, which it finds in the column ``x``."""
+    rows = frame(spark, ({"x": value} for value in values), layout(x=kind))
+    return rows.coalesce(1).select(expression).toArrow().column(0).to_pylist()
+
+
 def write_dataset(folder: Path, **tables: Iterable[Mapping]) -> str:
     """A dataset folder with the given rows, in which all other tables are empty."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -46,6 +59,40 @@ def write_dataset(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def deliver(folder: Path, rows: Iterable[Mapping], schema: T.StructType) -> None:
+    """Add one file to a folder that is read as a stream, later than all before it."""
+    folder.mkdir(parents=True, exist_ok=True)
+    number = len(list(folder.glob("*.parquet")))
+    draft = folder / ".draft"
+    pq.write_table(arrow_table(rows, schema), draft)
+    os.utime(draft, (_LAST_HOUR + number,) * 2)
+    draft.rename(folder / f"{number:04d}.parquet")
+
+
+def in_parts(rows: Sequence[Mapping], count: int) -> list[Sequence[Mapping]]:
+    """The rows cut into consecutive parts."""
+    size = math.ceil(len(rows) / count)
+    return [rows[first : first + size] for first in range(0, len(rows), size)]
+
+
+class Stopped(Exception):
+    """Stands for the end of the process."""
+
+
+@contextmanager
+def stopping(owner: object, name: str, after: bool = False) -> Iterator[None]:
+    """Expect the block to be cut short at a call of ``owner.name``, before or ``after`` it does its work."""
+    original = getattr(owner, name)
+
+    def stop(*args, **kwargs) -> None:
+        if after:
+            original(*args, **kwargs)
+        raise Stopped("stopped on purpose")
+
+    with mock.patch.object(owner, name, stop), pytest.raises(Exception, match="stopped on purpose"):
+        yield
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as database:
         for name in TABLES:
@@ -87,5 +134,6 @@ def _close(got, wanted, tolerance: float) -> bool:
     if isinstance(got, (list, tuple)) and isinstance(wanted, (list, tuple)):
         return len(got) == len(wanted) and all(_close(a, b, tolerance) for a, b in zip(got, wanted))
     if isinstance(got, float) and isinstance(wanted, (int, float)):
-        return math.isclose(got, wanted, rel_tol=tolerance, abs_tol=tolerance) or (math.isnan(got) and math.isnan(wanted))
+        both_nan = math.isnan(got) and math.isnan(wanted)
+        return both_nan or math.isclose(got, wanted, rel_tol=tolerance, abs_tol=tolerance)
     return got == wanted

@@ -15,13 +15,17 @@ from tickmood.functions.columns import ColumnOrName, column, floor_div
 
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
+MINUTES_PER_HOUR = 60
 MINUTES_PER_DAY = 1440
 MICROS_PER_DAY = MINUTES_PER_DAY * MICROS_PER_MINUTE
 EPOCH = datetime(1970, 1, 1)
 
-_DATE = r"\d{4}-\d\d-\d\d"
-_TIME = r"[T ]\d\d(?::\d\d(?::\d\d(?:\.\d++)?+)?+)?+"
-_OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?+)"
+_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
+_TO_THE_SECOND = r"[T ]\d\d:\d\d:\d\d(?:\.\d++)?"
+_TO_THE_MINUTE = r"[T ]\d\d(?::\d\d)?"
+_OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
+# No date folder exists for an instant that its offset pushes out of the years 1 to 9999.
+_START = r"^(?!(?:0001-01-01.*\+|9999-12-31.*-)(?!00:?00))"
 
 
 def instant(moment: datetime | None) -> Column:
@@ -69,16 +73,21 @@ def parse_instant(text: ColumnOrName) -> Column:
     """Read an ISO-8601 date with optional time, fraction and offset as a UTC instant.
 
     No offset means UTC. Impossible dates and other formats give null. The patterns keep out what a
-    plain cast would also accept, such as a bare year or a time of day.
+    plain cast would also accept, such as a bare year or a time of day. Each form is completed to
+    seconds and an offset, the commonest first, so that one cast reads them all.
     """
     text = F.trim(text)
-    with_seconds = F.regexp_replace(
-        F.regexp_replace(text, r"^(.{13})(?=[Z+-])", "$1:00"), r"^(.{16})(?=[Z+-])", "$1:00"
+    as_utc = F.concat(text, F.lit("Z"))
+    with_seconds = F.concat(
+        F.overlay(F.lit("YYYY-MM-DDT00:00:00"), F.regexp_extract(text, r"^.{10}[T \d:]*", 0), 1),
+        F.regexp_extract(as_utc, rf"^.{{10}}[T \d:]*({_OFFSET})", 1),
     )
-    zoned = F.coalesce(text.try_cast("timestamp_ltz"), with_seconds.try_cast("timestamp_ltz"))
-    return F.when(text.rlike(rf"^{_DATE}(?:{_TIME})?+\z"), text.try_cast("timestamp_ntz")).when(
-        text.rlike(rf"^{_DATE}{_TIME}{_OFFSET}\z"), from_zoned(zoned)
+    completed = (
+        F.when(text.rlike(rf"^{_DATE}{_TO_THE_SECOND}\z"), as_utc)
+        .when(text.rlike(rf"{_START}{_DATE}{_TO_THE_SECOND}{_OFFSET}\z"), text)
+        .when(text.rlike(rf"{_START}{_DATE}(?:{_TO_THE_MINUTE}{_OFFSET}?)?\z"), with_seconds)
     )
+    return from_zoned(F.try_to_timestamp(completed))
 
 
 def written_date(text: ColumnOrName) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,15 +15,19 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
-# What cleaning deletes, in this order: tags, links, and all but letters, digits, spaces and !?.#
+# Java tests spelled-out ASCII characters with one table lookup, but ranges one after the other.
+_WORD = string.ascii_lowercase + string.digits
+_SIGNS = "!?.#"
+
+# What cleaning deletes, in this order: tags, links, and all but letters, digits, white space and the signs.
 # The tag pattern's second branch takes an unclosed "<" with the rest of the text and puts both back,
 # so that a text full of "<" is scanned once instead of once per sign.
 _TAG = r"<(?:[^>]++>|(?<=(<))([^>]*+)\z)"
 _LINK = r"http\P{IsWhite_Space}+"
-_UNWANTED = r"[^a-zA-Z0-9 !?.#\p{IsWhite_Space}]+"
+_UNWANTED = rf"[^{_WORD}{string.ascii_uppercase}{_SIGNS} ](?<!\p{{IsWhite_Space}})"
 
-_TOKEN = r"[a-z0-9](?:[a-z0-9!?.#]*[a-z0-9])?"
-_HASHTAG = r"#[a-z0-9]+"
+_TOKEN = f"[{_WORD}][{_WORD}{_SIGNS}]*(?<=[{_WORD}])"
+_HASHTAG = f"#[{_WORD}]+"
 
 
 def or_empty(text: ColumnOrName) -> Column:
@@ -40,7 +46,8 @@ def padded(text: ColumnOrName) -> Column:
 
 def clean_text(text: ColumnOrName) -> Column:
     """Strip tags, links, emoji and signs, then trim and lower-case. Null becomes an empty text."""
-    untagged = F.regexp_replace(or_empty(text), _TAG, "$1$2")
+    text = or_empty(text)
+    untagged = F.when(text.contains("<"), F.regexp_replace(text, _TAG, "$1$2")).otherwise(text)
     plain = F.regexp_replace(F.regexp_replace(untagged, _LINK, ""), _UNWANTED, "")
     return F.lower(F.btrim(plain, F.lit(WHITE_SPACE)))
 

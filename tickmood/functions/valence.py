@@ -77,6 +77,9 @@ def full_rule_score(text: Column, words: Column, entries: Column) -> Column:
     return _score_in_context(text, words, entries, _full_word_value)
 
 
+SCORERS: Mapping[str, Scorer] = {"plain": plain_score, "rules": rule_score, "full": full_rule_score}
+
+
 def _full_word_value(entries: Column, words: Column, i: Column) -> Column:
     def word(offset: int) -> Column:
         return F.coalesce(F.get(words, i + offset), F.lit(""))

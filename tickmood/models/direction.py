@@ -14,8 +14,8 @@ from tickmood.functions.clock import instant
 from tickmood.functions.market import is_positive
 from tickmood.operators.numbering import numbered
 from tickmood.operators.series import MinuteBlocks
-from tickmood.plans.serving import read_minutes
 from tickmood.plans.signals import minute_return
+from tickmood.sources.datasets import read_minutes
 from tickmood.sources.scratch import materialize, new_path, store
 
 log = logging.getLogger(__name__)
@@ -48,8 +48,8 @@ def direction_features(minutes: DataFrame) -> DataFrame:
 
 def first_test_minute(examples: DataFrame) -> datetime | None:
     """The minute after the earliest four fifths of the examples' distinct minutes."""
-    minutes = numbered(examples.select("window_start").distinct(), ["window_start"], "place")
-    return minutes.where(F.col("place") > minutes.count() * 4 // 5).agg(F.min("window_start")).first()[0]
+    minutes, count = numbered(examples.select("window_start").distinct(), ["window_start"], "place")
+    return minutes.where(F.col("place") > count * 4 // 5).agg(F.min("window_start")).first()[0]
 
 
 def train_direction_model(examples: DataFrame) -> LogisticRegressionModel:

@@ -9,8 +9,8 @@ from pyspark.sql import types as T
 
 from tickmood.operators.gram import both_ways
 from tickmood.plans.comovement import Scatter, sentiment_scatter
-from tickmood.plans.serving import read_minutes
 from tickmood.schemas import DOUBLE, INT, LONG, layout
+from tickmood.sources.datasets import read_minutes
 from tickmood.sources.scratch import Scratch, small_frame
 
 MOST_TICKERS_SOLVED_DIRECTLY = 2_000
@@ -74,7 +74,8 @@ def _multiply(matrix: DataFrame, block: np.ndarray) -> np.ndarray:
     schema = layout(place_b=LONG, line=T.ArrayType(DOUBLE))
     lines = small_frame(matrix.sparkSession, enumerate(block.tolist(), start=1), schema)
     sums = (F.sum(F.col("comoment") * F.col("line")[j]).alias(f"c{j}") for j in range(block.shape[1]))
-    return matrix.join(lines, "place_b").groupBy("place_a").agg(*sums).toPandas().set_index("place_a").sort_index().to_numpy()
+    products = matrix.join(lines, "place_b").groupBy("place_a").agg(*sums)
+    return products.toPandas().set_index("place_a").sort_index().to_numpy()
 
 
 def sentiment_factors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -21,10 +22,10 @@ from tickmood.functions.clock import epoch_minute, from_epoch_minute
 from tickmood.functions.statistics import clamp, varies
 from tickmood.operators.joins import join_lookup
 from tickmood.operators.series import MinuteBlocks
-from tickmood.plans.serving import read_minutes, with_sector
+from tickmood.plans.serving import with_sector
 from tickmood.plans.signals import minute_return
 from tickmood.schemas import DOUBLE, LONG, TEXT, layout
-from tickmood.sources.datasets import read_table
+from tickmood.sources.datasets import read_minutes, read_table
 from tickmood.sources.files import Location
 from tickmood.sources.scratch import materialize, new_path, small_frame
 
@@ -134,10 +135,8 @@ def posteriors(chains: DataFrame, model: RegimeModel) -> DataFrame:
 def fit_regimes(chains: DataFrame, most_iterations: int = 30, tolerance: float = 0.01) -> RegimeModel:
     """Iterate until no mean moves by ``tolerance`` standard deviations. Only sums per sector are collected."""
     sums = [
-        F.array(*(
-            F.coalesce(F.sum(F.col(regime) * F.pow(signal, power)), F.lit(0.0)) for regime in REGIMES for signal in SIGNALS
-        ))
-        for power in range(3)
+        F.coalesce(F.sum(F.col(regime) * F.pow(signal, power)), F.lit(0.0))
+        for power, regime, signal in product(range(3), REGIMES, SIGNALS)
     ]
     expected = F.array(*sums).alias("moments"), F.array(*map(F.sum, _SWITCHES)).alias("switches")
     prior = _PRIOR_MINUTES * np.stack([np.ones((3, 3)), _FIRST_MEANS, 1 + _FIRST_MEANS**2])
@@ -163,7 +162,8 @@ def fit_regimes(chains: DataFrame, most_iterations: int = 30, tolerance: float =
 
 def label_regimes(chains: DataFrame, model: RegimeModel) -> DataFrame:
     """Each sector's likeliest regime per minute, each regime's chance, and the chances for the next minute."""
-    leaving = layout(sector=TEXT, regime=TEXT, switch_probability=DOUBLE, **{f"next_{name}": DOUBLE for name in REGIMES})
+    following = {f"next_{name}": DOUBLE for name in REGIMES}
+    leaving = layout(sector=TEXT, regime=TEXT, switch_probability=DOUBLE, **following)
     chances = [
         (sector, regime, 1 - line[i], *line)
         for sector, matrix in model.switching.items()

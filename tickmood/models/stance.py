@@ -14,14 +14,12 @@ from pyspark.sql import functions as F
 from tickmood.functions.columns import bind
 from tickmood.functions.statistics import clamp
 from tickmood.functions.text import clean_text, tokens
-from tickmood.schemas import LEXICON
+from tickmood.schemas import LEXICON, STANCES
 from tickmood.sources.datasets import read_table
 from tickmood.sources.scratch import materialize, new_path, store
 
 log = logging.getLogger(__name__)
 
-STANCES = ("bullish", "bearish", "neutral")
-
 # Common English negations, as cleaning leaves them.
 NEGATIONS = (
     "arent", "cannot", "cant", "didnt", "doesnt", "dont", "hardly", "isnt",
@@ -35,9 +33,10 @@ def stance_features(posts: DataFrame) -> DataFrame:
     """Add ``words``: the distinct words of title and body, where a negated word is a word of its own."""
 
     def marked(words: Column) -> Column:
-        return F.transform(
-            words, lambda word, i: F.when(F.get(words, i - 1).isin(*NEGATIONS), F.concat(F.lit("not "), word)).otherwise(word)
-        )
+        def mark(word: Column, i: Column) -> Column:
+            return F.when(F.get(words, i - 1).isin(*NEGATIONS), F.concat(F.lit("not "), word)).otherwise(word)
+
+        return F.transform(words, mark)
 
     parts = (bind(tokens(clean_text(text)), marked) for text in ("title", "selftext"))
     return posts.withColumn("words", F.array_distinct(F.concat(*parts)))
@@ -115,7 +114,9 @@ def post_stance_classifier(spark: SparkSession, data_dir: str, model_dir: str |
     labelled = predict_stance(model, posts)
 
     right = (F.col("predicted_stance") == F.col("stance")).cast("double")
-    tested = labelled.where(F.col("split") == "test").agg(F.count("*").alias("test_records"), F.avg(right).alias("accuracy"))
+    tested = labelled.where(F.col("split") == "test").agg(
+        F.count("*").alias("test_records"), F.avg(right).alias("accuracy")
+    )
     log.info("stance classifier: %s", store(tested, f"{model_dir}/accuracy").first().asDict())
     return labelled.select("record_id", "split", "predicted_stance", "confidence")
 

@@ -8,7 +8,8 @@ words AS (
     SELECT record_id, stance, unnest({tokens(cleaned("title"))}) AS token FROM sided
     UNION SELECT record_id, stance, unnest({tokens(cleaned("selftext"))}) FROM sided
 )
-SELECT token, count(*) FILTER (stance = 'bullish') AS bullish_posts, count(*) FILTER (stance = 'bearish') AS bearish_posts,
+SELECT token, count(*) FILTER (stance = 'bullish') AS bullish_posts,
+       count(*) FILTER (stance = 'bearish') AS bearish_posts,
        ln((bullish_posts + 1) / (SELECT count(*) + 2 FROM sided WHERE stance = 'bullish'))
            - ln((bearish_posts + 1) / (SELECT count(*) + 2 FROM sided WHERE stance = 'bearish')) AS learned_valence,
        max(valence) AS known_valence

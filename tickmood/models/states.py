@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tickmood.functions.columns import all_of
 from tickmood.functions.statistics import varies
-from tickmood.plans.serving import read_minutes
+from tickmood.sources.datasets import read_minutes
 from tickmood.sources.files import Location
 from tickmood.sources.scratch import new_path
 
@@ -50,7 +50,8 @@ class StateModel:
         return F.array_min(F.array(*candidates))
 
     def assign(self, minutes: DataFrame) -> DataFrame:
-        return with_features_known(minutes).select("window_start", "ticker", self.nearest()["state_id"].alias("state_id"))
+        state = self.nearest()["state_id"].alias("state_id")
+        return with_features_known(minutes).select("window_start", "ticker", state)
 
     def save(self, spark: SparkSession, path: str) -> None:
         Location(spark, path).write_text(json.dumps(asdict(self)))
@@ -83,7 +84,8 @@ def fit_states(minutes: DataFrame, count: int = 4, seed: int = 1) -> StateModel:
             F.max(F.struct("nearest.distance", point.alias("point"))).alias("furthest"),
             varies(point).alias("divisible"),
         ).collect()
-        centres = [centres[state.state_id] for state in sorted(used, key=lambda state: (state.sentiment, state.state_id))]
+        used.sort(key=lambda state: (state.sentiment, state.state_id))
+        centres = [centres[state.state_id] for state in used]
         outliers = [state.furthest for state in used if state.divisible]
         if len(centres) == count or not outliers:
             return replace(model, centres=centres)

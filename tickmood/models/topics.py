@@ -6,7 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizer, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmood.functions.market import standard_ticker
@@ -38,18 +38,20 @@ def article_words(bronze_news: DataFrame, lexicon: Lexicon) -> DataFrame:
     worded = lexicon.with_entries(scored.withColumn("text", joined("headline", clean_text("description"))), "text")
     stop_words = sorted({word.replace("'", "") for word in StopWordsRemover.loadDefaultStopWords("english")})
 
-    def is_term(word, i):
-        return F.get("entries", i).isNull() & word.rlike("^[a-z]{3}") & ~word.isin(stop_words)
+    def term(word: Column, entry: Column) -> Column:
+        return F.when(entry.isNull() & ~word.isin(stop_words) & word.rlike("^[a-z]{3}"), word)
 
+    terms = F.array_compact(F.zip_with("words", "entries", term))
     tickers = F.array_distinct(F.array_compact(F.transform("related_tickers", standard_ticker)))
-    return worded.select(tickers.alias("tickers"), "sentiment_score", F.filter("words", is_term).alias("terms"))
+    return worded.select(tickers.alias("tickers"), "sentiment_score", terms.alias("terms"))
 
 
 def fit_themes(articles: DataFrame, count: int = 8, iterations: int = 15, seed: int = 1) -> PipelineModel | None:
     """Fit ``count`` themes by online variational Bayes; None if no term is in two articles."""
     if articles.limit(2).count() < 2:
         return None
-    vectorizer = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_VOCABULARY_SIZE, minDF=2).fit(articles)
+    counter = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_VOCABULARY_SIZE, minDF=2)
+    vectorizer = counter.fit(articles)
     if not vectorizer.vocabulary:
         return None
     learner = LDA(k=count, maxIter=iterations, seed=seed, subsamplingRate=0.25, learningOffset=1.0, learningDecay=0.51)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import zlib
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,22 +19,23 @@ MOST_INLINE_ENTRIES = 20_000
 
 
 class Lexicon:
-    """A table in the layout ``schemas.LEXICON`` with one row per token.
+    """A table in the layout ``schemas.LEXICON`` with one row per token, and the rules that score with it.
 
-    A lexicon of up to ``inline_limit`` entries becomes a constant hash table in the query, so scoring
-    needs no shuffle and stays in the JVM. A larger one is joined to the exploded words instead.
+    A lexicon of up to ``inline_limit`` entries becomes a constant in the query, so scoring needs no
+    shuffle and stays in the JVM. A larger one is joined to the exploded words instead.
     """
 
-    def __init__(self, table: DataFrame, inline_limit: int = MOST_INLINE_ENTRIES) -> None:
+    def __init__(self, table: DataFrame, scorer: Scorer = plain_score, inline_limit: int = MOST_INLINE_ENTRIES) -> None:
         self.table = table.select(LEXICON.names)
-        head = self.table.take(inline_limit + 1)
-        self._buckets = _hash_table([entry.asDict() for entry in head]) if len(head) <= inline_limit else None
+        self.scorer = scorer
+        head = self.table.limit(inline_limit + 1).toArrow()
+        self._look_up = _inline_lookup(head.to_pylist()) if head.num_rows <= inline_limit else None
 
     def with_entries(self, rows: DataFrame, cleaned: str) -> DataFrame:
         """Add ``words``, the tokens of a cleaned text, and ``entries``, each word's lexicon row or null."""
         rows = rows.withColumn("words", tokens(cleaned))
-        if self._buckets is not None:
-            return rows.withColumn("entries", F.transform("words", lambda word: self._entry(word)))
+        if self._look_up:
+            return rows.withColumn("entries", F.transform("words", self._look_up))
         # Equal texts are looked up once. A digest stands in for the text, which would otherwise be
         # shuffled once per word.
         rows = rows.withColumn("digest", F.sha2(cleaned, 256))
@@ -44,20 +46,22 @@ class Lexicon:
         joined = join_lookup(rows, found, ["digest"], "left").drop("digest")
         return joined.withColumn("entries", F.coalesce("entries", F.array()))
 
-    def with_score(self, rows: DataFrame, cleaned: str, scorer: Scorer = plain_score) -> DataFrame:
+    def with_score(self, rows: DataFrame, cleaned: str) -> DataFrame:
         """Add the ``sentiment_score`` of a cleaned text."""
-        score = scorer(F.col(cleaned), F.col("words"), F.col("entries"))
+        score = self.scorer(F.col(cleaned), F.col("words"), F.col("entries"))
         return self.with_entries(rows, cleaned).select(*rows.columns, score.alias("sentiment_score"))
 
-    def _entry(self, word: Column) -> Column:
-        bucket = F.get(self._buckets, (F.crc32(word) % F.size(self._buckets)).cast("int"))
-        return F.get(F.filter(bucket, lambda entry: entry["token"] == word), 0)
-
 
-def _hash_table(entries: list[dict]) -> Column:
-    """The entries in buckets by checksum. A map literal won't do: Spark searches maps linearly."""
+def _inline_lookup(entries: list[dict]) -> Callable[[Column], Column]:
+    """Find a word among the entries with the same checksum. A map literal won't do: Spark searches it linearly."""
     buckets: list[list[dict]] = [[] for _ in range(len(entries) + 1)]
     for entry in entries:
         filled = {name: value for name, value in entry.items() if value is not None}
         buckets[zlib.crc32(entry["token"].encode()) % len(buckets)].append(filled)
-    return F.from_json(F.lit(json.dumps(buckets, separators=(",", ":"))), T.ArrayType(T.ArrayType(LEXICON)))
+    constant = F.from_json(F.lit(json.dumps(buckets, separators=(",", ":"))), T.ArrayType(T.ArrayType(LEXICON)))
+
+    def look_up(word: Column) -> Column:
+        bucket = F.get(constant, (F.crc32(word) % len(buckets)).cast("int"))
+        return F.get(F.filter(bucket, lambda entry: entry["token"] == word), 0)
+
+    return look_up

@@ -52,6 +52,7 @@ def delete_before(table: DatedTable, cutoff: datetime) -> None:
 
     Only the cutoff's own date is read. Earlier dates are overwritten with no rows.
     """
+    table.finish_rewrites()
     table.note_expiry(cutoff)
     stored = table.days()
     days = {day for day in stored if day and datetime.combine(day, time.min) < cutoff}
@@ -67,6 +68,7 @@ def delete_before(table: DatedTable, cutoff: datetime) -> None:
 
 def compact(table: DatedTable, file_bytes: int = TARGET_FILE_BYTES) -> None:
     """Rewrite each date that has more files than its size calls for; no date gains files."""
+    table.finish_rewrites()
     files = {
         day: usage.files for day, usage in table.usage().items() if usage.files > math.ceil(usage.size / file_bytes)
     }

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,10 +14,16 @@ from tickmood.functions.columns import ColumnOrName
 from tickmood.schemas import LONG, TEXT, layout
 from tickmood.sources.scratch import new_path, small_frame, store
 
+# Spark names an output file after its task and its number within that task.
 _PART_FILE = re.compile(r"part-(\d+)-.*c(\d+)\.")
 
 
-def numbered(rows: DataFrame, order: Sequence[ColumnOrName], name: str, path: str | None = None) -> DataFrame:
+class Numbered(NamedTuple):
+    rows: DataFrame
+    size: int
+
+
+def numbered(rows: DataFrame, order: Sequence[ColumnOrName], name: str, path: str | None = None) -> Numbered:
     """Write ``rows`` sorted to ``path``, and read them back numbered from 1 in a first column ``name``.
 
     A row's number is its index in its file plus the rows of the files before. Only one count per file
@@ -29,4 +36,5 @@ def numbered(rows: DataFrame, order: Sequence[ColumnOrName], name: str, path: st
     files = sorted(sizes, key=lambda file: [int(number) for number in _PART_FILE.match(file).groups()])
     starts = zip(files, accumulate((sizes[file] for file in files), initial=1))
     with_start = stored.join(small_frame(spark, starts, layout(file_name=TEXT, file_start=LONG)), "file_name")
-    return with_start.select((F.col("file_start") + F.col("row_index")).alias(name), *rows.columns)
+    place = F.col("file_start") + F.col("row_index")
+    return Numbered(with_start.select(place.alias(name), *rows.columns), sum(sizes.values()))

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickmood.functions.clock import MINUTES_PER_DAY, epoch_minute
-from tickmood.functions.columns import ColumnOrName, floor_div
+from tickmood.functions.columns import ColumnOrName, column, floor_div, present
+from tickmood.operators.joins import stack
 
 
 @dataclass(frozen=True)
@@ -90,19 +91,18 @@ def with_preceding(
     if not widths:
         earlier = _earlier_rows(key, position)
         return rows.withColumns({name: fold.aggregate(value).over(earlier) for name, (fold, value) in folds.items()})
-    block = f"block_of_{widths[0]}"
-    carry = {name: f"{name}_before_{block}" for name in folds}
-    rows = rows.withColumn(block, position - F.pmod(position, F.lit(widths[0])))
-    totals = rows.groupBy(*key, block).agg(*aggregates(folds))
-    carried = with_preceding(
-        totals, key, F.col(block), widths[1:], {carry[name]: (fold, name) for name, (fold, _) in folds.items()}
-    )
-    local = with_preceding(rows, [*key, block], position, (), folds)
-    return (
-        local.join(carried.select(*key, block, *carry.values()), [*key, block])
-        .withColumns({name: fold.combine(F.col(carry[name]), F.col(name)) for name, (fold, _) in folds.items()})
-        .drop(block, *carry.values())
-    )
+    block, order = f"block_of_{widths[0]}", f"order_in_{widths[0]}"
+    terms = rows.withColumns({
+        block: position - F.pmod(position, F.lit(widths[0])),
+        order: position,
+        **{name: column(value) for name, (_, value) in folds.items()},
+    })
+    folds = refolded(folds)
+    totals = terms.groupBy(block, *key).agg(*aggregates(folds))
+    # What came before a block enters it as one more row, which has no order and so is sorted first.
+    carried = with_preceding(totals, key, F.col(block), widths[1:], folds)
+    in_blocks = with_preceding(stack([terms, carried]), [block, *key], F.col(order), (), folds)
+    return in_blocks.where(present(order)).drop(block, order)
 
 
 def merge_spans(spans: DataFrame, key: Sequence[str], gap: int, width: int, folds: Folds | None = None) -> DataFrame:

@@ -2,7 +2,8 @@
 
 A range join would pair every instant of a busy ticker with every tick near it. Here instants and
 ticks are sorted together, one ticker and minute at a time, and read off a running aggregate.
-Both inputs have the columns ``ticker`` and ``timestamp``, and one row per pair of them.
+Both inputs have the columns ``ticker`` and ``timestamp``, and one row per pair of them. So however
+busy a ticker is, a sorted group cannot outgrow the microseconds of a minute.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ def with_latest_tick(instants: DataFrame, ticks: DataFrame, value: str, within_m
     rows = stack([quotes, instants.withColumn("minute", epoch_minute("timestamp"))])
 
     asks = F.col("tick").isNull()
-    so_far = Window.partitionBy("ticker", "minute").orderBy("timestamp", asks).rowsBetween(*_SO_FAR)
+    so_far = Window.partitionBy("minute", "ticker").orderBy("timestamp", asks).rowsBetween(*_SO_FAR)
     matched = rows.withColumn("latest", F.last("tick", ignorenulls=True).over(so_far)).where(asks)
     recent = F.when(F.col("latest.timestamp") >= plus_minutes("timestamp", -within_minutes), F.col("latest"))
     return matched.select(*instants.columns, recent["timestamp"].alias("tick_time"), recent[value].alias(value))
@@ -50,11 +51,12 @@ def fold_next_minute(instants: DataFrame, ticks: DataFrame, folds: Folds) -> Dat
     rows = stack([values, markers.withColumn("timestamp", plus_minutes("instant", F.col("step")))])
     rows = rows.withColumns({"minute": epoch_minute("timestamp"), "is_tick": F.col("instant").isNull()})
 
-    minute = Window.partitionBy("ticker", "minute")
+    minute = Window.partitionBy("minute", "ticker")
     beginning = minute.orderBy("timestamp", "is_tick").rowsBetween(*_SO_FAR)
     rest = minute.orderBy(F.desc("timestamp"), F.desc("is_tick")).rowsBetween(*_SO_FAR)
+    own_minute = F.col("step") == 0
     halves = rows.withColumns({
-        name: F.when(F.col("step") == 0, fold.aggregate(name).over(rest)).otherwise(fold.aggregate(name).over(beginning))
+        name: F.when(own_minute, fold.aggregate(name).over(rest)).otherwise(fold.aggregate(name).over(beginning))
         for name, (fold, _) in folds.items()
     })
     by_instant = halves.where(~F.col("is_tick")).groupBy("ticker", F.col("instant").alias("timestamp"))

@@ -12,7 +12,7 @@ from tickmood.functions.statistics import clamp, varies
 from tickmood.operators.gram import both_ways, gram_matrix, sparse_vector
 from tickmood.operators.graphs import connected_components
 from tickmood.operators.numbering import numbered
-from tickmood.plans.serving import read_minutes
+from tickmood.sources.datasets import read_minutes
 from tickmood.sources.scratch import materialize
 
 _CELLS_PER_TASK = 5_000_000
@@ -39,7 +39,7 @@ def sentiment_scatter(minutes: DataFrame) -> Scatter:
     into one vector per minute, and multiplied in slabs; only the result has a row per pair.
     """
     value = F.col("combined_sentiment")
-    minute_count, ticker_count = minutes.agg(F.count_distinct("window_start"), F.count_distinct("ticker")).first()
+    minute_count = minutes.select("window_start").distinct().count()
     rows, mean = F.count("*"), F.avg(value)
     own_spread = F.when(varies(value), F.var_pop(value) * rows).otherwise(0.0)
     # A series without holes may be nearly constant; centring it first avoids cancellation.
@@ -49,29 +49,39 @@ def sentiment_scatter(minutes: DataFrame) -> Scatter:
         F.when(whole, 0.0).otherwise(F.sum(value)).alias("total"),
         (own_spread + mean * mean * rows * (minute_count - rows) / minute_count).alias("spread"),
     )
-    tickers = numbered(summaries, ["ticker"], "place")
+    tickers, ticker_count = numbered(summaries, ["ticker"], "place")
 
     centred = minutes.join(tickers.select("ticker", "centre"), "ticker")
     vectors = centred.groupBy("window_start").agg(sparse_vector("ticker", value - F.col("centre")))
     products = gram_matrix(vectors).toDF("ticker_a", "ticker_b", "product")
 
+    comoment = F.coalesce("product", F.lit(0.0)) - F.col("total_a") * F.col("total_b") / minute_count
+    cells = _upper_triangle(tickers, ticker_count).join(products, ["ticker_a", "ticker_b"], "left")
+    return Scatter(minute_count, ticker_count, tickers, cells.withColumn("comoment", comoment))
+
+
+def _upper_triangle(tickers: DataFrame, count: int) -> DataFrame:
+    """The cells that the matrix is made of, spread over as many tasks as their number calls for."""
+
     def side(suffix: str) -> DataFrame:
         return tickers.select(*(F.col(name).alias(name + suffix) for name in ("place", "ticker", "total", "spread")))
 
-    lines = side("_a").repartition(math.ceil((ticker_count**2 + 1) / _CELLS_PER_TASK), "place_a")
-    triangle = lines.withColumn("place_b", F.explode(F.sequence("place_a", F.lit(ticker_count)))).join(side("_b"), "place_b")
-    comoment = F.coalesce("product", F.lit(0.0)) - F.col("total_a") * F.col("total_b") / minute_count
-    cells = triangle.join(products, ["ticker_a", "ticker_b"], "left").withColumn("comoment", comoment)
-    return Scatter(minute_count, ticker_count, tickers, cells)
+    lines = side("_a").repartition(math.ceil((count**2 + 1) / _CELLS_PER_TASK), "place_a")
+    return lines.withColumn("place_b", F.explode(F.sequence("place_a", F.lit(count)))).join(side("_b"), "place_b")
 
 
 def correlation_triangle(scatter: Scatter) -> DataFrame:
     """The Pearson ``correlation`` for all ``ticker_a <= ticker_b``; null where a series is constant."""
     scale = F.sqrt(F.col("spread_a") * F.col("spread_b"))
-    ratio = F.when(F.col("place_a") == F.col("place_b"), 1.0).otherwise(clamp(F.try_divide("comoment", scale), -1.0, 1.0))
+    diagonal = F.col("place_a") == F.col("place_b")
+    ratio = F.when(diagonal, 1.0).otherwise(clamp(F.try_divide("comoment", scale), -1.0, 1.0))
     return scatter.cells.select("ticker_a", "ticker_b", F.when(scale > 0, ratio).alias("correlation"))
 
 
+def correlation_matrix(minutes: DataFrame) -> DataFrame:
+    return both_ways(correlation_triangle(sentiment_scatter(minutes)), "ticker_a", "ticker_b")
+
+
 def linked_tickers(scatter: Scatter, least_correlation: float = 0.5) -> DataFrame:
     """Every ticker's cluster, where tickers are linked if they correlate by ``least_correlation``."""
     close = (F.col("correlation") >= least_correlation) & (F.col("ticker_a") != F.col("ticker_b"))
@@ -79,12 +89,13 @@ def linked_tickers(scatter: Scatter, least_correlation: float = 0.5) -> DataFram
     degrees = both_ways(links, "a", "b").groupBy(F.col("a").alias("ticker")).agg(F.count("*").alias("link_count"))
     clusters = connected_components(links).toDF("ticker", "cluster_id", "cluster_size")
     rows = scatter.tickers.select("ticker").join(clusters, "ticker", "left").join(degrees, "ticker", "left")
-    return rows.withColumn("cluster_id", F.coalesce("cluster_id", "ticker")).fillna({"cluster_size": 1, "link_count": 0})
+    alone = {"cluster_size": 1, "link_count": 0}
+    return rows.withColumn("cluster_id", F.coalesce("cluster_id", "ticker")).fillna(alone)
 
 
 def sentiment_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of combined sentiment for every ordered pair of tickers, over all stored minutes."""
-    return both_ways(correlation_triangle(sentiment_scatter(read_minutes(spark, data_dir))), "ticker_a", "ticker_b")
+    return correlation_matrix(read_minutes(spark, data_dir))
 
 
 def sentiment_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ from tickmood.plans.serving_sql import GRID
 SENTIMENT_CORRELATION_MATRIX = f"""
 WITH {GRID}
 SELECT a.ticker AS ticker_a, b.ticker AS ticker_b,
-       CASE WHEN min(a.value) < max(a.value) AND min(b.value) < max(b.value) THEN corr(a.value, b.value) END AS correlation
+       CASE WHEN min(a.value) < max(a.value) AND min(b.value) < max(b.value)
+            THEN corr(a.value, b.value) END AS correlation
 FROM grid a JOIN grid b USING (window_start) GROUP BY ALL"""
 
 SENTIMENT_CLUSTERS = f"""

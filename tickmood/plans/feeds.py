@@ -2,23 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmood.functions.clock import MICROS_PER_DAY, epoch_micros, iso_text
-from tickmood.functions.columns import ColumnOrName, floor_div, present
-from tickmood.functions.market import UNKNOWN_SECTOR, is_number, whole_volume
+from tickmood.functions.columns import ColumnOrName, present
+from tickmood.functions.market import UNKNOWN_SECTOR, is_number, relative_change, whole_volume
 from tickmood.functions.text import joined, or_empty, padded
 from tickmood.operators.joins import join_lookup, stack
 from tickmood.operators.keyed import top_per_group
 from tickmood.operators.matching import with_matches
+from tickmood.operators.numbering import numbered
 from tickmood.operators.series import MAX, with_preceding
 from tickmood.schemas import FEEDS, INSTANT, LONG, MARKET, NEWS, SOCIAL, Feed, layout
 from tickmood.sources.broker import Broker, FileBroker, Topics, as_messages
 from tickmood.sources.datasets import read_table
-from tickmood.sources.exports import POST_COLUMNS, read_post_export
-from tickmood.sources.files import Location
-from tickmood.sources.scratch import materialize, new_path, small_frame
+from tickmood.sources.exports import DATED_POST_COLUMNS, read_post_export
+from tickmood.sources.files import Location, OwnFolder
+from tickmood.sources.scratch import materialize, new_path
 
 # How many of a poll's newest bar times are looked at, and how much of a post goes into its message.
 BARS_PER_POLL = 3
@@ -28,8 +29,11 @@ DEFAULT_ANCHOR = {"price": 100.0, "volume": 1000}
 
 POLLER_MARKS = layout(poller_id=LONG, handled_until=INSTANT)
 
+# Each run numbers its messages within a range of this size, above those of all earlier runs.
+_MESSAGES_PER_RUN = 10**12
 
-def new_bars(polls: DataFrame, marks: DataFrame, depth: int = BARS_PER_POLL) -> DataFrame:
+
+def new_bars(polls: DataFrame, marks: DataFrame | None = None, depth: int = BARS_PER_POLL) -> DataFrame:
     """The usable bars that are new to their poller.
 
     A bar is new if it is among its poll's ``depth`` latest bar times, and later than all bars of that
@@ -41,12 +45,10 @@ def new_bars(polls: DataFrame, marks: DataFrame, depth: int = BARS_PER_POLL) ->
     with_seen = with_preceding(
         per_poll, ["poller_id"], epoch_micros("polled_at"), [MICROS_PER_DAY], {"seen": (MAX, F.array_max("bar_times"))}
     )
-    handled = F.greatest("seen", "handled_until")
-    fresh = (
-        with_seen.join(marks, "poller_id", "left")
-        .withColumn("bar_time", F.explode("bar_times"))
-        .where(handled.isNull() | (F.col("bar_time") > handled))
-    )
+    if marks is not None:
+        with_seen = with_seen.join(marks, "poller_id", "left").withColumn("seen", F.greatest("seen", "handled_until"))
+    offered = with_seen.withColumn("bar_time", F.explode("bar_times"))
+    fresh = offered.where(F.col("seen").isNull() | (F.col("bar_time") > F.col("seen")))
     usable = polls.where(is_number("close_price") & present("volume"))
     return join_lookup(usable, fresh.select(*poll, "bar_time"), [*poll, "bar_time"], "left_semi").distinct()
 
@@ -70,31 +72,59 @@ def send_new_bars(
 ) -> DataFrame:
     """Send each bar that no earlier run has handled to the market topic, and return those ticks.
 
-    Each run ends by storing its pollers' marks. A run that stopped before that is repeated under the
-    same batch tag.
+    A run first stores how far it will go for each poller. If it is stopped after that, the next run
+    sends those very bars again under the same batch tag, however many polls have come since.
     """
-    spark = polls.sparkSession
-    runs = Location(spark, marks_dir)
-    finished = runs.names()
-    if finished:
-        marks = spark.read.schema(POLLER_MARKS).parquet((runs / finished[-1]).path)
-    else:
-        marks = small_frame(spark, [], POLLER_MARKS)
-    run = f"bars-{len(finished):010d}"
-
-    ticks = materialize(label_bars(new_bars(polls, marks), assets))
-    # A message's number is the millisecond of its poll, followed by its place within that millisecond.
-    millisecond = floor_div(epoch_micros("polled_at"), 1000)
-    place = F.row_number().over(Window.partitionBy(millisecond).orderBy("timestamp", "poller_id", "ticker"))
-    number = F.shiftleft(millisecond, 20) + place
-    payload = MARKET.payload.names
-    broker.send(as_messages(ticks, topics.market, number=number, key="ticker", sent_at="polled_at", payload=payload), run)
+    spark, runs = polls.sparkSession, Location(polls.sparkSession, marks_dir)
+
+    def folder(run: int) -> Location:
+        return runs / f"{run:010d}"
+
+    def marks(run: int) -> DataFrame | None:
+        return spark.read.schema(POLLER_MARKS).parquet(folder(run).path) if run >= 0 else None
+
+    def send(run: int, bars: DataFrame) -> DataFrame:
+        ticks = numbered(label_bars(bars, assets), ["polled_at", "timestamp", "poller_id", "ticker"], "place").rows
+        broker.send(tick_messages(ticks, run * _MESSAGES_PER_RUN + F.col("place"), topics), f"bars-{run:010d}")
+        (folder(run) / "_sent").write_text("")
+        return ticks.drop("place", "polled_at")
+
+    run, resent = len(runs.names()), []
+    if run and not (folder(run - 1) / "_sent").exists():
+        unsent = new_bars(polls, marks(run - 2)).join(marks(run - 1), "poller_id")
+        resent.append(send(run - 1, unsent.where(F.col("bar_time") <= F.col("handled_until"))))
+
+    draft = OwnFolder(runs, "_draft")
+    poller_marks(polls, marks(run - 1)).write.parquet(draft.path, mode="append")
+    draft.rename(folder(run))
+    return stack([*resent, send(run, new_bars(polls, marks(run - 1)))])
+
+
+def poller_marks(polls: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """Each poller's latest bar time in the polls or the ``earlier`` marks, laid out as ``POLLER_MARKS``."""
+    handled = polls.select("poller_id", F.col("bar_time").alias("handled_until"))
+    if earlier is not None:
+        handled = handled.unionByName(earlier)
+    return handled.groupBy("poller_id").agg(F.max("handled_until").alias("handled_until"))
 
-    handled = stack([marks, polls.select("poller_id", F.col("bar_time").alias("handled_until"))])
-    draft = runs / f"_{run}"
-    handled.groupBy("poller_id").agg(F.max("handled_until").alias("handled_until")).write.parquet(draft.path, "overwrite")
-    draft.rename(runs / run)
-    return ticks.drop("polled_at")
+
+def bar_revisions(polls: DataFrame) -> DataFrame:
+    """Per ticker, how far the bars as they were sent are off their poller's last word on them.
+
+    A bar is sent when it is first seen, often unfinished, and never again.
+    """
+    bar = ["bar_time", "poller_id", "ticker"]
+    finals = polls.where(is_number("close_price") & is_number("volume")).groupBy(*bar).agg(
+        F.max_by("close_price", "polled_at").alias("final_price"), F.max_by("volume", "polled_at").alias("final_volume")
+    )
+    sent = new_bars(polls).withColumn("volume", F.nanvl("volume", F.lit(0.0)))
+    revised = (F.col("close_price") != F.col("final_price")) | (F.col("volume") != F.col("final_volume"))
+    return sent.join(finals, bar).groupBy("ticker").agg(
+        F.count("*").alias("bar_count"),
+        F.count_if(revised).alias("revised_count"),
+        F.avg(F.abs(relative_change("final_price", "close_price"))).alias("mean_price_error"),
+        F.try_divide(F.sum("volume"), F.sum("final_volume")).alias("sent_volume_share"),
+    )
 
 
 def asset_terms(assets: DataFrame, *also: ColumnOrName) -> DataFrame:
@@ -141,6 +171,11 @@ def tag_posts(archive: DataFrame, assets: DataFrame) -> DataFrame:
     )
 
 
+def tick_messages(ticks: DataFrame, number: Column, topics: Topics = Topics()) -> DataFrame:
+    payload = MARKET.payload.names
+    return as_messages(ticks, topics.market, number=number, key="ticker", sent_at="polled_at", payload=payload)
+
+
 def article_messages(tagged: DataFrame, topics: Topics = Topics()) -> DataFrame:
     payload = [*NEWS.payload.names, "sector_tags"]
     return as_messages(tagged, topics.news, number="fetch_id", key="url", sent_at="fetched_at", payload=payload)
@@ -200,6 +235,11 @@ def market_bar_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return send_new_bars(polls, assets, _new_outbox(spark), new_path(spark, "poller_marks"))
 
 
+def sent_bar_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much price and volume the market feed gets wrong by sending each bar before it is finished."""
+    return bar_revisions(read_table(spark, data_dir, "polled_bars"))
+
+
 def news_tagging_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag fetched articles with assets and sectors, send them as news messages, and return them."""
     articles, assets = (read_table(spark, data_dir, name) for name in ("fetched_articles", "assets"))
@@ -214,7 +254,7 @@ def post_archive_feed(spark: SparkSession, data_dir: str, csv_path: str | None =
     The archive is the dataset's table, or the CSV export at ``csv_path``.
     """
     if csv_path:
-        archive = read_post_export(spark, csv_path, (*POST_COLUMNS, "created_at"))
+        archive = read_post_export(spark, csv_path, DATED_POST_COLUMNS)
     else:
         archive = read_table(spark, data_dir, "post_archive")
     tagged = materialize(tag_posts(archive, read_table(spark, data_dir, "assets")))

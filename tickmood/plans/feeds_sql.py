@@ -3,30 +3,49 @@
 
 def _terms(*also: str) -> str:
     listed = f"list_concat([{', '.join(['name', *also])}], coalesce(search_keywords, []))"
-    return f"terms AS (SELECT DISTINCT * FROM (SELECT ticker, sector, lower(unnest({listed})) AS term FROM assets) WHERE term <> '')"
+    lowered = f"SELECT ticker, sector, lower(unnest({listed})) AS term FROM assets"
+    return f"terms AS (SELECT DISTINCT * FROM ({lowered}) WHERE term <> '')"
 
 
 _ARTICLE_TEXTS = "texts AS (SELECT *, lower(concat(title, ' ', description)) AS text FROM fetched_articles)"
 
-MARKET_BAR_FEED = """
-WITH bars AS (
+_SENT_BARS = """
+sent AS (
     FROM (SELECT DISTINCT * FROM polled_bars)
     QUALIFY dense_rank() OVER (PARTITION BY poller_id, polled_at ORDER BY bar_time DESC) <= 3
         AND bar_time > coalesce(max(bar_time) OVER (
             PARTITION BY poller_id ORDER BY polled_at RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW EXCLUDE GROUP
         ), '-infinity')
-)
+        AND NOT isnan(close_price) AND volume IS NOT NULL
+)"""
+
+MARKET_BAR_FEED = f"""
+WITH {_SENT_BARS}
 SELECT poller_id, replace(strftime(bar_time, '%Y-%m-%dT%H:%M:%S.%f'), '.000000', '') || '+00:00' AS timestamp, ticker,
        printf('%.2f', close_price)::DOUBLE AS price,
        CASE WHEN isnan(volume) THEN 0 ELSE trunc(volume)::BIGINT END AS volume,
        coalesce(sector, 'Unknown') AS sector, coalesce(name, ticker) AS name
-FROM bars LEFT JOIN assets USING (ticker)
-WHERE NOT isnan(close_price) AND bars.volume IS NOT NULL"""
+FROM sent LEFT JOIN assets USING (ticker)"""
+
+SENT_BAR_REVISIONS = f"""
+WITH {_SENT_BARS},
+final AS (
+    FROM polled_bars WHERE NOT isnan(close_price) AND NOT isnan(volume)
+    QUALIFY row_number() OVER (PARTITION BY poller_id, ticker, bar_time ORDER BY polled_at DESC) = 1
+)
+SELECT ticker, count(*) AS bar_count,
+       count(*) FILTER (early.close_price <> final.close_price OR early.volume <> final.volume) AS revised_count,
+       avg(abs(early.close_price / nullif(final.close_price, 0) - 1)) AS mean_price_error,
+       sum(early.volume) / nullif(sum(final.volume), 0) AS sent_volume_share
+FROM (SELECT * REPLACE (if(isnan(volume), 0, volume) AS volume) FROM sent) early
+JOIN final USING (poller_id, ticker, bar_time)
+GROUP BY ticker"""
 
 NEWS_TAGGING_FEED = f"""
 WITH {_terms()}, {_ARTICLE_TEXTS},
 tags AS (
-    SELECT fetch_id, list_sort(list_distinct(list(ticker))) AS tickers, list_sort(list_distinct(list(sector))) AS sectors
+    SELECT fetch_id, list_sort(list_distinct(list(ticker))) AS tickers,
+           list_sort(list_distinct(list(sector))) AS sectors
     FROM texts JOIN terms ON contains(text, term) GROUP BY ALL
 )
 SELECT fetch_id, published_at AS timestamp, source.name AS source, title, coalesce(description, '') AS description, url,

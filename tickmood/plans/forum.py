@@ -32,7 +32,8 @@ _HASHTAGS_TRACKED = 4096
 def track_records(posts: DataFrame, ticks: DataFrame, horizon: int = 5) -> DataFrame:
     """Per author, how often the sign of a post's score matches the close's move over the next minutes."""
     minute = F.col("event_window").alias("window_start")
-    closes = ticks.where(is_positive("price")).groupBy(minute, "ticker").agg(F.max_by("price", "timestamp").alias("close"))
+    priced = ticks.where(is_positive("price"))
+    closes = priced.groupBy(minute, "ticker").agg(F.max_by("price", "timestamp").alias("close"))
     blocks = MinuteBlocks(closes, after=horizon)
     moves = blocks.without_margins(blocks.rows.withColumn("later", blocks.at("close", horizon))).where(present("later"))
 
@@ -112,7 +113,8 @@ def author_sketches(posts: DataFrame) -> DataFrame:
 def estimate_authors(sketches: DataFrame) -> DataFrame:
     """Distinct authors per ticker and date and, with a null date, over all dates of ``sketches``."""
     overall = sketches.groupBy("ticker").agg(F.hll_union_agg("authors").alias("authors"))
-    return stack([sketches, overall]).select("ticker", "event_date", F.hll_sketch_estimate("authors").alias("approx_authors"))
+    estimate = F.hll_sketch_estimate("authors").alias("approx_authors")
+    return stack([sketches, overall]).select("ticker", "event_date", estimate)
 
 
 def trending_hashtags(bronze_social: DataFrame, least_share: float = 0.0075) -> DataFrame:

@@ -8,8 +8,8 @@ AUTHOR_TRACK_RECORD = f"""
 WITH {TICKS}, {POSTS},
 closes AS (SELECT ticker, event_window, arg_max(price, timestamp) AS price FROM ticks WHERE price > 0 GROUP BY ALL)
 SELECT author, count(*) AS call_count,
-       count(*) FILTER (sentiment_score * (later.price - now.price) > 0) AS hit_count, hit_count / call_count AS hit_rate,
-       avg(sign(sentiment_score) * (later.price / now.price - 1)) AS mean_gain
+       count(*) FILTER (sentiment_score * (later.price - now.price) > 0) AS hit_count,
+       hit_count / call_count AS hit_rate, avg(sign(sentiment_score) * (later.price / now.price - 1)) AS mean_gain
 FROM posts JOIN closes now USING (ticker, event_window)
 JOIN closes later ON later.ticker = now.ticker AND later.event_window = now.event_window + INTERVAL 5 MINUTES
 WHERE sentiment_score <> 0 AND author <> '[gone]' GROUP BY author"""
@@ -21,15 +21,17 @@ authors AS (
            total_impact / sum(total_impact) OVER (PARTITION BY ticker) AS impact_share, {WEIGHTED_SCORE} AS sentiment
     FROM posts GROUP BY ticker, author
 )
-SELECT ticker, author, row_number() OVER (PARTITION BY ticker ORDER BY round(total_impact, 2) DESC, author)::INTEGER AS place,
+SELECT ticker, author,
+       row_number() OVER (PARTITION BY ticker ORDER BY round(total_impact, 2) DESC, author)::INTEGER AS place,
        post_count, total_impact, impact_share, sentiment
 FROM authors WHERE author <> '[gone]' QUALIFY place <= 10"""
 
 SENTIMENT_DRIVER_WORDS = f"""
 WITH {POSTS},
 totals AS (
-    SELECT ticker, token, count(*) AS occurrences, count(DISTINCT post) AS post_count, count(*) * valence AS total_valence
-    FROM (SELECT post, ticker, unnest({tokens("clean_body")}) AS token FROM (SELECT *, row_number() OVER () AS post FROM posts))
+    SELECT ticker, token, count(*) AS occurrences, count(DISTINCT post) AS post_count,
+           count(*) * valence AS total_valence
+    FROM (SELECT row_number() OVER () AS post, ticker, unnest({tokens("clean_body")}) AS token FROM posts)
     JOIN sentiment_lexicon USING (token) WHERE valence <> 0 GROUP BY ticker, token, valence
 )
 SELECT ticker, token, row_number() OVER (PARTITION BY ticker ORDER BY abs(total_valence) DESC, token)::INTEGER AS place,
@@ -54,7 +56,8 @@ SELECT ticker, date AS event_date, count(DISTINCT author) AS authors FROM named
 HASHTAG_COUNTS = f"""
 SELECT event_date, hashtag, count(*) AS uses, (sum(count(*)) OVER (PARTITION BY event_date))::BIGINT AS day_total
 FROM (
-    SELECT {instant("timestamp")}::DATE AS event_date, unnest(regexp_extract_all({cleaned("body")}, '#[a-z0-9]+')) AS hashtag
+    SELECT {instant("timestamp")}::DATE AS event_date,
+           unnest(regexp_extract_all({cleaned("body")}, '#[a-z0-9]+')) AS hashtag
     FROM bronze_social
 )
 WHERE event_date IS NOT NULL GROUP BY event_date, hashtag"""

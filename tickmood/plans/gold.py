@@ -15,7 +15,7 @@ from tickmood.functions.statistics import weighted_mean
 from tickmood.operators.joins import join_lookup, stack
 from tickmood.operators.mutations import replace_range, upsert
 from tickmood.plans.silver import SilverViews, silver_rows, with_instant
-from tickmood.schemas import MARKET, MINUTE_KEY
+from tickmood.schemas import FEEDS, MARKET, MINUTE_KEY
 from tickmood.sources.datasets import read_table
 from tickmood.sources.lake import Lake
 from tickmood.sources.scratch import materialize
@@ -63,7 +63,8 @@ def window_totals(ticks: DataFrame, articles: DataFrame, posts: DataFrame, minut
 
 def baseline_start(totals: DataFrame, lookback: timedelta = VOLUME_LOOKBACK, as_of: datetime | None = None) -> datetime:
     """Where the volume history begins: ``lookback`` before ``as_of``, or before the latest of all ticks."""
-    return (as_of or totals.agg(F.max("last_tick")).first()[0] or EPOCH) - lookback
+    end = as_of or totals.agg(F.max("last_tick")).first()[0] or EPOCH
+    return end - min(lookback, end - datetime.min)
 
 
 def usual_volume(
@@ -141,6 +142,14 @@ def store_history(lake: Lake, history: DataFrame) -> DatedTable:
     return gold
 
 
+def recompute_range(lake: Lake, start: datetime, end: datetime) -> None:
+    """Replace the gold minutes from ``start`` up to but excluding ``end`` by those of the lake's silver tables."""
+    expired = lake.expired_before(FEEDS)
+    if expired and start < expired:
+        raise ValueError(f"silver has no rows before {expired} any more, so gold cannot be rebuilt from {start}")
+    replace_range(lake.gold(), compute_gold(*(lake.silver(feed).read() for feed in FEEDS)), start, end)
+
+
 def gold_backfill(spark: SparkSession, data_dir: str, minutes: int = 1) -> DataFrame:
     """The gold table computed from the bronze tables in one batch, without streams or stored layers."""
     silver = SilverViews(spark, data_dir)

@@ -2,7 +2,8 @@
 
 from tickmood.plans.silver_sql import NEWS_ROWS, SOCIAL_ROWS, TICKS
 
-GOLD_RETENTION = "FROM gold_history WHERE window_start >= (SELECT max(window_start) FROM gold_history) - INTERVAL 7 DAYS"
+GOLD_RETENTION = """
+FROM gold_history WHERE window_start >= (SELECT max(window_start) FROM gold_history) - INTERVAL 7 DAYS"""
 
 # The upkeep report without its file counts, which SQL cannot know.
 MAINTAINED_ROWS = f"""

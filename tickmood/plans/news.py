@@ -44,7 +44,9 @@ def source_bias(articles: DataFrame) -> DataFrame:
     """
     hour = ["ticker", "hour"]
     sourced = articles.where(present("source")).withColumn("hour", window_start("timestamp", 60))
-    own = materialize(sourced.groupBy(*hour, "source").agg(F.count("*").alias("rows"), F.sum("sentiment_score").alias("score")))
+    own = materialize(
+        sourced.groupBy(*hour, "source").agg(F.count("*").alias("rows"), F.sum("sentiment_score").alias("score"))
+    )
     everyone = own.groupBy(*hour).agg(F.sum("rows").alias("all_rows"), F.sum("score").alias("all_score"))
     peer_mean = F.try_divide(F.col("all_score") - F.col("score"), F.col("all_rows") - F.col("rows"))
     compared = F.sum(F.when(peer_mean.isNotNull(), F.col("rows")).otherwise(0))
@@ -71,9 +73,8 @@ def co_mentions(articles: DataFrame, posts: DataFrame) -> DataFrame:
         return counts.withColumn("product", F.col("product").cast("long")).toDF("ticker_a", "ticker_b", name)
 
     kinds = stack([together(articles, "url", "article_count"), together(posts, "author", "post_count")]).fillna(0)
-    counts = materialize(
-        kinds.groupBy("ticker_a", "ticker_b").agg(*(F.sum(name).alias(name) for name in ("article_count", "post_count")))
-    )
+    sums = (F.sum(name).alias(name) for name in ("article_count", "post_count"))
+    counts = materialize(kinds.groupBy("ticker_a", "ticker_b").agg(*sums))
     both = F.col("article_count") + F.col("post_count")
     alone = counts.where(F.col("ticker_a") == F.col("ticker_b")).select("ticker_a", both)
     pairs = counts.where(F.col("ticker_a") != F.col("ticker_b"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickmood.functions.clock import (
@@ -16,11 +16,12 @@ from tickmood.functions.clock import (
     window_start,
 )
 from tickmood.functions.columns import any_of, present
+from tickmood.functions.market import standard_ticker
 from tickmood.functions.payloads import field_types, is_json_object, payload_text
 from tickmood.operators.joins import stack
 from tickmood.operators.numbering import numbered
 from tickmood.operators.series import with_previous
-from tickmood.plans.silver import silver_rows, tick_versions, with_instant
+from tickmood.plans.silver import silver_rows, standardize, tick_versions, with_instant
 from tickmood.schemas import DOUBLE, FEEDS, INSTANT, LONG, MARKET, TEXT, Feed, layout
 from tickmood.sources.broker import Topics
 from tickmood.sources.datasets import read_table
@@ -116,7 +117,7 @@ def silent_stretches(ticks: DataFrame) -> DataFrame:
     The minutes in which anything traded are numbered, so that count is a difference of two numbers.
     """
     traded = materialize(ticks.select("ticker", epoch_minute("timestamp").alias("minute")).distinct())
-    live = numbered(traded.select("minute").distinct(), ["minute"], "live_no")
+    live = numbered(traded.select("minute").distinct(), ["minute"], "live_no").rows
     steps = with_previous(
         traded.join(live, "minute"), ["ticker"], F.col("minute"), [MINUTES_PER_DAY], ["minute", "live_no"]
     )
@@ -148,6 +149,33 @@ def arrival_lags(bronze: Mapping[Feed, DataFrame], accuracy: int = 1000) -> Data
     )
 
 
+def strays(bronze: Mapping[Feed, DataFrame], assets: DataFrame) -> DataFrame:
+    """The standardised tickers that the catalogue lacks, with their mentions and the ticker likely meant.
+
+    That is the nearest catalogued ticker within one edit, once padding and a quote currency are cut
+    off. Two such spellings become equal when each loses at most one character, which gives a join key.
+    """
+    known = assets.select(standard_ticker("ticker").alias("known")).distinct()
+    mentions = stack(standardize(rows, feed).select("ticker", "timestamp") for feed, rows in bronze.items())
+    seen = mentions.where(present("ticker")).groupBy("ticker").agg(
+        F.count("*").alias("mentions"), F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen")
+    )
+    unknown = materialize(seen.join(known, F.col("ticker") == F.col("known"), "left_anti"))
+
+    def shortened(text: Column) -> Column:
+        cuts = F.sequence(F.lit(1), F.length(text) + 1)
+        return F.explode(F.array_distinct(F.transform(cuts, lambda cut: F.overlay(text, F.lit(""), cut, 1))))
+
+    tidied = standard_ticker(F.trim("ticker"))
+    within_reach = unknown.where(F.length(tidied) <= known.agg(F.max(F.length("known"))).scalar() + 1)
+    pairs = within_reach.withColumn("stem", shortened(tidied)).join(
+        known.withColumn("stem", shortened(F.col("known"))), "stem"
+    )
+    close = pairs.withColumn("edits", F.levenshtein(tidied, "known")).where(F.col("edits") <= 1)
+    nearest = close.groupBy("ticker").agg(F.min(F.struct("edits", "known"))["known"].alias("likely_ticker"))
+    return unknown.join(nearest, "ticker", "left")
+
+
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which JSON fields and types each topic really carries, including those that ingestion drops."""
     return field_census(read_table(spark, data_dir, "topic_messages"))
@@ -175,5 +203,10 @@ def approx_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrival_lags(_bronze_tables(spark, data_dir))
 
 
+def uncatalogued_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickers that the feeds use but the catalogue lacks: new assets, or misspellings that split a ticker."""
+    return strays(_bronze_tables(spark, data_dir), read_table(spark, data_dir, "assets"))
+
+
 def _bronze_tables(spark: SparkSession, data_dir: str) -> dict[Feed, DataFrame]:
     return {feed: read_table(spark, data_dir, feed.bronze_name) for feed in FEEDS}

@@ -1,7 +1,7 @@
 """What the queries in ``quality`` return, in DuckDB SQL."""
 
 from tickmood.plans.bronze_sql import OBJECTS
-from tickmood.plans.silver_sql import NEWS_ROWS, SOCIAL_ROWS, TICKS, instant
+from tickmood.plans.silver_sql import NEWS_ROWS, SOCIAL_ROWS, TICKS, instant, standard
 from tickmood.schemas import FEEDS, MARKET
 
 _DECLARED = " OR ".join(f"(topic = '{feed.name}' AND field_name IN {tuple(feed.payload.names)})" for feed in FEEDS)
@@ -71,6 +71,26 @@ SELECT *, date_diff('minute', gap_start, gap_end) AS missing_minutes,
         WHERE event_window >= gap_start AND event_window < gap_end) AS live_minutes
 FROM gaps"""
 
+UNCATALOGUED_TICKERS = f"""
+WITH known AS (SELECT {standard("ticker")} AS name FROM assets),
+mentions AS (
+    SELECT {standard("ticker")} AS ticker, {instant("timestamp")} AS timestamp
+    FROM (
+        SELECT ticker, timestamp FROM bronze_market
+        UNION ALL SELECT unnest(related_tickers), timestamp FROM bronze_news
+        UNION ALL SELECT unnest(related_tickers), timestamp FROM bronze_social
+    )
+),
+strays AS (
+    SELECT ticker, count(*) AS mentions, min(timestamp) AS first_seen, max(timestamp) AS last_seen,
+           {standard("trim(ticker, ' ')")} AS tidied
+    FROM mentions WHERE timestamp IS NOT NULL AND ticker IS NOT NULL AND ticker NOT IN (FROM known) GROUP BY ticker
+)
+SELECT * EXCLUDE (tidied), (
+    SELECT name FROM known WHERE levenshtein(name, tidied) <= 1 ORDER BY levenshtein(name, tidied), name LIMIT 1
+) AS likely_ticker
+FROM strays"""
+
 # Every lag, against which the estimated quantiles are ranked.
 ARRIVAL_LAGS = f"""
 SELECT feed, date_trunc('hour', kafka_arrival_ts) AS arrival_hour,

@@ -4,17 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmood.functions.clock import from_zoned, parse_instant
-from tickmood.functions.columns import present
 from tickmood.functions.market import UNKNOWN_SECTOR, standard_ticker
 from tickmood.operators.joins import join_lookup
 from tickmood.operators.keyed import last_known
-from tickmood.operators.numbering import numbered
+from tickmood.operators.numbering import Numbered, numbered
 from tickmood.schemas import GOLD_MEASURES
-from tickmood.sources.datasets import read_table, table_path
+from tickmood.sources.datasets import read_minutes, read_table, table_path
 
 VIEW_NAME = "sentiment_impact"
 FEATURED_TICKER = "ZYVQ"
@@ -30,15 +29,11 @@ def typed_minutes(stored: DataFrame) -> DataFrame:
     )
 
 
-def read_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored minutes that have a ticker."""
-    return read_table(spark, data_dir, "gold_history").where(present("ticker"))
-
-
 def export_history(stored: DataFrame, path: str | None = None) -> DataFrame:
     """Register the minute table for SQL, write it to ``path`` in time order, and return it numbered."""
     typed_minutes(stored).createOrReplaceTempView(VIEW_NAME)
-    return numbered(stored.sparkSession.table(VIEW_NAME), ["window_start", F.asc_nulls_last("ticker")], "row_no", path)
+    order = ["window_start", F.asc_nulls_last("ticker")]
+    return numbered(stored.sparkSession.table(VIEW_NAME), order, "row_no", path).rows
 
 
 def snapshot(minutes: DataFrame) -> DataFrame:
@@ -54,10 +49,28 @@ def most_positive(latest: DataFrame, count: int = 5) -> DataFrame:
     return ranked.select((F.col("pos") + 1).alias("place"), "col.ticker", "col.avg_price", "col.combined_sentiment")
 
 
-def ordered_tickers(minutes: DataFrame) -> DataFrame:
+def risk_points(latest: DataFrame) -> DataFrame:
+    return latest.select("ticker", "combined_sentiment", "volatility", "rvol")
+
+
+def overview(latest: DataFrame) -> DataFrame:
+    return latest.select("ticker", "avg_price", "vwap", "combined_sentiment", "rvol", "volatility")
+
+
+def headline(minutes: DataFrame, ticker: str) -> DataFrame:
+    latest = snapshot(minutes.where(F.col("ticker") == ticker))
+    return latest.select("ticker", "avg_price", "vwap", "rvol", "combined_sentiment")
+
+
+def series(minutes: DataFrame, ticker: str) -> DataFrame:
+    own = minutes.where(F.col("ticker") == ticker)
+    return own.select("window_start", "avg_price", "vwap", "social_sentiment", "news_sentiment").orderBy("window_start")
+
+
+def ordered_tickers(minutes: DataFrame) -> Numbered:
     """The distinct tickers with their ``place``, from 1, in ascending order."""
-    places = numbered(minutes.select("ticker").distinct(), ["ticker"], "place")
-    return places.select("ticker", F.col("place").cast("int"))
+    places, size = numbered(minutes.select("ticker").distinct(), ["ticker"], "place")
+    return Numbered(places.select("ticker", F.col("place").cast("int")), size)
 
 
 def sentiment_grid(minutes: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -66,16 +79,16 @@ def sentiment_grid(minutes: DataFrame) -> tuple[DataFrame, DataFrame]:
     Missing cells are 0. Each minute's cells are sorted by place and padded with the zeros between
     them, so no table of all minutes times all tickers is ever joined.
     """
-    tickers = ordered_tickers(minutes)
-    end = F.struct(F.lit(tickers.count() + 1).alias("place"), F.lit(0.0).alias("combined_sentiment"))
+    tickers, width = ordered_tickers(minutes)
+    end = F.struct(F.lit(width + 1).alias("place"), F.lit(0.0).alias("combined_sentiment"))
     cells = F.array_append(F.sort_array(F.collect_list(F.struct("place", "combined_sentiment"))), end)
     rows = minutes.join(tickers, "ticker").groupBy("window_start").agg(cells.alias("cells"))
 
-    def with_leading_zeros(cell, i):
+    def with_leading_zeros(cell: Column, i: Column) -> Column:
         skipped = cell["place"] - F.coalesce(F.get("cells", i - 1)["place"], F.lit(0)) - 1
         return F.array_append(F.array_repeat(F.lit(0.0), skipped), cell["combined_sentiment"])
 
-    filled = F.slice(F.flatten(F.transform("cells", with_leading_zeros)), 1, end["place"] - 1)
+    filled = F.slice(F.flatten(F.transform("cells", with_leading_zeros)), 1, width)
     return rows.select("window_start", filled.alias("sentiments")), tickers
 
 
@@ -130,31 +143,27 @@ def top_sentiment_tickers(spark: SparkSession, data_dir: str, count: int = 5) ->
 
 def risk_sentiment_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points of the risk map: each ticker's latest sentiment, volatility and relative volume."""
-    return latest_per_ticker(spark, data_dir).select("ticker", "combined_sentiment", "volatility", "rvol")
+    return risk_points(latest_per_ticker(spark, data_dir))
 
 
 def asset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The all-assets table: each ticker's latest price, VWAP, sentiment, relative volume and volatility."""
-    latest = latest_per_ticker(spark, data_dir)
-    return latest.select("ticker", "avg_price", "vwap", "combined_sentiment", "rvol", "volatility")
+    return overview(latest_per_ticker(spark, data_dir))
 
 
 def ticker_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sorted list of tickers that the dashboard offers for a closer look."""
-    return ordered_tickers(read_minutes(spark, data_dir))
+    return ordered_tickers(read_minutes(spark, data_dir)).rows
 
 
 def ticker_headline(spark: SparkSession, data_dir: str, ticker: str = FEATURED_TICKER) -> DataFrame:
     """One ticker's last price, VWAP, relative volume and sentiment."""
-    latest = snapshot(read_minutes(spark, data_dir).where(F.col("ticker") == ticker))
-    return latest.select("ticker", "avg_price", "vwap", "rvol", "combined_sentiment")
+    return headline(read_minutes(spark, data_dir), ticker)
 
 
 def ticker_series(spark: SparkSession, data_dir: str, ticker: str = FEATURED_TICKER) -> DataFrame:
     """One ticker's prices and sentiments over the whole history, in time order."""
-    minutes = read_minutes(spark, data_dir).where(F.col("ticker") == ticker)
-    series = minutes.select("window_start", "avg_price", "vwap", "social_sentiment", "news_sentiment")
-    return series.orderBy("window_start")
+    return series(read_minutes(spark, data_dir), ticker)
 
 
 def sentiment_pivot(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,13 +12,16 @@ grid AS (
     LEFT JOIN minutes USING (window_start, ticker)
 )"""
 
-DASHBOARD_HISTORY_LOAD = "SELECT row_number() OVER (ORDER BY window_start, ticker NULLS LAST) AS row_no, * FROM gold_history"
+DASHBOARD_HISTORY_LOAD = """
+SELECT row_number() OVER (ORDER BY window_start, ticker NULLS LAST) AS row_no, * FROM gold_history"""
 
-_LAST_KNOWN = ", ".join(f"arg_max({name}, window_start) FILTER ({name} IS NOT NULL) AS {name}" for name in GOLD_MEASURES)
-LATEST_PER_TICKER = f"WITH {MINUTES} SELECT ticker, max(window_start) AS window_start, {_LAST_KNOWN} FROM minutes GROUP BY 1"
+_LAST_KNOWN = [f"arg_max({name}, window_start) FILTER ({name} IS NOT NULL) AS {name}" for name in GOLD_MEASURES]
+LATEST_PER_TICKER = f"""
+WITH {MINUTES} SELECT ticker, max(window_start) AS window_start, {", ".join(_LAST_KNOWN)} FROM minutes GROUP BY 1"""
 
 TOP_SENTIMENT_TICKERS = f"""
-SELECT row_number() OVER (ORDER BY combined_sentiment DESC, ticker)::INTEGER AS place, ticker, avg_price, combined_sentiment
+SELECT row_number() OVER (ORDER BY combined_sentiment DESC, ticker)::INTEGER AS place,
+       ticker, avg_price, combined_sentiment
 FROM ({LATEST_PER_TICKER}) QUALIFY place <= 5"""
 
 RISK_SENTIMENT_POINTS = f"SELECT ticker, combined_sentiment, volatility, rvol FROM ({LATEST_PER_TICKER})"
@@ -27,7 +30,8 @@ ASSET_OVERVIEW = f"SELECT ticker, avg_price, vwap, combined_sentiment, rvol, vol
 
 TICKER_LIST = f"SELECT ticker, row_number() OVER (ORDER BY ticker)::INTEGER AS place FROM ({LATEST_PER_TICKER})"
 
-TICKER_HEADLINE = f"SELECT ticker, avg_price, vwap, rvol, combined_sentiment FROM ({LATEST_PER_TICKER}) WHERE ticker = 'ZYVQ'"
+TICKER_HEADLINE = f"""
+SELECT ticker, avg_price, vwap, rvol, combined_sentiment FROM ({LATEST_PER_TICKER}) WHERE ticker = 'ZYVQ'"""
 
 TICKER_SERIES = """
 SELECT window_start, avg_price, vwap, social_sentiment, news_sentiment

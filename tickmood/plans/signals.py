@@ -6,6 +6,8 @@ minute is a gap and not a step.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,9 +18,10 @@ from tickmood.functions.statistics import clamp, correlation, varies
 from tickmood.operators.joins import join_lookup
 from tickmood.operators.quantiles import exact_median
 from tickmood.operators.series import MAX, MinuteBlocks, merge_spans
-from tickmood.plans.serving import read_minutes
+from tickmood.sources.datasets import read_minutes
 
 CHANNELS = ("social", "news")
+BET_THRESHOLDS = (0.05, 0.25, 0.5)
 
 # After this many half-lives a value's weight is below the resolution of a double.
 _HALF_LIVES_REMEMBERED = 64
@@ -31,6 +34,13 @@ def minute_return(blocks: MinuteBlocks) -> Column:
     return log_return(blocks.at("avg_price", -1), "avg_price")
 
 
+def with_next_return(minutes: DataFrame) -> DataFrame:
+    """The minutes that have a ``next_return``: the log return until exactly one minute later."""
+    blocks = MinuteBlocks(minutes, after=1)
+    ahead = blocks.rows.withColumn("next_return", log_return("avg_price", blocks.at("avg_price", 1)))
+    return blocks.without_margins(ahead).where(present("next_return"))
+
+
 def lead_lag(minutes: DataFrame, reach: int = 5) -> DataFrame:
     """Per ticker, channel and lag, the correlation of sentiment with the return ``lag_minutes`` later."""
     blocks = MinuteBlocks(minutes, before=reach + 1, after=reach)
@@ -47,19 +57,21 @@ def lead_lag(minutes: DataFrame, reach: int = 5) -> DataFrame:
     by_lag = pairs.groupBy("ticker", (F.col("slot") - reach).alias("lag_minutes")).agg(
         F.count("later").alias("pair_count"), F.array(*by_channel).alias("channels")
     )
-    return by_lag.select("*", F.inline("channels")).select("ticker", "channel", "lag_minutes", "pair_count", "correlation")
+    flat = by_lag.select("*", F.inline("channels"))
+    return flat.select("ticker", "channel", "lag_minutes", "pair_count", "correlation")
 
 
 def rolling_correlation(minutes: DataFrame, length: int = 30) -> DataFrame:
     """Over the ``length`` minutes up to each row: the volatility of returns, and their correlation with sentiment."""
     blocks = MinuteBlocks(minutes, before=length)
     recent = blocks.between(1 - length, 0)
-    figures = blocks.rows.withColumn("return", minute_return(blocks)).withColumns({
+    figures = {
         "pair_count": F.count("return").over(recent),
         "return_volatility": F.stddev_samp("return").over(recent),
         "correlation": correlation("return", "combined_sentiment", least_pairs=5, over=recent),
-    })
-    return blocks.without_margins(figures).select("window_start", "ticker", "pair_count", "return_volatility", "correlation")
+    }
+    rows = blocks.rows.withColumn("return", minute_return(blocks)).withColumns(figures)
+    return blocks.without_margins(rows).select("window_start", "ticker", *figures)
 
 
 def gap_episodes(minutes: DataFrame, threshold: float = 0.5, least_minutes: int = 2) -> DataFrame:
@@ -113,18 +125,14 @@ def return_regression(minutes: DataFrame, least_examples: int = 10, most_colline
 
     The fit is solved in closed form from co-moments, which Spark sums up in parts.
     """
-    blocks = MinuteBlocks(minutes, after=1)
-    ahead = blocks.rows.withColumn("target", log_return("avg_price", blocks.at("avg_price", 1)))
-    examples = blocks.without_margins(ahead).where(present("target"))
-
-    social, news, target = "social_sentiment", "news_sentiment", "target"
+    social, news, target = "social_sentiment", "news_sentiment", "next_return"
     ss, nn, sn = F.var_pop(social), F.var_pop(news), F.covar_pop(social, news)
     st, nt = F.covar_pop(social, target), F.covar_pop(news, target)
     solvable = varies(social) & varies(news) & (F.abs(sn) <= most_collinear * F.sqrt(ss * nn))
     determinant = F.when(solvable, ss * nn - sn * sn)
     social_beta = F.try_divide(nn * st - sn * nt, determinant)
     news_beta = F.try_divide(ss * nt - sn * st, determinant)
-    fits = examples.groupBy("ticker").agg(
+    fits = with_next_return(minutes).groupBy("ticker").agg(
         F.count("*").alias("example_count"),
         (F.avg(target) - social_beta * F.avg(social) - news_beta * F.avg(news)).alias("intercept"),
         social_beta.alias("social_beta"),
@@ -134,6 +142,25 @@ def return_regression(minutes: DataFrame, least_examples: int = 10, most_colline
     return fits.where(F.col("example_count") >= least_examples)
 
 
+def backtest(minutes: DataFrame, thresholds: Sequence[float] = BET_THRESHOLDS) -> DataFrame:
+    """Per date, signal and threshold, the outcome of betting for one minute on the side of sentiment.
+
+    A bet is placed whenever the signal is at least the threshold away from zero, and gains the next
+    minute's log return, or loses it if the signal is negative. Trading costs are left out.
+    """
+    signals = [f"{channel}_sentiment" for channel in (*CHANNELS, "combined")]
+    dated = with_next_return(minutes).withColumn("event_date", F.col("window_start").cast("date"))
+    offers = dated.unpivot(["event_date", "next_return"], signals, "signal", "sentiment")
+    offers = offers.withColumn("threshold", F.explode(F.lit(list(thresholds))))
+    gain = F.signum("sentiment") * F.col("next_return")
+    return offers.where(F.abs("sentiment") >= F.col("threshold")).groupBy("event_date", "signal", "threshold").agg(
+        F.count("*").alias("bet_count"),
+        (F.count_if(gain > 0) / F.count("*")).alias("hit_rate"),
+        F.avg(gain).alias("mean_gain"),
+        F.stddev_samp(gain).alias("gain_deviation"),
+    )
+
+
 def sentiment_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each ticker, whether social or news sentiment leads (positive lags) or follows price moves."""
     return lead_lag(read_minutes(spark, data_dir))
@@ -162,3 +189,8 @@ def smoothed_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentiment_return_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each ticker, how much social and news sentiment explain the next minute's return."""
     return return_regression(read_minutes(spark, data_dir))
+
+
+def sentiment_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What following social, news or combined sentiment for one minute at a time would have gained each day."""
+    return backtest(read_minutes(spark, data_dir))

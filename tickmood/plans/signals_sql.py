@@ -28,7 +28,8 @@ lagged AS (
 )
 SELECT lagged.ticker, channel, lag_minutes, count(move) AS pair_count, {_correlation("sentiment", 3)} AS correlation
 FROM lagged
-LEFT JOIN returns ON returns.ticker = lagged.ticker AND returns.window_start = lagged.window_start + to_minutes(lag_minutes)
+LEFT JOIN returns ON returns.ticker = lagged.ticker
+    AND returns.window_start = lagged.window_start + to_minutes(lag_minutes)
 GROUP BY ALL"""
 
 ROLLING_SENTIMENT_CORRELATION = f"""
@@ -97,3 +98,17 @@ fits AS (
     FROM residuals GROUP BY ticker HAVING count(*) >= 10
 )
 SELECT ticker, example_count, intercept, social_beta, news_beta, r_squared FROM fits"""
+
+SENTIMENT_BACKTEST = f"""
+WITH {_RETURNS},
+offers AS (
+    SELECT minutes.window_start::DATE AS event_date, move,
+           unnest(['social_sentiment', 'news_sentiment', 'combined_sentiment']) AS signal,
+           unnest([social_sentiment, news_sentiment, minutes.combined_sentiment]) AS sentiment
+    FROM minutes
+    JOIN returns ON returns.ticker = minutes.ticker AND returns.window_start = minutes.window_start + INTERVAL 1 MINUTE
+)
+SELECT event_date, signal, threshold, count(*) AS bet_count, avg((gain > 0)::INTEGER) AS hit_rate,
+       avg(gain) AS mean_gain, stddev_samp(gain) AS gain_deviation
+FROM (SELECT *, if(sentiment > 0, move, -move) AS gain, unnest([0.05, 0.25, 0.5]::DOUBLE[]) AS threshold FROM offers)
+WHERE abs(sentiment) >= threshold GROUP BY ALL"""

@@ -11,6 +11,7 @@ from tickmood.functions.clock import parse_instant, window_start
 from tickmood.functions.columns import computed_once, present
 from tickmood.functions.market import impact_score, standard_ticker
 from tickmood.functions.text import clean_text
+from tickmood.functions.valence import Scorer, plain_score
 from tickmood.operators.keyed import latest_per_key
 from tickmood.operators.lexicon import Lexicon
 from tickmood.schemas import MARKET, NEWS, SOCIAL, Feed
@@ -58,16 +59,16 @@ def silver_rows(bronze: DataFrame, feed: Feed, lexicon: Lexicon | None = None, k
     all stay, unless ``keyless`` is false. They bypass the shuffle, and are picked out before any
     parsing or scoring so that this work isn't done twice.
     """
+    if feed is MARKET:
+        incomplete = F.col("ticker").isNull()
+    else:
+        incomplete = F.col(feed.silver_key[-1]).isNull() | F.exists("related_tickers", F.isnull)
+    versions = standardize(bronze.withColumn("incomplete", incomplete), feed, lexicon)
     kept = [name for name in feed.silver.names if name not in ("event_window", "date")]
     kept += ["arrival_id", "kafka_arrival_ts"]
-    rows = latest_per_key(standardize(bronze, feed, lexicon).select(kept), feed.silver_key, "arrival_id")
+    rows = latest_per_key(versions.select(kept), feed.silver_key, "arrival_id")
     if keyless:
-        if feed is MARKET:
-            lacks_key = F.col("ticker").isNull()
-        else:
-            lacks_key = F.col(feed.silver_key[-1]).isNull() | F.exists("related_tickers", F.isnull)
-        loose = standardize(bronze.where(lacks_key), feed, lexicon).where(~present(*feed.silver_key))
-        rows = rows.unionByName(loose.select(kept))
+        rows = rows.unionByName(versions.where(F.col("incomplete") & ~present(*feed.silver_key)).select(kept))
     dated = rows.withColumns({"event_window": window_start("timestamp"), "date": F.col("timestamp").cast("date")})
     return dated.select(*feed.silver.names, "arrival_id", "kafka_arrival_ts")
 
@@ -97,5 +98,5 @@ class SilverViews:
         return silver_rows(self.bronze(SOCIAL), SOCIAL, self.lexicon, keyless).where(present("ticker"))
 
 
-def read_lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
-    return Lexicon(read_table(spark, data_dir, "sentiment_lexicon"))
+def read_lexicon(spark: SparkSession, data_dir: str, scorer: Scorer = plain_score) -> Lexicon:
+    return Lexicon(read_table(spark, data_dir, "sentiment_lexicon"), scorer)

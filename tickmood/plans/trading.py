@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from tickmood.functions.clock import MICROS_PER_MINUTE, MINUTES_PER_DAY, epoch_micros, window_start
 from tickmood.functions.columns import present
-from tickmood.functions.market import vwap
+from tickmood.functions.market import is_number, vwap
+from tickmood.operators.joins import join_lookup
+from tickmood.operators.quantiles import exact_median
 from tickmood.operators.series import SUM, MinuteBlocks, with_preceding
 from tickmood.plans.silver import SilverViews
+from tickmood.sources.scratch import materialize
 
 CANDLE_WIDTHS = (1, 5, 60, MINUTES_PER_DAY)
 VOLUME_SHARES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -85,6 +88,20 @@ def volume_quantiles(ticks: DataFrame, accuracy: int = 1000) -> DataFrame:
     )
 
 
+def misquotes(ticks: DataFrame, minutes: int = 15, factor: float = 3.0) -> DataFrame:
+    """The ticks priced more than ``factor`` times above or below their ticker's median in their window.
+
+    The median is that of the positive prices, so a zero price is a misquote wherever there are any.
+    """
+    window = ["window_start", "ticker"]
+    priced = ticks.where(is_number("price")).withColumn("window_start", window_start("timestamp", minutes))
+    priced = materialize(priced.select(*window, "timestamp", "price"))
+    medians = exact_median(priced.where(F.col("price") > 0), window, "price", "median_price")
+    ratio = F.col("price") / F.col("median_price")
+    suspect = join_lookup(priced, medians, window).where((ratio > factor) | (ratio * factor < 1))
+    return suspect.select("ticker", "timestamp", "price", "median_price", ratio.alias("price_ratio"))
+
+
 def _priced(ticks: DataFrame) -> DataFrame:
     return ticks.where(present("price")).fillna({"volume": 0})
 
@@ -107,3 +124,8 @@ def running_daily_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_volume_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's typical and extreme tick volume, as thresholds for unusual trading."""
     return volume_quantiles(SilverViews(spark, data_dir).ticks())
+
+
+def misquoted_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ticks with an implausible price, each of which distorts its minute's mean price and volatility."""
+    return misquotes(SilverViews(spark, data_dir).ticks())

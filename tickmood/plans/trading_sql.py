@@ -31,4 +31,15 @@ SELECT ticker, timestamp, price, (sum(volume) OVER so_far)::BIGINT AS day_volume
 FROM priced WINDOW so_far AS (PARTITION BY ticker, timestamp::DATE ORDER BY timestamp)"""
 
 # Every volume, against which the estimated quantiles are ranked.
-TICK_VOLUMES = f"WITH {TICKS} SELECT ticker, list_sort(list(volume)) AS volumes FROM ticks WHERE volume IS NOT NULL GROUP BY 1"
+TICK_VOLUMES = f"""
+WITH {TICKS} SELECT ticker, list_sort(list(volume)) AS volumes FROM ticks WHERE volume IS NOT NULL GROUP BY 1"""
+
+MISQUOTED_TICKS = f"""
+WITH {TICKS}
+SELECT *, price / median_price AS price_ratio
+FROM (
+    SELECT ticker, timestamp, price, median(price) FILTER (price > 0) OVER quarter AS median_price
+    FROM ticks WHERE NOT isnan(price)
+    WINDOW quarter AS (PARTITION BY ticker, time_bucket(INTERVAL 15 MINUTES, timestamp))
+)
+WHERE price_ratio > 3 OR price_ratio * 3 < 1"""

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from tickmood.schemas import ASSETS, POST_ARCHIVE, TEXT, TEXTS, layout
 
 POST_COLUMNS = ("record_id", "id", "author", "title", "selftext", "score", "num_comments", "upvote_ratio")
+DATED_POST_COLUMNS = (*POST_COLUMNS, "created_at")
 
 # RFC 4180: fields in double quotes may span lines, and a quote inside them is doubled.
 CSV_DIALECT = {
@@ -42,6 +43,10 @@ def read_post_export(spark: SparkSession, path: str, columns: Sequence[str] = PO
     lines, so a file cannot be split: a large export should come as many files.
     """
     options = {**CSV_DIALECT, "multiLine": True, "enforceSchema": False}
+    first_line = spark.read.text(path, lineSep="\n").first()
+    if first_line and first_line.value.endswith("\r"):
+        # Left to detect this line ending itself, the parser would also shorten it inside quoted texts.
+        options["lineSep"] = "\r\n"
     header = spark.read.options(**options).csv(path).columns
     missing = [name for name in columns if name not in header]
     if missing:

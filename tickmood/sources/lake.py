@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -101,6 +103,10 @@ class Lake:
         schema = layout(feed.silver, arrival_id=LONG)
         return KeyedTable(self.spark, f"{self.silver_dir}/{feed.name}", schema, "timestamp", key=feed.silver_key)
 
+    def expired_before(self, feeds: Iterable[Feed]) -> datetime | None:
+        """The time before which retention has deleted silver rows of any of the feeds, if it ever has."""
+        return max(filter(None, (self.silver(feed).expired_before() for feed in feeds)), default=None)
+
     def gold(self) -> DatedTable:
         """The minute table of price, volume and sentiment measures that dashboards read."""
         return self.result("sentiment_impact", GOLD)

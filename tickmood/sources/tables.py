@@ -4,7 +4,8 @@
 ``BatchTable``   grows by one folder per micro-batch, exactly once, and can be read as a stream.
 ``KeyedTable``   is a ``BatchTable`` in which a newer row replaces the older one with the same key.
 
-A table has one writer at a time; upkeep counts as a writer.
+A table has one writer at a time; upkeep counts as a writer. A rewrite and an append that meet
+nonetheless end with ``TableBusy``. That is a safety net and no lock.
 """
 
 from __future__ import annotations
@@ -45,7 +46,7 @@ class ForeignFolder(ValueError):
 
 
 class TableBusy(RuntimeError):
-    """A batch is being appended, or was cut short and awaits the restart of its stream."""
+    """Another job is changing the table, or was cut short in doing so and has to be run again."""
 
 
 @dataclass(frozen=True)
@@ -98,12 +99,13 @@ class DatedTable:
         copy, and after a stop the next writer finishes the overwrite from it.
         """
         rows = self._admit(rows)
+        self.finish_rewrites()
         if not self.days():
             self._write(rows)
             return
         aside = OwnFolder(self._root / "_rewrites", "rewrite")
         try:
-            _writer(rows).partitionBy(self.date_column).parquet(f"{aside.path}/rows")
+            self._write_aside(rows, aside / "rows")
         except BaseException:
             aside.remove()
             raise
@@ -112,9 +114,19 @@ class DatedTable:
             wanted = math.ceil(folder.usage().size / file_bytes)
             files[day] = min(wanted, (most_files or {}).get(day, wanted))
         (aside / "pending.json").write_text(json.dumps({self._name(day): n for day, n in files.items()}))
-        self._finish_rewrites()
+        self.finish_rewrites()
         aside.remove()
 
+    def finish_rewrites(self) -> None:
+        """Carry out the overwrites that are noted but not done, such as those of a run that was stopped."""
+        for aside, planned in self._pending_rewrites():
+            overwrites = [
+                partial(self._overwrite_day, self._scan([aside / "rows" / name] if files else []), name, files)
+                for name, files in planned.items()
+            ]
+            side_by_side(self.spark, overwrites)
+            (aside / "pending.json").rename(aside / "finished.json")
+
     def expired_before(self) -> datetime | None:
         """The time before which retention has deleted rows, if it ever has."""
         stamps = (self._root / "_expired").names()
@@ -157,19 +169,22 @@ class DatedTable:
         return reduce(DataFrame.union, scans) if scans else small_frame(self.spark, [], self.schema)
 
     def _admit(self, rows: DataFrame) -> DataFrame:
-        """Get the table ready for a write, and give the rows their date."""
+        """Check the rows against the stored schema, and give them their date."""
         stored, offered = self.create(), _column_types(rows.schema)
         if offered != stored:
             raise SchemaMismatch(f"{self.path} stores {stored}, but the rows are {offered}")
-        self._finish_rewrites()
         return self._dated(rows.select(*stored))
 
     def _dated(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(self.date_column, F.col(self.time_column).cast("date"))
 
     def _write(self, rows: DataFrame, *subfolders: str) -> None:
-        """Write in files of even size; a rebalance splits a busy date over many tasks."""
-        self._swap_in(rows.hint("rebalance", self.date_column), *subfolders)
+        """Write in files of even size; a rebalance merges quiet hours and splits busy ones over many tasks."""
+        hourly = rows.withColumn("hour_of_day", F.hour(self.time_column))
+        self._swap_in(hourly.hint("rebalance", self.date_column, "hour_of_day").drop("hour_of_day"), *subfolders)
+
+    def _write_aside(self, rows: DataFrame, folder: Location) -> None:
+        _writer(rows).partitionBy(self.date_column).parquet(folder.path)
 
     def _swap_in(self, rows: DataFrame, *subfolders: str) -> None:
         """Overwrite the folders on which the rows fall. Time order lets readers skip Parquet pages."""
@@ -194,15 +209,6 @@ class DatedTable:
         notes = ((rewrites / name, rewrites / name / "pending.json") for name in rewrites.names())
         return [(aside, json.loads(note.read_text())) for aside, note in notes if note.exists()]
 
-    def _finish_rewrites(self) -> None:
-        for aside, planned in self._pending_rewrites():
-            overwrites = [
-                partial(self._overwrite_day, self._scan([aside / "rows" / name] if files else []), name, files)
-                for name, files in planned.items()
-            ]
-            side_by_side(self.spark, overwrites)
-            (aside / "pending.json").rename(aside / "finished.json")
-
 
 @dataclass(frozen=True)
 class BatchTable(DatedTable):
@@ -216,6 +222,8 @@ class BatchTable(DatedTable):
         if self.has_batch(tag):
             return
         rows = self._admit(rows)
+        if self._pending_rewrites():
+            raise TableBusy(f"upkeep of {self.path} is running, or was stopped and has to be run again")
         marker = self._root / "_open" / tag
         if not marker.exists():
             marker.write_text("")
@@ -234,11 +242,18 @@ class BatchTable(DatedTable):
             recursiveFileLookup=True, ignoreMissingFiles=True,
         )
 
-    def replace_days(self, *args, **kwargs) -> None:
+    def _write_aside(self, rows: DataFrame, folder: Location) -> None:
+        """Give up if a batch comes meanwhile, as the overwrite would wipe it out."""
+        before = self._finished_batches()
+        super()._write_aside(rows, folder)
+        if self._finished_batches() != before:
+            raise TableBusy(f"a batch was appended to {self.path} during its rewrite")
+
+    def _finished_batches(self) -> int:
         unfinished = (self._root / "_open").names()
         if unfinished:
             raise TableBusy(f"{self.path} has an unfinished batch: {', '.join(unfinished)}")
-        super().replace_days(*args, **kwargs)
+        return (self._root / "_batches").make().usage().files
 
     def _batch_folders(self, days: Iterable[Day] | None) -> list[list[Location]]:
         return [

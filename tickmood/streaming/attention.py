@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import time
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +27,7 @@ from tickmood.schemas import DOUBLE, INSTANT, LONG, MARKET, MINUTE_KEY, NEWS, SO
 from tickmood.sources.lake import Lake
 from tickmood.sources.tables import DatedTable, KeyedTable
 from tickmood.streaming.following import Touched, follow_silver, unexpired
-from tickmood.streaming.runner import Pace, run
+from tickmood.streaming.runner import Batch, Pace, run
 from tickmood.streaming.silver import refine_dataset
 
 WINDOW_MINUTES, SLIDE_MINUTES = 15, 5
@@ -61,7 +60,7 @@ def buzz_window_table(lake: Lake) -> DatedTable:
 def start_buzz_windows(lake: Lake, pace: Pace = Pace()) -> StreamingQuery:
     """Keep the sliding windows current; a post updates its three windows however late it comes."""
 
-    def refresh(touched: Touched) -> None:
+    def refresh(touched: Touched, batch: Batch) -> None:
         reach = SLIDE_MINUTES - WINDOW_MINUTES
         starts = touched.around(range(reach, 1, SLIDE_MINUTES), SLIDE_MINUTES)
         posts = touched.around(range(reach, WINDOW_MINUTES), SLIDE_MINUTES).read(lake.silver(SOCIAL))
@@ -80,11 +79,12 @@ def buzz_sessions(posts: DataFrame, quiet_minutes: int = QUIET_MINUTES) -> DataF
     minutes = posts.groupBy("ticker", "minute").agg(
         epoch_micros(F.min("timestamp")).alias("first"), epoch_micros(F.max("timestamp")).alias("last")
     )
+    covered = F.sequence(floor_div("first", MICROS_PER_MINUTE), floor_div("last", MICROS_PER_MINUTE))
     sessions = merge_spans(minutes, ["ticker"], quiet_minutes * MICROS_PER_MINUTE, MICROS_PER_DAY).select(
         "ticker",
         from_epoch_micros("first").alias("first_post"),
         from_epoch_micros("last").alias("last_post"),
-        F.explode(F.sequence(floor_div("first", MICROS_PER_MINUTE), floor_div("last", MICROS_PER_MINUTE))).alias("minute"),
+        F.explode(covered).alias("minute"),
     )
     return join_lookup(posts, sessions, ["ticker", "minute"]).groupBy("ticker", "first_post", "last_post").agg(
         F.count("*").alias("post_count"), F.count_distinct("author").alias("author_count")
@@ -97,13 +97,13 @@ def buzz_session_table(lake: Lake) -> DatedTable:
 
 def start_buzz_sessions(lake: Lake, pace: Pace = Pace()) -> StreamingQuery:
     """Keep the sessions current; a late post can extend a stored session or join two."""
-    return follow_silver(lake, [SOCIAL], "buzz_sessions", partial(_refresh_sessions, lake), pace)
+    return follow_silver(lake, [SOCIAL], "buzz_sessions", lambda touched, _: _refresh_sessions(lake, touched), pace)
 
 
 def _refresh_sessions(lake: Lake, touched: Touched) -> None:
     """Replace each ticker's sessions in the stretch that its new posts and the sessions near them cover."""
     table = buzz_session_table(lake)
-    changed = touched.rows.where(present("ticker")).groupBy("ticker").agg(
+    changed = touched.minutes.where(present("ticker")).groupBy("ticker").agg(
         F.min("minute").alias("since"), (plus_minutes(F.max("minute"), 1) - F.lit(timedelta.resolution)).alias("until")
     )
     near = table.read().join(changed, "ticker").where(
@@ -134,7 +134,7 @@ def _refresh_sessions(lake: Lake, touched: Touched) -> None:
 
 def trading_after(articles: DataFrame, ticks: DataFrame) -> DataFrame:
     """Each article with the count, volume and price range of its ticker's ticks in the next 60 seconds."""
-    key = ["ticker", "timestamp"]
+    key = ["timestamp", "ticker"]
     folds = {
         "tick_count": (SUM, F.lit(1)),
         "sum_volume": (SUM, "volume"),
@@ -156,12 +156,12 @@ def start_news_trading(lake: Lake, pace: Pace = Pace()) -> StreamingQuery:
     """Keep each article's trading figures current, whichever of the two sides arrives first."""
     feeds = [NEWS, MARKET]
 
-    def refresh(touched: Touched) -> None:
+    def refresh(touched: Touched, batch: Batch) -> None:
         articles = touched.around([-1, 0]).read(lake.silver(NEWS))
         articles = articles.where(present(*NEWS.silver_key) & unexpired(lake, feeds, "timestamp"))
         ticks = touched.around([-1, 0, 1]).read(lake.silver(MARKET)).where(present("ticker"))
-        now = time.time_ns()
-        news_trading_table(lake).upsert(trading_after(articles, ticks).withColumn("refreshed_at", F.lit(now)), str(now))
+        figures = trading_after(articles, ticks).withColumn("refreshed_at", F.lit(time.time_ns()))
+        news_trading_table(lake).upsert(figures, batch.tag)
 
     return follow_silver(lake, feeds, "news_trading", refresh, pace)
 

@@ -59,7 +59,7 @@ def start_quarantine(
     """Set faulty messages aside with their raw bytes and a reason, and send all others on unchanged."""
 
     def divide(batch: Batch) -> None:
-        checked = with_fault(batch.rows, topics).persist()
+        checked = batch.rows.persist()
         try:
             faulty = checked.where(present("reason")).withColumnRenamed("timestamp", "kafka_arrival_ts")
             quarantine_table(lake).append(faulty.select(QUARANTINE.names), batch.tag)
@@ -67,7 +67,7 @@ def start_quarantine(
         finally:
             checked.unpersist()
 
-    return start(each_batch(messages, divide), lake.progress("quarantine"), pace)
+    return start(each_batch(with_fault(messages, topics), divide), lake.progress("quarantine"), pace)
 
 
 def dataset_broker(spark: SparkSession, data_dir: str) -> FileBroker:

@@ -8,14 +8,23 @@ That needs no state and no watermark, counts a resent row once, and can be repea
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from datetime import date, datetime, timedelta
+from datetime import date, timedelta
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickmood.functions.clock import instant, plus_minutes, window_start
+from tickmood.functions.clock import (
+    EPOCH,
+    MINUTES_PER_HOUR,
+    epoch_minute,
+    from_epoch_minute,
+    instant,
+    plus_minutes,
+    window_start,
+)
+from tickmood.functions.columns import ColumnOrName, any_of, floor_div
 from tickmood.operators.joins import stack
 from tickmood.operators.keyed import having_key
 from tickmood.schemas import Feed
@@ -24,37 +33,68 @@ from tickmood.sources.scratch import Scratch
 from tickmood.sources.tables import DatedTable
 from tickmood.streaming.runner import Batch, Pace, each_batch, start
 
+# More stretches of time than this are not worth telling apart in a scan's filter.
+_MOST_STRETCHES = 8
+
 
-@dataclass(frozen=True)
 class Touched:
-    """Some minutes of some tickers, as rows ``(minute, ticker)``, and the dates and span that they cover."""
+    """The minutes of the tickers on which some rows fall. They are worked out when first needed."""
+
+    def __init__(self, rows: DataFrame, time: ColumnOrName, scratch: Scratch) -> None:
+        self._rows, self._time, self.scratch = rows, time, scratch
 
-    rows: DataFrame
-    days: frozenset[date]
-    first: datetime
-    last: datetime
-    scratch: Scratch
+    @cached_property
+    def minutes(self) -> DataFrame:
+        """One row per ``minute`` and ``ticker``."""
+        return self.scratch.keep(self._rows.select(window_start(self._time).alias("minute"), "ticker").distinct())
 
-    @classmethod
-    def by(cls, rows: DataFrame, time: Column | str, scratch: Scratch) -> Touched | None:
-        """The minutes on which ``rows`` fall, or None if there are no rows."""
-        minutes = scratch.keep(rows.select(window_start(time).alias("minute"), "ticker").distinct())
-        days, first, last = minutes.agg(F.collect_set(F.col("minute").cast("date")), F.min("minute"), F.max("minute")).first()
-        return cls(minutes, frozenset(days), first, last, scratch) if days else None
+    @property
+    def days(self) -> set[date]:
+        return {(EPOCH + timedelta(hours=hour)).date() for hour in self._hours}
 
     def around(self, offsets: Sequence[int], anchor_minutes: int = 1) -> Touched:
         """The minutes at ``offsets`` from the start of each touched window of ``anchor_minutes``."""
-        spread = self.rows.withColumn("offset", F.explode(F.lit(list(offsets))))
-        return Touched.by(spread, plus_minutes(window_start("minute", anchor_minutes), F.col("offset")), self.scratch)
+        spread = self.minutes.withColumn("offset", F.explode(F.lit(list(offsets))))
+        return Touched(spread, plus_minutes(window_start("minute", anchor_minutes), F.col("offset")), self.scratch)
 
     def read(self, table: DatedTable) -> DataFrame:
-        """The table's rows in these minutes. Other dates aren't listed and other times aren't read."""
+        """The table's rows in these minutes. Other dates aren't listed, and other hours aren't read."""
         return table.read(self.days, lambda rows: self.narrow(rows, table.time_column))
 
     def narrow(self, rows: DataFrame, time: str) -> DataFrame:
-        in_span = (F.col(time) >= instant(self.first)) & (F.col(time) < instant(self.last + timedelta(minutes=1)))
-        candidates = rows.where(in_span).withColumn("minute", window_start(time))
-        return having_key(candidates, self.rows, ["minute", "ticker"], null_safe=True).drop("minute")
+        """The rows whose ``time`` and ticker fall on these minutes."""
+        candidates = rows.where(self._in_hours(F.col(time))).withColumn("minute", window_start(time))
+        return having_key(candidates, self.minutes, ["minute", "ticker"], null_safe=True).drop("minute")
+
+    @cached_property
+    def _hours(self) -> set[int]:
+        """The touched clock hours, of which there are never more than the calendar has."""
+        hours = self.minutes.select(floor_div(epoch_minute("minute"), MINUTES_PER_HOUR)).distinct()
+        return {hour for (hour,) in hours.collect()}
+
+    def _in_hours(self, time: Column) -> Column:
+        starts = sorted(hour for hour in self._hours if hour - 1 not in self._hours)
+        ends = sorted(hour + 1 for hour in self._hours if hour + 1 not in self._hours)
+        if len(starts) > _MOST_STRETCHES:
+            starts, ends = starts[:1], ends[-1:]
+
+        def before(hour: int) -> Column:
+            return time < from_epoch_minute(F.lit(hour * MINUTES_PER_HOUR).cast("long"))
+
+        return any_of([F.lit(False), *(~before(first) & before(end) for first, end in zip(starts, ends))])
+
+
+class Everything(Touched):
+    """All stored minutes, as in a job's first refresh. Tables are read whole, with nothing to match."""
+
+    def around(self, offsets: Sequence[int], anchor_minutes: int = 1) -> Touched:
+        return self
+
+    def read(self, table: DatedTable) -> DataFrame:
+        return table.read()
+
+    def narrow(self, rows: DataFrame, time: str) -> DataFrame:
+        return rows
 
 
 def unexpired(lake: Lake, feeds: Sequence[Feed], time: str) -> Column:
@@ -62,20 +102,22 @@ def unexpired(lake: Lake, feeds: Sequence[Feed], time: str) -> Column:
 
     A result that reaches back further can no longer be computed in full, and stays as it was stored.
     """
-    cutoffs = [cutoff for feed in feeds if (cutoff := lake.silver(feed).expired_before())]
-    return F.col(time) >= instant(max(cutoffs)) if cutoffs else F.lit(True)
+    cutoff = lake.expired_before(feeds)
+    return F.col(time) >= instant(cutoff) if cutoff else F.lit(True)
 
 
 def follow_silver(
-    lake: Lake, feeds: Sequence[Feed], job: str, refresh: Callable[[Touched], None], pace: Pace
+    lake: Lake, feeds: Sequence[Feed], job: str, refresh: Callable[[Touched, Batch], None], pace: Pace
 ) -> StreamingQuery:
     """Stream the feeds' silver tables, and call ``refresh`` for each batch that touches a minute."""
     changes = stack(lake.silver(feed).stream(pace.files_per_batch).select("event_window", "ticker") for feed in feeds)
 
     def notify(batch: Batch) -> None:
+        rows = batch.rows.where(unexpired(lake, feeds, "event_window"))
+        if rows.isEmpty():
+            return
+        whole = batch.number == 0 and not pace.files_per_batch and not lake.expired_before(feeds)
         with Scratch(lake.spark) as scratch:
-            touched = Touched.by(batch.rows.where(unexpired(lake, feeds, "event_window")), "event_window", scratch)
-            if touched:
-                refresh(touched)
+            refresh((Everything if whole else Touched)(rows, "event_window", scratch), batch)
 
     return start(each_batch(changes, notify), lake.progress(job), pace)

@@ -57,12 +57,12 @@ def refresh_gold(lake: Lake, settings: GoldSettings, touched: Touched) -> None:
 def start_gold(lake: Lake, settings: GoldSettings = GoldSettings(), pace: Pace = Pace()) -> StreamingQuery:
     """Start the stream that updates a minute whenever a tick, article or post of it arrives, however late."""
     pace = replace(pace, interval=settings.refresh_interval)
-    return follow_silver(lake, FEEDS, "gold", partial(refresh_gold, lake, settings), pace)
+    return follow_silver(lake, FEEDS, "gold", lambda touched, _: refresh_gold(lake, settings, touched), pace)
 
 
 def start_minute_totals(lake: Lake, pace: Pace = Pace()) -> StreamingQuery:
     """Keep only the minute totals current, in a lake where the gold job, which includes them, doesn't run."""
-    return follow_silver(lake, FEEDS, "minute_totals", partial(refresh_totals, lake), pace)
+    return follow_silver(lake, FEEDS, "minute_totals", lambda touched, _: refresh_totals(lake, touched), pace)
 
 
 def minute_activity(lake: Lake) -> DataFrame:

@@ -12,6 +12,8 @@ STREAM_GOLD_TEXT_REFRESH = f"""
 WITH {SILVER}
 SELECT window_start, ticker, coalesce(tick_count, 0) AS tick_count, coalesce(article_count, 0) AS article_count,
        coalesce(post_count, 0) AS post_count, avg_price, news_sentiment, social_sentiment
-FROM (SELECT event_window AS window_start, ticker, count(*) AS tick_count, avg(price) AS avg_price FROM ticks GROUP BY ALL)
+FROM (
+    SELECT event_window AS window_start, ticker, count(*) AS tick_count, avg(price) AS avg_price FROM ticks GROUP BY ALL
+)
 FULL JOIN ({NEWS_MINUTES}) USING (window_start, ticker)
 FULL JOIN ({SOCIAL_MINUTES}) USING (window_start, ticker)"""

@@ -9,6 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+Job = StreamingQuery | Iterable[StreamingQuery]
+
 _POLL_SECONDS = 0.2
 _WATCH_SECONDS = 10.0
 
@@ -55,7 +57,7 @@ def each_batch(stream: DataFrame, handle: Callable[[Batch], None]) -> DataStream
     return stream.writeStream.foreachBatch(call)
 
 
-def run(*jobs: Iterable[StreamingQuery] | StreamingQuery, watch: Callable[[StreamingQuery], None] | None = None) -> None:
+def run(*jobs: Job, watch: Callable[[StreamingQuery], None] | None = None) -> None:
     """Wait until all streams have ended. If one fails, stop the others and raise its error.
 
     A job may be a generator that starts its streams one by one; a failure to start also stops those

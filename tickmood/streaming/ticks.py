@@ -53,10 +53,9 @@ def start_distinct_ticks(bronze: DataFrame, lake: Lake, pace: Pace = Pace()) ->
             return
         with Scratch(lake.spark) as scratch:
             ticks = scratch.keep(ticks)
-            touched = Touched.by(ticks, "timestamp", scratch)
-            if touched:
-                known = touched.narrow(table.read_other_batches(batch.tag, touched.days), "timestamp")
-                table.append(having_key(ticks, known, ticks.columns, null_safe=True, how="left_anti"), batch.tag)
+            touched = Touched(ticks, "timestamp", scratch)
+            known = touched.narrow(table.read_other_batches(batch.tag, touched.days), "timestamp")
+            table.append(having_key(ticks, known, ticks.columns, null_safe=True, how="left_anti"), batch.tag)
 
     return start(each_batch(bronze, append_new), lake.progress("distinct_ticks"), pace)
 
@@ -90,16 +89,17 @@ def start_quote_board(bronze: DataFrame, lake: Lake, pace: Pace = Pace()) -> Str
     return start(each_batch(bronze, update), lake.progress("quotes"), pace)
 
 
-def accepted_ticks(ticks: DataFrame) -> DataFrame:
+def accepted_ticks(ticks: DataFrame, scratch: Scratch) -> DataFrame:
     """The ticks whose instant is later than that of all their ticker's ticks that arrived before them.
 
     Put the other way, a tick is accepted if it was the first to arrive of all ticks at or after its
     instant. That is a running minimum backwards in time, which needs no pass over a whole ticker.
     """
-    firsts = ticks.groupBy("ticker", "timestamp").agg(
+    firsts = ticks.groupBy("timestamp", "ticker").agg(
         F.min("arrival_id").alias("arrival_id"), F.min_by("price", "arrival_id").alias("price")
     )
-    ranked = with_preceding(firsts, ["ticker"], -epoch_micros("timestamp"), _TIME_BLOCKS, {"rival": (MIN, "arrival_id")})
+    backwards = -epoch_micros("timestamp")
+    ranked = with_preceding(scratch.keep(firsts), ["ticker"], backwards, _TIME_BLOCKS, {"rival": (MIN, "arrival_id")})
     return ranked.where(F.col("rival").isNull() | (F.col("arrival_id") < F.col("rival"))).select(PRICED_TICKS.names)
 
 
@@ -133,7 +133,7 @@ def start_price_alerts(bronze: DataFrame, lake: Lake, threshold: float = SHOCK,
             remembered = lake.spark.read.schema(PRICED_TICKS).parquet(memory(batch.number - 1))
             ticks = ticks.unionByName(remembered.withColumn("arrival_id", F.lit(_BEFORE_ALL_ARRIVALS)))
         with Scratch(lake.spark) as scratch:
-            accepted = scratch.keep(accepted_ticks(ticks))
+            accepted = scratch.keep(accepted_ticks(ticks, scratch))
             last_ticks = latest_per_key(accepted, ["ticker"], "timestamp")
             side_by_side(lake.spark, [
                 lambda: price_alert_table(lake).append(price_jumps(accepted, threshold), batch.tag),

@@ -2,7 +2,8 @@
 
 from tickmood.plans.silver_sql import TICKS
 
-STREAM_TICK_DEDUP = f"WITH {TICKS} SELECT DISTINCT ticker, timestamp, price, volume FROM tick_versions WHERE ticker IS NOT NULL"
+STREAM_TICK_DEDUP = f"""
+WITH {TICKS} SELECT DISTINCT ticker, timestamp, price, volume FROM tick_versions WHERE ticker IS NOT NULL"""
 
 STREAM_LATEST_QUOTE = f"""
 WITH {TICKS}

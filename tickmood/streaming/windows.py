@@ -35,14 +35,17 @@ log = logging.getLogger(__name__)
 GRACE_MINUTES = 5
 
 OPEN_WINDOWS = layout(
-    window_start=INSTANT, ticker=TEXT, tick_count=LONG, avg_price=DOUBLE, vwap=DOUBLE, sum_volume=LONG, volatility=DOUBLE
+    window_start=INSTANT, ticker=TEXT, tick_count=LONG,
+    avg_price=DOUBLE, vwap=DOUBLE, sum_volume=LONG, volatility=DOUBLE,
 )
 CLOSED_WINDOWS = layout(window_start=INSTANT, ticker=TEXT, tick_count=LONG, high_price=DOUBLE, low_price=DOUBLE)
 LATENESS_REPORT = layout(batch=LONG, watermark=TEXT, dropped_as_late=LONG, open_windows=LONG)
 DEADLINE_WINDOWS = layout(
     window_start=INSTANT, ticker=TEXT, on_time_count=LONG, late_count=LONG, avg_price=DOUBLE, sum_volume=LONG
 )
-ARRIVED_TICKS = layout(arrival_id=LONG, ticker=TEXT, timestamp=INSTANT, price=DOUBLE, volume=LONG, kafka_arrival_ts=INSTANT)
+ARRIVED_TICKS = layout(
+    arrival_id=LONG, ticker=TEXT, timestamp=INSTANT, price=DOUBLE, volume=LONG, kafka_arrival_ts=INSTANT
+)
 
 
 def open_window_table(lake: Lake) -> DatedTable:
@@ -80,7 +83,8 @@ def start_closed_windows(bronze: DataFrame, lake: Lake, pace: Pace = Pace()) ->
     Ticks stamped later than their arrival are left out, as one of them would close every open minute.
     """
     ticks = tick_versions(bronze).where(F.col("timestamp") <= F.col("kafka_arrival_ts"))
-    timed = ticks.withColumn("event_time", to_zoned("timestamp")).withWatermark("event_time", f"{GRACE_MINUTES} minutes")
+    timed = ticks.withColumn("event_time", to_zoned("timestamp"))
+    timed = timed.withWatermark("event_time", f"{GRACE_MINUTES} minutes")
     windows = timed.groupBy(F.window("event_time", "1 minute"), "ticker").agg(
         F.count("*").alias("tick_count"), F.max("price").alias("high_price"), F.min("price").alias("low_price")
     )
@@ -101,8 +105,8 @@ def record_lateness(lake: Lake, query: StreamingQuery) -> None:
     for progress in query.recentProgress:
         note = Location(lake.spark, f"{_closed_path(lake)}_lateness/{progress.batchId:09d}.json")
         if "addBatch" in progress.durationMs and not note.exists():
-            state = progress.stateOperators[0]
-            figures = progress.batchId, progress.eventTime["watermark"], state.numRowsDroppedByWatermark, state.numRowsTotal
+            state, watermark = progress.stateOperators[0], progress.eventTime["watermark"]
+            figures = progress.batchId, watermark, state.numRowsDroppedByWatermark, state.numRowsTotal
             note.write_text(json.dumps(dict(zip(LATENESS_REPORT.names, figures))))
             log.info("batch %d, watermark %s: %d dropped as late, %d windows open", *figures)
 
@@ -123,7 +127,7 @@ def _flat(windows: DataFrame) -> DataFrame:
 def arrived_tick_table(lake: Lake, late: bool) -> KeyedTable:
     """The on-time or the late ticks, each message once."""
     path = f"{lake.silver_dir}/{'late' if late else 'on_time'}_ticks"
-    return KeyedTable(lake.spark, path, ARRIVED_TICKS, "timestamp", key=("ticker", "timestamp", "arrival_id"))
+    return KeyedTable(lake.spark, path, ARRIVED_TICKS, "timestamp", key=("timestamp", "ticker", "arrival_id"))
 
 
 def deadline_window_table(lake: Lake) -> DatedTable:
@@ -139,10 +143,10 @@ def start_deadline_windows(bronze: DataFrame, lake: Lake, pace: Pace = Pace()) -
         with Scratch(lake.spark) as scratch:
             ticks = scratch.keep(tick_versions(batch.rows).select(ARRIVED_TICKS.names).distinct())
             writes = [partial(table.upsert, ticks.where(late == kind), batch.tag) for kind, table in tables.items()]
-            *_, touched = side_by_side(lake.spark, [*writes, partial(Touched.by, ticks, "timestamp", scratch)])
-            if not touched:
-                return
-            stored = stack(touched.read(table) for table in tables.values())
+            first = not any(table.days() for table in tables.values())
+            side_by_side(lake.spark, writes)
+            touched = Touched(ticks, "timestamp", scratch)
+            stored = ticks if first else stack(touched.read(table) for table in tables.values())
             windows = stored.groupBy(window_start("timestamp").alias("window_start"), "ticker").agg(
                 F.count_if(~late).alias("on_time_count"),
                 F.count_if(late).alias("late_count"),
@@ -164,7 +168,8 @@ def stream_market_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_watermark_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each minute's tick figures, emitted once and for good when event time is five minutes past it."""
     lake = Lake.scratch(spark)
-    run(start_closed_windows(stream_table(spark, data_dir, MARKET.bronze_name), lake), watch=partial(record_lateness, lake))
+    ticks = stream_table(spark, data_dir, MARKET.bronze_name)
+    run(start_closed_windows(ticks, lake), watch=partial(record_lateness, lake))
     return read_closed_windows(lake)
 
 

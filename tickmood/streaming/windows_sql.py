@@ -17,7 +17,8 @@ FROM plausible WHERE event_window + INTERVAL 6 MINUTES <= (SELECT max(timestamp)
 
 STREAM_LATE_TICK_WINDOWS = f"""
 WITH {TICKS}
-SELECT event_window AS window_start, ticker, count(*) FILTER (NOT late) AS on_time_count, count(*) FILTER (late) AS late_count,
+SELECT event_window AS window_start, ticker,
+       count(*) FILTER (NOT late) AS on_time_count, count(*) FILTER (late) AS late_count,
        avg(price) FILTER (NOT late) AS avg_price, (sum(volume) FILTER (NOT late))::BIGINT AS sum_volume
 FROM (
     SELECT DISTINCT *, kafka_arrival_ts > event_window + INTERVAL 6 MINUTES AS late
