@@ -13,6 +13,7 @@ from tests import odd_rows
 from tests.support import assert_same_rows, at, dataset, rows_of, run_sql, write_dataset
 from tickmood.models import direction, factors, regimes, stance, states, topics
 from tickmood.plans.comovement import sentiment_scatter
+from tickmood.plans.serving import with_sector
 from tickmood.plans.serving_sql import SENTIMENT_PIVOT
 from tickmood.sources.datasets import read_minutes, read_table
 
@@ -158,25 +159,34 @@ def test_factors_are_the_leading_eigenvectors(spark, data_dir, direct_limit):
         assert vector @ vector == pytest.approx(1) and vector.max() >= -vector.min()
 
 
-def test_planted_themes_are_told_apart(spark, tmp_path):
+def test_planted_themes_are_told_from_boilerplate_and_names(spark, tmp_path):
     chance = random.Random(4)
     subjects = {"ORE": "copper smelter mine zinc shaft quarry", "CPU": "wafer silicon chip foundry circuit laser"}
+    tickers = [subject + suffix for subject in subjects for suffix in "ABC"]
     articles = [
         {
             "arrival_id": number,
             "timestamp": str(at(number)),
             "url": f"u{number}",
-            "title": "good" if ticker == "ORE" else "the awful",
-            "description": " ".join(chance.choices(subjects[ticker].split(), k=12)),
+            "title": f"{ticker} quarter looks {'good' if ticker[:3] == 'ORE' else 'awful'}",
+            "description": " ".join(chance.choices(subjects[ticker[:3]].split(), k=2)),
             "related_tickers": [ticker, ticker.lower(), None],
         }
-        for number, ticker in enumerate(["ORE", "CPU"] * 100)
+        for number, ticker in enumerate(tickers * 50)
     ]
     folder = write_dataset(tmp_path, bronze_news=articles * 2, sentiment_lexicon=odd_rows.LEXICON)
-    themes = topics.news_topics(spark, folder).toPandas()
-    assert set(themes.ticker) == set(subjects)
+    themes = topics.news_topics(spark, folder, count=2).toPandas()
+    assert set(themes.ticker) == set(tickers)
     for ticker, own in themes.groupby("ticker"):
         leading = own.loc[own.topic_share.idxmax()]
-        assert own.topic_share.sum() == pytest.approx(1) and own.article_count.sum() == 100
-        assert set(leading.top_words[:3]) <= set(subjects[ticker].split())
-        assert (leading.mean_sentiment > 0) == (ticker == "ORE")
+        assert own.topic_share.sum() == pytest.approx(1) and leading.topic_share > 0.95
+        assert set(leading.top_words[:6]) == set(subjects[ticker[:3]].split())
+        assert leading.mean_sentiment == pytest.approx(0.4404 if ticker[:3] == "ORE" else -0.6564, abs=1e-4)
+
+
+def test_themes_follow_the_sectors_which_the_model_never_sees(spark):
+    sectors = with_sector(topics.news_topics(spark, dataset("sf0.1")), read_table(spark, dataset("sf0.1"), "assets"))
+    themes = sectors.where("sector <> 'Unknown'").toPandas()
+    leading = themes.loc[themes.groupby("ticker").topic_share.idxmax()]
+    in_the_themes_main_sector = leading.groupby("topic_id").sector.agg(lambda named: named.value_counts().max()).sum()
+    assert in_the_themes_main_sector / len(leading) > 0.6

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, at, rows_of
+from tests.support import assert_same_rows, at, rows_of, settings
 from tickmood.operators.gram import gram_matrix, sparse_vector
 from tickmood.operators.graphs import bipartite_rank, connected_components
 from tickmood.operators.keyed import latest_versions, merge_rows
@@ -97,11 +97,8 @@ def test_medians_are_exact_however_coarse_the_sketch(spark, chance):
 
 
 def test_numbers_run_on_across_files(spark):
-    spark.conf.set("spark.sql.files.maxRecordsPerFile", 40)
-    try:
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": "40"}):
         rows, size = numbered(spark.range(500).repartition(3), [F.desc("id")], "place")
-    finally:
-        spark.conf.unset("spark.sql.files.maxRecordsPerFile")
     assert size == 500 and len(rows.inputFiles()) > 10
     assert_same_rows(rows, [(500 - value, value) for value in range(500)])
 

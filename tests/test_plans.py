@@ -6,7 +6,8 @@ import re
 
 import pytest
 
-from tests.support import at
+from tests.support import at, settings
+from tickmood.operators.quantiles import exact_median
 from tickmood.reports import all_reports
 from tickmood.schemas import INSTANT, TEXT, layout
 from tickmood.sources.scratch import Scratch, small_frame
@@ -45,6 +46,19 @@ def test_no_task_gets_all_rows_of_a_ticker(spark, odd_dir, plan, name):
     assert not re.search(r"hashpartitioning\(ticker#\d+, \d+\)", plan(all_reports()[name](spark, odd_dir)))
 
 
+def test_a_hot_key_is_split_even_between_two_aggregates_by_that_key(spark, plan):
+    rows = spark.range(60_001, numPartitions=8).selectExpr("if(id % 2 = 0, 0, id % 500) AS key", "double(id) AS value")
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+    }
+    with settings(spark, as_if_large):
+        medians = exact_median(rows, ["key"], "value", "median")
+        assert dict(medians.collect())[0] == 30_000
+        assert "skew=true" in plan(medians)
+
+
 def test_a_ticker_view_reads_only_its_rows_and_columns(spark, odd_dir, plan):
     explained = plan(all_reports()["ticker_headline"](spark, odd_dir))
     assert "EqualTo(ticker,ZYVQ)" in explained and "volatility" not in explained

@@ -79,6 +79,16 @@ def test_kafka_records_are_numbered_in_the_order_of_their_partition(spark):
     assert list(numbers) == sorted(set(numbers)) and set(times) == {at()}
 
 
+def test_listings_skip_hidden_names_in_any_folder(spark, tmp_path):
+    root = tmp_path / "odd, [name] {50%}"
+    for name in ("a,b/one", "a,b/_note", "c/two", ".staging/three"):
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).touch()
+    assert Location(spark, str(root)).names() == ["a,b", "c"]
+    assert Location(spark, f"file://{root}/").names("*/*") == ["a,b/one", "c/two"]
+    assert Location(spark, str(tmp_path / "missing")).names() == []
+
+
 def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):
     neighbour = Scratch(spark)
     with Scratch(spark) as scratch:

@@ -7,6 +7,7 @@ from datetime import timedelta
 from pathlib import Path
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -131,6 +132,19 @@ def test_compaction_keeps_the_current_rows_in_one_file_per_date(keyed, rows):
     assert_same_rows(keyed.read(), [*ROWS[:2], (at(5), "a", 2), *ROWS[3:]])
 
 
+def test_files_are_in_time_order(spark, tmp_path, rows):
+    table = BatchTable(spark, str(tmp_path), SCHEMA, "time")
+    for change in (
+        lambda: table.append(rows(*((at(minute), "a", 1) for minute in (5, 1, 9))), "one"),
+        lambda: table.append(rows(*((at(minute), "a", 1) for minute in (8, 2))), "two"),
+        lambda: compact(table),
+    ):
+        change()
+        for file in data_files(table):
+            times = pq.ParquetFile(file).read()["time"].to_pylist()
+            assert times == sorted(times)
+
+
 def test_compaction_aims_at_the_target_size(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path), SCHEMA, "time")
     for batch in range(6):
@@ -144,13 +158,13 @@ def test_compaction_aims_at_the_target_size(spark, tmp_path):
 
 
 def test_compaction_gives_way_to_a_batch_that_comes_meanwhile(keyed, rows):
-    write_aside = DatedTable._write_aside
+    stage = DatedTable._stage
 
     def with_intruder(table, *args) -> None:
-        write_aside(table, *args)
+        stage(table, *args)
         keyed.upsert(rows((at(9), "b", 1)), "intruder")
 
-    with mock.patch.object(DatedTable, "_write_aside", with_intruder), pytest.raises(TableBusy):
+    with mock.patch.object(DatedTable, "_stage", with_intruder), pytest.raises(TableBusy):
         compact(keyed)
     assert_same_rows(keyed.read(), [*ROWS, (at(9), "b", 1)])
 

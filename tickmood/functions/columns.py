@@ -47,3 +47,18 @@ def computed_once(value: Column) -> Column:
     runs a costly parse twice. It leaves a one-element generator alone.
     """
     return F.explode(F.array(value))
+
+
+def dense_array(place: ColumnOrName, value: ColumnOrName, size: int) -> Column:
+    """Aggregate a group's values, whose places from 1 to ``size`` don't repeat, into a list with 0 elsewhere."""
+    cell = F.struct(column(place).cast("int").alias("place"), column(value).alias("value"))
+    end = F.struct(F.lit(size + 1).alias("place"), F.lit(0.0).alias("value"))
+
+    def filled(cells: Column) -> Column:
+        def with_leading_zeros(cell: Column, i: Column) -> Column:
+            skipped = cell["place"] - F.coalesce(F.get(cells, i - 1)["place"], F.lit(0)) - 1
+            return F.array_append(F.array_repeat(F.lit(0.0), skipped), cell["value"])
+
+        return F.slice(F.flatten(F.transform(cells, with_leading_zeros)), 1, size)
+
+    return bind(F.array_append(F.sort_array(F.collect_list(cell)), end), filled)

@@ -1,91 +1,119 @@
-"""The themes of news coverage, found by latent Dirichlet allocation."""
+"""The themes of news coverage, found by latent Dirichlet allocation.
+
+An article is too short to show which words belong together, so all coverage of a ticker is pooled into
+one document (Mehrotra et al., "Improving LDA Topic Models for Microblogs via Tweet Pooling and
+Automatic Labeling", SIGIR 2013). The articles are read once, into counts per ticker and word. Fitting
+and reporting use those counts alone.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from tickmood.functions.columns import dense_array
 from tickmood.functions.market import standard_ticker
 from tickmood.functions.statistics import weighted_mean
-from tickmood.functions.text import clean_text, joined
+from tickmood.functions.text import clean_text, joined, tokens
+from tickmood.operators.joins import join_lookup
 from tickmood.operators.keyed import latest_per_key
 from tickmood.operators.lexicon import Lexicon
 from tickmood.plans.silver import read_lexicon, with_instant
-from tickmood.schemas import DOUBLE, INT, LONG, NEWS, TEXT, TEXTS, layout
+from tickmood.schemas import DOUBLE, INT, NEWS, TEXT, TEXTS, layout
 from tickmood.sources.datasets import read_table
 from tickmood.sources.scratch import materialize, small_frame
 
-TICKER_THEMES = layout(
-    ticker=TEXT, topic_id=INT, top_words=TEXTS, article_count=LONG, topic_share=DOUBLE, mean_sentiment=DOUBLE
-)
+TICKER_THEMES = layout(ticker=TEXT, topic_id=INT, top_words=TEXTS, topic_share=DOUBLE, mean_sentiment=DOUBLE)
+
+VOCABULARY_SIZE = 10_000
 
-_VOCABULARY_SIZE = 50_000
+# A word is a name if this share of its articles is about one ticker.
+_NAME_SHARE = 0.9
+# A word is boilerplate unless two of its mentions share their ticker this many times as often as by chance.
+_LEAST_LIFT = 1.5
 _WORDS_SHOWN = 8
 
 
-def article_words(bronze_news: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Each article's latest version: its ``tickers``, its headline's score, and its subject ``terms``.
+def word_mentions(bronze_news: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Per ticker and word: its ``mentions`` in the ticker's articles, and their headlines' mean ``sentiment``.
 
-    Stop words, numbers and the lexicon's words are no terms, so themes form by subject and not by tone.
+    An article counts in its latest version. In ``articles`` it is shared out among its tickers. Stop
+    words, numbers and the lexicon's words are left out, so themes form by subject and not by tone.
     """
     identity = F.coalesce("url", F.col("arrival_id").cast("string"))
     latest = latest_per_key(with_instant(bronze_news).withColumn("url", identity), ["timestamp", "url"], "arrival_id")
-    scored = lexicon.with_score(latest.withColumn("headline", clean_text("title")), "headline")
-    worded = lexicon.with_entries(scored.withColumn("text", joined("headline", clean_text("description"))), "text")
+    articles = lexicon.with_score(latest.withColumn("headline", clean_text("title")), "headline").select(
+        F.array_distinct(F.array_compact(F.transform("related_tickers", standard_ticker))).alias("tickers"),
+        F.array_distinct(tokens(joined("headline", clean_text("description")))).alias("words"),
+        "sentiment_score",
+    )
+    pairs = articles.withColumn("ticker", F.explode("tickers")).withColumn("token", F.explode("words"))
+    counts = pairs.groupBy("ticker", "token").agg(
+        F.count("*").cast("double").alias("mentions"),
+        F.sum(1 / F.size("tickers")).alias("articles"),
+        F.avg("sentiment_score").alias("sentiment"),
+    )
     stop_words = sorted({word.replace("'", "") for word in StopWordsRemover.loadDefaultStopWords("english")})
-
-    def term(word: Column, entry: Column) -> Column:
-        return F.when(entry.isNull() & ~word.isin(stop_words) & word.rlike("^[a-z]{3}"), word)
-
-    terms = F.array_compact(F.zip_with("words", "entries", term))
-    tickers = F.array_distinct(F.array_compact(F.transform("related_tickers", standard_ticker)))
-    return worded.select(tickers.alias("tickers"), "sentiment_score", terms.alias("terms"))
-
-
-def fit_themes(articles: DataFrame, count: int = 8, iterations: int = 15, seed: int = 1) -> PipelineModel | None:
-    """Fit ``count`` themes by online variational Bayes; None if no term is in two articles."""
-    if articles.limit(2).count() < 2:
-        return None
-    counter = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_VOCABULARY_SIZE, minDF=2)
-    vectorizer = counter.fit(articles)
-    if not vectorizer.vocabulary:
-        return None
-    learner = LDA(k=count, maxIter=iterations, seed=seed, subsamplingRate=0.25, learningOffset=1.0, learningDecay=0.51)
-    return PipelineModel([vectorizer, learner.fit(vectorizer.transform(articles))])
-
-
-def themes_by_ticker(articles: DataFrame, model: PipelineModel) -> DataFrame:
-    """Per ticker and theme: the articles that it leads, its share of the coverage, and its tone."""
-    vectorizer, themes = model.stages
-    vocabulary = vectorizer.vocabulary
-    described = themes.describeTopics(_WORDS_SHOWN).collect()
-    labels = small_frame(
-        articles.sparkSession,
-        ((theme.topic, [vocabulary[i] for i in theme.termIndices]) for theme in described),
-        layout(topic_id=INT, top_words=TEXTS),
+    wordy = F.col("token").rlike("^[a-z]{3}") & ~F.col("token").isin(stop_words)
+    return counts.where(wordy).join(lexicon.table, "token", "left_anti")
+
+
+def subject_words(mentions: DataFrame, size: int = VOCABULARY_SIZE) -> list[str]:
+    """The model's vocabulary: the commonest words that go with some tickers, but not with all or only one."""
+    count = F.col("mentions")
+    coverage = mentions.groupBy("ticker").agg(F.sum(count).alias("coverage"))
+    shares = coverage.withColumn("share", F.col("coverage") / mentions.agg(F.sum(count)).scalar())
+    words = join_lookup(mentions, shares, ["ticker"]).groupBy("token").agg(
+        F.sum(count).alias("total"),
+        (F.max(count) / F.sum("articles")).alias("top_share"),
+        F.try_divide(F.sum(count * (count - 1) / F.col("share")), F.sum(count) * (F.sum(count) - 1)).alias("lift"),
     )
-    mixes = model.transform(articles.where(F.size("tickers") > 0)).select(
-        "tickers", "sentiment_score", vector_to_array(F.col("topicDistribution")).alias("mix")
+    subjects = words.where((F.col("top_share") < _NAME_SHARE) & (F.col("lift") >= _LEAST_LIFT))
+    return [word.token for word in subjects.orderBy(F.desc("total"), "token").limit(size).collect()]
+
+
+def themes_by_ticker(mentions: DataFrame, count: int = 12, iterations: int = 15, seed: int = 1) -> DataFrame:
+    """Per ticker and theme: the theme's share of the ticker's subject words, and the tone of their articles."""
+    spark, vocabulary = mentions.sparkSession, subject_words(mentions)
+    if not vocabulary:
+        return small_frame(spark, [], TICKER_THEMES)
+    places = small_frame(spark, enumerate(vocabulary, start=1), layout(place=INT, token=TEXT))
+    mentions = mentions.join(places, "token")
+    pooled = materialize(mentions.groupBy("ticker").agg(dense_array("place", "mentions", len(vocabulary)).alias("bag")))
+    documents = pooled.select("ticker", array_to_vector(F.col("bag")).alias("features"))
+
+    learner = LDA(k=count, maxIter=iterations, seed=seed, subsamplingRate=1.0, learningOffset=1.0, learningDecay=0.51)
+    model = learner.fit(documents)
+    weights = model.topicsMatrix().toArray()
+    chances = weights / weights.sum(axis=0)
+    words = small_frame(spark, enumerate(chances.tolist(), start=1), layout(place=INT, chances=T.ArrayType(DOUBLE)))
+    leading = ([vocabulary[i] for i in (-theme).argsort()[:_WORDS_SHOWN]] for theme in chances.T)
+    labels = small_frame(spark, enumerate(leading), layout(topic_id=INT, top_words=TEXTS))
+
+    mixes = model.transform(documents).select("ticker", vector_to_array(F.col("topicDistribution")).alias("mix"))
+    parts = mentions.join(mixes, "ticker").join(words, "place").select(
+        "ticker", "mentions", "sentiment", F.posexplode(_theme_chances()).alias("topic_id", "chance")
     )
-    parts = mixes.select("*", F.posexplode("mix").alias("topic_id", "weight")).where(F.col("weight") > 0)
-    shares = parts.withColumn("ticker", F.explode("tickers")).groupBy("ticker", "topic_id").agg(
-        F.count_if(F.col("weight") == F.array_max("mix")).alias("article_count"),
-        F.avg("weight").alias("topic_share"),
-        weighted_mean("sentiment_score", "weight").alias("mean_sentiment"),
+    shares = parts.groupBy("ticker", "topic_id").agg(
+        weighted_mean("chance", "mentions").alias("topic_share"),
+        weighted_mean("sentiment", F.col("chance") * F.col("mentions")).alias("mean_sentiment"),
     )
     return shares.join(labels, "topic_id").select(TICKER_THEMES.names)
 
 
-def news_topics(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def _theme_chances() -> Column:
+    """By Bayes' rule, the chance of each theme that it is the one behind a word in a ticker's coverage."""
+    joint = F.zip_with("mix", "chances", lambda prior, likelihood: prior * likelihood)
+    return F.aggregate(
+        joint, F.lit(0.0), lambda total, part: total + part, lambda total: F.transform(joint, lambda part: part / total)
+    )
+
+
+def news_topics(spark: SparkSession, data_dir: str, count: int = 12) -> DataFrame:
     """Discover the themes in news coverage, and report each theme's share and sentiment per ticker."""
-    articles = materialize(article_words(read_table(spark, data_dir, NEWS.bronze_name), read_lexicon(spark, data_dir)))
-    model = fit_themes(articles)
-    if model is None:
-        return small_frame(spark, [], TICKER_THEMES)
-    if model_dir:
-        model.save(model_dir)
-    return themes_by_ticker(articles, model)
+    mentions = word_mentions(read_table(spark, data_dir, NEWS.bronze_name), read_lexicon(spark, data_dir))
+    return themes_by_ticker(materialize(mentions), count)

@@ -6,16 +6,18 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows``, in which one key may be hot, to an aggregate with one row per key.
+    """Join ``rows``, in which one key may be hot, to a table with one row per key.
 
-    Adaptive execution broadcasts the aggregate if it measures small, and otherwise splits the hot
-    key over many tasks. It can only split when both sides come straight from a shuffle, which an
-    aggregate that is already partitioned by the key doesn't; the rebalance sees to that.
+    Adaptive execution broadcasts that table if it measures small, and otherwise splits the hot key
+    over many tasks. It splits nothing while an aggregate before or after the join shares the join's
+    partitioning. Joining on the key's hash as well gives the join a partitioning of its own.
     """
-    return rows.join(lookup.hint("rebalance"), list(key), how)
+    rows, lookup = (side.withColumn("key_hash", F.xxhash64(*key)) for side in (rows, lookup))
+    return rows.join(lookup, ["key_hash", *key], how).drop("key_hash")
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

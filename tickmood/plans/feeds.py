@@ -29,6 +29,7 @@ DEFAULT_ANCHOR = {"price": 100.0, "volume": 1000}
 
 POLLER_MARKS = layout(poller_id=LONG, handled_until=INSTANT)
 
+_BAR = ("bar_time", "poller_id", "ticker")
 # Each run numbers its messages within a range of this size, above those of all earlier runs.
 _MESSAGES_PER_RUN = 10**12
 
@@ -49,8 +50,13 @@ def new_bars(polls: DataFrame, marks: DataFrame | None = None, depth: int = BARS
         with_seen = with_seen.join(marks, "poller_id", "left").withColumn("seen", F.greatest("seen", "handled_until"))
     offered = with_seen.withColumn("bar_time", F.explode("bar_times"))
     fresh = offered.where(F.col("seen").isNull() | (F.col("bar_time") > F.col("seen")))
-    usable = polls.where(is_number("close_price") & present("volume"))
-    return join_lookup(usable, fresh.select(*poll, "bar_time"), [*poll, "bar_time"], "left_semi").distinct()
+    # Only a bar's first sighting can be new, so its repeats are dropped before the shuffle.
+    firsts = polls.where(is_number("close_price") & present("volume")).groupBy(*_BAR).agg(
+        F.min("polled_at").alias("polled_at"),
+        F.min_by("close_price", "polled_at").alias("close_price"),
+        F.min_by("volume", "polled_at").alias("volume"),
+    )
+    return firsts.join(fresh, ["bar_time", *poll], "left_semi")
 
 
 def label_bars(bars: DataFrame, assets: DataFrame, decimals: int = 2, least_volume: int | None = None) -> DataFrame:
@@ -86,7 +92,7 @@ def send_new_bars(
     def send(run: int, bars: DataFrame) -> DataFrame:
         ticks = numbered(label_bars(bars, assets), ["polled_at", "timestamp", "poller_id", "ticker"], "place").rows
         broker.send(tick_messages(ticks, run * _MESSAGES_PER_RUN + F.col("place"), topics), f"bars-{run:010d}")
-        (folder(run) / "_sent").write_text("")
+        (folder(run) / "_sent").touch()
         return ticks.drop("place", "polled_at")
 
     run, resent = len(runs.names()), []
@@ -113,13 +119,12 @@ def bar_revisions(polls: DataFrame) -> DataFrame:
 
     A bar is sent when it is first seen, often unfinished, and never again.
     """
-    bar = ["bar_time", "poller_id", "ticker"]
-    finals = polls.where(is_number("close_price") & is_number("volume")).groupBy(*bar).agg(
+    finals = polls.where(is_number("close_price") & is_number("volume")).groupBy(*_BAR).agg(
         F.max_by("close_price", "polled_at").alias("final_price"), F.max_by("volume", "polled_at").alias("final_volume")
     )
     sent = new_bars(polls).withColumn("volume", F.nanvl("volume", F.lit(0.0)))
     revised = (F.col("close_price") != F.col("final_price")) | (F.col("volume") != F.col("final_volume"))
-    return sent.join(finals, bar).groupBy("ticker").agg(
+    return sent.join(finals, list(_BAR)).groupBy("ticker").agg(
         F.count("*").alias("bar_count"),
         F.count_if(revised).alias("revised_count"),
         F.avg(F.abs(relative_change("final_price", "close_price"))).alias("mean_price_error"),

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmood.functions.clock import from_zoned, parse_instant
+from tickmood.functions.columns import dense_array
 from tickmood.functions.market import UNKNOWN_SECTOR, standard_ticker
 from tickmood.operators.joins import join_lookup
 from tickmood.operators.keyed import last_known
@@ -80,16 +81,8 @@ def sentiment_grid(minutes: DataFrame) -> tuple[DataFrame, DataFrame]:
     them, so no table of all minutes times all tickers is ever joined.
     """
     tickers, width = ordered_tickers(minutes)
-    end = F.struct(F.lit(width + 1).alias("place"), F.lit(0.0).alias("combined_sentiment"))
-    cells = F.array_append(F.sort_array(F.collect_list(F.struct("place", "combined_sentiment"))), end)
-    rows = minutes.join(tickers, "ticker").groupBy("window_start").agg(cells.alias("cells"))
-
-    def with_leading_zeros(cell: Column, i: Column) -> Column:
-        skipped = cell["place"] - F.coalesce(F.get("cells", i - 1)["place"], F.lit(0)) - 1
-        return F.array_append(F.array_repeat(F.lit(0.0), skipped), cell["combined_sentiment"])
-
-    filled = F.slice(F.flatten(F.transform("cells", with_leading_zeros)), 1, width)
-    return rows.select("window_start", filled.alias("sentiments")), tickers
+    cells = dense_array("place", "combined_sentiment", width).alias("sentiments")
+    return minutes.join(tickers, "ticker").groupBy("window_start").agg(cells), tickers
 
 
 def sentiment_columns(minutes: DataFrame, tickers: Sequence[str]) -> DataFrame:

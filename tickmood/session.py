@@ -13,8 +13,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Split a hot join key even where that costs the next aggregate a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # A refresh runs more distinct stages than the default cache of 100 generated classes holds.
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import re
 from functools import cached_property
 from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_GLOB_SIGNS = r"[\\*?\[\]{}]"
+_HIDDEN = r"(^|/)[_.]"
+
 
 class Usage(NamedTuple):
     files: int
@@ -24,9 +28,12 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
 
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
+
     @cached_property
     def _handle(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return self._java("org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def _system(self):
@@ -44,12 +51,17 @@ class Location:
             self._system.mkdirs(self._handle)
         return self
 
-    def names(self) -> list[str]:
-        """The folder's entries, without those that Spark treats as hidden; empty if it is missing."""
-        if not self.exists():
+    def names(self, pattern: str = "*") -> list[str]:
+        """The relative paths that match a glob pattern, without those that Spark treats as hidden."""
+        literal = re.sub(_GLOB_SIGNS, r"\\\g<0>", self.path)
+        found = self._system.globStatus(Location(self.spark, f"{literal}/{pattern}")._handle)
+        if not found:
             return []
-        found = (status.getPath().getName() for status in self._system.listStatus(self._handle))
-        return sorted(name for name in found if not name.startswith(("_", ".")))
+        # The paths come over as one text, "{a,b}": a call to the JVM for each would take seconds on a large table.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        _, *names = f",{listing[1:-1]}".split(f",{self._system.makeQualified(self._handle)}/")
+        return sorted(name for name in names if not re.search(_HIDDEN, name))
 
     def usage(self) -> Usage:
         summary = self._system.getContentSummary(self._handle)
@@ -72,6 +84,10 @@ class Location:
             stream.close()
         draft.rename(self)
 
+    def touch(self) -> None:
+        """Create an empty file, unless it exists."""
+        self._system.createNewFile(self._handle)
+
     def rename(self, target: Location) -> None:
         if not self._system.rename(self._handle, target._handle):
             raise OSError(f"could not rename {self.path} to {target.path}")

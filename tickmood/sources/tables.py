@@ -4,6 +4,13 @@
 ``BatchTable``   grows by one folder per micro-batch, exactly once, and can be read as a stream.
 ``KeyedTable``   is a ``BatchTable`` in which a newer row replaces the older one with the same key.
 
+Beside its date folders a table keeps a few notes, which Parquet readers skip:
+
+``_schema.json``  its columns and types, which every write must match.
+``_rewrites/``    the staged rows of an overwrite that is under way.
+``_open/``        the tags of batches that were begun, and ``_batches/`` of those that were finished.
+``_expired/``     the cutoffs that retention has applied.
+
 A table has one writer at a time; upkeep counts as a writer. A rewrite and an append that meet
 nonetheless end with ``TableBusy``. That is a safety net and no lock.
 """
@@ -16,13 +23,15 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import date, datetime
-from functools import partial, reduce
+from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickmood.concurrency import side_by_side
+from tickmood.operators.joins import stack
 from tickmood.operators.keyed import latest_versions
 from tickmood.sources.datasets import stream_parquet
 from tickmood.sources.files import Location, OwnFolder, Usage
@@ -34,7 +43,6 @@ Narrow = Callable[[DataFrame], DataFrame]
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
-_STAMP = "%Y%m%dT%H%M%S.%f"
 
 
 class SchemaMismatch(ValueError):
@@ -70,20 +78,22 @@ class DatedTable:
 
     def read(self, days: Iterable[Day] | None = None, narrow: Narrow = lambda rows: rows) -> DataFrame:
         """The rows of the given dates, or of all, that ``narrow`` keeps. An unwritten table is empty."""
-        return narrow(self._scan(self._day_folders(days).values()))
+        return narrow(self._scan(*self._folders(days).values()))
 
     def days(self) -> set[Day]:
         """The dates that have rows."""
-        return set(self._day_folders())
+        return set(self._folders())
 
     def latest_time(self) -> datetime | None:
         """The greatest time in the table, found in its last date alone."""
         last_day = sorted(self.days() - {None})[-1:]
-        return self._scan(self._day_folders(last_day).values()).agg(F.max(self.time_column)).first()[0]
+        return self._scan(*self._folders(last_day).values()).agg(F.max(self.time_column)).first()[0]
 
     def usage(self, days: Iterable[Day] | None = None) -> dict[Day, Usage]:
-        """The number and size of the data files of each date."""
-        return {day: folder.usage() for day, folder in self._day_folders(days).items()}
+        """The number and size of the files in each date's folder."""
+        listed = self._listed(self._root)
+        wanted = listed.keys() if days is None else listed.keys() & set(days)
+        return {day: (self._root / self._name(day)).usage() for day in wanted}
 
     def replace_days(
         self,
@@ -94,49 +104,44 @@ class DatedTable:
     ) -> None:
         """Make ``rows`` the whole content of ``days`` and of every date on which they fall.
 
-        ``rows`` may be read from this table. An overwrite isn't atomic, so they are first written
-        aside, with a note of the dates that they replace. While the note exists readers use that
-        copy, and after a stop the next writer finishes the overwrite from it.
+        ``rows`` may be read from this table. An overwrite isn't atomic, so they are first staged, with
+        a note of the dates that they replace. While the note exists readers use that copy, and after
+        a stop the next rewrite finishes the overwrite from it.
         """
         rows = self._admit(rows)
         self.finish_rewrites()
-        if not self.days():
+        stored = self.days()
+        if not stored:
             self._write(rows)
             return
-        aside = OwnFolder(self._root / "_rewrites", "rewrite")
+        stage = OwnFolder(self._root / "_rewrites", "rewrite")
         try:
-            self._write_aside(rows, aside / "rows")
+            self._stage(rows, stage / "rows")
         except BaseException:
-            aside.remove()
+            stage.remove()
             raise
-        files = dict.fromkeys(self._day_folders(days), 0)
-        for day, folder in self._list_days(aside / "rows").items():
-            wanted = math.ceil(folder.usage().size / file_bytes)
+        files = dict.fromkeys(stored & set(days), 0)
+        for day in self._listed(stage / "rows"):
+            wanted = math.ceil((stage / "rows" / self._name(day)).usage().size / file_bytes)
             files[day] = min(wanted, (most_files or {}).get(day, wanted))
-        (aside / "pending.json").write_text(json.dumps({self._name(day): n for day, n in files.items()}))
+        (stage / "pending.json").write_text(json.dumps({self._name(day): n for day, n in files.items()}))
         self.finish_rewrites()
-        aside.remove()
+        stage.remove()
 
     def finish_rewrites(self) -> None:
         """Carry out the overwrites that are noted but not done, such as those of a run that was stopped."""
-        for aside, planned in self._pending_rewrites():
-            overwrites = [
-                partial(self._overwrite_day, self._scan([aside / "rows" / name] if files else []), name, files)
-                for name, files in planned.items()
-            ]
+        for stage, planned in self._pending_rewrites():
+            overwrites = (partial(self._overwrite_day, stage / "rows", *day) for day in planned.items())
             side_by_side(self.spark, overwrites)
-            (aside / "pending.json").rename(aside / "finished.json")
+            (stage / "pending.json").rename(stage / "finished.json")
 
     def expired_before(self) -> datetime | None:
         """The time before which retention has deleted rows, if it ever has."""
-        stamps = (self._root / "_expired").names()
-        return datetime.strptime(stamps[-1], _STAMP) if stamps else None
+        return max(map(datetime.fromisoformat, (self._root / "_expired").names()), default=None)
 
     def note_expiry(self, cutoff: datetime) -> None:
         self.create()
-        note = self._root / "_expired" / cutoff.strftime(_STAMP)
-        if not note.exists():
-            note.write_text("")
+        (self._root / "_expired" / cutoff.isoformat().replace(":", "")).touch()
 
     @property
     def _root(self) -> Location:
@@ -145,95 +150,96 @@ class DatedTable:
     def _name(self, day: Day) -> str:
         return f"{self.date_column}={day or _NULL_FOLDER}"
 
-    def _list_days(self, parent: Location) -> dict[Day, Location]:
-        names = parent.names()
-        if not all(name.startswith(f"{self.date_column}=") for name in names):
-            raise ForeignFolder(f"{parent.path} isn't laid out in folders by {self.date_column}")
-        return {_day_of(name): parent / name for name in names}
+    def _listed(self, parent: Location) -> dict[Day, set[str]]:
+        """For each date below ``parent``, the folders that hold its files: its own, or one per batch."""
+        folders = defaultdict(set)
+        for entry in parent.names(f"{self.date_column}=*/*"):
+            day_name, name = entry.split("/")
+            folders[_day_of(day_name)].add(f"{parent.path}/{entry if name.startswith('batch=') else day_name}")
+        return dict(folders)
+
+    def _folders(self, days: Iterable[Day] | None = None) -> dict[Day, set[str]]:
+        """The folders with the current rows of these dates; during an overwrite, the staged ones."""
+        folders = self._listed(self._root)
+        for stage, planned in self._pending_rewrites():
+            folders = {day: paths for day, paths in folders.items() if self._name(day) not in planned}
+            folders |= self._listed(stage / "rows")
+        return folders if days is None else {day: folders[day] for day in days if day in folders}
 
-    def _day_folders(self, days: Iterable[Day] | None = None) -> dict[Day, Location]:
-        folders = self._list_days(self._root)
-        for aside, files in self._pending_rewrites():
-            folders.update({_day_of(name): aside / "rows" / name for name in files})
-        wanted = folders.keys() if days is None else set(days)
-        return {day: folder for day, folder in folders.items() if day in wanted and folder.names()}
+    def _pending_rewrites(self) -> list[tuple[Location, dict[str, int]]]:
+        rewrites = self._root / "_rewrites"
+        notes = rewrites.names("*/pending.json")
+        return [(rewrites / note.partition("/")[0], json.loads((rewrites / note).read_text())) for note in notes]
 
-    def _scan(self, folders: Iterable[Location]) -> DataFrame:
+    def _scan(self, *folder_sets: Iterable[str]) -> DataFrame:
         by_base = defaultdict(list)
-        for folder in folders:
-            by_base[folder.path.rpartition(f"/{self.date_column}=")[0]].append(folder.path)
+        for folder in sorted(chain(*folder_sets)):
+            by_base[folder.rpartition(f"/{self.date_column}=")[0]].append(folder)
         scans = [
             self.spark.read.schema(self.schema).option("basePath", base).parquet(*paths).select(self.schema.names)
             for base, paths in by_base.items()
         ]
-        return reduce(DataFrame.union, scans) if scans else small_frame(self.spark, [], self.schema)
+        return stack(scans) if scans else small_frame(self.spark, [], self.schema)
 
     def _admit(self, rows: DataFrame) -> DataFrame:
-        """Check the rows against the stored schema, and give them their date."""
+        """The rows with the stored order of columns, if they have the stored columns and types."""
         stored, offered = self.create(), _column_types(rows.schema)
         if offered != stored:
             raise SchemaMismatch(f"{self.path} stores {stored}, but the rows are {offered}")
-        return self._dated(rows.select(*stored))
+        return rows.select(*stored)
 
     def _dated(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(self.date_column, F.col(self.time_column).cast("date"))
 
-    def _write(self, rows: DataFrame, *subfolders: str) -> None:
-        """Write in files of even size; a rebalance merges quiet hours and splits busy ones over many tasks."""
-        hourly = rows.withColumn("hour_of_day", F.hour(self.time_column))
-        self._swap_in(hourly.hint("rebalance", self.date_column, "hour_of_day").drop("hour_of_day"), *subfolders)
+    def _stage(self, rows: DataFrame, folder: Location) -> None:
+        _writer(self._dated(rows)).partitionBy(self.date_column).parquet(folder.path)
 
-    def _write_aside(self, rows: DataFrame, folder: Location) -> None:
-        _writer(rows).partitionBy(self.date_column).parquet(folder.path)
+    def _write(self, rows: DataFrame, *subfolders: str) -> None:
+        """Write in files of even size; a rebalance splits a busy date over many tasks."""
+        self._overwrite_folders(self._dated(rows).hint("rebalance", self.date_column), *subfolders)
 
-    def _swap_in(self, rows: DataFrame, *subfolders: str) -> None:
+    def _overwrite_folders(self, rows: DataFrame, *subfolders: str) -> None:
         """Overwrite the folders on which the rows fall. Time order lets readers skip Parquet pages."""
         folders = [self.date_column, *subfolders]
         writer = _writer(rows.sortWithinPartitions(*folders, self.time_column)).partitionBy(*folders)
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
 
-    def _overwrite_day(self, rows: DataFrame, name: str, files: int) -> None:
+    def _overwrite_day(self, staged: Location, name: str, files: int) -> None:
         if files:
-            self._swap_in(self._dated(rows).coalesce(files))
+            self._refill_day(self._scan([f"{staged.path}/{name}"]).coalesce(files), name)
         else:
-            self._overwrite_whole_day(rows, name)
+            self._overwrite_whole_day(self._scan(), name)
+
+    def _refill_day(self, rows: DataFrame, name: str) -> None:
+        self._overwrite_folders(self._dated(rows))
 
     def _overwrite_whole_day(self, rows: DataFrame, name: str) -> None:
         """A static overwrite, which unlike a dynamic one also replaces a date by no rows."""
-        merged = rows.sortWithinPartitions(self.time_column).drop(self.date_column)
-        writer = _writer(merged.withColumn("batch", F.lit("merged"))).partitionBy("batch")
+        merged = rows.withColumn("batch", F.lit("merged")).sortWithinPartitions("batch", self.time_column)
+        writer = _writer(merged.drop(self.date_column)).partitionBy("batch")
         writer.option("partitionOverwriteMode", "static").parquet(f"{self.path}/{name}", mode="overwrite")
 
-    def _pending_rewrites(self) -> list[tuple[Location, dict[str, int]]]:
-        rewrites = self._root / "_rewrites"
-        notes = ((rewrites / name, rewrites / name / "pending.json") for name in rewrites.names())
-        return [(aside, json.loads(note.read_text())) for aside, note in notes if note.exists()]
-
 
 @dataclass(frozen=True)
 class BatchTable(DatedTable):
     """An append-only table. Within a date, each batch has a folder ``batch=<tag>`` of its own."""
 
-    def has_batch(self, tag: str) -> bool:
-        return (self._root / "_batches" / tag).exists()
-
     def append(self, rows: DataFrame, tag: str) -> None:
         """Add a batch. Repeating a finished batch does nothing; repeating a broken one replaces it."""
-        if self.has_batch(tag):
+        if (self._root / "_batches" / tag).exists():
             return
         rows = self._admit(rows)
         if self._pending_rewrites():
             raise TableBusy(f"upkeep of {self.path} is running, or was stopped and has to be run again")
         marker = self._root / "_open" / tag
-        if not marker.exists():
-            marker.write_text("")
+        marker.touch()
         self._write(rows.withColumn("batch", F.lit(tag)), "batch")
         marker.rename((self._root / "_batches").make() / tag)
 
     def read_other_batches(self, tag: str, days: Iterable[Day] | None = None) -> DataFrame:
         """The table without what a broken attempt at batch ``tag`` may have left in it."""
-        folders = [folder for batches in self._batch_folders(days) for folder in batches]
-        return self._scan(folder for folder in folders if not folder.path.endswith(f"/batch={tag}"))
+        folders = chain(*self._folders(days).values())
+        return self._scan(folder for folder in folders if not folder.endswith(f"/batch={tag}"))
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The appended rows as a stream. Rows that upkeep rewrites are delivered again."""
@@ -242,10 +248,10 @@ class BatchTable(DatedTable):
             recursiveFileLookup=True, ignoreMissingFiles=True,
         )
 
-    def _write_aside(self, rows: DataFrame, folder: Location) -> None:
+    def _stage(self, rows: DataFrame, folder: Location) -> None:
         """Give up if a batch comes meanwhile, as the overwrite would wipe it out."""
         before = self._finished_batches()
-        super()._write_aside(rows, folder)
+        super()._stage(rows, folder)
         if self._finished_batches() != before:
             raise TableBusy(f"a batch was appended to {self.path} during its rewrite")
 
@@ -255,14 +261,8 @@ class BatchTable(DatedTable):
             raise TableBusy(f"{self.path} has an unfinished batch: {', '.join(unfinished)}")
         return (self._root / "_batches").make().usage().files
 
-    def _batch_folders(self, days: Iterable[Day] | None) -> list[list[Location]]:
-        return [
-            [folder / name for name in folder.names() if name.startswith("batch=")] or [folder]
-            for folder in self._day_folders(days).values()
-        ]
-
-    def _overwrite_day(self, rows: DataFrame, name: str, files: int) -> None:
-        self._overwrite_whole_day(rows.coalesce(max(files, 1)), name)
+    def _refill_day(self, rows: DataFrame, name: str) -> None:
+        self._overwrite_whole_day(rows, name)
 
 
 @dataclass(frozen=True)
@@ -288,7 +288,7 @@ class KeyedTable(BatchTable):
     def read(self, days: Iterable[Day] | None = None, narrow: Narrow = lambda rows: rows) -> DataFrame:
         """The current rows. ``narrow`` acts before the merge, so it must choose by key alone."""
         settled, layered = [], []
-        for batches in self._batch_folders(days):
+        for batches in self._folders(days).values():
             (layered if len(batches) > 1 else settled).extend(batches)
         rows = narrow(self._scan(settled))
         if layered:
