@@ -14,8 +14,18 @@ from tickmood.operators.lexicon import Lexicon
 from tickmood.schemas import FEEDS, LEXICON, MARKET, SOCIAL
 from tickmood.sources.datasets import stream_parquet
 from tickmood.sources.lake import Lake
-from tickmood.streaming import attention, attention_sql, gold, gold_sql, silver, silver_sql, ticks, ticks_sql
-from tickmood.streaming import windows, windows_sql
+from tickmood.streaming import (
+    attention,
+    attention_sql,
+    gold,
+    gold_sql,
+    silver,
+    silver_sql,
+    ticks,
+    ticks_sql,
+    windows,
+    windows_sql,
+)
 from tickmood.streaming.runner import run
 
 
@@ -80,14 +90,16 @@ def test_each_late_tick_is_diverted_once(shuffled_lake):
     assert windows.arrived_tick_table(shuffled_lake, late=True).read().count() == sum(count for (count,) in counts) > 0
 
 
-def test_alerts_remember_each_tickers_last_tick_across_stops(spark, lake, odd_dir, tmp_path):
+def test_alerts_and_the_change_log_remember_earlier_ticks_across_stops(spark, lake, odd_dir, tmp_path):
     first, *later = in_parts(odd_rows.BRONZE[MARKET], 3)
     for part in [first, [], *later]:
         deliver(tmp_path / "ticks", part, MARKET.bronze)
-        run(ticks.start_price_alerts(stream_parquet(spark, str(tmp_path / "ticks"), MARKET.bronze), lake))
+        stream = stream_parquet(spark, str(tmp_path / "ticks"), MARKET.bronze)
+        run(ticks.start_price_alerts(stream, lake), ticks.start_tick_changes(stream, lake))
         if part is later[0]:
             forget_last_commits(lake)
     assert_matches_sql(ticks.price_alert_table(lake).read(), odd_dir, ticks_sql.STREAM_PRICE_SHOCKS)
+    assert_matches_sql(ticks.tick_change_table(lake).read(), odd_dir, ticks_sql.TICK_CHANGE_LOG)
 
 
 def test_a_closed_minute_is_emitted_once_and_forgotten(spark, lake, tmp_path):

@@ -5,13 +5,15 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import at, settings
+from tickmood.functions.clock import instant, minute_number, plus_minutes
 from tickmood.operators.quantiles import exact_median
 from tickmood.reports import all_reports
 from tickmood.schemas import INSTANT, TEXT, layout
 from tickmood.sources.scratch import Scratch, small_frame
-from tickmood.sources.tables import DatedTable
+from tickmood.sources.tables import BatchTable
 from tickmood.streaming.following import Touched
 
 
@@ -64,10 +66,26 @@ def test_a_ticker_view_reads_only_its_rows_and_columns(spark, odd_dir, plan):
     assert "EqualTo(ticker,ZYVQ)" in explained and "volatility" not in explained
 
 
-def test_a_refresh_reads_only_the_touched_dates_and_hours(spark, plan, tmp_path):
+@pytest.fixture(scope="module")
+def busy_table(spark, tmp_path_factory) -> BatchTable:
+    """Two days of 400 rows per minute."""
     schema = layout(timestamp=INSTANT, ticker=TEXT)
-    table = DatedTable(spark, str(tmp_path), schema, "timestamp")
-    table.replace_days(small_frame(spark, [(at(90, days=day), "A") for day in range(3)], schema))
-    rows = Touched(small_frame(spark, [(at(90, 30), "A")], schema), "timestamp", Scratch(spark)).read(table)
-    assert "GreaterThanOrEqual(timestamp,2025-03-11T01:00), LessThan(timestamp,2025-03-11T02:00)" in plan(rows)
-    assert len([file for file in rows.inputFiles() if "event_date" in file]) == rows.count() == 1
+    table = BatchTable(spark, str(tmp_path_factory.mktemp("busy")), schema, "timestamp", by_minute=True)
+    time = plus_minutes(instant(at()), F.col("id") % 2880)
+    table.append(spark.range(400 * 2880).select(time.alias("timestamp"), F.lit("A").alias("ticker")), "all")
+    return table
+
+
+def test_reading_a_minute_skips_the_other_dates_and_pages(busy_table):
+    rows = busy_table.read_minutes([minute_number(at(90))])
+    assert len(rows.collect()) == 400
+    assert all("2025-03-11" in file for file in rows.inputFiles())
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 400 * 1440 / 5
+
+
+def test_more_scattered_minutes_than_a_filter_holds_are_all_found(spark, busy_table):
+    minutes = [at(step * step % 2879) for step in range(300)]
+    touching = small_frame(spark, [(minute, "A") for minute in minutes], busy_table.schema)
+    found = Touched(touching, "timestamp", Scratch(spark)).read(busy_table).groupBy("timestamp").count()
+    assert dict(found.collect()) == dict.fromkeys(minutes, 400)

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_same_rows, at, rows_of, stopping
+from tickmood.functions.clock import minute_number
 from tickmood.operators.mutations import compact, delete_before, replace_range, upsert
 from tickmood.plans.maintenance import Upkeep, maintain, table_maintenance
 from tickmood.plans.maintenance_sql import MAINTAINED_ROWS
@@ -97,7 +98,7 @@ def test_a_batch_is_appended_once_however_often_it_is_tried(spark, tmp_path, row
     table = BatchTable(spark, str(tmp_path), SCHEMA, "time")
     with stopping(BatchTable, "_write", after=True):
         table.append(rows(*ROWS), "one")
-    assert table.read_other_batches("one").isEmpty()
+    assert table.read_minutes([minute_number(at())], without_batch="one").isEmpty()
     table.append(rows(*ROWS), "one")
     table.append(rows(*ROWS), "one")
     table.append(rows(*ROWS), "two")

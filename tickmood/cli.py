@@ -32,6 +32,7 @@ from tickmood.streaming.silver import start_silver
 
 TICK_VIEWS = {
     "distinct-ticks": ticks.start_distinct_ticks,
+    "tick-changes": ticks.start_tick_changes,
     "quotes": ticks.start_quote_board,
     "price-alerts": ticks.start_price_alerts,
     "open-windows": windows.start_open_windows,
@@ -217,13 +218,18 @@ def _broker_options(command: ArgumentParser) -> None:
     command.add_argument("--tls-authority", metavar="PEM", help="certificate of the cluster's authority")
     command.add_argument("--tls-certificate", metavar="PEM", help="this client's certificate")
     command.add_argument("--tls-key", metavar="PEM", help="this client's private key")
+    command.add_argument(
+        "--kafka-option", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"),
+        help="a further option of Spark's Kafka connector, such as maxOffsetsPerTrigger",
+    )
     for feed in FEEDS:
         command.add_argument(f"--{feed.name}-topic", default=Topics().of(feed))
 
 
 def _broker(spark: SparkSession, args: Namespace) -> Broker:
     if args.kafka:
-        return KafkaBroker(spark, args.kafka, args.tls_authority, args.tls_certificate, args.tls_key)
+        pem_files = args.tls_authority, args.tls_certificate, args.tls_key
+        return KafkaBroker(spark, args.kafka, *pem_files, dict(args.kafka_option))
     return FileBroker(spark, args.messages, getattr(args, "files_per_batch", None))
 
 
@@ -241,7 +247,7 @@ def _lake(spark: SparkSession, args: Namespace) -> Lake:
 
 def _pace_options(command: ArgumentParser) -> None:
     command.add_argument("--follow", action="store_true", help="keep running once the present input is done")
-    command.add_argument("--interval", help='time between batches when following, such as "30 seconds"')
+    command.add_argument("--interval", default="30 seconds", help="time between batches when following")
     command.add_argument("--files-per-batch", type=int, help="most input files that one batch takes")
 
 

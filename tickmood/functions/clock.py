@@ -6,7 +6,7 @@ wrong in its daylight-saving gaps. Nothing here does.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,7 +15,6 @@ from tickmood.functions.columns import ColumnOrName, column, floor_div
 
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
-MINUTES_PER_HOUR = 60
 MINUTES_PER_DAY = 1440
 MICROS_PER_DAY = MINUTES_PER_DAY * MICROS_PER_MINUTE
 EPOCH = datetime(1970, 1, 1)
@@ -46,6 +45,11 @@ def epoch_minute(time: ColumnOrName) -> Column:
     return floor_div(epoch_micros(time), MICROS_PER_MINUTE)
 
 
+def minute_number(moment: datetime) -> int:
+    """``epoch_minute`` of a naive UTC ``datetime``."""
+    return (moment - EPOCH) // timedelta(minutes=1)
+
+
 def from_epoch_minute(minute: ColumnOrName) -> Column:
     return from_epoch_micros(column(minute) * MICROS_PER_MINUTE)
 

@@ -1,4 +1,4 @@
-"""Audits of the feeds: what they carry, what is lost or corrected, where they fall silent, how late they are."""
+"""Audits of the feeds: what they carry, what is lost, where they fall silent, how late they are."""
 
 from __future__ import annotations
 
@@ -22,21 +22,13 @@ from tickmood.operators.joins import stack
 from tickmood.operators.numbering import numbered
 from tickmood.operators.series import with_previous
 from tickmood.plans.silver import silver_rows, standardize, tick_versions, with_instant
-from tickmood.schemas import DOUBLE, FEEDS, INSTANT, LONG, MARKET, TEXT, Feed, layout
+from tickmood.schemas import FEEDS, MARKET, Feed
 from tickmood.sources.broker import Topics
 from tickmood.sources.datasets import read_table
-from tickmood.sources.scratch import materialize, new_path
-from tickmood.sources.tables import BatchTable
-
-TICK_CHANGES = layout(
-    arrival_id=LONG, ticker=TEXT, timestamp=INSTANT, change_type=TEXT,
-    old_price=DOUBLE, old_volume=LONG, price=DOUBLE, volume=LONG,
-)
+from tickmood.sources.scratch import materialize
 
 LAG_SHARES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 
-_ARRIVAL_BLOCKS = 4096
-
 
 def field_census(messages: DataFrame, topics: Topics = Topics()) -> DataFrame:
     """Per topic, field name and JSON type: whether the field is declared, how often and when it was seen."""
@@ -89,28 +81,6 @@ def reconcile(bronze: Mapping[Feed, DataFrame]) -> DataFrame:
     )
 
 
-def tick_changes(bronze_market: DataFrame) -> DataFrame:
-    """The inserts and real updates that the tick upsert makes, laid out as ``TICK_CHANGES``.
-
-    The range of arrival numbers is cut into blocks, so a tick that is resent without end is still
-    compared with its predecessors in many tasks.
-    """
-    low, high = bronze_market.agg(F.min("arrival_id"), F.max("arrival_id")).first()
-    width = ((high or 0) - (low or 0)) // _ARRIVAL_BLOCKS + 1
-    versions = tick_versions(bronze_market).select("arrival_id", "ticker", "timestamp", "price", "volume").distinct()
-    steps = with_previous(versions, MARKET.silver_key, F.col("arrival_id"), [width], ["price", "volume"])
-    return steps.where(~F.col("previous").eqNullSafe(F.struct("price", "volume"))).select(
-        "arrival_id",
-        "ticker",
-        "timestamp",
-        F.when(F.col("previous").isNull(), "insert").otherwise("update").alias("change_type"),
-        F.col("previous.price").alias("old_price"),
-        F.col("previous.volume").alias("old_volume"),
-        "price",
-        "volume",
-    )
-
-
 def silent_stretches(ticks: DataFrame) -> DataFrame:
     """Each ticker's runs of minutes without ticks, with how many of them had ticks of other tickers.
 
@@ -186,13 +156,6 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile(_bronze_tables(spark, data_dir))
 
 
-def tick_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log every tick insert and correction to an append-only table, which later jobs can stream."""
-    changes = BatchTable(spark, new_path(spark, "tick_changes"), TICK_CHANGES, "timestamp")
-    changes.append(tick_changes(read_table(spark, data_dir, MARKET.bronze_name)), "backfill")
-    return changes.read()
-
-
 def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches in which a ticker has no ticks, telling its own silence from an outage of the feed."""
     return silent_stretches(tick_versions(read_table(spark, data_dir, MARKET.bronze_name)))

@@ -50,15 +50,6 @@ SELECT intake.*, expanded_rows - coalesce(kept, 0) AS superseded_rows, coalesce(
        coalesce(outside, 0) AS outside_gold_rows
 FROM intake LEFT JOIN outcome USING (feed, arrival_date)"""
 
-TICK_CHANGE_LOG = f"""
-WITH {TICKS}
-SELECT arrival_id, ticker, timestamp,
-       CASE WHEN row_number() OVER versions = 1 THEN 'insert' ELSE 'update' END AS change_type,
-       lag(price) OVER versions AS old_price, lag(volume) OVER versions AS old_volume, price, volume
-FROM (SELECT DISTINCT * FROM tick_versions WHERE ticker IS NOT NULL)
-WINDOW versions AS (PARTITION BY ticker, timestamp ORDER BY arrival_id)
-QUALIFY change_type = 'insert' OR price IS DISTINCT FROM old_price OR volume IS DISTINCT FROM old_volume"""
-
 FEED_GAPS = f"""
 WITH {TICKS},
 gaps AS (

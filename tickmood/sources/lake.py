@@ -100,8 +100,8 @@ class Lake:
         return BronzeTable(self.spark, f"{self.bronze_dir}/{feed.name}", feed)
 
     def silver(self, feed: Feed) -> KeyedTable:
-        schema = layout(feed.silver, arrival_id=LONG)
-        return KeyedTable(self.spark, f"{self.silver_dir}/{feed.name}", schema, "timestamp", key=feed.silver_key)
+        path, schema = f"{self.silver_dir}/{feed.name}", layout(feed.silver, arrival_id=LONG)
+        return KeyedTable(self.spark, path, schema, "timestamp", by_minute=True, key=feed.silver_key)
 
     def expired_before(self, feeds: Iterable[Feed]) -> datetime | None:
         """The time before which retention has deleted silver rows of any of the feeds, if it ever has."""

@@ -20,29 +20,34 @@ from __future__ import annotations
 import json
 import math
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass, field
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from functools import partial
-from itertools import chain
+from itertools import chain, pairwise
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickmood.concurrency import side_by_side
+from tickmood.functions.clock import EPOCH, MINUTES_PER_DAY, epoch_minute
 from tickmood.operators.joins import stack
 from tickmood.operators.keyed import latest_versions
+from tickmood.schemas import LONG, layout
 from tickmood.sources.datasets import stream_parquet
 from tickmood.sources.files import Location, OwnFolder, Usage
 from tickmood.sources.scratch import small_frame
 
 Day = date | None
 Narrow = Callable[[DataFrame], DataFrame]
+Scan = Callable[[Iterable[str]], DataFrame]
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_MINUTE = "minute_number"
+_MOST_RANGES_IN_FILTER = 64
 
 
 class SchemaMismatch(ValueError):
@@ -57,15 +62,24 @@ class TableBusy(RuntimeError):
     """Another job is changing the table, or was cut short in doing so and has to be run again."""
 
 
+def _everything(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 @dataclass(frozen=True)
 class DatedTable:
-    """A table whose rows lie in the folder of their ``time_column``'s date."""
+    """A table whose rows lie in the folder of their ``time_column``'s date, in time order within each file.
+
+    Spark skips no Parquet pages for a filter on a ``timestamp_ntz``. So a large table that is read
+    ``by_minute`` also stores the number of each row's minute, out of its readers' sight.
+    """
 
     spark: SparkSession
     path: str
     schema: T.StructType
     time_column: str
     date_column: str = "event_date"
+    by_minute: bool = False
 
     def create(self) -> dict[str, str]:
         """Create the table unless it exists, and return its stored column types. Writes do this themselves."""
@@ -76,9 +90,23 @@ class DatedTable:
             description.write_text(json.dumps(_column_types(self.schema)))
         return json.loads(description.read_text())
 
-    def read(self, days: Iterable[Day] | None = None, narrow: Narrow = lambda rows: rows) -> DataFrame:
+    def read(self, days: Iterable[Day] | None = None, narrow: Narrow = _everything) -> DataFrame:
         """The rows of the given dates, or of all, that ``narrow`` keeps. An unwritten table is empty."""
-        return narrow(self._scan(*self._folders(days).values()))
+        return self._current_rows(self._folders(days).values(), lambda folders: narrow(self._scan(folders)))
+
+    def read_minutes(
+        self, minutes: Collection[int], narrow: Narrow = _everything, without_batch: str | None = None
+    ) -> DataFrame:
+        """Like ``read``, for minutes numbered as by ``clock.epoch_minute``; rows of other minutes may come along.
+
+        ``without_batch`` leaves out what a broken attempt at the batch with that tag may have written.
+        """
+        days = {EPOCH.date() + timedelta(days=minute // MINUTES_PER_DAY) for minute in minutes}
+        dates = (
+            [folder for folder in folders if not folder.endswith(f"/batch={without_batch}")]
+            for folders in self._folders(days).values()
+        )
+        return self._current_rows(dates, lambda folders: narrow(self._scan(folders, minutes)))
 
     def days(self) -> set[Day]:
         """The dates that have rows."""
@@ -87,7 +115,7 @@ class DatedTable:
     def latest_time(self) -> datetime | None:
         """The greatest time in the table, found in its last date alone."""
         last_day = sorted(self.days() - {None})[-1:]
-        return self._scan(*self._folders(last_day).values()).agg(F.max(self.time_column)).first()[0]
+        return self._scan(chain(*self._folders(last_day).values())).agg(F.max(self.time_column)).first()[0]
 
     def usage(self, days: Iterable[Day] | None = None) -> dict[Day, Usage]:
         """The number and size of the files in each date's folder."""
@@ -171,15 +199,21 @@ class DatedTable:
         notes = rewrites.names("*/pending.json")
         return [(rewrites / note.partition("/")[0], json.loads((rewrites / note).read_text())) for note in notes]
 
-    def _scan(self, *folder_sets: Iterable[str]) -> DataFrame:
+    def _current_rows(self, dates: Iterable[Collection[str]], scan: Scan) -> DataFrame:
+        """The rows that the folders of each of the dates stand for."""
+        return scan(chain(*dates))
+
+    def _scan(self, folders: Iterable[str], minutes: Collection[int] = ()) -> DataFrame:
         by_base = defaultdict(list)
-        for folder in sorted(chain(*folder_sets)):
+        for folder in sorted(folders):
             by_base[folder.rpartition(f"/{self.date_column}=")[0]].append(folder)
-        scans = [
-            self.spark.read.schema(self.schema).option("basePath", base).parquet(*paths).select(self.schema.names)
-            for base, paths in by_base.items()
-        ]
-        return stack(scans) if scans else small_frame(self.spark, [], self.schema)
+        if not by_base:
+            return small_frame(self.spark, [], self.schema)
+        stored = layout(self.schema, **{_MINUTE: LONG})
+        rows = stack(
+            self.spark.read.schema(stored).option("basePath", base).parquet(*paths) for base, paths in by_base.items()
+        )
+        return (rows.where(_covering(minutes)) if minutes and self.by_minute else rows).select(self.schema.names)
 
     def _admit(self, rows: DataFrame) -> DataFrame:
         """The rows with the stored order of columns, if they have the stored columns and types."""
@@ -199,26 +233,30 @@ class DatedTable:
         self._overwrite_folders(self._dated(rows).hint("rebalance", self.date_column), *subfolders)
 
     def _overwrite_folders(self, rows: DataFrame, *subfolders: str) -> None:
-        """Overwrite the folders on which the rows fall. Time order lets readers skip Parquet pages."""
-        folders = [self.date_column, *subfolders]
-        writer = _writer(rows.sortWithinPartitions(*folders, self.time_column)).partitionBy(*folders)
+        """Overwrite the folders on which the rows fall."""
+        writer = self._ordered_writer(rows, self.date_column, *subfolders)
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
 
     def _overwrite_day(self, staged: Location, name: str, files: int) -> None:
         if files:
             self._refill_day(self._scan([f"{staged.path}/{name}"]).coalesce(files), name)
         else:
-            self._overwrite_whole_day(self._scan(), name)
+            self._overwrite_whole_day(self._scan([]), name)
 
     def _refill_day(self, rows: DataFrame, name: str) -> None:
         self._overwrite_folders(self._dated(rows))
 
     def _overwrite_whole_day(self, rows: DataFrame, name: str) -> None:
         """A static overwrite, which unlike a dynamic one also replaces a date by no rows."""
-        merged = rows.withColumn("batch", F.lit("merged")).sortWithinPartitions("batch", self.time_column)
-        writer = _writer(merged.drop(self.date_column)).partitionBy("batch")
+        writer = self._ordered_writer(rows.withColumn("batch", F.lit("merged")), "batch")
         writer.option("partitionOverwriteMode", "static").parquet(f"{self.path}/{name}", mode="overwrite")
 
+    def _ordered_writer(self, rows: DataFrame, *folders: str) -> DataFrameWriter:
+        rows = rows.sortWithinPartitions(*folders, self.time_column)
+        if self.by_minute:
+            rows = rows.withColumn(_MINUTE, epoch_minute(self.time_column))
+        return _writer(rows if self.date_column in folders else rows.drop(self.date_column)).partitionBy(*folders)
+
 
 @dataclass(frozen=True)
 class BatchTable(DatedTable):
@@ -236,11 +274,6 @@ class BatchTable(DatedTable):
         self._write(rows.withColumn("batch", F.lit(tag)), "batch")
         marker.rename((self._root / "_batches").make() / tag)
 
-    def read_other_batches(self, tag: str, days: Iterable[Day] | None = None) -> DataFrame:
-        """The table without what a broken attempt at batch ``tag`` may have left in it."""
-        folders = chain(*self._folders(days).values())
-        return self._scan(folder for folder in folders if not folder.endswith(f"/batch={tag}"))
-
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The appended rows as a stream. Rows that upkeep rewrites are delivered again."""
         return stream_parquet(
@@ -275,7 +308,7 @@ class KeyedTable(BatchTable):
     makes that choice permanent. An upsert replaces no file, so other jobs can read meanwhile.
 
     The key includes the time column, so all versions of a row share a date. A key with a null part
-    matches nothing.
+    matches nothing. A reader's ``narrow`` acts before the merge, so it must choose by key alone.
     """
 
     key: tuple[str, ...] = field(kw_only=True)
@@ -285,15 +318,14 @@ class KeyedTable(BatchTable):
         """Insert or replace by key. ``rows`` must themselves be free of repeated keys."""
         self.append(rows, tag)
 
-    def read(self, days: Iterable[Day] | None = None, narrow: Narrow = lambda rows: rows) -> DataFrame:
-        """The current rows. ``narrow`` acts before the merge, so it must choose by key alone."""
+    def _current_rows(self, dates: Iterable[Collection[str]], scan: Scan) -> DataFrame:
         settled, layered = [], []
-        for batches in self._folders(days).values():
+        for batches in dates:
             (layered if len(batches) > 1 else settled).extend(batches)
-        rows = narrow(self._scan(settled))
-        if layered:
-            rows = rows.unionByName(latest_versions(narrow(self._scan(layered)), self.key, self.version))
-        return rows
+        if not layered:
+            return scan(settled)
+        merged = latest_versions(scan(layered), self.key, self.version)
+        return merged.unionByName(scan(settled)) if settled else merged
 
 
 def _writer(rows: DataFrame) -> DataFrameWriter:
@@ -301,6 +333,14 @@ def _writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
 
 
+def _covering(minutes: Collection[int]) -> str:
+    """A filter with few ranges that holds all the minutes; it leaves out the widest gaps between them."""
+    ordered = sorted(minutes)
+    gaps = sorted((gap for gap in pairwise(ordered) if gap[1] - gap[0] > 1), key=lambda gap: gap[0] - gap[1])
+    edges = [ordered[0], *sorted(chain(*gaps[: _MOST_RANGES_IN_FILTER - 1])), ordered[-1]]
+    return " OR ".join(f"{_MINUTE} BETWEEN {first} AND {last}" for first, last in zip(edges[::2], edges[1::2]))
+
+
 def _day_of(folder_name: str) -> Day:
     value = folder_name.partition("=")[2]
     return None if value == _NULL_FOLDER else date.fromisoformat(value)

@@ -8,23 +8,14 @@ That needs no state and no watermark, counts a resent row once, and can be repea
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from datetime import date, timedelta
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickmood.functions.clock import (
-    EPOCH,
-    MINUTES_PER_HOUR,
-    epoch_minute,
-    from_epoch_minute,
-    instant,
-    plus_minutes,
-    window_start,
-)
-from tickmood.functions.columns import ColumnOrName, any_of, floor_div
+from tickmood.functions.clock import epoch_minute, instant, plus_minutes, window_start
+from tickmood.functions.columns import ColumnOrName
 from tickmood.operators.joins import stack
 from tickmood.operators.keyed import having_key
 from tickmood.schemas import Feed
@@ -33,9 +24,6 @@ from tickmood.sources.scratch import Scratch
 from tickmood.sources.tables import DatedTable
 from tickmood.streaming.runner import Batch, Pace, each_batch, start
 
-# More stretches of time than this are not worth telling apart in a scan's filter.
-_MOST_STRETCHES = 8
-
 
 class Touched:
     """The minutes of the tickers on which some rows fall. They are worked out when first needed."""
@@ -48,40 +36,24 @@ class Touched:
         """One row per ``minute`` and ``ticker``."""
         return self.scratch.keep(self._rows.select(window_start(self._time).alias("minute"), "ticker").distinct())
 
-    @property
-    def days(self) -> set[date]:
-        return {(EPOCH + timedelta(hours=hour)).date() for hour in self._hours}
-
     def around(self, offsets: Sequence[int], anchor_minutes: int = 1) -> Touched:
         """The minutes at ``offsets`` from the start of each touched window of ``anchor_minutes``."""
         spread = self.minutes.withColumn("offset", F.explode(F.lit(list(offsets))))
         return Touched(spread, plus_minutes(window_start("minute", anchor_minutes), F.col("offset")), self.scratch)
 
-    def read(self, table: DatedTable) -> DataFrame:
-        """The table's rows in these minutes. Other dates aren't listed, and other hours aren't read."""
-        return table.read(self.days, lambda rows: self.narrow(rows, table.time_column))
+    def read(self, table: DatedTable, without_batch: str | None = None) -> DataFrame:
+        """The table's rows that fall on these minutes. The scan skips other dates and most other minutes."""
+        return table.read_minutes(self._numbers, lambda rows: self.narrow(rows, table.time_column), without_batch)
 
     def narrow(self, rows: DataFrame, time: str) -> DataFrame:
         """The rows whose ``time`` and ticker fall on these minutes."""
-        candidates = rows.where(self._in_hours(F.col(time))).withColumn("minute", window_start(time))
+        candidates = rows.withColumn("minute", window_start(time))
         return having_key(candidates, self.minutes, ["minute", "ticker"], null_safe=True).drop("minute")
 
     @cached_property
-    def _hours(self) -> set[int]:
-        """The touched clock hours, of which there are never more than the calendar has."""
-        hours = self.minutes.select(floor_div(epoch_minute("minute"), MINUTES_PER_HOUR)).distinct()
-        return {hour for (hour,) in hours.collect()}
-
-    def _in_hours(self, time: Column) -> Column:
-        starts = sorted(hour for hour in self._hours if hour - 1 not in self._hours)
-        ends = sorted(hour + 1 for hour in self._hours if hour + 1 not in self._hours)
-        if len(starts) > _MOST_STRETCHES:
-            starts, ends = starts[:1], ends[-1:]
-
-        def before(hour: int) -> Column:
-            return time < from_epoch_minute(F.lit(hour * MINUTES_PER_HOUR).cast("long"))
-
-        return any_of([F.lit(False), *(~before(first) & before(end) for first, end in zip(starts, ends))])
+    def _numbers(self) -> list[int]:
+        """The touched clock minutes. They grow with the time that a batch spans, not with its rows."""
+        return self.minutes.select(epoch_minute("minute")).distinct().toArrow().column(0).to_pylist()
 
 
 class Everything(Touched):
@@ -90,8 +62,8 @@ class Everything(Touched):
     def around(self, offsets: Sequence[int], anchor_minutes: int = 1) -> Touched:
         return self
 
-    def read(self, table: DatedTable) -> DataFrame:
-        return table.read()
+    def read(self, table: DatedTable, without_batch: str | None = None) -> DataFrame:
+        return super().read(table, without_batch) if without_batch else table.read()
 
     def narrow(self, rows: DataFrame, time: str) -> DataFrame:
         return rows

@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tickmood.functions.clock import minute_number
 from tickmood.functions.columns import present
 from tickmood.operators.lexicon import Lexicon
 from tickmood.operators.mutations import upsert
@@ -49,7 +50,8 @@ def refresh_gold(lake: Lake, settings: GoldSettings, touched: Touched) -> None:
     refresh_totals(lake, touched)
     totals = lake.minute_totals().read()
     since = baseline_start(totals, settings.lookback)
-    baseline = usual_volume(totals, lake.silver(MARKET).read([since.date()]), since, settings.baseline_per)
+    first_ticks = lake.silver(MARKET).read_minutes([minute_number(since)])
+    baseline = usual_volume(totals, first_ticks, since, settings.baseline_per)
     changed = totals if settings.restate_rvol else touched.read(lake.minute_totals())
     upsert(lake.gold(), gold_rows(changed, baseline), MINUTE_KEY)
 

@@ -1,4 +1,4 @@
-"""Jobs that watch single ticks go by: a filter for resends, a quote board, and price alerts."""
+"""Jobs that watch single ticks go by: a filter for resends, a change log, a quote board, and price alerts."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from tickmood.concurrency import side_by_side
 from tickmood.functions.clock import MICROS_PER_DAY, MICROS_PER_MINUTE, epoch_micros
 from tickmood.functions.columns import present
 from tickmood.functions.market import is_positive, relative_change
+from tickmood.operators.joins import stack
 from tickmood.operators.keyed import having_key, latest_per_key
 from tickmood.operators.series import MIN, with_preceding, with_previous
 from tickmood.plans.silver import tick_versions
@@ -22,6 +23,10 @@ from tickmood.streaming.following import Touched
 from tickmood.streaming.runner import Batch, Pace, each_batch, run, start
 
 DISTINCT_TICKS = layout(ticker=TEXT, timestamp=INSTANT, price=DOUBLE, volume=LONG)
+TICK_CHANGES = layout(
+    arrival_id=LONG, ticker=TEXT, timestamp=INSTANT, change_type=TEXT,
+    old_price=DOUBLE, old_volume=LONG, price=DOUBLE, volume=LONG,
+)
 QUOTES = layout(DISTINCT_TICKS, day_high=DOUBLE, day_low=DOUBLE)
 PRICED_TICKS = layout(arrival_id=LONG, ticker=TEXT, timestamp=INSTANT, price=DOUBLE)
 PRICE_ALERTS = layout(
@@ -30,12 +35,14 @@ PRICE_ALERTS = layout(
 
 SHOCK = 0.01
 
+_VERSION = ["arrival_id", *DISTINCT_TICKS.names]
+_ARRIVAL_BLOCKS = 4096
 _TIME_BLOCKS = (MICROS_PER_MINUTE, MICROS_PER_DAY)
 _BEFORE_ALL_ARRIVALS = -(2**63)
 
 
 def distinct_tick_table(lake: Lake) -> BatchTable:
-    return BatchTable(lake.spark, f"{lake.silver_dir}/distinct_ticks", DISTINCT_TICKS, "timestamp")
+    return BatchTable(lake.spark, f"{lake.silver_dir}/distinct_ticks", DISTINCT_TICKS, "timestamp", by_minute=True)
 
 
 def start_distinct_ticks(bronze: DataFrame, lake: Lake, pace: Pace = Pace()) -> StreamingQuery:
@@ -48,16 +55,53 @@ def start_distinct_ticks(bronze: DataFrame, lake: Lake, pace: Pace = Pace()) ->
 
     def append_new(batch: Batch) -> None:
         ticks = tick_versions(batch.rows).select(DISTINCT_TICKS.names).distinct()
-        if not table.days():
+        with Scratch(lake.spark) as scratch:
+            if table.days():
+                ticks = scratch.keep(ticks)
+                known = Touched(ticks, "timestamp", scratch).read(table, without_batch=batch.tag)
+                ticks = having_key(ticks, known, ticks.columns, null_safe=True, how="left_anti")
             table.append(ticks, batch.tag)
+
+    return start(each_batch(bronze, append_new), lake.progress("distinct_ticks"), pace)
+
+
+def tick_changes(versions: DataFrame, block_width: int) -> DataFrame:
+    """The inserts and real updates among the versions of ticks, laid out as ``TICK_CHANGES``.
+
+    Arrival numbers are cut into blocks of ``block_width``, so a tick that is resent without end is
+    still compared with its predecessors in many tasks.
+    """
+    once = versions.select(_VERSION).distinct()
+    steps = with_previous(once, MARKET.silver_key, F.col("arrival_id"), [block_width], ["price", "volume"])
+    changes = steps.where(~F.col("previous").eqNullSafe(F.struct("price", "volume"))).withColumns({
+        "change_type": F.when(F.col("previous").isNull(), "insert").otherwise("update"),
+        "old_price": F.col("previous.price"),
+        "old_volume": F.col("previous.volume"),
+    })
+    return changes.select(TICK_CHANGES.names)
+
+
+def tick_change_table(lake: Lake) -> BatchTable:
+    return BatchTable(lake.spark, f"{lake.silver_dir}/tick_changes", TICK_CHANGES, "timestamp", by_minute=True)
+
+
+def start_tick_changes(bronze: DataFrame, lake: Lake, pace: Pace = Pace()) -> StreamingQuery:
+    """Append every insert and real update of a tick to a log. Batches must come in order of arrival."""
+    table = tick_change_table(lake)
+
+    def append_changes(batch: Batch) -> None:
+        span = batch.rows.agg(F.max("arrival_id") - F.min("arrival_id")).first()[0]
+        versions, block_width = tick_versions(batch.rows).select(_VERSION), (span or 0) // _ARRIVAL_BLOCKS + 1
+        if not table.days():
+            table.append(tick_changes(versions, block_width), batch.tag)
             return
         with Scratch(lake.spark) as scratch:
-            ticks = scratch.keep(ticks)
-            touched = Touched(ticks, "timestamp", scratch)
-            known = touched.narrow(table.read_other_batches(batch.tag, touched.days), "timestamp")
-            table.append(having_key(ticks, known, ticks.columns, null_safe=True, how="left_anti"), batch.tag)
+            versions = scratch.keep(versions)
+            logged = Touched(versions, "timestamp", scratch).read(table, without_batch=batch.tag)
+            changes = tick_changes(stack([logged, versions]), block_width)
+            table.append(having_key(changes, logged, ["arrival_id"], how="left_anti"), batch.tag)
 
-    return start(each_batch(bronze, append_new), lake.progress("distinct_ticks"), pace)
+    return start(each_batch(bronze, append_changes), lake.progress("tick_changes"), pace)
 
 
 def quote_board(lake: Lake) -> DatedTable:
@@ -150,6 +194,13 @@ def stream_tick_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_tick_table(lake).read()
 
 
+def tick_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log every tick insert and correction to an append-only table, which later jobs can stream."""
+    lake = Lake.scratch(spark)
+    run(start_tick_changes(stream_table(spark, data_dir, MARKET.bronze_name), lake))
+    return tick_change_table(lake).read()
+
+
 def stream_latest_quote(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live quote board: each ticker's newest price, and its high and low of that day."""
     lake = Lake.scratch(spark)

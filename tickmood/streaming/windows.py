@@ -127,7 +127,8 @@ def _flat(windows: DataFrame) -> DataFrame:
 def arrived_tick_table(lake: Lake, late: bool) -> KeyedTable:
     """The on-time or the late ticks, each message once."""
     path = f"{lake.silver_dir}/{'late' if late else 'on_time'}_ticks"
-    return KeyedTable(lake.spark, path, ARRIVED_TICKS, "timestamp", key=("timestamp", "ticker", "arrival_id"))
+    key = (*MARKET.silver_key, "arrival_id")
+    return KeyedTable(lake.spark, path, ARRIVED_TICKS, "timestamp", by_minute=True, key=key)
 
 
 def deadline_window_table(lake: Lake) -> DatedTable:
