@@ -120,6 +120,18 @@ def test_a_closed_minute_is_emitted_once_and_forgotten(spark, lake, tmp_path):
     assert report[-1].open_windows == 2
 
 
+def test_a_watermark_limits_how_late_a_tick_reopens_its_window(spark, lake, tmp_path):
+    for moments in ([at(1), at(100), at(130)], [at(2), at(101)]):
+        deliver(tmp_path / "ticks", [{"ticker": "A", "timestamp": str(one)} for one in moments], MARKET.bronze)
+    stream = stream_parquet(spark, str(tmp_path / "ticks"), MARKET.bronze, files_per_batch=1)
+    run(windows.start_open_windows(stream, lake, minutes=5, watermark="1 hour"))
+    deliver(tmp_path / "ticks", [{"ticker": "A", "timestamp": str(at(minute))} for minute in (3, 102)], MARKET.bronze)
+    before = dict(rows_of(windows.open_window_table(lake).read().select("window_start", "tick_count")))
+    run(windows.start_open_windows(stream, lake, minutes=5, watermark="1 hour"))
+    after = dict(rows_of(windows.open_window_table(lake).read().select("window_start", "tick_count")))
+    assert after == before | {at(100): 3}
+
+
 def test_a_late_post_joins_two_sessions_across_midnight(spark, lake, tmp_path):
     def feed_in(*posts) -> list[tuple]:
         rows = [

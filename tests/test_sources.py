@@ -9,11 +9,12 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tests.support import assert_same_rows, at, frame, rows_of
+from tests.support import assert_same_rows, at, frame, rows_of, settings
 from tickmood.schemas import BYTES, INT, LONG, MESSAGES, TEXT, layout
-from tickmood.sources.broker import KafkaBroker, from_kafka_records
+from tickmood.sources.broker import KafkaBroker, from_kafka_records, to_kafka_records
 from tickmood.sources.exports import MissingColumns, read_asset_catalog, read_post_export
 from tickmood.sources.files import Location
 from tickmood.sources.scratch import Scratch, shared_folder
@@ -79,6 +80,18 @@ def test_kafka_records_are_numbered_in_the_order_of_their_partition(spark):
     assert list(numbers) == sorted(set(numbers)) and set(times) == {at()}
 
 
+def test_the_versions_of_an_event_go_to_kafka_in_order_from_one_task(spark):
+    spellings = ["2025-03-11T00:00:00", "2025-03-10T19:00:00-05:00"]
+    messages = [
+        {"arrival_id": number, "value": json.dumps({"timestamp": spellings[number % 2], "price": number}).encode()}
+        for number in reversed(range(20))
+    ]
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        records = to_kafka_records(frame(spark, messages, MESSAGES))
+        tasks, values = zip(*rows_of(records.select(F.spark_partition_id(), "value")))
+    assert len(set(tasks)) == 1 and [json.loads(value)["price"] for value in values] == list(range(20))
+
+
 def test_listings_skip_hidden_names_in_any_folder(spark, tmp_path):
     root = tmp_path / "odd, [name] {50%}"
     for name in ("a,b/one", "a,b/_note", "c/two", ".staging/three"):

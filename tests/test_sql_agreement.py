@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import importlib
 import importlib.util
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, dataset
 from tickmood.reports import all_reports
 
 # Estimates, models and results with open parts; the other test modules check each of these.
@@ -31,7 +33,22 @@ def test_no_other_query_lacks_sql():
     assert {name for name, query in all_reports().items() if not sql_of(query)} == WITHOUT_SQL
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, odd_dir) -> Iterator[dict[str, Future]]:
+    """The selected comparisons, under way side by side: one alone is tiny jobs that leave most cores idle."""
+    reports = all_reports()
+
+    def compare(name: str, data: str) -> None:
+        data_dir = odd_dir if data == "odd" else dataset(data)
+        assert_matches_sql(reports[name](spark, data_dir), data_dir, sql_of(reports[name]))
+
+    selected = (item for item in request.session.items if "comparisons" in item.fixturenames)
+    pool = ThreadPoolExecutor(4)
+    yield {item.nodeid: pool.submit(compare, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", sorted(all_reports().keys() - WITHOUT_SQL))
-def test_query_agrees_with_its_sql(spark, data_dir, name):
-    query = all_reports()[name]
-    assert_matches_sql(query(spark, data_dir), data_dir, sql_of(query))
+@pytest.mark.parametrize("data", ["odd", "sf0.001"])
+def test_query_agrees_with_its_sql(request, comparisons, data, name):
+    comparisons[request.node.nodeid].result()

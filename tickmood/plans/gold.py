@@ -8,6 +8,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickmood.concurrency import side_by_side
 from tickmood.functions.clock import EPOCH, instant, window_start
 from tickmood.functions.columns import present
 from tickmood.functions.market import vwap
@@ -61,10 +62,13 @@ def window_totals(ticks: DataFrame, articles: DataFrame, posts: DataFrame, minut
     )
 
 
-def baseline_start(totals: DataFrame, lookback: timedelta = VOLUME_LOOKBACK, as_of: datetime | None = None) -> datetime:
-    """Where the volume history begins: ``lookback`` before ``as_of``, or before the latest of all ticks."""
-    end = as_of or totals.agg(F.max("last_tick")).first()[0] or EPOCH
-    return end - min(lookback, end - datetime.min)
+def latest_tick(totals: DataFrame) -> datetime | None:
+    return totals.agg(F.max("last_tick")).first()[0]
+
+
+def baseline_start(as_of: datetime | None, lookback: timedelta = VOLUME_LOOKBACK) -> datetime:
+    """Where the volume history begins. Without any tick there is no ``as_of``, and any time will do."""
+    return as_of - min(lookback, as_of - datetime.min) if as_of else EPOCH
 
 
 def usual_volume(
@@ -116,7 +120,7 @@ def compute_gold(
 ) -> DataFrame:
     """The gold table of whole silver tables, in one batch and for any window length."""
     totals = materialize(window_totals(ticks, articles, posts, minutes))
-    since = baseline_start(totals, as_of=as_of)
+    since = baseline_start(as_of or latest_tick(totals))
     return gold_rows(totals, usual_volume(totals, ticks, since, baseline_per, minutes))
 
 
@@ -180,8 +184,10 @@ def news_sentiment_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert freshly computed minutes into the stored history, and tell each row's ``origin``."""
     history = read_table(spark, data_dir, "gold_history")
-    gold = store_history(Lake.scratch(spark), history)
-    updates = materialize(gold_backfill(spark, data_dir))
+    gold, updates = side_by_side(spark, [
+        lambda: store_history(Lake.scratch(spark), history),
+        lambda: materialize(gold_backfill(spark, data_dir)),
+    ])
     upsert(gold, updates, MINUTE_KEY)
 
     key = list(MINUTE_KEY)
@@ -196,6 +202,9 @@ def gold_range_recompute(
     end: datetime = datetime(2025, 3, 12),
 ) -> DataFrame:
     """Rebuild one time range of the stored history from the feeds, for instance after late news."""
-    gold = store_history(Lake.scratch(spark), read_table(spark, data_dir, "gold_history"))
-    replace_range(gold, gold_backfill(spark, data_dir), start, end)
+    gold, rebuilt = side_by_side(spark, [
+        lambda: store_history(Lake.scratch(spark), read_table(spark, data_dir, "gold_history")),
+        lambda: gold_backfill(spark, data_dir),
+    ])
+    replace_range(gold, rebuilt, start, end)
     return gold.read()

@@ -32,9 +32,9 @@ def typed_minutes(stored: DataFrame) -> DataFrame:
 
 def export_history(stored: DataFrame, path: str | None = None) -> DataFrame:
     """Register the minute table for SQL, write it to ``path`` in time order, and return it numbered."""
-    typed_minutes(stored).createOrReplaceTempView(VIEW_NAME)
-    order = ["window_start", F.asc_nulls_last("ticker")]
-    return numbered(stored.sparkSession.table(VIEW_NAME), order, "row_no", path).rows
+    minutes = typed_minutes(stored)
+    minutes.createOrReplaceTempView(VIEW_NAME)
+    return numbered(minutes, ["window_start", F.asc_nulls_last("ticker")], "row_no", path).rows
 
 
 def snapshot(minutes: DataFrame) -> DataFrame:

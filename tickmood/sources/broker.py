@@ -10,9 +10,9 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickmood.functions.clock import from_zoned
+from tickmood.functions.clock import epoch_micros, from_zoned, parse_instant
 from tickmood.functions.columns import ColumnOrName, column
-from tickmood.functions.payloads import encode_payload
+from tickmood.functions.payloads import encode_payload, payload_text
 from tickmood.schemas import FEEDS, MESSAGES, Feed
 from tickmood.sources.datasets import stream_parquet
 from tickmood.sources.tables import BatchTable
@@ -101,8 +101,18 @@ class KafkaBroker:
         return from_kafka_records(self.spark.readStream.format("kafka").options(**options).load())
 
     def send(self, messages: DataFrame, tag: str) -> None:
-        in_order = messages.sortWithinPartitions("arrival_id").select("topic", "key", "value")
-        in_order.write.format("kafka").options(**self.options()).save()
+        to_kafka_records(messages).write.format("kafka").options(**self.options()).save()
+
+
+def to_kafka_records(messages: DataFrame) -> DataFrame:
+    """Messages as Kafka's records.
+
+    Tasks send side by side. All versions of an event have its instant, and so are sent in order by one
+    task; otherwise a correction could overtake what it corrects.
+    """
+    event = parse_instant(F.get_json_object(payload_text("value"), "$.timestamp"))
+    together = messages.repartition(F.coalesce(epoch_micros(event), "arrival_id"))
+    return together.sortWithinPartitions("arrival_id").select("topic", "key", "value")
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

@@ -13,7 +13,15 @@ from tickmood.functions.clock import minute_number
 from tickmood.functions.columns import present
 from tickmood.operators.lexicon import Lexicon
 from tickmood.operators.mutations import upsert
-from tickmood.plans.gold import VOLUME_LOOKBACK, BaselineUnit, baseline_start, gold_rows, usual_volume, window_totals
+from tickmood.plans.gold import (
+    VOLUME_LOOKBACK,
+    BaselineUnit,
+    baseline_start,
+    gold_rows,
+    latest_tick,
+    usual_volume,
+    window_totals,
+)
 from tickmood.plans.silver import read_lexicon
 from tickmood.schemas import FEEDS, MARKET, MINUTE_KEY
 from tickmood.sources.broker import Broker, Topics
@@ -45,15 +53,22 @@ def refresh_totals(lake: Lake, touched: Touched) -> None:
     upsert(lake.minute_totals(), totals, MINUTE_KEY, null_safe=True)
 
 
+def stored_baseline(lake: Lake, settings: GoldSettings) -> DataFrame:
+    """Each ticker's usual volume up to the latest tick, read from the dates that the lookback covers."""
+    totals = lake.minute_totals()
+    days = sorted(totals.days(), reverse=True)
+    as_of = next(filter(None, (latest_tick(totals.read([day])) for day in days)), None)
+    since = baseline_start(as_of, settings.lookback)
+    recent = totals.read(day for day in days if day >= since.date())
+    first_ticks = lake.silver(MARKET).read_minutes([minute_number(since)])
+    return usual_volume(recent, first_ticks, since, settings.baseline_per)
+
+
 def refresh_gold(lake: Lake, settings: GoldSettings, touched: Touched) -> None:
     """Refresh the touched minutes' totals, and upsert the measures that follow from them."""
     refresh_totals(lake, touched)
-    totals = lake.minute_totals().read()
-    since = baseline_start(totals, settings.lookback)
-    first_ticks = lake.silver(MARKET).read_minutes([minute_number(since)])
-    baseline = usual_volume(totals, first_ticks, since, settings.baseline_per)
-    changed = totals if settings.restate_rvol else touched.read(lake.minute_totals())
-    upsert(lake.gold(), gold_rows(changed, baseline), MINUTE_KEY)
+    changed = lake.minute_totals().read() if settings.restate_rvol else touched.read(lake.minute_totals())
+    upsert(lake.gold(), gold_rows(changed, stored_baseline(lake, settings)), MINUTE_KEY)
 
 
 def start_gold(lake: Lake, settings: GoldSettings = GoldSettings(), pace: Pace = Pace()) -> StreamingQuery:

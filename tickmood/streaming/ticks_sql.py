@@ -20,8 +20,8 @@ accepted AS (
         PARTITION BY ticker ORDER BY arrival_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
     ), '-infinity')
 )
-SELECT arrival_id, ticker, timestamp, lag(price) OVER (PARTITION BY ticker ORDER BY arrival_id) AS previous_price, price,
-       price / previous_price - 1 AS price_change
+SELECT arrival_id, ticker, timestamp, lag(price) OVER (PARTITION BY ticker ORDER BY arrival_id) AS previous_price,
+       price, price / previous_price - 1 AS price_change
 FROM accepted QUALIFY abs(price_change) >= 0.01"""
 
 TICK_CHANGE_LOG = f"""
