@@ -15,6 +15,7 @@ from tickmood.functions.columns import ColumnOrName, column, floor_div
 
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
+MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
 MINUTES_PER_DAY = 1440
 MICROS_PER_DAY = MINUTES_PER_DAY * MICROS_PER_MINUTE
 EPOCH = datetime(1970, 1, 1)

@@ -17,7 +17,7 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": _COMPLAINT,
 }
-_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_INSIDE_STRING = r'(?:[^"\\]++|\\.)*+'
 
 
 def payload_text(value: ColumnOrName) -> Column:
@@ -57,13 +57,19 @@ def has_wrong_type(text: Column, payload: Column, fields: T.StructType) -> Colum
     return payload[_COMPLAINT].isNotNull() & lost
 
 
+def json_shape(text: Column) -> Column:
+    """Well-formed JSON with its names and types intact, but its strings emptied and its numbers cut short."""
+    name, string, digits = rf'("{_INSIDE_STRING}"\s*+:)', f'("){_INSIDE_STRING}(")', r"(\d)\d*+"
+    return F.regexp_replace(text, f"{name}|{string}|{digits}", "$1$2$3$4")
+
+
 def field_types(text: Column) -> Column:
     """The top-level fields of a well-formed JSON object, as a list of ``(field_name, json_type)``.
 
     Read as text, the string "1" and the number 1 look alike, so every string first gets an ``s`` in
     front. Of a repeated name the last value counts.
     """
-    marked = F.from_json(F.regexp_replace(text, _JSON_STRING, '"s$1"'), "map<string,string>", _STRICT_JSON)
+    marked = F.from_json(F.regexp_replace(text, f'"({_INSIDE_STRING})"', '"s$1"'), "map<string,string>", _STRICT_JSON)
 
     def describe(entry: Column) -> Column:
         value = entry["value"]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickmood.functions.clock import MICROS_PER_DAY, epoch_micros, iso_text
+from tickmood.functions.clock import MICROS_PER_HOUR, epoch_micros, iso_text
 from tickmood.functions.columns import ColumnOrName, present
 from tickmood.functions.market import UNKNOWN_SECTOR, is_number, relative_change, whole_volume
 from tickmood.functions.text import joined, or_empty, padded
@@ -44,7 +44,7 @@ def new_bars(polls: DataFrame, marks: DataFrame | None = None, depth: int = BARS
     steps = top_per_group(polls.select(*poll, "bar_time").distinct(), poll, [F.desc("bar_time")], depth)
     per_poll = steps.groupBy(*poll).agg(F.collect_list("bar_time").alias("bar_times"))
     with_seen = with_preceding(
-        per_poll, ["poller_id"], epoch_micros("polled_at"), [MICROS_PER_DAY], {"seen": (MAX, F.array_max("bar_times"))}
+        per_poll, ["poller_id"], epoch_micros("polled_at"), [MICROS_PER_HOUR], {"seen": (MAX, F.array_max("bar_times"))}
     )
     if marks is not None:
         with_seen = with_seen.join(marks, "poller_id", "left").withColumn("seen", F.greatest("seen", "handled_until"))

@@ -17,10 +17,10 @@ from tickmood.functions.clock import (
 )
 from tickmood.functions.columns import any_of, present
 from tickmood.functions.market import standard_ticker
-from tickmood.functions.payloads import field_types, is_json_object, payload_text
+from tickmood.functions.payloads import field_types, is_json_object, json_shape, payload_text
 from tickmood.operators.joins import stack
 from tickmood.operators.numbering import numbered
-from tickmood.operators.series import with_previous
+from tickmood.operators.series import MAX, MIN, SUM, aggregates, refolded, with_previous
 from tickmood.plans.silver import silver_rows, standardize, tick_versions, with_instant
 from tickmood.schemas import FEEDS, MARKET, Feed
 from tickmood.sources.broker import Topics
@@ -31,19 +31,19 @@ LAG_SHARES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 
 
 def field_census(messages: DataFrame, topics: Topics = Topics()) -> DataFrame:
-    """Per topic, field name and JSON type: whether the field is declared, how often and when it was seen."""
+    """Per topic, field name and JSON type: whether the field is declared, how often and when it was seen.
+
+    Messages have few shapes, so they are counted by shape first and each shape is taken apart once.
+    """
     text = payload_text("value")
     objects = messages.where(F.col("topic").isin(topics.names()) & is_json_object(text))
-    seen = objects.select("topic", "timestamp", F.inline(field_types(text)))
+    census = {"message_count": (SUM, F.lit(1)), "first_seen": (MIN, "timestamp"), "last_seen": (MAX, "timestamp")}
+    shapes = objects.groupBy("topic", json_shape(text).alias("shape")).agg(*aggregates(census))
     declared = any_of(
         (F.col("topic") == topics.of(feed)) & F.col("field_name").isin(feed.payload.names) for feed in FEEDS
     )
-    return seen.groupBy("topic", "field_name", "json_type").agg(
-        declared.alias("declared"),
-        F.count("*").alias("message_count"),
-        F.min("timestamp").alias("first_seen"),
-        F.max("timestamp").alias("last_seen"),
-    )
+    fields = shapes.select("*", F.inline(field_types(F.col("shape")))).groupBy("topic", "field_name", "json_type")
+    return fields.agg(declared.alias("declared"), *aggregates(refolded(census)))
 
 
 def reconcile(bronze: Mapping[Feed, DataFrame]) -> DataFrame:
