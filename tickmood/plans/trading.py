@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickmood.functions.clock import MICROS_PER_MINUTE, MINUTES_PER_DAY, epoch_micros, window_start
+from tickmood.functions.clock import MICROS_PER_SECOND, MINUTES_PER_DAY, epoch_micros, window_start
 from tickmood.functions.columns import present
 from tickmood.functions.market import is_number, vwap
 from tickmood.operators.joins import join_lookup
@@ -68,7 +68,7 @@ def candles(ticks: DataFrame, widths: Sequence[int] = CANDLE_WIDTHS) -> DataFram
     )
 
 
-def running_vwap(ticks: DataFrame, block_micros: int = MICROS_PER_MINUTE) -> DataFrame:
+def running_vwap(ticks: DataFrame, block_micros: int = MICROS_PER_SECOND) -> DataFrame:
     """Each priced tick with its ticker's volume and VWAP from midnight up to and including it."""
     price, volume = F.col("price"), F.col("volume")
     terms = {"day_volume": volume, "day_value": price * volume, "day_prices": price, "day_ticks": F.lit(1)}

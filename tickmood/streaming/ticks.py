@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickmood.concurrency import side_by_side
-from tickmood.functions.clock import MICROS_PER_DAY, MICROS_PER_MINUTE, epoch_micros
+from tickmood.functions.clock import MICROS_PER_HOUR, MICROS_PER_SECOND, epoch_micros
 from tickmood.functions.columns import present
 from tickmood.functions.market import is_positive, relative_change
 from tickmood.operators.joins import stack
@@ -37,7 +37,7 @@ SHOCK = 0.01
 
 _VERSION = ["arrival_id", *DISTINCT_TICKS.names]
 _ARRIVAL_BLOCKS = 4096
-_TIME_BLOCKS = (MICROS_PER_MINUTE, MICROS_PER_DAY)
+_TIME_BLOCKS = (MICROS_PER_SECOND, MICROS_PER_HOUR)
 _BEFORE_ALL_ARRIVALS = -(2**63)
 
 
