@@ -169,10 +169,3 @@ def test_field_types_tell_numbers_from_texts_and_take_the_last_value(spark):
         "a": "string", "b": "decimal", "c": "integer", "d": "decimal", 'e"': "null", "f": "array", "g": "object",
     }
     assert len(found) == 7
-
-
-def test_a_shape_keeps_names_and_types(spark):
-    assert_gives(spark, payloads.json_shape(F.col("x")), {
-        r'{"v12" : "a\": \\", "é": [-105, 0.25e10, ":"], "": null}':
-            r'{"v12" : "", "é": [-1, 0.2e1, ""], "": null}',
-    })

@@ -157,6 +157,10 @@ def test_compaction_aims_at_the_target_size(spark, tmp_path):
     assert [usage.files for usage in table.usage().values()] == [3]
     assert sorted(rows_of(table.read().select("version"))) == list(zip(range(12_000)))
 
+    near_enough = data_files(table)
+    compact(table, file_bytes=int(before.size * 0.55))
+    assert data_files(table) == near_enough
+
 
 def test_compaction_gives_way_to_a_batch_that_comes_meanwhile(keyed, rows):
     stage = DatedTable._stage

@@ -9,7 +9,7 @@ and reporting use those counts alone.
 from __future__ import annotations
 
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import StopWordsRemover
+from pyspark.ml.feature import StopWordsRemover, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,8 +83,7 @@ def themes_by_ticker(mentions: DataFrame, count: int = 12, iterations: int = 15,
         return small_frame(spark, [], TICKER_THEMES)
     places = small_frame(spark, enumerate(vocabulary, start=1), layout(place=INT, token=TEXT))
     mentions = mentions.join(places, "token")
-    pooled = materialize(mentions.groupBy("ticker").agg(dense_array("place", "mentions", len(vocabulary)).alias("bag")))
-    documents = pooled.select("ticker", array_to_vector(F.col("bag")).alias("features"))
+    documents = _pooled(mentions, len(vocabulary))
 
     learner = LDA(k=count, maxIter=iterations, seed=seed, subsamplingRate=1.0, learningOffset=1.0, learningDecay=0.51)
     model = learner.fit(documents)
@@ -105,6 +104,13 @@ def themes_by_ticker(mentions: DataFrame, count: int = 12, iterations: int = 15,
     return shares.join(labels, "topic_id").select(TICKER_THEMES.names)
 
 
+def _pooled(mentions: DataFrame, size: int) -> DataFrame:
+    """One vector of word counts per ticker. The assembler makes it sparse, so that fitting skips the zeros."""
+    bags = materialize(mentions.groupBy("ticker").agg(dense_array("place", "mentions", size).alias("bag")))
+    dense = bags.withColumn("bag", array_to_vector(F.col("bag")))
+    return VectorAssembler(inputCols=["bag"], outputCol="features").transform(dense).drop("bag")
+
+
 def _theme_chances() -> Column:
     """By Bayes' rule, the chance of each theme that it is the one behind a word in a ticker's coverage."""
     joint = F.zip_with("mix", "chances", lambda prior, likelihood: prior * likelihood)

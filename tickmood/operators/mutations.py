@@ -3,7 +3,6 @@ repeated after a stop without losing or doubling rows."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from datetime import datetime, time, timedelta
 
@@ -67,10 +66,10 @@ def delete_before(table: DatedTable, cutoff: datetime) -> None:
 
 
 def compact(table: DatedTable, file_bytes: int = TARGET_FILE_BYTES) -> None:
-    """Rewrite each date that has more files than its size calls for; no date gains files."""
+    """Rewrite each date whose files average less than half of ``file_bytes``; no date gains files."""
     table.finish_rewrites()
-    files = {
-        day: usage.files for day, usage in table.usage().items() if usage.files > math.ceil(usage.size / file_bytes)
+    fragmented = {
+        day: files for day, (files, size) in table.usage().items() if files > 1 and size < files * file_bytes / 2
     }
-    if files:
-        table.replace_days(table.read(files), files, file_bytes, most_files=files)
+    if fragmented:
+        table.replace_days(table.read(fragmented), fragmented, file_bytes, most_files=fragmented)
