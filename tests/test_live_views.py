@@ -26,7 +26,7 @@ from tickmood.streaming import (
     windows,
     windows_sql,
 )
-from tickmood.streaming.runner import run
+from tickmood.streaming.runner import Pace, each_batch, run, start
 
 
 def forget_last_commits(lake: Lake) -> None:
@@ -55,8 +55,8 @@ def shuffled_lake(spark, tmp_path_factory) -> Lake:
             gold.start_minute_totals,
             attention.start_buzz_windows, attention.start_buzz_sessions, attention.start_news_trading,
         )
-        run(silver.start_silver(lake, lexicon, bronze=streams), (start(streams[MARKET], lake) for start in of_ticks))
-        run(start(lake) for start in of_silver)
+        run(silver.start_silver(lake, lexicon, bronze=streams), (job(streams[MARKET], lake) for job in of_ticks))
+        run(job(lake) for job in of_silver)
         if step == 1:
             forget_last_commits(lake)
     return lake
@@ -102,6 +102,18 @@ def test_alerts_and_the_change_log_remember_earlier_ticks_across_stops(spark, la
     assert_matches_sql(ticks.tick_change_table(lake).read(), odd_dir, ticks_sql.TICK_CHANGE_LOG)
 
 
+def test_the_change_log_orders_any_arrival_numbers_and_can_be_streamed(spark, lake, tmp_path):
+    prices = {2**63 - 1: 1.0, -(2**62): 1.0, 0: 2.0, 5: 2.0}
+    rows = [{"arrival_id": number, "ticker": "A", "timestamp": str(at()), "price": prices[number]} for number in prices]
+    deliver(tmp_path / "ticks", rows, MARKET.bronze)
+    run(ticks.start_tick_changes(stream_parquet(spark, str(tmp_path / "ticks"), MARKET.bronze), lake))
+
+    followed = []
+    changes = ticks.tick_change_table(lake).stream().select("arrival_id", "old_price", "price")
+    run(start(each_batch(changes, lambda batch: followed.extend(rows_of(batch.rows))), lake.progress("reader"), Pace()))
+    assert sorted(followed) == [(-(2**62), None, 1.0), (0, 1.0, 2.0), (2**63 - 1, 2.0, 1.0)]
+
+
 def test_a_closed_minute_is_emitted_once_and_forgotten(spark, lake, tmp_path):
     def feed_in(*moments) -> None:
         rows = [{"ticker": "A", "timestamp": str(one), "price": 1.0, "kafka_arrival_ts": at(30)} for one in moments]

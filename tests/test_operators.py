@@ -64,9 +64,13 @@ def test_spans_merge_across_blocks(spark, points, gap):
     assert_same_rows(merge_spans(spans, ["key"], gap, width=10, folds={"count": (SUM, F.lit(1))}), expected)
 
 
-def test_time_joins_equal_a_search_of_all_ticks(spark, chance):
+@pytest.mark.parametrize("seconds", [
+    range(-1200, 1200, 15),
+    [60 * minute + quarter / 4 for minute in range(-4, 4) for quarter in range(-6, 6)],
+], ids=["spread out", "crowded into few seconds"])
+def test_time_joins_equal_a_search_of_all_ticks(spark, chance, seconds):
     def moments(count: int) -> list[tuple]:
-        return [(ticker, at(seconds=15 * step)) for ticker in "AB" for step in chance.sample(range(-80, 80), count)]
+        return [(ticker, at(seconds=second)) for ticker in "AB" for second in chance.sample(seconds, count)]
 
     ticks, asked = [(*moment, chance.random()) for moment in moments(25)], [*moments(90), ("C", at())]
     tick_rows = small_frame(spark, ticks, layout(ticker=TEXT, timestamp=INSTANT, price=DOUBLE))

@@ -1,9 +1,11 @@
 """Matching instants with the ticks around them, in time linear in both sides.
 
 A range join would pair every instant of a busy ticker with every tick near it. Here instants and
-ticks are sorted together, one ticker and minute at a time, and read off a running aggregate.
+ticks are sorted together, one ticker and second at a time, and read off a running aggregate. Other
+seconds take part only through their totals.
+
 Both inputs have the columns ``ticker`` and ``timestamp``, and one row per pair of them. So however
-busy a ticker is, a sorted group cannot outgrow the microseconds of a minute.
+busy a ticker is, a sorted group cannot outgrow the microseconds of a second.
 """
 
 from __future__ import annotations
@@ -11,53 +13,85 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickmood.functions.clock import epoch_minute, plus_minutes
-from tickmood.functions.columns import column
+from tickmood.functions.clock import MICROS_PER_SECOND, epoch_micros, plus_minutes
+from tickmood.functions.columns import column, floor_div
 from tickmood.operators.joins import stack
 from tickmood.operators.series import Folds, aggregates, refolded
 
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
+_BLOCK = ["second", "ticker"]
+_SECONDS_PER_MINUTE, _SECONDS_PER_HOUR = 60, 3600
 
 
 def with_latest_tick(instants: DataFrame, ticks: DataFrame, value: str, within_minutes: int) -> DataFrame:
     """As-of join: add ``tick_time`` and ``value`` of the latest tick at or before each instant.
 
-    Both are null if that tick is more than ``within_minutes`` older. Each minute's last tick is
-    repeated in the minutes that can still see it. ``instants`` may repeat and have further columns.
+    Both are null if that tick is more than ``within_minutes`` older. ``instants`` may have further
+    columns, and may repeat a few times.
     """
-    ticks = ticks.select("ticker", "timestamp", value, epoch_minute("timestamp").alias("minute"))
-    closes = ticks.groupBy("ticker", "minute").agg(
-        F.max("timestamp").alias("timestamp"), F.max_by(value, "timestamp").alias(value)
-    )
-    carried = closes.withColumn("minute", F.explode(F.sequence(F.col("minute") + 1, F.col("minute") + within_minutes)))
-    quotes = stack([ticks, carried]).withColumn("tick", F.struct("timestamp", value)).drop(value)
-    rows = stack([quotes, instants.withColumn("minute", epoch_minute("timestamp"))])
+    asks, ticks = _with_second(instants), _with_second(ticks.select("ticker", "timestamp", value))
+    # The last tick before a second enters it without a time of its own, and so is sorted first.
+    carried = _ticks_before(asks, ticks, value, within_minutes * _SECONDS_PER_MINUTE)
+    quotes = ticks.select(*_BLOCK, "timestamp", F.struct("timestamp", value).alias("tick"))
+    rows = stack([carried, quotes, asks.withColumn("asks", F.lit(True))])
 
-    asks = F.col("tick").isNull()
-    so_far = Window.partitionBy("minute", "ticker").orderBy("timestamp", asks).rowsBetween(*_SO_FAR)
-    matched = rows.withColumn("latest", F.last("tick", ignorenulls=True).over(so_far)).where(asks)
+    so_far = Window.partitionBy(*_BLOCK).orderBy("timestamp", "asks").rowsBetween(*_SO_FAR)
+    matched = rows.withColumn("latest", F.last("tick", ignorenulls=True).over(so_far)).where("asks")
     recent = F.when(F.col("latest.timestamp") >= plus_minutes("timestamp", -within_minutes), F.col("latest"))
     return matched.select(*instants.columns, recent["timestamp"].alias("tick_time"), recent[value].alias(value))
 
 
+def _ticks_before(asks: DataFrame, ticks: DataFrame, value: str, reach: int) -> DataFrame:
+    """For each second with asks, the last ``tick`` of an earlier one, looked for at least ``reach`` seconds back."""
+    seconds = stack([ticks, asks.select(*_BLOCK)]).groupBy(*_BLOCK).agg(
+        F.struct(F.max("timestamp").alias("timestamp"), F.max_by(value, "timestamp").alias(value)).alias("close"),
+        F.bool_or(F.col("timestamp").isNull()).alias("asked"),
+    )
+    own_hour, last_hour = (floor_div(F.col("second") + ahead, _SECONDS_PER_HOUR) for ahead in (0, reach))
+    earlier = Window.partitionBy("hour", "ticker").orderBy("second").rowsBetween(Window.unboundedPreceding, -1)
+    hours = seconds.withColumn("hour", F.explode(F.sequence(own_hour, last_hour)))
+    found = hours.withColumn("tick", F.max("close").over(earlier))
+    return found.where(F.col("asked") & (F.col("hour") == own_hour)).select(*_BLOCK, "tick")
+
+
 def fold_next_minute(instants: DataFrame, ticks: DataFrame, folds: Folds) -> DataFrame:
     """For each instant, the folds over the ticks from that instant until 60 seconds later, exclusive.
 
-    Those ticks are the rest of one clock minute and the beginning of the next. Each instant puts a
-    marker into both minutes, which collects the ticks after it in one and before it in the other.
+    Those ticks are the rest of one clock second, 59 whole seconds, and the beginning of one more.
     """
     values = ticks.select("ticker", "timestamp", *(column(value).alias(name) for name, (_, value) in folds.items()))
-    markers = instants.select("ticker", F.col("timestamp").alias("instant"), F.explode(F.lit([0, 1])).alias("step"))
-    rows = stack([values, markers.withColumn("timestamp", plus_minutes("instant", F.col("step")))])
-    rows = rows.withColumns({"minute": epoch_minute("timestamp"), "is_tick": F.col("instant").isNull()})
-
-    minute = Window.partitionBy("minute", "ticker")
-    beginning = minute.orderBy("timestamp", "is_tick").rowsBetween(*_SO_FAR)
-    rest = minute.orderBy(F.desc("timestamp"), F.desc("is_tick")).rowsBetween(*_SO_FAR)
-    own_minute = F.col("step") == 0
-    halves = rows.withColumns({
-        name: F.when(own_minute, fold.aggregate(name).over(rest)).otherwise(fold.aggregate(name).over(beginning))
+    instants = instants.select("ticker", "timestamp", F.col("timestamp").alias("instant"))
+    folds = refolded(folds)
+    parts = stack(part(instants, _with_second(values), folds) for part in (_broken_seconds, _whole_seconds))
+    return parts.groupBy("ticker", F.col("instant").alias("timestamp")).agg(*aggregates(folds))
+
+
+def _broken_seconds(instants: DataFrame, values: DataFrame, folds: Folds) -> DataFrame:
+    """A marker at an instant collects the second's ticks after it, and one a minute later those before it."""
+    markers = instants.withColumn("step", F.explode(F.lit([0, 1])))
+    rows = stack([values, _with_second(markers.withColumn("timestamp", plus_minutes("instant", F.col("step"))))])
+    is_tick = F.col("instant").isNull()
+    second = Window.partitionBy(*_BLOCK)
+    beginning = second.orderBy("timestamp", is_tick).rowsBetween(*_SO_FAR)
+    rest = second.orderBy(F.desc("timestamp"), is_tick.desc()).rowsBetween(*_SO_FAR)
+    opens = F.col("step") == 0
+    collected = rows.withColumns({
+        name: F.when(opens, fold.aggregate(name).over(rest)).otherwise(fold.aggregate(name).over(beginning))
         for name, (fold, _) in folds.items()
     })
-    by_instant = halves.where(~F.col("is_tick")).groupBy("ticker", F.col("instant").alias("timestamp"))
-    return by_instant.agg(*aggregates(refolded(folds)))
+    return collected.where(~is_tick)
+
+
+def _whole_seconds(instants: DataFrame, values: DataFrame, folds: Folds) -> DataFrame:
+    """The 59 seconds after an instant's own, summed up once for all instants of that second."""
+    instants = _with_second(instants)
+    following = F.sequence(F.col("second") + 1, F.col("second") + _SECONDS_PER_MINUTE - 1)
+    wanted = instants.select(*_BLOCK).distinct().select(
+        "ticker", F.col("second").alias("own_second"), F.explode(following).alias("second")
+    )
+    totals = wanted.join(values.groupBy(*_BLOCK).agg(*aggregates(folds)), _BLOCK)
+    return instants.join(totals.groupBy(F.col("own_second").alias("second"), "ticker").agg(*aggregates(folds)), _BLOCK)
+
+
+def _with_second(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("second", floor_div(epoch_micros("timestamp"), MICROS_PER_SECOND))

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickmood.concurrency import side_by_side
 from tickmood.functions.clock import plus_minutes, window_start
 from tickmood.functions.columns import present
 from tickmood.functions.market import is_positive, relative_change
@@ -20,20 +23,21 @@ from tickmood.sources.scratch import materialize
 def prices_around(articles: DataFrame, ticks: DataFrame, horizon: int = 5) -> DataFrame:
     """Each article's last price in the ``horizon`` minutes up to it and in those after it."""
     key = ["ticker", "timestamp"]
+    # Both sides are read several times below.
+    articles, ticks = side_by_side(articles.sparkSession, [
+        partial(materialize, articles.select(*key, "url", "sentiment_score")),
+        partial(materialize, ticks.where(is_positive("price")).select(*key, "price")),
+    ])
     asked = articles.select(key).distinct().select(
         "ticker", F.col("timestamp").alias("published"), F.explode(F.lit([0, horizon])).alias("ahead")
     )
-    answers = with_latest_tick(
-        asked.withColumn("timestamp", plus_minutes("published", F.col("ahead"))),
-        ticks.where(is_positive("price")),
-        "price",
-        within_minutes=horizon,
-    )
+    asked = asked.withColumn("timestamp", plus_minutes("published", F.col("ahead")))
+    answers = with_latest_tick(asked, ticks, "price", within_minutes=horizon)
     prices = answers.groupBy("ticker", F.col("published").alias("timestamp")).agg(
         F.max(F.when(F.col("ahead") == 0, F.col("price"))).alias("price_before"),
         F.max(F.when(F.col("tick_time") > F.col("published"), F.col("price"))).alias("price_after"),
     )
-    priced = join_lookup(articles.select(*key, "url", "sentiment_score"), prices, key, "left")
+    priced = join_lookup(articles, prices, key, "left")
     return priced.withColumn("price_change", relative_change("price_before", "price_after"))
 
 

@@ -90,8 +90,10 @@ def start_tick_changes(bronze: DataFrame, lake: Lake, pace: Pace = Pace()) -> St
     table = tick_change_table(lake)
 
     def append_changes(batch: Batch) -> None:
-        span = batch.rows.agg(F.max("arrival_id") - F.min("arrival_id")).first()[0]
-        versions, block_width = tick_versions(batch.rows).select(_VERSION), (span or 0) // _ARRIVAL_BLOCKS + 1
+        first, last = batch.rows.agg(F.min("arrival_id"), F.max("arrival_id")).first()
+        if first is None:
+            return
+        versions, block_width = tick_versions(batch.rows).select(_VERSION), (last - first) // _ARRIVAL_BLOCKS + 1
         if not table.days():
             table.append(tick_changes(versions, block_width), batch.tag)
             return

@@ -81,6 +81,7 @@ def start_closed_windows(bronze: DataFrame, lake: Lake, pace: Pace = Pace()) ->
     """Append each minute once the newest tick is ``GRACE_MINUTES`` past its end, and forget it.
 
     Ticks stamped later than their arrival are left out, as one of them would close every open minute.
+    Spark's watermark starts at 1970, so earlier ticks are always late.
     """
     ticks = tick_versions(bronze).where(F.col("timestamp") <= F.col("kafka_arrival_ts"))
     timed = ticks.withColumn("event_time", to_zoned("timestamp"))
