@@ -8,6 +8,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickmood.functions.columns import ColumnOrName
+
+SALTS = 1024
+
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, in which one key may be hot, to a table with one row per key.
@@ -20,6 +24,19 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str
     return rows.join(lookup, ["key_hash", *key], how).drop("key_hash")
 
 
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], spread_by: ColumnOrName, how: str = "inner"
+) -> DataFrame:
+    """``join_lookup`` that splits every key itself, into up to ``SALTS`` parts by the column ``spread_by``.
+
+    A row of ``lookup`` is copied only to the parts that its key really has, so rare keys cost nothing
+    extra. ``rows`` is read twice and should be a stored table.
+    """
+    rows = rows.withColumn("key_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
+    copies = join_lookup(rows.select(*key, "key_salt").distinct(), lookup, key)
+    return rows.join(copies, [*key, "key_salt"], how).drop("key_salt")
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """The union by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

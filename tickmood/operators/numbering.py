@@ -2,20 +2,17 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
-from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickmood.functions.columns import ColumnOrName
-from tickmood.schemas import LONG, TEXT, layout
-from tickmood.sources.scratch import new_path, small_frame, store
+from tickmood.sources.scratch import materialize, new_path, store
 
 # Spark names an output file after its task and its number within that task.
-_PART_FILE = re.compile(r"part-(\d+)-.*c(\d+)\.")
+_PART_FILE = r"part-(\d+)-.*c(\d+)\."
 
 
 class Numbered(NamedTuple):
@@ -27,14 +24,13 @@ def numbered(rows: DataFrame, order: Sequence[ColumnOrName], name: str, path: st
     """Write ``rows`` sorted to ``path``, and read them back numbered from 1 in a first column ``name``.
 
     A row's number is its index in its file plus the rows of the files before. Only one count per file
-    is collected, and as the files are fixed, a retried task gives the same numbers.
+    passes through a single task, and as the files are fixed, a retried task gives the same numbers.
     """
-    spark = rows.sparkSession
-    stored = store(rows.orderBy(*order), path or new_path(spark, "sorted"))
-    stored = stored.select("*", "_metadata.file_name", "_metadata.row_index")
-    sizes = dict(stored.groupBy("file_name").count().collect())
-    files = sorted(sizes, key=lambda file: [int(number) for number in _PART_FILE.match(file).groups()])
-    starts = zip(files, accumulate((sizes[file] for file in files), initial=1))
-    with_start = stored.join(small_frame(spark, starts, layout(file_name=TEXT, file_start=LONG)), "file_name")
-    place = F.col("file_start") + F.col("row_index")
-    return Numbered(with_start.select(place.alias(name), *rows.columns), sum(sizes.values()))
+    stored = store(rows.orderBy(*order), path or new_path(rows.sparkSession, "sorted"))
+    file, index, start = (f"{name}_{part}" for part in ("file", "index", "start"))
+    placed = stored.select("*", F.col("_metadata.file_name").alias(file), F.col("_metadata.row_index").alias(index))
+    as_written = Window.orderBy(*(F.regexp_extract(file, _PART_FILE, part).cast("long") for part in (1, 2)))
+    first = F.sum("count").over(as_written) - F.col("count") + 1
+    starts = materialize(placed.groupBy(file).count().select(file, first.alias(start)))
+    place = F.col(start) + F.col(index)
+    return Numbered(placed.join(starts, file).select(place.alias(name), *rows.columns), stored.count())
