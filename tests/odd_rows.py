@@ -12,6 +12,7 @@ from collections.abc import Callable
 from datetime import datetime, timedelta
 
 from tests.support import at
+from tickmood.functions.valence import COMMON_PHRASES
 from tickmood.schemas import FEEDS, MARKET, NEWS, SOCIAL
 
 _random = random.Random(7)
@@ -29,6 +30,15 @@ LEXICON = [
     ]
 ]
 
+PHRASES = [
+    dict(zip(("phrase", "valence", "boost", "factor", "reach"), phrase))
+    for phrase in [
+        *COMMON_PHRASES,
+        ("the bomb at the very bad end", -1.0, None, None, 0), ("right good", 2.2, None, None, 0),
+        ("but this", None, None, -0.74, 3), ("so so", 0.0, None, None, 0),
+    ]
+]
+
 ASSETS = [
     dict(zip(("ticker", "name", "search_keywords", "sector", "type"), asset))
     for asset in [
@@ -213,6 +223,7 @@ TABLES = {
         }
         for number in range(80)
     ],
+    "sentiment_phrases": PHRASES,
     "post_archive": [
         {
             "record_id": number,

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests import odd_rows
 from tests.support import assert_same_rows, frame, rows_of, run_sql
-from tickmood.functions.valence import HEDGES, IDIOMS, SCORERS
+from tickmood.functions.valence import SCORERS
 from tickmood.operators.lexicon import Lexicon
 from tickmood.plans import sentiment, sentiment_sql
 from tickmood.plans.silver_sql import cleaned
@@ -43,7 +43,10 @@ def scores(spark, scorer: str, texts, **options) -> dict[str, float]:
     }),
     ("full", {
         "never so good": 1.9 * 1.25,
-        "without doubt good": -1.53 * -0.74 + 1.9,
+        "without doubt good": 1.9,
+        "without doubt": 0,
+        "yeah right": -2.0,
+        "not the kiss of death": -1.5 * -0.74,
         "no good": 1.9 * -0.74,
         "no": -1.27,
         "the least good": 1.9 * -0.74,
@@ -59,37 +62,35 @@ def test_worked_examples(spark, scorer, totals):
 
 def test_a_lexicon_too_large_to_inline_gives_the_same_scores(spark):
     texts = ["", "unknown", "very good but not bad!!", "good good awful", "never so great"]
-    assert scores(spark, "rules", texts, inline_limit=3) == scores(spark, "rules", texts)
+    for scorer in ("rules", "full"):
+        assert scores(spark, scorer, texts, inline_limit=3) == scores(spark, scorer, texts)
+
+
+def units_of(words: list[str]) -> list[dict]:
+    units = []
+    while words:
+        fitting = (one for one in odd_rows.PHRASES if f"{' '.join(words[:8])} ".startswith(f"{one['phrase']} "))
+        phrase = max(fitting, key=lambda one: len(one["phrase"]), default={"phrase": words[0]})
+        units.append(ENTRIES[phrase["phrase"]] | {name: value for name, value in phrase.items() if value is not None})
+        words = words[len(phrase["phrase"].split()) :]
+    return units
 
 
 def word_by_word(text: str) -> tuple[float, float]:
     """The full and the plain score of a cleaned text."""
     words = [word for piece in text.split() if (word := piece.strip("!?.#"))]
-    padded = ["", "", "", *words, "", ""]
-    total = 0.0
-    for place, word in enumerate(words):
-        third, second, first, _, following, last = padded[place : place + 6]
-        value = ENTRIES[word].get("valence")
-        denies_next = word == "no" and ENTRIES[following].get("valence") is not None
-        if not value or ENTRIES[word]["boost"] or denies_next or f"{word} {following}" in HEDGES:
+    units, total = units_of(words), 0.0
+    names = [unit["phrase"] for unit in units]
+    for place, (unit, following) in enumerate(zip(units, [*units[1:], {}])):
+        value = unit.get("valence")
+        if not value or unit.get("boost") or ("factor" in unit and following.get("valence") is not None):
             continue
-        if "no" in (first, second) or (third == "no" and first in ("or", "nor")):
-            value *= -0.74
-        for earlier, between, damping in [(first, [], 1), (second, [first], 0.95), (third, [first, second], 0.9)]:
-            if ENTRIES[earlier].get("valence") is None:
-                value += math.copysign(damping, value) * (ENTRIES[earlier].get("boost") or 0)
-                if earlier == "never" and {"so", "this"} & set(between):
-                    value *= 1.25
-                elif ENTRIES[earlier].get("negates") and not (earlier == "without" and "doubt" in between):
-                    value *= -0.74
-        around = [(second, first, word), (first, word), (first, word, following), (word, following)]
-        for phrase in [*around, (word, following, last)]:
-            value = IDIOMS.get(" ".join(phrase), value)
-        if value and {f"{second} {first}", f"{third} {second}"} & HEDGES.keys():
-            value -= math.copysign(0.293, value)
-        if first == "least" and second not in ("at", "very"):
-            value *= -0.74
-        total += value * (1 if "but" not in words else 0.5 if place < words.index("but") else 1.5)
+        for distance, earlier, damping in zip((1, 2, 3), units[:place][::-1], (1, 0.95, 0.9)):
+            if earlier.get("valence") is None:
+                value += math.copysign(damping, value) * (earlier.get("boost") or 0)
+                value *= -0.74 if earlier.get("negates") else 1
+            value *= earlier["factor"] if earlier.get("reach", 0) >= distance else 1
+        total += value * (1 if "but" not in names else 0.5 if place < names.index("but") else 1.5)
     questions = text.count("?")
     emphasis = 0.292 * min(text.count("!"), 4) + (0.96 if questions > 3 else 0.18 * questions * (questions > 1))
     full = normalised(total + math.copysign(emphasis, total)) if abs(total) > 1e-9 else 0.0

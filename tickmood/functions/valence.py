@@ -26,22 +26,29 @@ BEFORE_BUT, AFTER_BUT = 0.5, 1.5
 PER_EXCLAMATION, MOST_EXCLAMATIONS = 0.292, 4
 PER_QUESTION, MANY_QUESTIONS = 0.18, 0.96
 
-# Phrases that weaken the words after them, with their boost.
-HEDGES = {"just enough": -0.293, "kind of": -0.293, "sort of": -0.293}
-# Idioms of two or three words, with the valence that replaces that of a scored word in them.
-IDIOMS = {
-    "bad ass": 1.5,
-    "beating heart": 3.1,
-    "broken heart": -2.9,
-    "bus stop": 0.0,
-    "kiss of death": -1.5,
-    "the bomb": 3.0,
-    "the shit": 3.0,
-    "to die for": 3.0,
-    "yeah right": -2.0,
-}
-# "never so good" and "never this good" stress the word instead of negating it.
-NEVER_SO = 1.25
+# The published phrases, laid out as ``schemas.PHRASES``, for use without a table of one's own:
+# idioms, hedges, phrases that multiply what follows, and phrases that only take their words out of play.
+COMMON_PHRASES = (
+    ("bad ass", 1.5, None, None, 0),
+    ("beating heart", 3.1, None, None, 0),
+    ("broken heart", -2.9, None, None, 0),
+    ("bus stop", 0.0, None, None, 0),
+    ("kiss of death", -1.5, None, None, 0),
+    ("the bomb", 3.0, None, None, 0),
+    ("the shit", 3.0, None, None, 0),
+    ("to die for", 3.0, None, None, 0),
+    ("yeah right", -2.0, None, None, 0),
+    ("just enough", None, -0.293, None, 0),
+    ("kind of", None, -0.293, None, 0),
+    ("sort of", None, -0.293, None, 0),
+    ("least", None, None, NEGATION, 1),
+    ("never so", None, None, 1.25, 2),
+    ("never this", None, None, 1.25, 2),
+    ("no", None, None, NEGATION, 2),
+    ("at least", None, None, None, 0),
+    ("very least", None, None, None, 0),
+    ("without doubt", None, None, None, 0),
+)
 
 _NEARLY_ZERO = 1e-9
 
@@ -69,54 +76,74 @@ def rule_score(text: Column, words: Column, entries: Column) -> Column:
 
 
 def full_rule_score(text: Column, words: Column, entries: Column) -> Column:
-    """``rule_score`` extended by idioms, hedging phrases, "no", "least" and exceptions to negation.
+    """``rule_score`` extended by phrases: idioms, hedges, further negations and exceptions to negation.
 
-    A preceding word that has a valence of its own neither strengthens nor negates, and the three
-    preceding words take effect one after the other, nearest first.
+    From left to right, the longest phrase takes the place of its words, and acts as one word with its own
+    valence, boost or factor. A preceding word that has a valence neither strengthens nor negates, and the
+    three preceding words take effect one after the other, nearest first.
     """
-    return _score_in_context(text, words, entries, _full_word_value)
+
+    def score(units: Column) -> Column:
+        return _score_in_context(text, units["token"], units, _unit_value)
+
+    return bind(phrase_units(words, entries), score)
 
 
 SCORERS: Mapping[str, Scorer] = {"plain": plain_score, "rules": rule_score, "full": full_rule_score}
 
 
-def _full_word_value(entries: Column, words: Column, i: Column) -> Column:
-    def word(offset: int) -> Column:
-        return F.coalesce(F.get(words, i + offset), F.lit(""))
+def phrase_units(words: Column, entries: Column) -> Column:
+    """A text's phrases and remaining words in order; each entry lists the ``phrases`` that begin with its word."""
+
+    def candidates(text: Column) -> Column:
+        def longest(entry: Column, i: Column) -> Column:
+            fitting = F.filter(entry["phrases"], lambda one: F.slice(text["words"], i + 1, one["size"]) == one["words"])
+            return F.get(fitting, 0).withField("start", i)
+
+        return F.array_compact(F.transform(text["entries"], longest))
+
+    def without_overlaps(found: Column) -> Column:
+        def add(kept: Column, phrase: Column) -> Column:
+            last = F.try_element_at(kept, F.lit(-1))
+            return F.when(phrase["start"] < last["start"] + last["size"], kept).otherwise(F.array_append(kept, phrase))
+
+        return F.aggregate(found, F.slice(found, 1, 0), add)
+
+    def units(text: Column, phrases: Column) -> Column:
+        def unit(entry: Column, i: Column, phrase: Column) -> Column:
+            # A phrase of one word adds to what the lexicon says of that word.
+            own = F.when(phrase.isNull() | (phrase["size"] == 1), entry)
+            fields = F.struct(
+                F.coalesce(phrase["phrase"], text["words"][i]).alias("token"),
+                *(F.coalesce(phrase[name], own[name]).alias(name) for name in ("valence", "boost")),
+                (own["negates"] & phrase["factor"].isNull()).alias("negates"),
+                *(phrase[name].alias(name) for name in ("factor", "reach")),
+            )
+            return F.when(phrase.isNull() | (phrase["start"] == i), fields)
 
-    def phrase(first: int, last: int) -> Column:
-        return F.concat_ws(" ", *map(word, range(first, last + 1)))
+        def covering(i: Column) -> Column:
+            return F.get(F.filter(phrases, lambda one: i.between(one["start"], one["start"] + one["size"] - 1)), 0)
 
-    def entry(offset: int) -> Column:
-        return F.get(entries, i + offset)
+        listed = F.transform(text["entries"], lambda entry, i: bind(covering(i), lambda phrase: unit(entry, i, phrase)))
+        return F.array_compact(listed)
 
-    def unscored(offset: int) -> Column:
-        return entry(offset)["valence"].isNull()
+    both = F.struct(words.alias("words"), entries.alias("entries"))
+    return bind(both, lambda text: bind(bind(candidates(text), without_overlaps), lambda phrases: units(text, phrases)))
 
+
+def _unit_value(units: Column, tokens: Column, i: Column) -> Column:
     def modified(value: Column, distance: int) -> Column:
-        between = F.array(*map(word, range(1 - distance, 0))).cast("array<string>")
-        boost = F.coalesce(entry(-distance)["boost"], F.lit(0.0)) * DAMPING_BY_DISTANCE[distance]
-        negation = (
-            F.when((word(-distance) == "never") & F.arrays_overlap(between, F.lit(["so", "this"])), NEVER_SO)
-            .when((word(-distance) == "without") & F.array_contains(between, "doubt"), 1.0)
-            .otherwise(_factor(entry(-distance)["negates"], NEGATION))
-        )
-        return bind(value, lambda v: F.when(unscored(-distance), (v + boost * F.signum(v)) * negation).otherwise(v))
-
-    after_no = (word(-1) == "no") | (word(-2) == "no") | ((word(-3) == "no") & word(-1).isin("or", "nor"))
-    value = entry(0)["valence"] * _factor(after_no, NEGATION)
+        earlier = F.get(units, i - distance)
+        boost = F.coalesce(earlier["boost"], F.lit(0.0)) * DAMPING_BY_DISTANCE[distance]
+        negation, unscored = _factor(earlier["negates"], NEGATION), earlier["valence"].isNull()
+        value = bind(value, lambda v: F.when(unscored, (v + boost * F.signum(v)) * negation).otherwise(v))
+        return value * F.coalesce(F.when(earlier["reach"] >= distance, earlier["factor"]), F.lit(1.0))
+
+    unit, value = F.get(units, i), F.get(units, i)["valence"]
     for distance in DAMPING_BY_DISTANCE:
         value = modified(value, distance)
-
-    idiom = _first_known(IDIOMS, phrase(0, 2), phrase(0, 1), phrase(-1, 1), phrase(-1, 0), phrase(-2, 0))
-    hedge = F.coalesce(_first_known(HEDGES, phrase(-2, -1), phrase(-3, -2)), F.lit(0.0))
-    value = bind(F.coalesce(idiom, value), lambda v: v + hedge * F.signum(v))
-    value *= _factor((word(-1) == "least") & unscored(-1) & ~word(-2).isin("at", "very"), NEGATION)
-
-    only_modifies = (
-        entry(0)["boost"].isNotNull() | phrase(0, 1).isin(*HEDGES) | ((word(0) == "no") & ~unscored(1))
-    )
-    return F.when(only_modifies, 0.0).otherwise(value)
+    acts_on_next = unit["factor"].isNotNull() & F.get(units, i + 1)["valence"].isNotNull()
+    return F.when(unit["boost"].isNotNull() | acts_on_next, 0.0).otherwise(value)
 
 
 def _score_in_context(
@@ -151,11 +178,6 @@ def _emphasis(text: Column) -> Column:
     return exclamations * PER_EXCLAMATION + doubt
 
 
-def _first_known(values: Mapping[str, float], *phrases: Column) -> Column:
-    table = F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))
-    return F.coalesce(*(F.try_element_at(table, phrase) for phrase in phrases))
-
-
 def _factor(applies: Column, factor: float) -> Column:
     return F.when(applies, factor).otherwise(1.0)
 

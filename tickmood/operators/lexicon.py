@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickmood.functions.text import tokens
-from tickmood.functions.valence import Scorer, plain_score
-from tickmood.operators.joins import join_lookup
-from tickmood.schemas import LEXICON
+from tickmood.functions.valence import COMMON_PHRASES, SCORERS, Scorer, full_rule_score, plain_score
+from tickmood.operators.joins import join_lookup, join_salted
+from tickmood.schemas import LEXICON, PHRASES
+from tickmood.sources.files import Location
+from tickmood.sources.scratch import small_frame
 
 MOST_INLINE_ENTRIES = 20_000
 
@@ -21,15 +23,42 @@ MOST_INLINE_ENTRIES = 20_000
 class Lexicon:
     """A table in the layout ``schemas.LEXICON`` with one row per token, and the rules that score with it.
 
-    A lexicon of up to ``inline_limit`` entries becomes a constant in the query, so scoring needs no
-    shuffle and stays in the JVM. A larger one is joined to the exploded words instead.
+    The full rules also take ``phrases``, laid out as ``schemas.PHRASES``; by default the published ones.
+    Up to ``inline_limit`` words and phrases become a constant in the query, so scoring needs no shuffle
+    and stays in the JVM. More are joined to the exploded words instead.
     """
 
-    def __init__(self, table: DataFrame, scorer: Scorer = plain_score, inline_limit: int = MOST_INLINE_ENTRIES) -> None:
-        self.table = table.select(LEXICON.names)
-        self.scorer = scorer
-        head = self.table.limit(inline_limit + 1).toArrow()
-        self._look_up = _inline_lookup(head.to_pylist()) if head.num_rows <= inline_limit else None
+    def __init__(
+        self,
+        table: DataFrame,
+        scorer: Scorer = plain_score,
+        phrases: DataFrame | None = None,
+        inline_limit: int = MOST_INLINE_ENTRIES,
+    ) -> None:
+        self.table = self._entries = table.select(LEXICON.names)
+        self.scorer, self.phrases = scorer, phrases
+        if scorer is full_rule_score:
+            phrases = small_frame(table.sparkSession, COMMON_PHRASES, PHRASES) if phrases is None else phrases
+            self._entries = self.table.join(_by_first_word(phrases), "token", "full")
+            inline_limit = max(0, inline_limit - phrases.count())
+        head = self._entries.limit(inline_limit + 1).toArrow()
+        fits = head.num_rows <= inline_limit
+        self._look_up = _inline_lookup(head.to_pylist(), self._entries.schema) if fits else None
+
+    def save(self, folder: Location) -> None:
+        """Write the words, phrases and the scorer's name to a new folder. The name comes last."""
+        self.table.write.parquet((folder / "words").path)
+        if self.phrases is not None:
+            self.phrases.write.parquet((folder / "phrases").path)
+        (folder / "scorer").write_text(next((name for name in SCORERS if SCORERS[name] is self.scorer), "unlisted"))
+
+    @classmethod
+    def load(cls, folder: Location) -> Lexicon:
+        spark, name, phrases = folder.spark, (folder / "scorer").read_text(), folder / "phrases"
+        if name not in SCORERS:
+            raise ValueError(f"the lexicon at {folder.path} was used with a scorer that is not in SCORERS")
+        words = spark.read.schema(LEXICON).parquet((folder / "words").path)
+        return cls(words, SCORERS[name], spark.read.schema(PHRASES).parquet(phrases.path) if phrases.exists() else None)
 
     def with_entries(self, rows: DataFrame, cleaned: str) -> DataFrame:
         """Add ``words``, the tokens of a cleaned text, and ``entries``, each word's lexicon row or null."""
@@ -40,9 +69,9 @@ class Lexicon:
         # shuffled once per word.
         rows = rows.withColumn("digest", F.sha2(cleaned, 256))
         words = rows.select("digest", "words").distinct().select("digest", F.posexplode("words").alias("pos", "token"))
-        entries = self.table.select("token", F.struct(*LEXICON.names).alias("entry"))
+        entries = self._entries.select("token", F.struct("*").alias("entry"))
         in_order = F.sort_array(F.collect_list(F.struct("pos", "entry")))["entry"]
-        found = words.join(entries, "token", "left").groupBy("digest").agg(in_order.alias("entries"))
+        found = join_salted(words, entries, ["token"], "digest", "left").groupBy("digest").agg(in_order.alias("entries"))
         joined = join_lookup(rows, found, ["digest"], "left").drop("digest")
         return joined.withColumn("entries", F.coalesce("entries", F.array()))
 
@@ -52,13 +81,20 @@ class Lexicon:
         return self.with_entries(rows, cleaned).select(*rows.columns, score.alias("sentiment_score"))
 
 
-def _inline_lookup(entries: list[dict]) -> Callable[[Column], Column]:
+def _by_first_word(phrases: DataFrame) -> DataFrame:
+    """Per ``token``, the ``phrases`` that begin with it, the longest first."""
+    words = F.split("phrase", " ")
+    listed = F.collect_list(F.struct(F.size(words).alias("size"), words.alias("words"), *PHRASES.names))
+    return phrases.groupBy(words[0].alias("token")).agg(F.sort_array(listed, asc=False).alias("phrases"))
+
+
+def _inline_lookup(entries: list[dict], schema: T.StructType) -> Callable[[Column], Column]:
     """Find a word among the entries with the same checksum. A map literal won't do: Spark searches it linearly."""
     buckets: list[list[dict]] = [[] for _ in range(len(entries) + 1)]
     for entry in entries:
         filled = {name: value for name, value in entry.items() if value is not None}
         buckets[zlib.crc32(entry["token"].encode()) % len(buckets)].append(filled)
-    constant = F.from_json(F.lit(json.dumps(buckets, separators=(",", ":"))), T.ArrayType(T.ArrayType(LEXICON)))
+    constant = F.from_json(F.lit(json.dumps(buckets, separators=(",", ":"))), T.ArrayType(T.ArrayType(schema)))
 
     def look_up(word: Column) -> Column:
         bucket = F.get(constant, (F.crc32(word) % len(buckets)).cast("int"))

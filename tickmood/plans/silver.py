@@ -11,7 +11,7 @@ from tickmood.functions.clock import parse_instant, window_start
 from tickmood.functions.columns import computed_once, present
 from tickmood.functions.market import impact_score, standard_ticker
 from tickmood.functions.text import clean_text
-from tickmood.functions.valence import Scorer, plain_score
+from tickmood.functions.valence import Scorer, full_rule_score, plain_score
 from tickmood.operators.keyed import latest_per_key
 from tickmood.operators.lexicon import Lexicon
 from tickmood.schemas import MARKET, NEWS, SOCIAL, Feed
@@ -99,4 +99,5 @@ class SilverViews:
 
 
 def read_lexicon(spark: SparkSession, data_dir: str, scorer: Scorer = plain_score) -> Lexicon:
-    return Lexicon(read_table(spark, data_dir, "sentiment_lexicon"), scorer)
+    phrases = read_table(spark, data_dir, "sentiment_phrases") if scorer is full_rule_score else None
+    return Lexicon(read_table(spark, data_dir, "sentiment_lexicon"), scorer, phrases)

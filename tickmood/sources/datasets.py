@@ -18,6 +18,7 @@ TABLES = {
     "gold_history": schemas.GOLD,
     "assets": schemas.ASSETS,
     "sentiment_lexicon": schemas.LEXICON,
+    "sentiment_phrases": schemas.PHRASES,
 }
 
 
