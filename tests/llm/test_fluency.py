@@ -13,7 +13,8 @@ from tests.llm.samples import documents, mixed_rows, prose, write_corpus
 from tests.support import assert_same_rows, rows_of
 from tickmood.llm import fluency
 from tickmood.llm.attention import RECENCY, Network, Shape
-from tickmood.llm.subwords import Tokens, Vocabulary
+from tickmood.llm.subwords import Encoder, Tokens, Vocabulary
+from tickmood.llm.texts import split_words
 from tickmood.llm.unigrams import Unigrams, word_counts
 
 SMALL = Shape(width=6, hidden=5, window=5, overlap=2, classes=4, inputs=8)
@@ -23,7 +24,7 @@ SMALL = Shape(width=6, hidden=5, window=5, overlap=2, classes=4, inputs=8)
 def model() -> fluency.FluencyModel:
     """Random weights over twelve subwords, of which the last ends a text."""
     chance = np.random.default_rng(0)
-    plain = fluency.FluencyModel.untrained(Vocabulary(b""), SMALL, chance.integers(0, 50, 12).astype(float))
+    plain = fluency.FluencyModel.untrained(SMALL, chance.integers(0, 50, 12).astype(float))
     return replace(plain, weights=chance.normal(0, 0.5, len(plain.weights)))
 
 
@@ -62,6 +63,18 @@ def test_the_gradient_matches_finite_differences(model):
     assert model.network().gradient(*batch) == pytest.approx(slopes, abs=5e-3)
 
 
+def test_huge_weights_still_give_finite_scores(model):
+    tokens = Tokens(np.array([3, 1, 4, 1, 5, 9, 2, 6, 11]), np.array([9]))
+    assert -math.inf < replace(model, weights=model.weights * 30).log10_probabilities(tokens)[0] < 0
+
+
+def test_words_that_are_already_spelt_get_the_same_ids():
+    encoder, words = Encoder(Vocabulary.read()), split_words([b"One  unheardof one", b"", "zwölf\tone".encode()])
+    tokens = encoder.encode_words(words, encoder.spell([b"other", b"one"]), np.array([1, -1, -1]))
+    plain = encoder.encode_texts([b" one unheardof one", b"", " zwölf one".encode()])
+    assert (tokens.ids.tolist(), tokens.counts.tolist()) == (plain.ids.tolist(), plain.counts.tolist())
+
+
 def plain_base_scores(training: list[str | None], texts: list[str | None]) -> list[tuple]:
     def tokens(text: str | None) -> list:
         return [*(text or "").encode().lower().split(), "end"]
@@ -94,9 +107,9 @@ def test_the_model_learns_what_only_attention_can_see(spark):
 
     training, tested = [echoing() for _ in range(900)], [(1, echoing()), (2, echoing(False)), (None, None), (3, "new"), (3, "new")]
     docs = documents(spark, training)
-    counts = word_counts(docs)
-    model = fluency.fit_fluency(docs, counts, part_bytes=200_000)
-    scores = fluency.score_texts(documents(spark, tested), model, Unigrams.of(counts, shipped_bytes=40))
+    unigrams, vocabulary = Unigrams.of(word_counts(docs), shipped_bytes=40), Vocabulary.read()
+    model = fluency.fit_fluency(fluency.encode(docs, unigrams, vocabulary), vocabulary, part_tokens=40_000)
+    scores = fluency.score_texts(fluency.encode(documents(spark, tested), unigrams, vocabulary), model, unigrams)
     expected = plain_base_scores(training, [text for _, text in tested])
     assert_same_rows(scores.drop("score", "n_subwords"), [(i, *row) for (i, _), row in zip(tested, expected)])
     score = dict(rows_of(scores.select("doc_id", "score")))
@@ -106,5 +119,7 @@ def test_the_model_learns_what_only_attention_can_see(spark):
 
 def test_training_does_not_depend_on_the_partitioning(spark):
     texts = [(number, prose(number, 80)) for number in range(40)]
-    first, second = (fluency.fit_fluency(documents(spark, rows), rates=(0.01,)) for rows in (texts, texts[::-1]))
+    unigrams, vocabulary = Unigrams.of(word_counts(documents(spark, texts[:2]))), Vocabulary.read()
+    encoded = (fluency.encode(documents(spark, rows), unigrams, vocabulary) for rows in (texts, texts[::-1]))
+    first, second = (fluency.fit_fluency(rows, vocabulary, rates=(0.01,)) for rows in encoded)
     assert np.array_equal(first.weights, second.weights)

@@ -12,28 +12,32 @@ from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from tickmood.llm.arrays import offsets_of, owners, ranges
 
 # What attention scores lose per token of distance (Press, Smith and Lewis, ICLR 2022).
 RECENCY = 0.4
 
-# Scores are held within this bound, so that their exponentials and sums stay finite in single precision.
-_SCORE_LIMIT = 30.0
+# Its exponential is still far above zero in single precision.
+_LOWEST_SCORE = -60.0
 # The decay rates of Adam's two averages (Kingma and Ba, 2015).
 _MOMENTUM, _SQUARES = 0.9, 0.99
 
 
 @dataclass(frozen=True)
 class Shape:
-    """The size of a network. A token sees at least ``overlap`` and at most ``window`` tokens before it."""
+    """The size of a network; by default one that can learn from and score every token of a large corpus on CPUs.
 
-    width: int = 16
-    hidden: int = 32
+    A token sees at least ``overlap`` and at most ``window`` tokens before it.
+    """
+
+    width: int = 8
+    hidden: int = 8
     window: int = 16
     overlap: int = 4
     classes: int = 64
-    inputs: int = 2048
+    inputs: int = 1024
 
     def __post_init__(self) -> None:
         if not 0 <= self.overlap < self.window:
@@ -58,9 +62,9 @@ class Shape:
         return {name: part.reshape(size) for (name, size), part in zip(self.layers.items(), np.split(weights, ends))}
 
     def initial_weights(self) -> np.ndarray:
-        """Small random weights. The output layer is 0, so that an untrained network predicts its prior."""
+        """Random weights. The output layer is 0, so that an untrained network predicts its prior."""
         size = sum(rows * columns for rows, columns in self.layers.values())
-        weights = np.random.default_rng(0).normal(0, 0.1, size).astype(np.float32)
+        weights = np.random.default_rng(0).normal(0, self.width**-0.5, size).astype(np.float32)
         self.split(weights)["output"][:] = 0
         return weights
 
@@ -80,10 +84,13 @@ class Contexts(NamedTuple):
         text, offset = owners(per_text), ranges(0, per_text) * stride
         return cls(text, offsets_of(counts)[text] + offset, np.where(offset, overlap, 0), counts[text] - offset)
 
-    def places(self, chosen: np.ndarray | slice, window: int) -> tuple[np.ndarray, np.ndarray]:
-        """A row of token places for each chosen window, and which of them it scores."""
-        columns = np.arange(window)
-        return self.start[chosen, None] + columns, (columns >= self.first[chosen, None]) & (columns < self.stop[chosen, None])
+    def rows(self, values: np.ndarray, window: int) -> np.ndarray:
+        """A row per window, from one value per token."""
+        return sliding_window_view(np.pad(values, (0, window)), window)[self.start]
+
+    def scored(self, window: int) -> np.ndarray:
+        before = np.tri(window + 1, window, -1, dtype=bool)
+        return before.take(self.first, axis=0) ^ before.take(self.stop, axis=0, mode="clip")
 
 
 class _Pass(NamedTuple):
@@ -101,7 +108,9 @@ class Network:
 
     def __init__(self, shape: Shape, weights: np.ndarray, prior: np.ndarray) -> None:
         self.shape, self.weights, self._prior = shape, weights.astype(np.float32), prior.astype(np.float32)
-        self._layers = shape.split(self.weights)
+        self._log_prior, self._gradient = np.log(self._prior), np.zeros_like(self.weights)
+        self._layers, self._slopes = shape.split(self.weights), shape.split(self._gradient)
+        self._token_cells = np.arange(shape.inputs * shape.width).reshape(-1, shape.width)
         distances = np.subtract.outer(*[np.arange(shape.window, dtype=np.float32)] * 2)
         self._causal = np.tril(np.exp(-RECENCY * np.abs(distances)))
         self._sum_rows = np.ones((shape.window, shape.window), np.float32)
@@ -120,7 +129,7 @@ class Network:
         embedded = windows.reshape(-1, width)
         # With one head, the query and key projections act only as their product, ``match``.
         queries = self._windows(embedded @ layers["match"])
-        attention = _bounded_exp(queries @ _flipped(windows))
+        attention = _odds(queries @ windows.swapaxes(1, 2))
         attention *= self._causal
         attention /= self._row_sums(attention)
         gathered = (attention @ windows).reshape(-1, width)
@@ -135,23 +144,22 @@ class Network:
     def log_probabilities(self, inputs: np.ndarray, targets: np.ndarray, scored: np.ndarray) -> np.ndarray:
         """For a batch of windows, the sum of the scored target classes' log probabilities in each."""
         places = np.flatnonzero(scored)
-        targets = targets.take(places)
-        odds = _bounded_exp(self._forward(inputs).states.take(places, axis=0) @ self._layers["output"])
-        own = odds.take(np.arange(len(places)) * self.shape.classes + targets) * self._prior.take(targets)
-        return np.bincount(places // self.shape.window, np.log(own) - np.log(odds @ self._prior), len(inputs))
+        targets = targets.take(places).astype(np.int64)
+        odds = _odds(self._forward(inputs).states.take(places, axis=0) @ self._layers["output"])
+        own, logs = odds.take(np.arange(0, odds.size, self.shape.classes) + targets), np.zeros(scored.size)
+        logs[places] = np.log(own) - np.log(odds @ self._prior) + self._log_prior.take(targets)
+        return logs.reshape(scored.shape) @ np.ones(self.shape.window)
 
     def gradient(self, inputs: np.ndarray, targets: np.ndarray, scored: np.ndarray) -> np.ndarray:
-        """The gradient of the mean negative log probability of a batch's scored targets."""
+        """The gradient of the mean negative log probability of a batch's scored targets, valid until the next."""
         layers, width, seen = self._layers, self.shape.width, self._forward(inputs)
-        gradient = np.zeros_like(self.weights)
-        to = self.shape.split(gradient)
-        share = scored.ravel() / np.float32(np.count_nonzero(scored))
+        to, share = self._slopes, scored.ravel() / np.float32(np.count_nonzero(scored))
 
-        errors = _bounded_exp(seen.states @ layers["output"])
+        errors = _odds(seen.states @ layers["output"])
         errors *= (share / (errors @ self._prior))[:, None]
-        targets = targets.ravel()
+        targets = targets.ravel().astype(np.int64)
         # The errors lack the prior as a factor of each column; it goes into the two small matrices instead.
-        errors.ravel()[np.arange(len(errors)) * self.shape.classes + targets] -= share / self._prior.take(targets)
+        errors.ravel()[np.arange(0, errors.size, self.shape.classes) + targets] -= share / self._prior.take(targets)
         to["output"][:] = seen.states.T @ errors * self._prior
         d_states = errors @ (layers["output"] * self._prior).T.copy()
 
@@ -163,7 +171,7 @@ class Network:
 
         to["value"][:] = seen.gathered.T @ d_states
         windows, d_gathered = self._windows(seen.embedded), self._windows(d_states @ layers["value"].T.copy())
-        d_scores = d_gathered @ _flipped(windows)
+        d_scores = d_gathered @ windows.swapaxes(1, 2)
         d_scores -= self._row_sums(d_scores * seen.attention)
         d_scores *= seen.attention
         d_queries = (d_scores @ windows).reshape(-1, width)
@@ -174,10 +182,9 @@ class Network:
         d_windows += d_scores.swapaxes(1, 2) @ seen.queries
 
         to["position"][:] = d_windows.sum(axis=0)
-        rows = inputs.ravel().astype(np.int64)
-        for column, changes in enumerate(d_states.T.astype(np.float64, order="C")):
-            to["token"][:, column] = np.bincount(rows, changes, self.shape.inputs)
-        return gradient
+        to["token"][:] = 0
+        np.add.at(to["token"].ravel(), self._token_cells.take(inputs, axis=0).ravel(), d_states.ravel())
+        return self._gradient
 
     def train(self, batches: Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]], rate: float) -> None:
         """One step of Adam per batch."""
@@ -191,11 +198,10 @@ class Network:
             self.weights -= rate * unbiased * mean / (np.sqrt(square) + 1e-6)
 
 
-def _flipped(windows: np.ndarray) -> np.ndarray:
-    return np.ascontiguousarray(windows.swapaxes(1, 2))
-
-
-def _bounded_exp(scores: np.ndarray) -> np.ndarray:
-    if scores.size and (scores.max() > _SCORE_LIMIT or scores.min() < -_SCORE_LIMIT):
-        np.clip(scores, -_SCORE_LIMIT, _SCORE_LIMIT, out=scores)
-    return np.exp(scores, out=scores)
+def _odds(scores: np.ndarray) -> np.ndarray:
+    """Each row's exponentials, up to a factor. The row's maximum is subtracted only where that is needed."""
+    try:
+        with np.errstate(over="raise", under="raise"):
+            return np.exp(scores)
+    except FloatingPointError:
+        return np.exp(np.maximum(scores - scores.max(axis=-1, keepdims=True), _LOWEST_SCORE))

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmood.functions.columns import ColumnOrName, column
+from tickmood.session import overridden
 from tickmood.sources.datasets import table_path
 
 _LOTS = 1 << 52
@@ -45,6 +47,11 @@ def unused_name() -> str:
     return f"_{uuid4().hex}"
 
 
+def shuffles_freed(spark: SparkSession) -> AbstractContextManager:
+    """In this block Spark frees an action's shuffle files when it ends, and not at some later garbage collection."""
+    return overridden(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
 def parts_for(spark: SparkSession, amount: int, per_part: int) -> int:
     """Into how many parts of at most ``per_part`` to cut some work, so that every core gets one."""
     return max(-(-amount // per_part), spark.sparkContext.defaultParallelism)

@@ -20,23 +20,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickmood.llm.arrays import offsets_of
 from tickmood.llm.attention import Contexts, Network, Shape
-from tickmood.llm.corpus import fold, read_corpus, utf8
+from tickmood.llm.corpus import fold, read_corpus, shuffles_freed
 from tickmood.llm.subwords import Encoder, Tokens, Vocabulary
 from tickmood.llm.texts import BLOCK_BYTES, per_block, split_words, struct_of, text_blocks
-from tickmood.llm.unigrams import END, SMOOTHING, TALLY_FIELDS, Unigrams, word_counts
+from tickmood.llm.unigrams import SMOOTHING, TALLY_FIELDS, Unigrams, word_counts
+from tickmood.sources.scratch import materialize
 
 FOLDS, HELD_OUT_FOLD = 10, 0
 # The learning rate of each round of training.
-RATES = (0.02, 0.01, 0.004)
+RATES = (0.03, 0.015, 0.005)
+PART_TOKENS = 3_000_000
 
-_WINDOWS_PER_BATCH = 128
+_WINDOWS_PER_BATCH = 96
 _LEAST_STEPS = 200
 
 
 @dataclass(frozen=True)
 class FluencyModel:
-    vocabulary: Vocabulary
     shape: Shape
     weights: np.ndarray
     class_prior: np.ndarray
@@ -46,7 +48,7 @@ class FluencyModel:
     log_shares: np.ndarray
 
     @classmethod
-    def untrained(cls, vocabulary: Vocabulary, shape: Shape, counts: np.ndarray) -> FluencyModel:
+    def untrained(cls, shape: Shape, counts: np.ndarray) -> FluencyModel:
         """A model that predicts each subword by its smoothed count alone.
 
         Classes are stretches of the frequency order with about equal probability, so the commonest tokens
@@ -63,117 +65,131 @@ class FluencyModel:
         prior = np.bincount(classes, probabilities, shape.classes)
         own = shape.inputs - max(1, shape.inputs // 4)
         inputs = np.where(ranks < own, ranks, own + ranks % (shape.inputs - own)).astype(np.min_scalar_type(shape.inputs))
-        return cls(vocabulary, shape, shape.initial_weights(), prior, inputs, classes, np.log(probabilities / prior[classes]))
+        return cls(shape, shape.initial_weights(), prior, inputs, classes, np.log(probabilities / prior[classes]))
 
     def network(self) -> Network:
         return Network(self.shape, self.weights, self.class_prior)
 
-    def batches(self, tokens: Tokens, contexts: Contexts, choices: list) -> Iterator[tuple[np.ndarray, ...]]:
-        """Inputs, targets and what is scored, for each choice of windows. A text's first input is the end token."""
-        inputs, targets = np.roll(self.inputs.take(tokens.ids), 1), self.classes.take(tokens.ids)
-        for chosen in choices:
-            places, scored = contexts.places(chosen, self.shape.window)
-            yield inputs.take(places, mode="clip"), targets.take(places, mode="clip"), scored
+    def windows(self, tokens: Tokens, overlap: int) -> tuple[np.ndarray, ...]:
+        """For each window: its text, inputs, targets and what it scores. A text's first input is the end token."""
+        window, contexts = self.shape.window, Contexts.over(tokens.counts, self.shape.window, overlap)
+        inputs, targets = np.roll(self.inputs[tokens.ids], 1), self.classes[tokens.ids]
+        return contexts.text, contexts.rows(inputs, window), contexts.rows(targets, window), contexts.scored(window)
 
     def log10_probabilities(self, tokens: Tokens) -> np.ndarray:
         """One per text."""
-        network, contexts = self.network(), Contexts.over(tokens.counts, self.shape.window, self.shape.overlap)
-        choices = [slice(at, at + _WINDOWS_PER_BATCH) for at in range(0, len(contexts.text), _WINDOWS_PER_BATCH)]
-        of_windows = [network.log_probabilities(*batch) for batch in self.batches(tokens, contexts, choices)]
-        within_classes = np.add.reduceat(self.log_shares.take(tokens.ids), np.cumsum(tokens.counts) - tokens.counts)
-        return (np.bincount(contexts.text, np.concatenate(of_windows)) + within_classes) / math.log(10)
+        network, (text, *windows) = self.network(), self.windows(tokens, self.shape.overlap)
+        batches = zip(*(np.array_split(part, len(text) // _WINDOWS_PER_BATCH + 1) for part in windows))
+        of_windows = np.concatenate([network.log_probabilities(*batch) for batch in batches])
+        within_classes = np.add.reduceat(self.log_shares[tokens.ids], offsets_of(tokens.counts)[:-1])
+        return (np.bincount(text, of_windows) + within_classes) / math.log(10)
+
+
+def encode(docs: DataFrame, unigrams: Unigrams, vocabulary: Vocabulary) -> DataFrame:
+    """Cut the whole ``text`` of each row into subwords, once for both training and scoring, and store them.
+
+    Columns: ``doc_id``, a unique ``row``, the packed ``subwords``, and what ``unigrams`` needs of the words.
+    A null or empty text is the end token alone. Ids may be null or repeated, and other columns are ignored.
+    """
+    frequent, own = unigrams.frequent, Encoder(vocabulary)
+    spelt, id_type = own.spell(frequent.spellings.to_pylist()), _id_type(own.end + 1)
+
+    def of_block(encoder: Encoder, texts: list[bytes]) -> pa.Array:
+        words = split_words(texts)
+        places = frequent.places(words)
+        tokens = encoder.encode_words(words, spelt, places)
+        buffers = (offsets_of(tokens.counts) * id_type.itemsize).astype(np.int32), tokens.ids.astype(id_type)
+        subwords = pa.Array.from_buffers(pa.binary(), len(texts), [None, *map(pa.py_buffer, buffers)])
+        return struct_of(subwords=subwords, n_subwords=tokens.counts, **frequent.tally(words, places))
+
+    fields = f"struct<subwords: binary, n_subwords: long, {TALLY_FIELDS}>"
+    encoded = docs.select("doc_id", per_block("text", lambda: partial(of_block, Encoder(vocabulary)), fields).alias("found"))
+    # Once stored, the rows keep their numbers whatever is retried.
+    return materialize(encoded.select("doc_id", F.monotonically_increasing_id().alias("row"), "found.*"))
 
 
 def fit_fluency(
-    docs: DataFrame,
-    counts: DataFrame | None = None,
-    vocabulary_path: str | None = None,
+    encoded: DataFrame,
+    vocabulary: Vocabulary,
     shape: Shape = Shape(),
     rates: tuple[float, ...] = RATES,
-    part_bytes: int = BLOCK_BYTES,
+    part_tokens: int = PART_TOKENS,
 ) -> FluencyModel:
-    """Train on the whole ``text`` of every row ``(doc_id, text)``; ``counts`` are their ``word_counts``, if at hand.
+    """Train on every token of the ``encoded`` rows; without any, all subwords are equally likely.
 
-    The result doesn't depend on how the rows are partitioned or ordered. Null texts are empty, repeated
-    rows count as often, and without rows every subword is equally likely. Only the weights and one count
-    per subword are collected.
+    The result doesn't depend on how the rows are partitioned or ordered, and repeated rows count as often.
+    Only the weights and one count per subword are collected.
     """
-    vocabulary = Vocabulary.read(vocabulary_path)
-    counts = word_counts(docs) if counts is None else counts
-    model = FluencyModel.untrained(vocabulary, shape, _subword_counts(counts, vocabulary))
-    size = counts.agg(F.sum(F.col("count") * (F.length("word") + 1))).first()[0] or 0
-    parts = size // (part_bytes * len(rates)) + 1
-    texts = docs.select(F.xxhash64("doc_id", "text").alias("lot"), utf8("text").alias("text"))
+    counts = _subword_counts(encoded, max(vocabulary.ids().values()) + 2)
+    model = FluencyModel.untrained(shape, counts)
+    parts = int(counts.sum()) // (part_tokens * len(rates)) + 1
+    texts = encoded.select(F.xxhash64("doc_id", "subwords").alias("lot"), "subwords")
     texts = texts.withColumn("part", F.pmod("lot", F.lit(parts * len(rates))))
+    mean = F.sum(F.col("weight") * F.col("tokens")) / F.sum("tokens")
     for number, rate in enumerate(rates):
-        dealt = texts.where(F.col("part") % len(rates) == number).groupBy("part")
+        dealt = texts.where(F.col("part") % len(rates) == number).repartition(parts, "part").groupBy("part")
         trained = dealt.applyInArrow(lambda part: _train_part(part, model, rate), "cell long, weight double, tokens long")
-        mean = F.sum(F.col("weight") * F.col("tokens")) / F.sum("tokens")
-        averaged = trained.groupBy("cell").agg(mean.alias("weight")).toArrow().sort_by("cell")
+        with shuffles_freed(encoded.sparkSession):
+            averaged = trained.groupBy("cell").agg(mean.alias("weight")).toArrow().sort_by("cell")
         if averaged.num_rows:
             model = replace(model, weights=averaged["weight"].to_numpy().astype(np.float32))
     return model
 
 
-def _subword_counts(counts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
-    """From the words' counts, so that each distinct word of the corpus is spelt once."""
-    totals = np.zeros(max(vocabulary.ids().values()) + 2)
+def _id_type(id_count: int) -> np.dtype:
+    return np.min_scalar_type(id_count).newbyteorder("<")
+
+
+def _unpacked(packed: list[bytes], id_count: int) -> Tokens:
+    ids = np.frombuffer(b"".join(packed), _id_type(id_count))
+    return Tokens(ids, np.array(list(map(len, packed))) // ids.itemsize)
 
-    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, sums = Encoder(vocabulary), np.zeros_like(totals)
-        for batch in batches:
-            words, times = batch["word"].to_pylist(), batch["count"].to_numpy()
-            tokens = encoder.spell(words)
-            weights = np.where([word == END for word in words], 0, times)
-            sums += np.bincount(tokens.ids, np.repeat(weights, tokens.counts), len(sums))
-            sums[encoder.end] += (times - weights).sum()
+
+def _subword_counts(encoded: DataFrame, id_count: int) -> np.ndarray:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(id_count, np.int64)
+        for block in (block for batch in batches for block in text_blocks(batch["subwords"])):
+            sums += np.bincount(_unpacked(block, id_count).ids, minlength=id_count)
         yield pa.record_batch({"id": np.flatnonzero(sums), "count": sums[sums > 0]})
 
-    summed = counts.mapInArrow(spell, "id long, count double").groupBy("id").sum("count").toArrow()
-    totals[summed[0].to_numpy()] = summed[1].to_numpy()
-    return totals
+    summed = encoded.select("subwords").mapInArrow(count, "id long, count long").groupBy("id").sum("count").toArrow()
+    return np.bincount(summed[0].to_numpy(), summed[1].to_numpy(), id_count)
 
 
 def _train_part(part: pa.Table, model: FluencyModel, rate: float) -> pa.Table:
-    encoder, network, chance = Encoder(model.vocabulary), model.network(), np.random.default_rng(0)
-    token_count = 0
-    for texts in text_blocks(part.sort_by("lot")["text"], BLOCK_BYTES * 3 // 2):
-        tokens = encoder.encode_words(split_words(texts))
-        contexts = Contexts.over(tokens.counts, model.shape.window, 0)
-        order = chance.permutation(len(contexts.text))
+    network, chance, token_count = model.network(), np.random.default_rng(0), 0
+    for block in text_blocks(part.sort_by("lot")["subwords"], 2 * BLOCK_BYTES):
+        tokens = _unpacked(block, len(model.classes))
+        text, *windows = model.windows(tokens, overlap=0)
         # A small part takes smaller batches, to make enough steps.
-        steps = max(-(-len(order) // _WINDOWS_PER_BATCH), min(_LEAST_STEPS, len(order) // 8))
-        network.train(model.batches(tokens, contexts, np.array_split(order, steps)), rate)
+        steps = max(-(-len(text) // _WINDOWS_PER_BATCH), min(_LEAST_STEPS, len(text) // 8))
+        order = chance.permutation(len(text))
+        network.train(zip(*(np.array_split(rows.take(order, axis=0), steps) for rows in windows)), rate)
         token_count += len(tokens.ids)
     cells = np.arange(len(network.weights))
     return pa.table({"cell": cells, "weight": network.weights.astype(float), "tokens": np.full_like(cells, token_count)})
 
 
-def score_texts(docs: DataFrame, model: FluencyModel, unigrams: Unigrams) -> DataFrame:
-    """For each row ``(doc_id, text)``, the log10 probability of the whole text by both models.
+def score_texts(encoded: DataFrame, model: FluencyModel, unigrams: Unigrams) -> DataFrame:
+    """For each row that was ``encoded`` with these ``unigrams``, its log10 probability by both models.
 
     Columns: ``doc_id``; ``n_tokens`` (words and one end), ``n_known``, ``train_tokens`` and ``base_score`` by
     word frequencies; ``score`` and ``n_subwords`` by the attention model, whose overlapping windows score
-    each subword once. A null or empty text is the end token alone. Each row is scored by its text, so ids
-    may be null or repeated. Other columns are ignored.
+    each subword once.
     """
-    frequent = unigrams.frequent
 
-    def score(encoder: Encoder, texts: list[bytes]) -> pa.Array:
-        words = split_words(texts)
-        tokens = encoder.encode_words(words)
-        return struct_of(score=model.log10_probabilities(tokens), n_subwords=tokens.counts, **frequent.tally(words))
+    def of_block(packed: list[bytes]) -> pa.Array:
+        return pa.array(model.log10_probabilities(_unpacked(packed, len(model.classes))))
 
-    fields = f"struct<score: double, n_subwords: long, {TALLY_FIELDS}>"
-    found = per_block("text", lambda: partial(score, Encoder(model.vocabulary)), fields)
-    scores = unigrams.complete(docs.select("doc_id", found.alias("found")).select("doc_id", "found.*"))
-    return scores.select("doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score", "n_subwords")
+    scores = encoded.select("row", per_block("subwords", lambda: of_block, "double").alias("score"))
+    both = unigrams.complete(encoded.drop("subwords")).join(scores, "row")
+    return both.select("doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score", "n_subwords")
 
 
-def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def language_model_scores(spark: SparkSession, data_dir: str, vocabulary_path: str | None = None) -> DataFrame:
     """Each document's probability by attention and by word frequencies, both learnt from nine tenths of them."""
     docs, held_out = read_corpus(spark, data_dir), fold("doc_id", FOLDS).eqNullSafe(HELD_OUT_FOLD)
-    training = docs.where(~held_out)
-    counts = word_counts(training)
-    scores = score_texts(docs, fit_fluency(training, counts), Unigrams.of(counts))
+    unigrams, vocabulary = Unigrams.of(word_counts(docs.where(~held_out))), Vocabulary.read(vocabulary_path)
+    encoded = encode(docs, unigrams, vocabulary)
+    scores = score_texts(encoded, fit_fluency(encoded.where(~held_out), vocabulary), unigrams)
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])

@@ -19,12 +19,11 @@ from pyspark.sql import functions as F
 
 from tickmood.functions.columns import present
 from tickmood.llm.arrays import runs_of
-from tickmood.llm.corpus import parts_for, read_corpus, utf8
+from tickmood.llm.corpus import parts_for, read_corpus, shuffles_freed, utf8
 from tickmood.llm.spans import covered, cut_out, merged, no_spans
 from tickmood.llm.suffixes import Stretches, Suffixes, Windows, joined
 from tickmood.llm.texts import text_blocks
 from tickmood.operators.joins import join_salted
-from tickmood.session import overridden
 from tickmood.sources.scratch import Scratch, materialize
 
 REPEAT_BYTES = 50
@@ -34,7 +33,6 @@ MOST_BUCKETS = 1 << 19
 
 _SAMPLES_PER_BUCKET = 24
 _RECORDS_PER_DEAL = 400_000
-_FREE_SHUFFLES_AT_ONCE = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def repeated_spans(docs: DataFrame, length: int = REPEAT_BYTES, bucket_records: int = BUCKET_RECORDS) -> DataFrame:
@@ -50,7 +48,7 @@ def repeated_spans(docs: DataFrame, length: int = REPEAT_BYTES, bucket_records:
         lambda bucket: _search_bucket(bucket, windows), "doc_id long, start int, end int, string binary"
     )
     with Scratch(spark) as scratch:
-        with overridden(spark, _FREE_SHUFFLES_AT_ONCE):
+        with shuffles_freed(spark):
             found = scratch.keep(found)
         repeats = found.where(F.col("string").isNull()).unionByName(_across_boundaries(found.where(present("string"))))
         spans = merged(F.collect_list("start"), F.collect_list("end"))

@@ -68,9 +68,15 @@ class Encoder:
         distinct, codes = dictionary_of(data, offsets)
         return self._assemble(self._encode(distinct.to_pylist()), codes, np.searchsorted(offsets, starts))
 
-    def encode_words(self, words: Words) -> Tokens:
-        """The ids of the texts' words, each with one space in front."""
-        return self._assemble(self.spell(words.distinct.to_pylist()), words.codes, offsets_of(words.counts))
+    def encode_words(self, words: Words, spelt: Tokens, places: np.ndarray) -> Tokens:
+        """The ids of the texts' words. ``places`` tells where each distinct word is already ``spelt``, or is -1."""
+        new, known = np.flatnonzero(places < 0), np.flatnonzero(places >= 0)
+        fresh, counts = self.spell(words.distinct.take(new).to_pylist()), spelt.counts[places[known]]
+        ids = spelt.ids[ranges(offsets_of(spelt.counts)[places[known]], counts)]
+        codes = np.empty(len(places), np.int64)
+        codes[np.append(known, new)] = np.arange(len(places))
+        distinct = Tokens(np.append(ids, fresh.ids), np.append(counts, fresh.counts))
+        return self._assemble(distinct, codes.take(words.codes), offsets_of(words.counts))
 
     def spell(self, words: Sequence[bytes]) -> Tokens:
         """The ids of single words, each with one space in front and without ``end``."""
@@ -85,5 +91,5 @@ class Encoder:
     def _assemble(self, distinct: Tokens, codes: np.ndarray, text_offsets: np.ndarray) -> Tokens:
         ids, counts = np.append(distinct.ids, np.int32(self.end)), np.append(distinct.counts, 1)
         codes = np.insert(codes, text_offsets[1:], len(counts) - 1)
-        ids = ids[ranges(offsets_of(counts)[codes], counts[codes])]
+        ids = ids.take(ranges(offsets_of(counts).take(codes), counts.take(codes)))
         return Tokens(ids, np.diff(np.flatnonzero(ids == self.end), prepend=-1))

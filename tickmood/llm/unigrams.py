@@ -18,14 +18,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickmood.llm.arrays import owners
-from tickmood.llm.corpus import utf8
+from tickmood.llm.corpus import shuffles_freed, utf8
 from tickmood.llm.texts import Words, lists_of, split_words, text_blocks
 from tickmood.sources.scratch import materialize
 
 # The token that ends every text. No word is empty.
 END = b""
 SMOOTHING = 0.1
-SHIPPED_BYTES = 12 << 20
+SHIPPED_BYTES = 6 << 20
 TALLY_FIELDS = "n_tokens: long, n_known: long, log_counts: double, rare: array<binary>"
 
 _LONGEST_SHIPPED_WORD = 4096
@@ -44,7 +44,8 @@ def word_counts(docs: DataFrame) -> DataFrame:
             yield from summed.select(["word", "count_sum"]).to_batches()
 
     counted = docs.select(utf8("text").alias("text")).mapInArrow(count, "word binary, count_sum long")
-    return materialize(counted.repartition("word").groupBy("word").agg(F.sum("count_sum").alias("count")))
+    with shuffles_freed(docs.sparkSession):
+        return materialize(counted.repartition("word").groupBy("word").agg(F.sum("count_sum").alias("count")))
 
 
 class FrequentWords(NamedTuple):
@@ -52,10 +53,14 @@ class FrequentWords(NamedTuple):
     counts: np.ndarray
     end_count: int
 
-    def tally(self, words: Words) -> dict[str, np.ndarray | pa.Array]:
+    def places(self, words: Words) -> np.ndarray:
+        """Where each distinct word of a block is among the frequent ones, or -1."""
+        return pc.index_in(words.distinct, self.spellings).fill_null(-1).to_numpy()
+
+    def tally(self, words: Words, places: np.ndarray) -> dict[str, np.ndarray | pa.Array]:
         """The ``TALLY_FIELDS`` of each text: what its frequent words and its end add up to, and its other words."""
-        places = pc.index_in(words.distinct, self.spellings).fill_null(-1).to_numpy()
-        logs = np.append(np.log10(self.counts + SMOOTHING), 0)[places]
+        logs = np.zeros(len(places))
+        logs[places >= 0] = np.log10(self.counts[places[places >= 0]] + SMOOTHING)
         doc, rare = owners(words.counts), np.flatnonzero((places < 0).take(words.codes))
         rare_counts = np.bincount(doc[rare], minlength=len(words.counts))
         log_counts = np.bincount(doc, logs.take(words.codes), len(words.counts))
@@ -91,9 +96,10 @@ class Unigrams:
         return cls(FrequentWords(spellings, table["count"].to_numpy(), end_count), counts.where(~shipped), total, kinds)
 
     def complete(self, tallies: DataFrame) -> DataFrame:
-        """Turn the ``TALLY_FIELDS`` into ``n_tokens``, ``n_known``, ``train_tokens`` and ``base_score`` (log10)."""
-        # Once stored, the rows keep these numbers whatever is retried.
-        tallies = materialize(tallies.withColumn("row", F.monotonically_increasing_id()))
+        """Turn the ``TALLY_FIELDS`` into ``n_tokens``, ``n_known``, ``train_tokens`` and ``base_score`` (log10).
+
+        ``tallies`` is a stored table with a unique ``row``.
+        """
         known = tallies.select("row", F.explode("rare").alias("word")).join(self.rare, "word")
         logs = F.sum(F.log10(F.col("count") + SMOOTHING))
         sums = known.groupBy("row").agg(F.count("*").alias("rare_known"), logs.alias("rare_logs"))
@@ -106,4 +112,4 @@ class Unigrams:
             "train_tokens": F.lit(self.total).cast("long"),
             "base_score": F.col("log_counts") + F.col("rare_logs") + unknown_logs - F.col("n_tokens") * log_total,
         }
-        return both.withColumns(completed).drop("row", "log_counts", "rare_known", "rare_logs")
+        return both.withColumns(completed).drop("log_counts", "rare_known", "rare_logs")
