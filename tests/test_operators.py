@@ -116,8 +116,8 @@ def test_a_null_key_matches_nothing_unless_asked(spark):
     assert_same_rows(latest_versions(new.union(old), ["key"], "position"), [*merged, (None, 1, 30)])
 
 
-@pytest.mark.parametrize("ship_limit", [100, 2])
-def test_terms_are_found_by_scan_and_by_join(spark, chance, ship_limit):
+@pytest.mark.parametrize("terms_per_scan", [100, 2])
+def test_terms_are_found_in_one_scan_and_in_several(spark, chance, terms_per_scan):
     terms = [("ab", "x"), ("ab", "y"), ("aba b", "z"), ("é🚀", "x"), ("b.b", "w")]
     texts = ["", "ab", "ab", *("".join(chance.choices("aab .é🚀", k=12)) for _ in range(200))]
     found = with_matches(
@@ -125,7 +125,7 @@ def test_terms_are_found_by_scan_and_by_join(spark, chance, ship_limit):
         F.col("text"),
         small_frame(spark, terms, layout(term=TEXT, label=TEXT)),
         "labels",
-        ship_limit,
+        terms_per_scan,
     )
     assert_same_rows(found, [(text, sorted({label for term, label in terms if term in text})) for text in texts])
 
@@ -146,8 +146,11 @@ def test_components_of_a_chain_a_star_and_a_pair(spark, chance):
     assert Counter(row[1:] for row in found) == {("c00", 40): 40, ("s00", 31): 31, ("p", 2): 2}
 
 
-def test_iterated_ranks_equal_solved_ones(spark, chance):
-    edges = [(f"l{leaf}", hub, chance.uniform(1, 9)) for leaf in range(20) for hub in chance.sample("abcde", 2)]
-    rows = small_frame(spark, edges, layout(leaf=TEXT, hub=TEXT, weight=DOUBLE))
-    for solved, iterated in zip(bipartite_rank(rows, damping=0.3), bipartite_rank(rows, damping=0.3, direct_limit=1)):
-        assert dict(rows_of(iterated)) == pytest.approx(dict(rows_of(solved)), rel=1e-4)
+def test_iterated_ranks_equal_the_solved_system(spark, chance):
+    edges = [(leaf, hub, chance.uniform(1, 9)) for leaf in range(5, 25) for hub in {0, chance.randrange(4)}] + [(25, 4, 1.0)]
+    weights = np.zeros((26, 26))
+    for leaf, hub, weight in edges:
+        weights[leaf, hub] = weights[hub, leaf] = weight
+    solved = np.linalg.solve(np.eye(26) - 0.85 * weights / weights.sum(axis=0), np.full(26, 0.15 / 26))
+    leaves, hubs = bipartite_rank(small_frame(spark, edges, layout(leaf=LONG, hub=LONG, weight=DOUBLE)))
+    assert dict(rows_of(leaves.union(hubs))) == pytest.approx(dict(enumerate(solved)), rel=1e-4)

@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-import numpy as np
+import math
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickmood.operators.gram import both_ways, gram_matrix, sparse_vector
-from tickmood.operators.joins import join_lookup
-from tickmood.schemas import DOUBLE, TEXT, layout
-from tickmood.sources.scratch import Scratch, small_frame
-
-MOST_NODES_SOLVED_DIRECTLY = 2_000
+from tickmood.operators.gram import both_ways
+from tickmood.operators.joins import join_lookup, join_salted
+from tickmood.sources.scratch import Scratch
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -56,18 +55,12 @@ def _leaders(links: DataFrame, step: int) -> DataFrame:
     return both_ways(links, "a", "b").groupBy(F.col("a").alias("node")).agg(least.alias("leader"))
 
 
-def bipartite_rank(
-    edges: DataFrame,
-    damping: float = 0.85,
-    direct_limit: int = MOST_NODES_SOLVED_DIRECTLY,
-    tolerance: float = 1e-4,
-) -> tuple[DataFrame, DataFrame]:
-    """PageRank of a bipartite graph with distinct undirected edges ``(leaf, hub, weight)``.
+def bipartite_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-4) -> tuple[DataFrame, DataFrame]:
+    """PageRank of a bipartite graph with distinct undirected edges ``(leaf, hub, weight)``, where a hub may be hot.
 
-    Returns ``(leaf, rank)`` and ``(hub, rank)``. The leaves' ranks follow from the hubs', so the hubs
-    alone form a linear system. With at most ``direct_limit`` hubs, Spark sums up its matrix in one pass
-    and it is solved exactly. More hubs are iterated on until all ranks are within ``tolerance`` of the
-    solution, relatively.
+    Returns ``(leaf, rank)`` and ``(hub, rank)``, each within ``tolerance`` of the solution, relatively. The
+    leaves' ranks follow from the hubs', so the hubs alone form a linear system. Its eigenvalues lie between 0
+    and ``damping²``, which lets Chebyshev's weights do in ten rounds what plain iteration does in thirty.
     """
     scratch = Scratch(edges.sparkSession)
     edges = scratch.keep(edges)
@@ -77,36 +70,21 @@ def bipartite_rank(
     # Each leaf's shares add up to one, so the pulls add up to the number of leaves.
     hub_count, leaf_count = hubs.agg(F.count("*"), F.sum("pull")).first()
     base = (1 - damping) / max(1, hub_count + round(leaf_count or 0))
-    edges = edges.join(hubs, "hub").withColumn("to_leaf", F.col("weight") / F.col("hub_weight"))
-
-    def passed_on(ranks: DataFrame, source: str, target: str) -> DataFrame:
-        received = F.sum(F.col("rank") * F.col(f"to_{target}"))
-        return edges.join(ranks, source).groupBy(target).agg((base + damping * received).alias("rank"))
-
-    if hub_count <= direct_limit:
-        ranks = _solve_hubs(edges, hubs, base, damping)
-    else:
-        edges = scratch.keep(edges.select("leaf", "hub", "to_leaf", "to_hub"))
-        ranks, change = hubs.select("hub", F.lit(0.5 / hub_count).alias("rank")), 1.0
-        # Every rank is at least base, so a change below tolerance * base bounds all relative errors.
-        while change > tolerance * base:
-            older = ranks.withColumnRenamed("rank", "older")
-            ranks = scratch.keep(passed_on(passed_on(ranks, "hub", "leaf").hint("rebalance"), "leaf", "hub"))
-            change = ranks.join(older, "hub").agg(F.max(F.abs(F.col("rank") - F.col("older")))).first()[0]
-    return passed_on(ranks, "hub", "leaf"), ranks
-
-
-def _solve_hubs(edges: DataFrame, hubs: DataFrame, base: float, damping: float) -> DataFrame:
-    """Solve ``rank = base * (1 + damping * pull) + damping² * shared @ (rank / hub_weight)``.
-
-    The number of hubs has been checked, and bounds both a leaf's vector and the collected matrix.
-    """
-    vectors = edges.groupBy("leaf").agg(sparse_vector("hub", "weight"), F.sum("weight").alias("total"))
-    products = gram_matrix(vectors, 1 / F.col("total")).toPandas()
-    known = hubs.toPandas().set_index("hub")
-    a, b = known.index.get_indexer(products["name_a"]), known.index.get_indexer(products["name_b"])
-    shared = np.zeros((len(known), len(known)))
-    shared[a, b] = shared[b, a] = products["product"]
-    system = np.eye(len(known)) - damping**2 * shared / known["hub_weight"].to_numpy(float)
-    ranks = np.linalg.solve(system, base * (1 + damping * known["pull"].to_numpy(float)))
-    return small_frame(edges.sparkSession, zip(known.index, ranks.tolist()), layout(hub=TEXT, rank=DOUBLE))
+    edges = join_salted(edges, hubs, ["hub"], "leaf").withColumn("to_leaf", F.col("weight") / F.col("hub_weight"))
+    edges = scratch.keep(edges.select("leaf", "hub", "to_leaf", "to_hub"))
+
+    def received(sent: DataFrame, target: str, name: str = "rank") -> DataFrame:
+        return sent.groupBy(target).agg((base + damping * F.sum(F.col("rank") * F.col(f"to_{target}"))).alias(name))
+
+    # ``least`` is what a hub gets even if all hubs rank 0. Residuals below a share of it keep all errors below that share.
+    least = base * (1 + damping * F.col("pull"))
+    ranks = hubs.select("hub", least.alias("least"), (least / (1 - damping**2)).alias("rank"), F.lit(0.0).alias("older"))
+    radius, weight, residual = damping**2 / (2 - damping**2), 1.0, F.col("next") - F.col("rank")
+    for number in count():
+        leaf_ranks = received(join_salted(edges, ranks.select("hub", "rank"), ["hub"], "leaf"), "leaf")
+        ranks = scratch.keep(ranks.join(received(edges.join(leaf_ranks, "leaf"), "hub", "next"), "hub"))
+        if ranks.where(F.abs(residual).between(tolerance * F.col("least"), math.inf)).isEmpty():
+            return leaf_ranks, ranks.select("hub", "rank")
+        moved = weight * (F.col("rank") + (1 + radius) * residual) + (1 - weight) * F.col("older")
+        ranks = ranks.select("hub", "least", moved.alias("rank"), F.col("rank").alias("older"))
+        weight = 1 / (1 - radius**2 * weight / (4 if number else 2))

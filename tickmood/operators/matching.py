@@ -9,28 +9,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickmood.operators.joins import join_lookup
+from tickmood.sources.scratch import materialize
 
-MOST_SHIPPED_TERMS = 100_000
-
-_MOST_PREFIX_BYTES = 4
+TERMS_PER_SCAN = 100_000
 
 
 def with_matches(
-    rows: DataFrame, text: Column, terms: DataFrame, name: str, ship_limit: int = MOST_SHIPPED_TERMS
+    rows: DataFrame, text: Column, terms: DataFrame, name: str, terms_per_scan: int = TERMS_PER_SCAN
 ) -> DataFrame:
     """Add ``name``: the sorted, distinct ``label`` of every ``term`` that occurs anywhere in ``text``.
 
-    ``text`` is never null, and ``terms`` has no null or empty term. Up to ``ship_limit`` terms are sent
-    to the tasks, which scan each text once. More terms are matched by an equi-join instead.
+    ``text`` is never null, and ``terms`` has no null or empty term. The terms are counted and dealt into
+    shards of about ``terms_per_scan``. Each shard travels with the tasks of one scan over the texts.
     """
     terms = terms.select("term", "label")
-    head = terms.limit(ship_limit + 1).toArrow()
-    if head.num_rows <= ship_limit:
-        matched = rows.withColumn(name, _scan(text, head, terms.schema["label"].dataType))
-    else:
-        matched = _join(rows, text, terms, name)
-    return matched.withColumn(name, F.sort_array(F.array_distinct(name)))
+    shards = terms.count() // terms_per_scan + 1
+    for shard in range(shards):
+        own = terms.where(F.pmod(F.xxhash64("term", "label"), F.lit(shards)) == shard).toArrow()
+        found = _scan(text, own, terms.schema["label"].dataType)
+        rows = materialize(rows).withColumn(name, F.concat(name, found)) if shard else rows.withColumn(name, found)
+    return rows.withColumn(name, F.sort_array(F.array_distinct(name)))
 
 
 def _scan(text: Column, terms: pa.Table, label_type: T.DataType) -> Column:
@@ -53,19 +51,3 @@ def _scan(text: Column, terms: pa.Table, label_type: T.DataType) -> Column:
 
     # Marked as non-deterministic only to keep a filter on the result from repeating the scan.
     return F.arrow_udf(find, T.ArrayType(label_type)).asNondeterministic()(text)
-
-
-def _join(rows: DataFrame, text: Column, terms: DataFrame, name: str) -> DataFrame:
-    """Join every position of every distinct text to the terms that begin with the same bytes."""
-    terms = terms.withColumn("term", F.col("term").cast("binary"))
-    shortest, longest = terms.agg(F.min(F.length("term")), F.max(F.length("term"))).first()
-    prefix_bytes = min(shortest, _MOST_PREFIX_BYTES)
-
-    keyed = rows.withColumn("digest", F.sha2(text, 256))
-    texts = keyed.select("digest", text.cast("binary").alias("bytes")).where(F.length("bytes") > 0).distinct()
-    positions = texts.withColumn("position", F.explode(F.sequence(F.lit(1), F.length("bytes"))))
-    pieces = positions.select("digest", F.substring("bytes", F.col("position"), longest).alias("piece"))
-    same_prefix = F.substring("piece", 1, prefix_bytes) == F.substring("term", 1, prefix_bytes)
-    hits = pieces.join(terms, same_prefix & F.startswith("piece", "term"))
-    found = hits.groupBy("digest").agg(F.collect_set("label").alias(name))
-    return join_lookup(keyed, found, ["digest"], "left").select(*rows.columns, F.coalesce(name, F.array()).alias(name))
