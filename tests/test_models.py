@@ -12,7 +12,6 @@ import pytest
 from tests import odd_rows
 from tests.support import assert_same_rows, at, dataset, rows_of, run_sql, write_dataset
 from tickmood.models import direction, factors, regimes, stance, states, topics
-from tickmood.plans.comovement import sentiment_scatter
 from tickmood.plans.serving import with_sector
 from tickmood.plans.serving_sql import SENTIMENT_PIVOT
 from tickmood.sources.datasets import read_minutes, read_table
@@ -91,6 +90,16 @@ def test_planted_regimes_are_recovered(spark, planted, tmp_path):
     assert regimes.RegimeModel.load(spark, str(tmp_path / "model.json")).switching.keys() == {"Coins", "Metals"}
 
 
+def test_a_regime_is_carried_over_midnight_and_across_gaps(spark, tmp_path):
+    moods = {-3: -0.5, -1: 0.5, 0: None, 3: None}
+    rows = [{"window_start": at(minute), "ticker": "A", "combined_sentiment": mood} for minute, mood in moods.items()]
+    folder, switching = write_dataset(tmp_path, gold_history=rows), 0.7 * np.eye(3) + 0.1
+    chains = regimes.sector_chains(read_minutes(spark, folder), read_table(spark, folder, "assets"))
+    sure = regimes.RegimeModel(np.outer([-1, 0, 1], np.ones(3)), np.full((3, 3), 0.01), {"Unknown": switching})
+    bull = dict(rows_of(regimes.label_regimes(chains, sure).select("window_start", "bull_probability")))
+    assert bull == pytest.approx({at(-3): 0, at(-1): 1, at(0): 0.8, at(3): 1 / 3 + 2 / 3 * 0.7**4})
+
+
 def test_regimes_are_given_despite_gaps_and_missing_measures(spark, odd_dir):
     found = regimes.sector_regime_model(spark, odd_dir).toPandas()
     assert set(found["sector"]) == {"Banks", "Machines", "Metals", "Unknown"}
@@ -144,12 +153,11 @@ def test_four_distinct_points_fill_four_states(spark, tmp_path):
     assert [state for *_, state in assigned] == [1] * 500 + [0, 2, 3]
 
 
-@pytest.mark.parametrize("direct_limit", [factors.MOST_TICKERS_SOLVED_DIRECTLY, 1])
-def test_factors_are_the_leading_eigenvectors(spark, data_dir, direct_limit):
+@pytest.mark.parametrize("spare_vectors", [13, 2])
+def test_factors_are_the_leading_eigenvectors(spark, data_dir, spare_vectors):
     covariance = np.cov(run_sql(data_dir, SENTIMENT_PIVOT)["sentiments"].to_pylist(), rowvar=False)
     values = np.linalg.eigvalsh(covariance)[::-1]
-    scatter = sentiment_scatter(read_minutes(spark, data_dir))
-    found = factors.principal_factors(scatter, direct_limit=direct_limit).toPandas().sort_values("ticker")
+    found = factors.principal_factors(read_minutes(spark, data_dir), 3, spare_vectors).toPandas().sort_values("ticker")
     assert set(found.factor) == {1, 2, 3}
     for number, factor in found.groupby("factor"):
         value, vector = values[number - 1], factor.loading.to_numpy()
@@ -184,6 +192,24 @@ def test_planted_themes_are_told_from_boilerplate_and_names(spark, tmp_path):
         assert leading.mean_sentiment == pytest.approx(0.4404 if ticker[:3] == "ORE" else -0.6564, abs=1e-4)
 
 
+def test_themes_that_all_tickers_share_are_found_and_every_ticker_has_rows(spark, tmp_path):
+    chance = random.Random(5)
+    subjects = [{"merger", "takeover", "bid", "stake", "ai", "5g"}, {"lawsuit", "court", "judge", "appeal", "jury", "eu"}]
+    articles = [
+        {
+            "arrival_id": number,
+            "timestamp": str(at(number)),
+            "title": " ".join(chance.sample(sorted(subjects[number // 6 % 2]), 4)),
+            "related_tickers": ["ABCDEF"[number % 6]],
+        }
+        for number in range(600)
+    ]
+    wordless = {"arrival_id": 600, "timestamp": str(at()), "related_tickers": ["MUTE"]}
+    themes = topics.news_topics(spark, write_dataset(tmp_path, bronze_news=[*articles, wordless]), count=2).toPandas()
+    assert {frozenset(words[:6]) for words in themes.top_words} == set(map(frozenset, subjects))
+    assert len(themes) == 14 and themes.topic_share.to_numpy() == pytest.approx(0.5, abs=0.05)
+
+
 def test_themes_follow_the_sectors_which_the_model_never_sees(spark):
     sectors = with_sector(topics.news_topics(spark, dataset("sf0.1")), read_table(spark, dataset("sf0.1"), "assets"))
     themes = sectors.where("sector <> 'Unknown'").toPandas()

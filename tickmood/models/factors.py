@@ -1,83 +1,93 @@
-"""The principal components of the tickers' joint sentiment."""
+"""The principal components of the tickers' joint sentiment.
+
+The covariance matrix is never formed. Each step multiplies it with a fixed block of a few vectors, by one
+pass over the minutes, and improves that block (LOBPCG; Knyazev, SIAM J. Sci. Comput. 2001).
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tickmood.operators.gram import both_ways
-from tickmood.plans.comovement import Scatter, sentiment_scatter
-from tickmood.schemas import DOUBLE, INT, LONG, layout
+from tickmood.operators.gram import sparse_vector
+from tickmood.operators.joins import join_lookup
+from tickmood.plans.comovement import ticker_summaries
+from tickmood.schemas import DOUBLE, INT, TEXT, layout
 from tickmood.sources.datasets import read_minutes
 from tickmood.sources.scratch import Scratch, small_frame
 
-MOST_TICKERS_SOLVED_DIRECTLY = 2_000
+LOADINGS = layout(factor=INT, ticker=TEXT, loading=DOUBLE, factor_variance=DOUBLE, variance_share=DOUBLE)
 
-_LOADINGS = layout(factor=INT, place=LONG, loading=DOUBLE, factor_variance=DOUBLE, variance_share=DOUBLE)
-_SPARE_VECTORS = 5
-_RESIDUAL = 1e-8
+_SPARE_VECTORS = 13
+_RESIDUAL = 1e-7
 
 
-def principal_factors(scatter: Scatter, count: int = 3, direct_limit: int = MOST_TICKERS_SOLVED_DIRECTLY) -> DataFrame:
-    """Each ticker's loading on the leading eigenvectors of the covariance matrix.
+def principal_factors(minutes: DataFrame, count: int = 3, spare_vectors: int = _SPARE_VECTORS) -> DataFrame:
+    """Each ticker's loading on the leading eigenvectors of the covariance of zero-filled combined sentiment.
 
-    Spark reduces the history to that matrix. For up to ``direct_limit`` tickers it is collected and
-    decomposed; a larger one stays a table and is only multiplied with a few vectors at a time.
+    Three times ``count + spare_vectors`` numbers per ticker travel to the tasks and back in each step.
     """
-    spark, size = scatter.tickers.sparkSession, scatter.ticker_count
-    rows = []
-    if scatter.minute_count >= 2:
-        cells = scatter.cells.select("place_a", "place_b", "comoment")
-        values, vectors = (_decompose if size <= direct_limit else _block_lanczos)(cells, size, min(count, size))
-        total = scatter.tickers.agg(F.sum("spread")).first()[0]
-        for factor, (value, vector) in enumerate(zip(np.maximum(values, 0.0).tolist(), vectors.T), start=1):
-            upright = vector * np.sign(vector[np.abs(vector).argmax()])
-            variances = value / (scatter.minute_count - 1), value / total if total else None
-            rows += [(factor, place, loading, *variances) for place, loading in enumerate(upright.tolist(), start=1)]
-    loadings = small_frame(spark, rows, _LOADINGS).join(scatter.tickers, "place")
-    return loadings.select("factor", "ticker", "loading", "factor_variance", "variance_share")
-
-
-def _leading(symmetric: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    values, vectors = np.linalg.eigh(symmetric, UPLO="U")
-    return values[::-1][:count], vectors[:, ::-1][:, :count]
-
-
-def _decompose(cells: DataFrame, size: int, count: int) -> tuple[np.ndarray, np.ndarray]:
-    upper = cells.toPandas()
-    matrix = np.zeros((size, size))
-    matrix[upper["place_a"] - 1, upper["place_b"] - 1] = upper["comoment"]
-    return _leading(matrix, count)
-
-
-def _block_lanczos(cells: DataFrame, size: int, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Grow an orthonormal basis by one distributed product per step, until it holds the eigenvectors."""
-    spark = cells.sparkSession
-    random = np.random.default_rng(0)
-    basis = images = np.empty((size, 0))
-    block = random.standard_normal((size, count + _SPARE_VECTORS))
+    spark, (minute_count, size, tickers) = minutes.sparkSession, ticker_summaries(minutes)
+    if minute_count < 2:
+        return small_frame(spark, [], LOADINGS)
+    count, entry = min(count, size), sparse_vector(F.col("place") - 1, F.col("combined_sentiment") - F.col("centre"))
+    by_minute = join_lookup(minutes, tickers, ["ticker"]).groupBy("window_start").agg(entry)
+    known = tickers.select("place", "total", "spread").toArrow().sort_by("place")
+    totals, spread = known["total"].to_numpy(), pc.sum(known["spread"]).as_py()
     with Scratch(spark) as scratch:
-        matrix = scratch.keep(both_ways(cells, "place_a", "place_b"))
-        while True:
-            block = np.linalg.qr(np.hstack([basis, block]))[0][:, basis.shape[1] :]
-            basis, block = np.hstack([basis, block]), _multiply(matrix, block)
-            images = np.hstack([images, block])
-            values, mixes = _leading(basis.T @ images, count)
-            residuals = np.linalg.norm(images @ mixes - basis @ mixes * values, axis=0)
-            if basis.shape[1] == size or residuals.max() <= _RESIDUAL * abs(values[0]):
-                return values, basis @ mixes
-
-
-def _multiply(matrix: DataFrame, block: np.ndarray) -> np.ndarray:
-    schema = layout(place_b=LONG, line=T.ArrayType(DOUBLE))
-    lines = small_frame(matrix.sparkSession, enumerate(block.tolist(), start=1), schema)
-    sums = (F.sum(F.col("comoment") * F.col("line")[j]).alias(f"c{j}") for j in range(block.shape[1]))
-    products = matrix.join(lines, "place_b").groupBy("place_a").agg(*sums)
-    return products.toPandas().set_index("place_a").sort_index().to_numpy()
+        series = scratch.keep(by_minute.select("vector.name", "vector.value"))
+
+        def scatter_times(block: np.ndarray) -> np.ndarray:
+            return _products(series, block) - np.outer(totals, totals @ block) / minute_count
+
+        values, vectors = _leading_eigenpairs(scatter_times, size, count, min(size, count + spare_vectors))
+
+    vectors *= np.sign(vectors[np.abs(vectors).argmax(axis=0), np.arange(count)])
+    place, factor = np.indices(vectors.shape, np.int32).reshape(2, -1)
+    columns = {"factor": factor + 1, "place": place + 1, "loading": vectors.ravel(), "value": np.maximum(values, 0)[factor]}
+    loadings = spark.createDataFrame(pa.table(columns)).join(tickers, "place").withColumns({
+        "factor_variance": F.col("value") / (minute_count - 1), "variance_share": F.try_divide("value", F.lit(spread))
+    })
+    return loadings.select(LOADINGS.names)
+
+
+def _products(series: DataFrame, block: np.ndarray) -> np.ndarray:
+    """``X.T @ X @ block`` for the sparse rows ``X``, one per minute."""
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(block.T.shape)
+        for batch in batches:
+            minute = pc.list_parent_indices(batch["name"]).to_numpy()
+            ticker, value = (batch[name].flatten().to_numpy() for name in ("name", "value"))
+            for vector, total in zip(block.T, sums):
+                total += np.bincount(ticker, value * np.bincount(minute, value * vector[ticker])[minute], len(vector))
+        yield pa.record_batch({"cell": np.arange(sums.size), "product": sums.T.ravel()})
+
+    summed = series.mapInArrow(multiply, "cell long, product double").groupBy("cell").sum("product")
+    return summed.toArrow().sort_by("cell")[1].to_numpy().reshape(block.shape)
+
+
+def _leading_eigenpairs(
+    times: Callable[[np.ndarray], np.ndarray], size: int, count: int, width: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Take the best ``width`` vectors within the span of the present ones, their residuals and the previous ones."""
+    basis, previous = np.random.default_rng(0).standard_normal((size, 3 * width)), np.empty((size, 0))
+    while True:
+        basis = np.linalg.qr(basis)[0]
+        images = times(basis)
+        values, mixes = (part[..., : -width - 1 : -1] for part in np.linalg.eigh(basis.T @ images))
+        vectors = basis @ mixes
+        residuals = images @ mixes - vectors * values
+        if basis.shape[1] == size or not np.linalg.norm(residuals[:, :count]) > _RESIDUAL * abs(values[0]):
+            return values[:count], vectors[:, :count]
+        basis, previous = np.hstack([vectors, residuals, previous]), vectors
 
 
 def sentiment_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three common factors that explain most of the tickers' joint sentiment."""
-    return principal_factors(sentiment_scatter(read_minutes(spark, data_dir)))
+    return principal_factors(read_minutes(spark, data_dir))

@@ -2,20 +2,22 @@
 
 A sector's minute is observed as its tickers' mean return, volume and sentiment, in units of that
 sector's own spread. All sectors share what a regime looks like; each has its own chances of switching.
-Spark cuts the history into one chain per sector and date. In each iteration the tasks run the
-forward-backward pass over their chains, and Spark sums the expected counts per sector.
+A sector's history is one chain, stored in one piece per date. Tasks first reduce each piece to a 3 x 3
+matrix, from which follows what all earlier and all later dates say about its ends. They then run the
+forward-backward pass inside the pieces, and Spark sums the expected counts per sector.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+import logging
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import product
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickmood.functions.clock import epoch_minute, from_epoch_minute
@@ -29,6 +31,8 @@ from tickmood.sources.datasets import read_minutes, read_table
 from tickmood.sources.files import Location
 from tickmood.sources.scratch import materialize, new_path, small_frame
 
+log = logging.getLogger(__name__)
+
 REGIMES = ("bear", "neutral", "bull")
 SIGNALS = ("move", "volume", "sentiment")
 
@@ -52,6 +56,7 @@ class RegimeModel:
     means: np.ndarray
     variances: np.ndarray
     switching: dict[str, np.ndarray]
+    converged: bool = False
 
     def save(self, spark: SparkSession, path: str) -> None:
         Location(spark, path).write_text(json.dumps(vars(self), default=np.ndarray.tolist))
@@ -60,11 +65,14 @@ class RegimeModel:
     def load(cls, spark: SparkSession, path: str) -> RegimeModel:
         saved = json.loads(Location(spark, path).read_text())
         switching = {sector: np.array(chances) for sector, chances in saved["switching"].items()}
-        return cls(np.array(saved["means"]), np.array(saved["variances"]), switching)
+        return cls(np.array(saved["means"]), np.array(saved["variances"]), switching, saved["converged"])
 
 
 def sector_chains(minutes: DataFrame, assets: DataFrame) -> DataFrame:
-    """One row per sector and date, with its minutes and signals as lists of at most 1,440; NaN is missing."""
+    """One row per sector and date, with its minutes and signals as lists of at most 1,440; NaN is missing.
+
+    ``previous`` is the sector's last minute before that date, or the date's first minute if there is none.
+    """
     blocks = MinuteBlocks(minutes, before=1)
     moves = blocks.without_margins(blocks.rows.withColumn("move", minute_return(blocks)))
     observed = materialize(
@@ -88,52 +96,91 @@ def sector_chains(minutes: DataFrame, assets: DataFrame) -> DataFrame:
     )
     days = join_lookup(observed, scales, ["sector"]).groupBy("sector", F.col("window_start").cast("date"))
     chains = days.agg(F.sort_array(F.collect_list(step)).alias("steps"))
-    return chains.select("sector", *(f"steps.{name}" for name in ("minute", *SIGNALS)))
+    chains = chains.select("sector", *(f"steps.{name}" for name in ("minute", *SIGNALS)))
+    spans = observed.groupBy("sector", F.col("window_start").cast("date")).agg(
+        epoch_minute(F.min("window_start")).alias("first"), epoch_minute(F.max("window_start")).alias("last")
+    )
+    previous = F.coalesce(F.lag("last").over(Window.partitionBy("sector").orderBy("first")), "first")
+    links = spans.select("sector", "first", previous.alias("previous"))
+    return chains.withColumn("first", F.col("minute")[0]).join(links, ["sector", "first"])
 
 
 def posteriors(chains: DataFrame, model: RegimeModel) -> DataFrame:
-    """Per sector and minute: its signals, the chance of each regime, and that of each switch into it.
+    """Per sector and minute, given its whole history: its signals, the chance of each regime, and of each switch.
 
-    After a missing minute a chain starts afresh.
+    A gap of k minutes is bridged by k steps of switching. Only switches between adjacent minutes are counted.
     """
+    ends, columns = _piece_ends(chains, model), _POSTERIORS.names
+
+    def forward_backward(part: pd.DataFrame, real, follows, signals, steps) -> pd.DataFrame:
+        def shares(weights: np.ndarray, axis: int | tuple[int, int] = -1) -> np.ndarray:
+            return weights / weights.sum(axis=axis, keepdims=True)
+
+        before, behind = np.empty((2, *steps.shape[:3]))
+        before[:, 0], behind[:, -1] = np.stack([ends[key] for key in zip(part["sector"], part["first"])], axis=1)
+        for t in range(1, real.shape[1]):
+            before[:, t] = shares(np.einsum("ci,cij->cj", before[:, t - 1], steps[:, t - 1]))
+            behind[:, -t - 1] = shares(np.einsum("cij,cj->ci", steps[:, -t], behind[:, -t]))
+        switches = shares(before[..., None] * steps * behind[:, :, None], (2, 3))[real]
+        counted = switches.reshape(-1, 9) * follows[real][:, None]
+        figures = pd.DataFrame(np.hstack([signals[real], switches.sum(axis=1), counted]), columns=columns[2:])
+        sectors, minutes = np.repeat(part["sector"].to_numpy(), real.sum(axis=1)), np.concatenate(part["minute"].to_list())
+        return figures.assign(sector=sectors, minute=minutes)[columns]
+
+    return _map_pieces(chains, model, forward_backward, _POSTERIORS.toDDL())
+
+
+def _piece_ends(chains: DataFrame, model: RegimeModel) -> dict[tuple[str, int], np.ndarray]:
+    """Per piece, the regimes' chances just before it and their weights at its end. Nine numbers each are collected."""
+
+    def multiplied(part: pd.DataFrame, real, follows, signals, steps) -> pd.DataFrame:
+        whole = steps[:, 0]
+        for t in range(1, real.shape[1]):
+            whole = whole @ steps[:, t] / whole.sum(axis=(1, 2), keepdims=True)
+        return part[["sector", "first"]].assign(whole=list(whole.reshape(-1, 9)))
+
+    pieces = _map_pieces(chains, model, multiplied, "sector string, first long, whole array<double>").collect()
+    pieces = sorted((sector, first, np.reshape(whole, (3, 3))) for sector, first, whole in pieces)
+    ends = {(sector, first): np.empty((2, 3)) for sector, first, _ in pieces}
+    for side, ordered in enumerate([pieces, reversed(pieces)]):
+        carried = {}
+        for sector, first, whole in ordered:
+            ends[sector, first][side] = chances = carried.get(sector, np.full(3, 1 / 3))
+            chances = whole @ chances if side else chances @ whole
+            carried[sector] = chances / chances.sum()
+    return ends
+
+
+def _map_pieces(chains: DataFrame, model: RegimeModel, work: Callable[..., pd.DataFrame], schema: str) -> DataFrame:
+    """Call ``work`` on pieces that are padded to one length, with each minute's weights of (before, after)."""
     means, variances, switching, fallback = model.means, model.variances, model.switching, _FIRST_SWITCHING
-    columns = _POSTERIORS.names
 
-    def forward_backward(part: pd.DataFrame) -> pd.DataFrame:
+    def prepared(part: pd.DataFrame) -> tuple[np.ndarray, ...]:
         lengths = part["minute"].map(len).to_numpy()
         real = np.arange(lengths.max()) < lengths[:, None]
         minutes, signals = np.zeros(real.shape, np.int64), np.full((*real.shape, 3), np.nan)
         minutes[real] = np.concatenate(part["minute"].to_list())
         signals[real] = np.column_stack([np.concatenate(part[name].to_list()) for name in SIGNALS])
-        follows = (np.diff(minutes, prepend=0) == 1) & real
+        gaps = np.diff(minutes, prepend=part["previous"].to_numpy()[:, None]) * real
         chances = np.stack([switching.get(sector, fallback) for sector in part["sector"]])
-        steps = np.where(follows[:, :, None, None], chances[:, None], 1 / 3)
+        steps = np.empty((*real.shape, 3, 3))
+        for gap in np.unique(gaps):
+            piece, place = np.nonzero(gaps == gap)
+            steps[piece, place] = np.linalg.matrix_power(chances, gap)[piece]
         fit = -0.5 * np.nansum((signals[:, :, None] - means) ** 2 / variances + np.log(variances), axis=3)
-        likely = np.exp(fit - fit.max(axis=2, keepdims=True))
-
-        def shares(weights: np.ndarray, axis: int | tuple[int, int] = -1) -> np.ndarray:
-            return weights / weights.sum(axis=axis, keepdims=True)
-
-        ahead, behind = shares(likely), np.ones_like(likely)
-        for t in range(1, real.shape[1]):
-            ahead[:, t] = shares(np.einsum("ci,cij->cj", ahead[:, t - 1], steps[:, t]) * likely[:, t])
-        for t in range(real.shape[1] - 1, 0, -1):
-            behind[:, t - 1] = shares(np.einsum("cij,cj->ci", steps[:, t], likely[:, t] * behind[:, t]))
-        switches = shares(np.roll(ahead, 1, axis=1)[..., None] * steps * (likely * behind)[:, :, None], (2, 3))
-        counted = switches[real].reshape(-1, 9) * follows[real][:, None]
-        figures = pd.DataFrame(np.hstack([signals[real], shares(ahead * behind)[real], counted]), columns=columns[2:])
-        return figures.assign(sector=np.repeat(part["sector"].to_numpy(), lengths), minute=minutes[real])[columns]
+        return real, gaps == 1, signals, steps * np.exp(fit - fit.max(axis=2, keepdims=True))[:, :, None]
 
     def infer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for first in range(0, len(batch), _CHAINS_AT_ONCE):
-                yield forward_backward(batch.iloc[first : first + _CHAINS_AT_ONCE])
+                part = batch.iloc[first : first + _CHAINS_AT_ONCE]
+                yield work(part, *prepared(part))
 
-    return chains.mapInPandas(infer, _POSTERIORS)
+    return chains.mapInPandas(infer, schema)
 
 
-def fit_regimes(chains: DataFrame, most_iterations: int = 30, tolerance: float = 0.01) -> RegimeModel:
-    """Iterate until no mean moves by ``tolerance`` standard deviations. Only sums per sector are collected."""
+def fit_regimes(chains: DataFrame, most_iterations: int = 100, tolerance: float = 0.01) -> RegimeModel:
+    """Iterate until no mean moves by ``tolerance`` standard deviations; ``converged`` tells if that happened."""
     sums = [
         F.coalesce(F.sum(F.col(regime) * F.pow(signal, power)), F.lit(0.0))
         for power, regime, signal in product(range(3), REGIMES, SIGNALS)
@@ -154,9 +201,10 @@ def fit_regimes(chains: DataFrame, most_iterations: int = 30, tolerance: float =
             counts = np.reshape(sector.switches, (3, 3))[np.ix_(order, order)] + _PRIOR_MINUTES * _FIRST_SWITCHING
             switching[sector.sector] = counts / counts.sum(axis=1, keepdims=True)
         moved = np.abs(means[order] - model.means).max()
-        model = RegimeModel(means[order], variances[order], switching)
-        if moved < tolerance:
-            break
+        model = RegimeModel(means[order], variances[order], switching, converged=bool(moved < tolerance))
+        if model.converged:
+            return model
+    log.warning("the regime model has not converged after %d iterations", most_iterations)
     return model
 
 

@@ -6,7 +6,7 @@ import logging
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
+from pyspark.ml.feature import HashingTF, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +26,11 @@ NEGATIONS = (
     "never", "no", "not", "nowhere", "wasnt", "without", "wont",
 )
 
+# Every word is hashed into one of so many features, however many different words there are.
+HASH_BUCKETS = 1 << 16
+
+# Most buckets are empty in a small archive, and more smoothing would let them outweigh the words.
+_SMOOTHING = 0.1
 _MOST_VALENCE = 4.0
 
 
@@ -46,9 +51,9 @@ def train_stance_model(examples: DataFrame) -> PipelineModel:
     """Fit naive Bayes on ``stance_features`` and ``stance``. It needs counts only, so no iterations."""
     return Pipeline(stages=[
         StringIndexer(inputCol="stance", outputCol="label", stringOrderType="alphabetAsc"),
-        CountVectorizer(inputCol="words", outputCol="features"),
-        NaiveBayes(modelType="multinomial"),
-    ]).fit(examples.withColumn("words", _never_empty("words")))
+        HashingTF(inputCol="words", outputCol="features", numFeatures=HASH_BUCKETS),
+        NaiveBayes(modelType="multinomial", smoothing=_SMOOTHING),
+    ]).fit(examples)
 
 
 def predict_stance(model: PipelineModel | None, featured: DataFrame) -> DataFrame:
@@ -56,7 +61,7 @@ def predict_stance(model: PipelineModel | None, featured: DataFrame) -> DataFram
     if model is None:
         return featured.withColumns({"predicted_stance": F.lit("neutral"), "confidence": F.lit(0.0)})
     indexer, vectorizer, bayes = model.stages
-    scored = bayes.transform(vectorizer.transform(featured.withColumn("words", _never_empty("words"))))
+    scored = bayes.transform(vectorizer.transform(featured))
     return scored.select(
         *featured.columns,
         F.lit(list(indexer.labels))[F.col("prediction").cast("int")].alias("predicted_stance"),
@@ -69,11 +74,6 @@ def score_posts(posts: DataFrame, model_dir: str) -> DataFrame:
     return predict_stance(PipelineModel.load(f"{model_dir}/model"), stance_features(posts)).drop("words")
 
 
-def _never_empty(words: str) -> Column:
-    """A post without words gets one that says so; the vocabulary can then never be empty."""
-    return F.when(F.size(words) > 0, F.col(words)).otherwise(F.array(F.lit("no words at all")))
-
-
 def learn_valences(posts: DataFrame, least_posts: int = 5) -> DataFrame:
     """For each word, the smoothed log ratio of its shares among bullish and among bearish posts."""
     bullish, bearish = (F.col("stance") == stance for stance in STANCES[:2])

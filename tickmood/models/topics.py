@@ -1,25 +1,24 @@
-"""The themes of news coverage, found by latent Dirichlet allocation.
+"""The themes of news coverage, by non-negative factorisation of the article-by-word matrix.
 
-An article is too short to show which words belong together, so all coverage of a ticker is pooled into
-one document (Mehrotra et al., "Improving LDA Topic Models for Microblogs via Tweet Pooling and
-Automatic Labeling", SIGIR 2013). The articles are read once, into counts per ticker and word. Fitting
-and reporting use those counts alone.
+Every word takes part, hashed into a fixed number of features. Stock phrases and the names of single tickers
+weigh little, so that themes form by subject. The factors are fitted by alternating least squares, with
+negative values set to zero (Berry et al., 2007); a round is one pass over the articles.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import StopWordsRemover, VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tickmood.functions.columns import dense_array
 from tickmood.functions.market import standard_ticker
 from tickmood.functions.statistics import weighted_mean
-from tickmood.functions.text import clean_text, joined, tokens
-from tickmood.operators.joins import join_lookup
+from tickmood.functions.text import clean_text, joined
 from tickmood.operators.keyed import latest_per_key
 from tickmood.operators.lexicon import Lexicon
 from tickmood.plans.silver import read_lexicon, with_instant
@@ -29,97 +28,133 @@ from tickmood.sources.scratch import materialize, small_frame
 
 TICKER_THEMES = layout(ticker=TEXT, topic_id=INT, top_words=TEXTS, topic_share=DOUBLE, mean_sentiment=DOUBLE)
 
-VOCABULARY_SIZE = 10_000
+HASH_BUCKETS = 1 << 16
+ROUNDS = 12
 
-# A word is a name if this share of its articles is about one ticker.
-_NAME_SHARE = 0.9
-# A word is boilerplate unless two of its mentions share their ticker this many times as often as by chance.
-_LEAST_LIFT = 1.5
+_LEAST_FACTOR = 0.05
 _WORDS_SHOWN = 8
 
+# From a batch of articles' features: their matrix as (row, column, value), and each article's amount of each theme.
+Mixer = Callable[[pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
+
 
-def word_mentions(bronze_news: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Per ticker and word: its ``mentions`` in the ticker's articles, and their headlines' mean ``sentiment``.
+def article_words(bronze_news: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Each article's latest version: its distinct ``tickers``, ``words`` and ``features``, and its headline's score.
 
-    An article counts in its latest version. In ``articles`` it is shared out among its tickers. Stop
-    words, numbers and the lexicon's words are left out, so themes form by subject and not by tone.
+    Stop words and the lexicon's words are left out, so themes form by subject and not by tone.
     """
     identity = F.coalesce("url", F.col("arrival_id").cast("string"))
     latest = latest_per_key(with_instant(bronze_news).withColumn("url", identity), ["timestamp", "url"], "arrival_id")
-    articles = lexicon.with_score(latest.withColumn("headline", clean_text("title")), "headline").select(
+    scored = lexicon.with_score(latest.withColumn("headline", clean_text("title")), "headline")
+    texts = lexicon.with_entries(scored.withColumn("text", joined("headline", clean_text("description"))), "text")
+    stop_words = sorted({word.replace("'", "") for word in StopWordsRemover.loadDefaultStopWords("english")})
+    articles = texts.select(
         F.array_distinct(F.array_compact(F.transform("related_tickers", standard_ticker))).alias("tickers"),
-        F.array_distinct(tokens(joined("headline", clean_text("description")))).alias("words"),
+        F.filter(F.array_except("words", "entries.token"), lambda word: ~word.isin(stop_words)).alias("words"),
         "sentiment_score",
     )
-    pairs = articles.withColumn("ticker", F.explode("tickers")).withColumn("token", F.explode("words"))
-    counts = pairs.groupBy("ticker", "token").agg(
-        F.count("*").cast("double").alias("mentions"),
-        F.sum(1 / F.size("tickers")).alias("articles"),
-        F.avg("sentiment_score").alias("sentiment"),
-    )
-    stop_words = sorted({word.replace("'", "") for word in StopWordsRemover.loadDefaultStopWords("english")})
-    wordy = F.col("token").rlike("^[a-z]{3}") & ~F.col("token").isin(stop_words)
-    return counts.where(wordy).join(lexicon.table, "token", "left_anti")
-
+    return articles.withColumn("features", F.array_distinct(F.transform("words", _feature)))
 
-def subject_words(mentions: DataFrame, size: int = VOCABULARY_SIZE) -> list[str]:
-    """The model's vocabulary: the commonest words that go with some tickers, but not with all or only one."""
-    count = F.col("mentions")
-    coverage = mentions.groupBy("ticker").agg(F.sum(count).alias("coverage"))
-    shares = coverage.withColumn("share", F.col("coverage") / mentions.agg(F.sum(count)).scalar())
-    words = join_lookup(mentions, shares, ["ticker"]).groupBy("token").agg(
-        F.sum(count).alias("total"),
-        (F.max(count) / F.sum("articles")).alias("top_share"),
-        F.try_divide(F.sum(count * (count - 1) / F.col("share")), F.sum(count) * (F.sum(count) - 1)).alias("lift"),
-    )
-    subjects = words.where((F.col("top_share") < _NAME_SHARE) & (F.col("lift") >= _LEAST_LIFT))
-    return [word.token for word in subjects.orderBy(F.desc("total"), "token").limit(size).collect()]
-
-
-def themes_by_ticker(mentions: DataFrame, count: int = 12, iterations: int = 15, seed: int = 1) -> DataFrame:
-    """Per ticker and theme: the theme's share of the ticker's subject words, and the tone of their articles."""
-    spark, vocabulary = mentions.sparkSession, subject_words(mentions)
-    if not vocabulary:
-        return small_frame(spark, [], TICKER_THEMES)
-    places = small_frame(spark, enumerate(vocabulary, start=1), layout(place=INT, token=TEXT))
-    mentions = mentions.join(places, "token")
-    documents = _pooled(mentions, len(vocabulary))
-
-    learner = LDA(k=count, maxIter=iterations, seed=seed, subsamplingRate=1.0, learningOffset=1.0, learningDecay=0.51)
-    model = learner.fit(documents)
-    weights = model.topicsMatrix().toArray()
-    chances = weights / weights.sum(axis=0)
-    words = small_frame(spark, enumerate(chances.tolist(), start=1), layout(place=INT, chances=T.ArrayType(DOUBLE)))
-    leading = ([vocabulary[i] for i in (-theme).argsort()[:_WORDS_SHOWN]] for theme in chances.T)
-    labels = small_frame(spark, enumerate(leading), layout(topic_id=INT, top_words=TEXTS))
-
-    mixes = model.transform(documents).select("ticker", vector_to_array(F.col("topicDistribution")).alias("mix"))
-    parts = mentions.join(mixes, "ticker").join(words, "place").select(
-        "ticker", "mentions", "sentiment", F.posexplode(_theme_chances()).alias("topic_id", "chance")
-    )
-    shares = parts.groupBy("ticker", "topic_id").agg(
-        weighted_mean("chance", "mentions").alias("topic_share"),
-        weighted_mean("sentiment", F.col("chance") * F.col("mentions")).alias("mean_sentiment"),
-    )
-    return shares.join(labels, "topic_id").select(TICKER_THEMES.names)
 
+def _feature(word: Column) -> Column:
+    return F.pmod(F.xxhash64(word), F.lit(HASH_BUCKETS))
 
-def _pooled(mentions: DataFrame, size: int) -> DataFrame:
-    """One vector of word counts per ticker. The assembler makes it sparse, so that fitting skips the zeros."""
-    bags = materialize(mentions.groupBy("ticker").agg(dense_array("place", "mentions", size).alias("bag")))
-    dense = bags.withColumn("bag", array_to_vector(F.col("bag")))
-    return VectorAssembler(inputCols=["bag"], outputCol="features").transform(dense).drop("bag")
 
+def feature_weights(articles: DataFrame) -> np.ndarray:
+    """A positive weight for each feature in use.
 
-def _theme_chances() -> Column:
-    """By Bayes' rule, the chance of each theme that it is the one behind a word in a ticker's coverage."""
-    joint = F.zip_with("mix", "chances", lambda prior, likelihood: prior * likelihood)
-    return F.aggregate(
-        joint, F.lit(0.0), lambda total, part: total + part, lambda total: F.transform(joint, lambda part: part / total)
+    It is lower for a common feature and for one that keeps to a single ticker, as names do. It is higher if
+    two of the feature's uses share their ticker more often than by chance, which stock phrases don't.
+    """
+    uses, count = articles.select("tickers", F.explode("features").alias("feature")), F.col("count").cast("double")
+    mentions = materialize(uses.select("feature", F.explode("tickers").alias("ticker")).groupBy("feature", "ticker").count())
+    coverage = mentions.groupBy("ticker").agg(F.sum(count).alias("coverage"))
+    shares = coverage.withColumn("share", F.col("coverage") / mentions.agg(F.sum(count)).scalar())
+    lift = F.try_divide(F.sum(count * (count - 1) / F.col("share")), F.sum(count) * (F.sum(count) - 1))
+    ties = mentions.join(shares, "ticker").groupBy("feature").agg(F.max(count).alias("top"), lift.alias("lift"))
+    figures = uses.groupBy("feature").count().join(ties, "feature", "left").fillna(0).toArrow()
+    feature, used, top, lift = (column.to_numpy() for column in figures.columns)
+    weights = np.zeros(HASH_BUCKETS)
+    if len(feature):
+        rarity = np.log((articles.count() + 1) / used) / np.sqrt(used + used.mean())
+        weights[feature] = rarity * (_LEAST_FACTOR + 1 - top / used) * (_LEAST_FACTOR + np.clip(lift - 1, 0, 1))
+    return weights
+
+
+def _mixer(weights: np.ndarray, themes: np.ndarray) -> Mixer:
+    solver = np.linalg.pinv(themes @ themes.T) @ themes
+
+    def mix(features: pa.Array) -> tuple[np.ndarray, ...]:
+        row, column = pc.list_parent_indices(features).to_numpy(), features.flatten().to_numpy()
+        value = weights[column] / np.sqrt(np.bincount(row, weights[column] ** 2))[row]
+        amounts = np.stack([np.bincount(row, value * line[column], len(features)) for line in solver])
+        return row, column, value, np.maximum(amounts, 0.0)
+
+    return mix
+
+
+def fit_themes(articles: DataFrame, weights: np.ndarray, count: int, rounds: int = ROUNDS) -> np.ndarray:
+    """A row of unit length per theme, with a column per feature. Only sums of that shape are collected."""
+
+    def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((count, HASH_BUCKETS + count))
+        for batch in batches:
+            row, column, value, amounts = mix(batch["features"])
+            by_feature = [np.bincount(column, value * line[row], HASH_BUCKETS) for line in amounts]
+            sums += np.hstack([by_feature, amounts @ amounts.T])
+        yield pa.record_batch({"cell": np.flatnonzero(sums), "value": sums[sums != 0]})
+
+    chance, themes = np.random.default_rng(0), np.zeros((count, HASH_BUCKETS))
+    for _ in range(rounds):
+        # A theme that nothing belongs to starts afresh.
+        themes = _unit(np.where(themes.any(axis=1, keepdims=True), themes, chance.random(themes.shape) * (weights > 0)))
+        mix = _mixer(weights, themes)
+        cells = articles.select("features").mapInArrow(products, "cell long, value double").groupBy("cell").sum("value")
+        sums = np.bincount(*(part.to_numpy() for part in cells.toArrow().columns), count * (HASH_BUCKETS + count))
+        by_feature, by_theme = np.hsplit(sums.reshape(count, -1), [HASH_BUCKETS])
+        themes = np.maximum(np.linalg.pinv(by_theme) @ by_feature, 0.0)
+    return _unit(themes)
+
+
+def _unit(rows: np.ndarray) -> np.ndarray:
+    return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), np.finfo(float).tiny)
+
+
+def theme_shares(weights: np.ndarray, themes: np.ndarray) -> Column:
+    """Each theme's share of an article. One that fits no theme belongs to all alike."""
+    mix = _mixer(weights, themes)
+
+    def shares(features: pa.Array) -> pa.Array:
+        amounts = mix(features)[-1].T
+        amounts[~amounts.any(axis=1)] = 1
+        return pa.array(list(amounts / amounts.sum(axis=1, keepdims=True)), pa.list_(pa.float64()))
+
+    return F.arrow_udf(shares, "array<double>")("features")
+
+
+def top_words(articles: DataFrame, themes: np.ndarray) -> list[list[str]]:
+    """Each theme's leading features, each named by its commonest word."""
+    leading = [[int(one) for one in np.argsort(-theme)[:_WORDS_SHOWN] if theme[one] > 0] for theme in themes]
+    words = articles.select(F.explode("words").alias("word")).withColumn("feature", _feature(F.col("word")))
+    counts = words.where(F.col("feature").isin(sum(leading, []))).groupBy("feature", "word").count()
+    names = dict(counts.groupBy("feature").agg(F.max(F.struct("count", "word"))["word"]).collect())
+    return [[names[feature] for feature in features] for features in leading]
+
+
+def themes_by_ticker(articles: DataFrame, count: int = 12) -> DataFrame:
+    """Per ticker with news and theme: the theme's mean share of the ticker's articles, and the tone of that share."""
+    weights = feature_weights(articles)
+    themes = fit_themes(articles, weights, count)
+    mixed = articles.select("tickers", "sentiment_score", F.posexplode_outer(theme_shares(weights, themes)))
+    shares = mixed.toDF("tickers", "tone", "topic_id", "share").withColumn("ticker", F.explode("tickers"))
+    summed = shares.groupBy("ticker", "topic_id").agg(
+        F.avg("share").alias("topic_share"), weighted_mean("tone", "share").alias("mean_sentiment")
     )
+    labels = small_frame(articles.sparkSession, enumerate(top_words(articles, themes)), layout(topic_id=INT, top_words=TEXTS))
+    return summed.join(labels, "topic_id").select(TICKER_THEMES.names)
 
 
 def news_topics(spark: SparkSession, data_dir: str, count: int = 12) -> DataFrame:
     """Discover the themes in news coverage, and report each theme's share and sentiment per ticker."""
-    mentions = word_mentions(read_table(spark, data_dir, NEWS.bronze_name), read_lexicon(spark, data_dir))
-    return themes_by_ticker(materialize(mentions), count)
+    articles = article_words(read_table(spark, data_dir, NEWS.bronze_name), read_lexicon(spark, data_dir))
+    return themes_by_ticker(materialize(articles), count)

@@ -32,12 +32,8 @@ class Scatter:
     cells: DataFrame
 
 
-def sentiment_scatter(minutes: DataFrame) -> Scatter:
-    """The scatter matrix of combined sentiment, where a ticker is 0 in the minutes that it misses.
-
-    Zeros add nothing to a sum of products, so they are never filled in. The history is shuffled once,
-    into one vector per minute, and multiplied in slabs; only the result has a row per pair.
-    """
+def ticker_summaries(minutes: DataFrame) -> tuple[int, int, DataFrame]:
+    """The numbers of minutes and tickers, and each ticker's ``place``, ``centre``, centred ``total`` and ``spread``."""
     value = F.col("combined_sentiment")
     minute_count = minutes.select("window_start").distinct().count()
     rows, mean = F.count("*"), F.avg(value)
@@ -50,9 +46,18 @@ def sentiment_scatter(minutes: DataFrame) -> Scatter:
         (own_spread + mean * mean * rows * (minute_count - rows) / minute_count).alias("spread"),
     )
     tickers, ticker_count = numbered(summaries, ["ticker"], "place")
+    return minute_count, ticker_count, tickers
+
 
+def sentiment_scatter(minutes: DataFrame) -> Scatter:
+    """The scatter matrix of combined sentiment, where a ticker is 0 in the minutes that it misses.
+
+    Zeros add nothing to a sum of products, so they are never filled in. The history is shuffled once,
+    into one vector per minute, and multiplied in slabs; only the result has a row per pair.
+    """
+    minute_count, ticker_count, tickers = ticker_summaries(minutes)
     centred = minutes.join(tickers.select("ticker", "centre"), "ticker")
-    vectors = centred.groupBy("window_start").agg(sparse_vector("ticker", value - F.col("centre")))
+    vectors = centred.groupBy("window_start").agg(sparse_vector("ticker", F.col("combined_sentiment") - F.col("centre")))
     products = gram_matrix(vectors).toDF("ticker_a", "ticker_b", "product")
 
     comoment = F.coalesce("product", F.lit(0.0)) - F.col("total_a") * F.col("total_b") / minute_count
