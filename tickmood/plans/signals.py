@@ -19,14 +19,14 @@ from tickmood.operators.joins import join_lookup
 from tickmood.operators.quantiles import exact_median
 from tickmood.operators.series import MAX, MinuteBlocks, merge_spans
 from tickmood.sources.datasets import read_minutes
+from tickmood.sources.scratch import materialize
 
 CHANNELS = ("social", "news")
 BET_THRESHOLDS = (0.05, 0.25, 0.5)
 
-# After this many half-lives a value's weight is below the resolution of a double.
-_HALF_LIVES_REMEMBERED = 64
 # A block's weights grow by a factor of two to this power, which a double holds with ease.
 _HALF_LIVES_PER_BLOCK = 144
+_CARRIED = "struct<block: long, before: double, since: long, difference: double, until: long, last: double>"
 
 
 def minute_return(blocks: MinuteBlocks) -> Column:
@@ -109,15 +109,43 @@ def smooth(minutes: DataFrame, value: str = "combined_sentiment", half_life: int
     """Each ticker's exponentially weighted mean of ``value``, with a half-life in minutes.
 
     Unrolled, the recurrence is a running sum of terms that grow by two per half-life, divided by the
-    latest growth. Each block looks back until the past has faded below the resolution of a double.
+    latest growth. Each block is smoothed as if the history began with it. What it lacks is one number, the
+    difference that the past makes at its first row, which fades at the same rate; ``_carried`` finds those.
     """
-    blocks = MinuteBlocks(minutes, before=_HALF_LIVES_REMEMBERED * half_life, width=_HALF_LIVES_PER_BLOCK * half_life)
-    minute, so_far = F.col("minute"), blocks.window
+    width, minute, own = _HALF_LIVES_PER_BLOCK * half_life, F.col("minute"), F.col(value)
+    blocks = MinuteBlocks(minutes, width=width)
+    so_far = blocks.window
     kept = F.coalesce(F.pow(0.5, (minute - F.lag(minute).over(so_far)) / half_life), F.lit(0.0))
     growth = F.pow(2.0, (minute - blocks.start) / half_life)
-    terms = blocks.rows.withColumn("term", (1 - kept) * F.col(value) * growth)
-    smoothed = clamp(F.sum("term").over(so_far) / growth, F.min(value).over(so_far), F.max(value).over(so_far))
-    return blocks.without_margins(terms.withColumn("smoothed", smoothed)).select("window_start", "ticker", "smoothed")
+    local = blocks.rows.withColumn("term", (1 - kept) * own * growth).withColumns({
+        "local": F.sum("term").over(so_far) / growth, "low": F.min(own).over(so_far), "high": F.max(own).over(so_far)
+    })
+    ends = local.groupBy("ticker", "block").agg(
+        F.min_by(own, minute).alias("first"), F.max(minute).alias("until"), F.max_by("local", minute).alias("last")
+    )
+    both = local.join(materialize(_carried(ends, half_life)), ["ticker", "block"])
+    smoothed = F.col("local") + _faded(F.col("difference"), minute - F.col("since"), half_life)
+    within_range = clamp(smoothed, F.least("low", "before"), F.greatest("high", "before"))
+    return both.select("window_start", "ticker", within_range.alias("smoothed"))
+
+
+def _carried(ends: DataFrame, half_life: int) -> DataFrame:
+    """Per ticker and block: the smoothed value ``before`` it, ``since`` when, and its ``difference`` to the first."""
+
+    def step(states: Column, block: Column) -> Column:
+        previous = F.try_element_at(states, F.lit(-1))
+        difference = previous["last"] - block["first"]
+        last = block["last"] + _faded(difference, block["until"] - previous["until"], half_life)
+        state = F.struct(block["block"], previous["last"], previous["until"], difference, block["until"], last)
+        return F.array_append(states, state.cast(_CARRIED))
+
+    in_order = F.sort_array(F.collect_list(F.struct("block", "first", "until", "last")))
+    states = F.aggregate(in_order, F.array().cast(f"array<{_CARRIED}>"), step)
+    return ends.groupBy("ticker").agg(states.alias("states")).select("ticker", F.inline("states")).drop("until", "last")
+
+
+def _faded(difference: Column, minutes: Column, half_life: int) -> Column:
+    return F.coalesce(difference * F.pow(0.5, minutes / half_life), F.lit(0.0))
 
 
 def return_regression(minutes: DataFrame, least_examples: int = 10, most_collinear: float = 0.999) -> DataFrame:
