@@ -12,19 +12,27 @@ from pyspark.errors import StreamingQueryException
 
 from tests import odd_rows
 from tests.support import assert_matches_sql, assert_same_rows, at, deliver, frame, in_parts, rows_of, stopping
+from tickmood.cli import main
+from tickmood.functions.valence import rule_score
 from tickmood.operators.lexicon import Lexicon
 from tickmood.plans.gold import recompute_range
 from tickmood.plans.maintenance import lake_upkeep, maintain
-from tickmood.schemas import LEXICON, MARKET, MESSAGES, NEWS
+from tickmood.plans.rescoring import rescore
+from tickmood.schemas import LEXICON, MARKET, MESSAGES, NEWS, SOCIAL
 from tickmood.sources.broker import FileBroker, Topics
-from tickmood.sources.tables import BatchTable, DatedTable
-from tickmood.streaming import bronze_sql, gold_sql
-from tickmood.streaming.bronze import landed, quarantine_table, start_bronze, start_quarantine
+from tickmood.sources.datasets import table_path
+from tickmood.sources.tables import BatchTable, DatedTable, TableBusy
+from tickmood.streaming import attention, bronze_sql, gold_sql, ticks, windows
+from tickmood.streaming.bronze import archive_bronze, landed, quarantine_table, start_bronze, start_quarantine
 from tickmood.streaming.gold import GoldSettings, run_layers, start_gold
+from tickmood.streaming.live import LiveLake
 from tickmood.streaming.runner import Pace, run
 from tickmood.streaming.silver import start_silver
+from tickmood.streaming.views import run_view, view_upkeep
 
 ODD_MESSAGES = odd_rows.TABLES["topic_messages"]
+# The scores of the texts "good" and "bad".
+GOOD, BAD = 0.4404336, -0.5423261
 
 
 @pytest.fixture
@@ -57,43 +65,57 @@ def tick(moment: datetime, price: float, volume: int = 10, ticker: str = "AAA")
     return "market", {"timestamp": moment.isoformat(), "ticker": ticker, "price": price, "volume": volume}
 
 
+def article(moment: datetime, title: str) -> tuple[str, dict]:
+    return "news", {"timestamp": moment.isoformat(), "title": title, "url": title, "related_tickers": ["AAA"]}
+
+
+def post(moment: datetime, body: str, author: str | None = "ann") -> tuple[str, dict]:
+    return "social", {"timestamp": moment.isoformat(), "body": body, "author": author, "related_tickers": ["AAA"]}
+
+
 def table_files(lake) -> set[Path]:
     return set(Path(lake.gold_dir).parent.glob("**/*.parquet"))
 
 
-def test_batches_and_stops_do_not_change_the_result(broker, lake, lexicon, odd_dir):
+def test_batches_and_stops_do_not_change_the_result(broker, lake, odd_dir):
+    def layers() -> None:
+        lexicon = table_path(odd_dir, "sentiment_lexicon")
+        main(["layers", "--messages", broker.path, "--lake", str(Path(lake.gold_dir).parent), "--lexicon", lexicon])
+
     first, second, third = in_parts(ODD_MESSAGES, 3)
-    run_layers(broker, lake, lexicon)
+    layers()
     assert lake.gold().read().isEmpty()
 
     deliver(Path(broker.path), second, MESSAGES)
     with stopping(BatchTable, "_write", after=True):
-        run_layers(broker, lake, lexicon)
+        layers()
     deliver(Path(broker.path), third, MESSAGES)
-    run_layers(broker, lake, lexicon)
+    layers()
     deliver(Path(broker.path), first, MESSAGES)
     with stopping(DatedTable, "_overwrite_day"):
-        run_layers(broker, lake, lexicon)
-    run_layers(broker, lake, lexicon)
+        layers()
+    layers()
 
     assert_matches_sql(landed(lake), odd_dir, bronze_sql.BRONZE_INGEST_ALL)
     assert_matches_sql(lake.gold().read(), odd_dir, gold_sql.MESSAGES_TO_GOLD)
     files = table_files(lake)
-    run_layers(broker, lake, lexicon)
+    layers()
     assert table_files(lake) == files
 
 
 def test_late_rows_update_their_own_minute_only(broker, send, lake, lexicon):
     def refreshed():
-        run_layers(broker, lake, lexicon, settings=GoldSettings())
+        run(start_bronze(broker, lake))
+        run(start_silver(lake, lexicon))
+        run(start_gold(lake))
         return lake.gold().read().select("window_start", "avg_price", "rvol", "news_sentiment")
 
     old, recent = at(days=-3), at(0, 30)
     send(tick(old, 1.0), tick(at(-1), 2.0), tick(recent, 3.0))
     assert_same_rows(refreshed(), [(old, 1.0, 1.0, 0.0), (at(-1), 2.0, 1.0, 0.0), (at(), 3.0, 1.0, 0.0)])
 
-    article = {"timestamp": old.isoformat(), "title": "Good", "related_tickers": ["aaa-USD"]}
-    send(tick(old, 5.0), ("news", article), tick(at(), 7.0, volume=40))
+    headline = {"timestamp": old.isoformat(), "title": "Good", "related_tickers": ["aaa-USD"]}
+    send(tick(old, 5.0), ("news", headline), tick(at(), 7.0, volume=40))
     expected = [(old, 5.0, 0.5, 0.4404336), (at(-1), 2.0, 1.0, 0.0), (at(), 5.0, 2.5, 0.0)]
     assert_same_rows(refreshed(), expected, tolerance=1e-6)
 
@@ -101,15 +123,102 @@ def test_late_rows_update_their_own_minute_only(broker, send, lake, lexicon):
     assert sorted(rows_of(lake.gold().read().select("rvol"))) == [(0.5,), (0.5,), (2.5,)]
 
 
-def test_a_minute_whose_ticks_have_expired_is_not_rebuilt_from_a_straggler(spark, broker, send, lake, lexicon):
-    send(tick(at(days=-2), 1.0), tick(at(0, 1, days=-2), 3.0), tick(at(), 9.0))
-    run_layers(broker, lake, lexicon)
-    assert maintain(spark, lake_upkeep(lake), at()).where("status <> 'ok'").isEmpty()
-    send(tick(at(0, 2, days=-2), 50.0), tick(at(0, 1), 7.0))
+def test_late_rows_update_gold_and_the_views_after_their_minute_has_expired(spark, broker, send, lake, lexicon):
+    def old(minutes: float, seconds: float = 0) -> datetime:
+        return at(minutes, seconds, days=-3)
+
+    def run_all() -> None:
+        run_layers(broker, lake, lexicon)
+        run(attention.start_buzz_windows(lake), attention.start_buzz_sessions(lake), attention.start_news_trading(lake))
+
+    def upkeep() -> None:
+        assert maintain(spark, lake_upkeep(lake) + view_upkeep(lake), at()).where("status <> 'ok'").isEmpty()
+
+    day_before = "market", {"timestamp": "2025-03-07T19:00:00-05:00", "ticker": "AAA-USD", "price": 1.0, "volume": 10}
+    send(day_before, tick(old(0, 1), 3.0), tick(at(), 9.0), article(old(0), "good"), post(old(0), "good"), post(old(4), "good"))
+    run_all()
+    upkeep()
+    assert lake.silver(MARKET).read().count() == 1
+    send(tick(old(0, 1), 5.0), tick(old(0, 2), 6.0), article(old(0, 2), "bad"), post(old(2), "bad", "bob"))
+    run_all()
+
+    measures = lake.gold().read().select("window_start", "avg_price", "rvol", "news_sentiment", "social_sentiment")
+    assert_same_rows(measures, [(old(0), 4.0, 3.0, (GOOD + BAD) / 2, GOOD), (at(), 9.0, 1.0, 0.0, 0.0)], 1e-6)
+    buzz = [(old(start), "AAA", 3, 2, 1, (2 * GOOD + BAD) / 3) for start in (-10, -5, 0)]
+    assert_same_rows(attention.buzz_window_table(lake).read(), buzz, 1e-6)
+    assert_same_rows(attention.buzz_session_table(lake).read(), [("AAA", old(0), old(4), 3, 2)])
+    trading = attention.news_trading_table(lake).read().select("url", "tick_count", "low_price", "high_price")
+    assert_same_rows(trading, [("good", 3, 1.0, 6.0), ("bad", 1, 6.0, 6.0)])
+
+    stored = rows_of(lake.gold().read())
+    upkeep()
+    files = table_files(lake)
+    run_all()
+    assert table_files(lake) == files
+    recompute_range(lake, old(0), at(1))
+    assert_same_rows(lake.gold().read(), stored)
+
+
+def test_a_live_lake_keeps_itself_up_and_resumes_after_a_stop_in_its_upkeep(broker, send, lake, lexicon):
+    live = LiveLake(lake, lexicon)
+    send(tick(at(days=-8), 1.0), tick(at(days=-2), 2.0), tick(at(), 3.0), post(at(), "good", None))
+    run(start_bronze(broker, lake))
+    with stopping(DatedTable, "_overwrite_day"):
+        live.run()
+    send(tick(at(0, 1, days=-2), 4.0))
+    run(start_bronze(broker, lake))
+    live.run()
+
+    assert_same_rows(lake.gold().read().select("window_start", "avg_price"), [(at(days=-2), 3.0), (at(), 3.0)])
+    deleted = {"market": 2, "news": 0, "social": 0, "gold": 1, "minute_totals": 1}
+    assert_same_rows(live.reports().read().where("status = 'ok'").select("table_name", "rows_deleted"), deleted.items())
+    assert lake.silver(SOCIAL).read().count() == 1
+    with pytest.raises(TableBusy, match="kept by the live job"):
+        run(start_silver(lake, lexicon))
+
+
+def test_rescoring_changes_the_sentiment_alone_and_can_be_repeated(spark, broker, send, lake, lexicon):
+    old = at(days=-2)
+    send(tick(old, 1.0), article(old, "not bad"), tick(at(), 2.0), tick(at(1), 3.0), *[post(at(), "not good", None)] * 2)
     run_layers(broker, lake, lexicon)
-    assert_same_rows(lake.gold().read().select("window_start", "avg_price"), [(at(days=-2), 2.0), (at(), 8.0)])
-    with pytest.raises(ValueError, match="cannot be rebuilt"):
-        recompute_range(lake, at(days=-2), at())
+    maintain(spark, lake_upkeep(lake), at())
+    prices = rows_of(lake.gold().read().select(lake.gold().schema.names[:6]))
+    by_rules = Lexicon(lexicon.table, rule_score)
+    with stopping(DatedTable, "_overwrite_day"):
+        rescore(lake, by_rules)
+    rescore(lake, by_rules)
+
+    not_bad, not_good = 0.4310200, -0.3412377
+    moods = [(old, not_bad / 2), (at(), not_good / 2), (at(1), 0.0)]
+    assert_same_rows(lake.gold().read().select("window_start", "combined_sentiment"), moods, 1e-6)
+    assert_same_rows(lake.gold().read().select(lake.gold().schema.names[:6]), prices)
+    assert_same_rows(lake.silver(SOCIAL).read().select("sentiment_score"), [(not_good,)] * 2, 1e-6)
+
+
+def test_ordered_views_get_arrival_order_from_folders_by_ticker_and_date(broker, send, lake):
+    moments, spellings = [at(minute, days=-1) for minute in (-9, -1, -1, 0, 7, 20)], ["AAA", "AAA-USD", "aaa"]
+    prices = [100.0, 102.0, 103.0, 102.5, 90.0, 90.1]
+    sent = [tick(moment, price, ticker=spellings[i % 3]) for i, (moment, price) in enumerate(zip(moments, prices))]
+    for commit in ([tick(moments[0], 1.0, ticker="ZZZ"), *sent[:5]], sent[5:]):
+        send(*commit)
+        run(start_bronze(broker, lake, feeds=[MARKET]))
+        for name in ("price-alerts", "tick-changes", "closed-windows"):
+            run_view(lake, name, Pace(files_per_batch=1, arrivals_per_step=3))
+
+    assert_same_rows(ticks.price_alert_table(lake).read().select("previous_price", "price"), [(100.0, 102.0), (102.5, 90.0)])
+    corrected = ticks.tick_change_table(lake).read().where("minute(timestamp) = 59")
+    assert_same_rows(corrected.select("change_type", "price"), [("insert", 102.0), ("update", 103.0)])
+    counts = [(moments[0], "ZZZ", 1), *((moment, "AAA", moments.count(moment)) for moment in set(moments[:5]))]
+    assert_same_rows(windows.read_closed_windows(lake).select("window_start", "ticker", "tick_count"), counts)
+
+
+def test_the_archive_holds_the_bronze_rows_in_one_file_per_date(broker, send, lake):
+    for price in (1.0, 2.0):
+        send(tick(at(), price), tick(at(), price, ticker="A/B"), tick(at(-1), price), ("market", {}))
+        run(start_bronze(broker, lake, feeds=[MARKET]))
+        archive = archive_bronze(lake, MARKET)
+    assert_same_rows(archive.read(), lake.bronze(MARKET).read())
+    assert [usage.files for usage in archive.usage().values()] == [1, 1, 1]
 
 
 def test_ticks_from_the_ends_of_the_calendar_stop_no_layer(broker, send, lake, lexicon):

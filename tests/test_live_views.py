@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from datetime import datetime
 from functools import partial
 from pathlib import Path
 
@@ -55,7 +56,7 @@ def shuffled_lake(spark, tmp_path_factory) -> Lake:
             gold.start_minute_totals,
             attention.start_buzz_windows, attention.start_buzz_sessions, attention.start_news_trading,
         )
-        run(silver.start_silver(lake, lexicon, bronze=streams), (job(streams[MARKET], lake) for job in of_ticks))
+        run(silver.start_silver(lake, lexicon, bronze=streams), *(job(streams[MARKET], lake) for job in of_ticks))
         run(job(lake) for job in of_silver)
         if step == 1:
             forget_last_commits(lake)
@@ -68,7 +69,7 @@ VIEWS = {
     "minute activity": (gold.minute_activity, gold_sql.STREAM_GOLD_TEXT_REFRESH),
     "distinct ticks": (lambda lake: ticks.distinct_tick_table(lake).read(), ticks_sql.STREAM_TICK_DEDUP),
     "quotes": (lambda lake: ticks.quote_board(lake).read().drop("arrival_id"), ticks_sql.STREAM_LATEST_QUOTE),
-    "open windows": (lambda lake: windows.open_window_table(lake).read(), windows_sql.STREAM_MARKET_WINDOWS),
+    "open windows": (windows.read_open_windows, windows_sql.STREAM_MARKET_WINDOWS),
     "deadlines": (lambda lake: windows.deadline_window_table(lake).read(), windows_sql.STREAM_LATE_TICK_WINDOWS),
     "buzz": (lambda lake: attention.buzz_window_table(lake).read(), attention_sql.STREAM_SLIDING_SENTIMENT),
     "sessions": (lambda lake: attention.buzz_session_table(lake).read(), attention_sql.STREAM_BUZZ_SESSIONS),
@@ -122,26 +123,31 @@ def test_a_closed_minute_is_emitted_once_and_forgotten(spark, lake, tmp_path):
         run(windows.start_closed_windows(stream, lake), watch=partial(windows.record_lateness, lake))
 
     from_the_future = at(90)
-    feed_in(at(0), at(1), at(6), from_the_future)
-    assert_same_rows(windows.read_closed_windows(lake).select("window_start", "tick_count"), [(at(0), 1)])
+    long_ago = datetime(1969, 7, 21)
+    feed_in(long_ago, at(0), at(1), at(6), from_the_future)
+    assert_same_rows(windows.read_closed_windows(lake).select("window_start", "tick_count"), [(long_ago, 1), (at(0), 1)])
     feed_in(at(0, 30), at(1, 30), at(7))
-    assert_same_rows(windows.read_closed_windows(lake).select("window_start", "tick_count"), [(at(0), 1), (at(1), 2)])
+    closed = windows.read_closed_windows(lake).select("window_start", "tick_count")
+    assert_same_rows(closed, [(long_ago, 1), (at(0), 1), (at(1), 2)])
 
     report = windows.read_lateness(lake).orderBy("batch").collect()
     assert sum(line.dropped_as_late for line in report) == 1
-    assert report[-1].open_windows == 2
-
-
-def test_a_watermark_limits_how_late_a_tick_reopens_its_window(spark, lake, tmp_path):
-    for moments in ([at(1), at(100), at(130)], [at(2), at(101)]):
-        deliver(tmp_path / "ticks", [{"ticker": "A", "timestamp": str(one)} for one in moments], MARKET.bronze)
-    stream = stream_parquet(spark, str(tmp_path / "ticks"), MARKET.bronze, files_per_batch=1)
-    run(windows.start_open_windows(stream, lake, minutes=5, watermark="1 hour"))
-    deliver(tmp_path / "ticks", [{"ticker": "A", "timestamp": str(at(minute))} for minute in (3, 102)], MARKET.bronze)
-    before = dict(rows_of(windows.open_window_table(lake).read().select("window_start", "tick_count")))
-    run(windows.start_open_windows(stream, lake, minutes=5, watermark="1 hour"))
-    after = dict(rows_of(windows.open_window_table(lake).read().select("window_start", "tick_count")))
-    assert after == before | {at(100): 3}
+    assert (report[-1].open_windows, report[-1].watermark) == (2, "2025-03-11T00:02:00.000Z")
+
+
+def test_a_horizon_bounds_the_state_and_loses_no_tick(spark, lake, tmp_path):
+    first = [(1, at(1), at(1), 1.0), (1, at(1), at(1), 1.0), (2, at(900), at(2), 9.0), (3, at(130), at(130), 5.0)]
+    second = [(3, at(130), at(130), 5.0), (4, at(2), at(131), 3.0), (4, at(2), at(131), 3.0), (5, at(130), at(132), 5.0)]
+    for ticks_sent in (first, second):
+        names = "arrival_id", "timestamp", "kafka_arrival_ts", "price", "ticker"
+        rows = [dict(zip(names, (number, str(time), *rest, "A"))) for number, time, *rest in ticks_sent]
+        deliver(tmp_path / "ticks", rows, MARKET.bronze)
+        stream = stream_parquet(spark, str(tmp_path / "ticks"), MARKET.bronze)
+        *_, stateful = queries = list(windows.start_open_windows(stream, lake, minutes=5, horizon_minutes=60))
+        run(queries)
+    figures = windows.read_open_windows(lake, minutes=5).select("window_start", "tick_count", "avg_price", "volatility")
+    assert_same_rows(figures, [(at(), 2, 2.0, 2**0.5), (at(130), 2, 5.0, 0.0), (at(900), 1, 9.0, 0.0)])
+    assert [state.numRowsTotal for state in stateful.lastProgress.stateOperators] == [1, 2]
 
 
 def test_a_late_post_joins_two_sessions_across_midnight(spark, lake, tmp_path):

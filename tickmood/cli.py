@@ -14,36 +14,31 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickmood.functions.valence import SCORERS
 from tickmood.operators.lexicon import Lexicon
-from tickmood.plans import feeds
+from tickmood.plans import feeds, rescoring
 from tickmood.plans.dashboard import publish_dashboard
 from tickmood.plans.gold import recompute_range
 from tickmood.plans.maintenance import GOLD_RETENTION, SILVER_RETENTION, lake_upkeep, maintain
+from tickmood.plans.publishing import publish_gold
 from tickmood.reports import Report, all_reports
-from tickmood.schemas import ASSETS, FEEDS, FETCHED_ARTICLES, LEXICON, MARKET, POLLED_BARS, POST_ARCHIVE
+from tickmood.schemas import ASSETS, FEEDS, FETCHED_ARTICLES, LEXICON, PHRASES, POLLED_BARS, POST_ARCHIVE
 from tickmood.session import build_session
 from tickmood.sources.broker import Broker, FileBroker, KafkaBroker, Topics
-from tickmood.sources.exports import DATED_POST_COLUMNS, read_asset_catalog, read_post_export
+from tickmood.sources.exports import (
+    DATED_POST_COLUMNS,
+    MissingColumns,
+    read_asset_catalog,
+    read_bare_post_export,
+    read_post_export,
+)
 from tickmood.sources.lake import Lake
-from tickmood.streaming import attention, ticks, windows
-from tickmood.streaming.bronze import start_bronze, start_quarantine
-from tickmood.streaming.gold import GoldSettings, run_layers, start_gold
+from tickmood.sources.scratch import materialize
+from tickmood.streaming.bronze import archive_bronze, start_bronze, start_quarantine
+from tickmood.streaming.gold import GoldSettings, run_gold, run_layers
+from tickmood.streaming.live import LiveLake
 from tickmood.streaming.runner import Pace, run
 from tickmood.streaming.silver import start_silver
-
-TICK_VIEWS = {
-    "distinct-ticks": ticks.start_distinct_ticks,
-    "tick-changes": ticks.start_tick_changes,
-    "quotes": ticks.start_quote_board,
-    "price-alerts": ticks.start_price_alerts,
-    "open-windows": windows.start_open_windows,
-    "closed-windows": windows.start_closed_windows,
-    "deadline-windows": windows.start_deadline_windows,
-}
-SILVER_VIEWS = {
-    "buzz-windows": attention.start_buzz_windows,
-    "buzz-sessions": attention.start_buzz_sessions,
-    "news-trading": attention.start_news_trading,
-}
+from tickmood.streaming.views import VIEWS, run_view, view_upkeep
+from tickmood.streaming.windows import HORIZON_MINUTES
 
 
 def bronze(spark: SparkSession, args: Namespace) -> None:
@@ -58,7 +53,7 @@ def silver(spark: SparkSession, args: Namespace) -> None:
 
 def gold(spark: SparkSession, args: Namespace) -> None:
     """Keep the minute table current from silver."""
-    run(start_gold(_lake(spark, args), _gold_settings(args), _pace(args)))
+    run_gold(_lake(spark, args), _gold_settings(args), _pace(args))
 
 
 def layers(spark: SparkSession, args: Namespace) -> None:
@@ -67,6 +62,12 @@ def layers(spark: SparkSession, args: Namespace) -> None:
     run_layers(_broker(spark, args), lake, lexicon, _topics(args), _gold_settings(args), _pace(args))
 
 
+def live(spark: SparkSession, args: Namespace) -> None:
+    """Run silver, gold and their upkeep as one stream, which never has to be stopped."""
+    interval = timedelta(hours=args.upkeep_hours)
+    LiveLake(_lake(spark, args), _lexicon(spark, args), _gold_settings(args), interval, *_retentions(args)).run(_pace(args))
+
+
 def quarantine(spark: SparkSession, args: Namespace) -> None:
     """Set faulty messages aside and pass the others on to a folder."""
     messages = _broker(spark, args).stream(_topics(args).names())
@@ -75,12 +76,7 @@ def quarantine(spark: SparkSession, args: Namespace) -> None:
 
 def view(spark: SparkSession, args: Namespace) -> None:
     """Keep one of the live views current."""
-    lake = _lake(spark, args)
-    if args.name in SILVER_VIEWS:
-        run(SILVER_VIEWS[args.name](lake, _pace(args)))
-    else:
-        query = TICK_VIEWS[args.name](lake.bronze(MARKET).stream(args.files_per_batch), lake, pace=_pace(args))
-        run(query, watch=partial(windows.record_lateness, lake) if args.name == "closed-windows" else None)
+    run_view(_lake(spark, args), args.name, _pace(args), args.horizon_minutes)
 
 
 def recompute(spark: SparkSession, args: Namespace) -> None:
@@ -88,10 +84,26 @@ def recompute(spark: SparkSession, args: Namespace) -> None:
     recompute_range(_lake(spark, args), args.start, args.end)
 
 
+def rescore(spark: SparkSession, args: Namespace) -> None:
+    """Score the stored texts with another scorer or lexicon, and bring gold in line."""
+    rescoring.rescore(_lake(spark, args), _lexicon(spark, args))
+
+
+def archive(spark: SparkSession, args: Namespace) -> None:
+    """Bring the compacted copies of the bronze tables up to date."""
+    for feed in FEEDS:
+        archive_bronze(_lake(spark, args), feed)
+
+
+def publish(spark: SparkSession, args: Namespace) -> None:
+    """Enter the minute table in the SQL catalogue."""
+    print(publish_gold(_lake(spark, args), args.namespace))
+
+
 def upkeep(spark: SparkSession, args: Namespace) -> int:
     """Delete expired rows and compact files; the exit status is the number of tables that failed."""
-    tables = lake_upkeep(_lake(spark, args), timedelta(days=args.silver_days), timedelta(days=args.gold_days))
-    outcome = maintain(spark, tables, args.now or datetime.now(UTC).replace(tzinfo=None))
+    lake = _lake(spark, args)
+    outcome = maintain(spark, lake_upkeep(lake, *_retentions(args)) + view_upkeep(lake), args.now or _now())
     outcome.show(truncate=False)
     return outcome.where("status <> 'ok'").count()
 
@@ -114,13 +126,18 @@ def send_news(spark: SparkSession, args: Namespace) -> None:
 
 
 def send_posts(spark: SparkSession, args: Namespace) -> None:
-    """Send the archived posts that mention an asset."""
-    if args.csv:
-        archive = read_post_export(spark, args.input, DATED_POST_COLUMNS)
+    """Send the archived posts that mention an asset; those of a CSV export without times are replayed as live."""
+    assets, broker = _assets(spark, args), _broker(spark, args)
+    if not args.csv:
+        posts = spark.read.schema(POST_ARCHIVE).parquet(args.input)
     else:
-        archive = spark.read.schema(POST_ARCHIVE).parquet(args.input)
-    tagged = feeds.tag_posts(archive, _assets(spark, args))
-    _broker(spark, args).send(feeds.post_messages(tagged, _topics(args)), f"posts-{args.run_id}")
+        try:
+            posts = read_post_export(spark, args.input, DATED_POST_COLUMNS)
+        except MissingColumns:
+            export = read_bare_post_export(spark, args.input)
+            feeds.send_replayed_posts(export, assets, broker, args.start or _now(), _topics(args))
+            return
+    broker.send(feeds.post_messages(materialize(feeds.tag_posts(posts, assets)), _topics(args)), f"posts-{args.run_id}")
 
 
 def replay(spark: SparkSession, args: Namespace) -> None:
@@ -155,17 +172,22 @@ def build_parser() -> ArgumentParser:
     add(gold, _lake_options, _gold_options, _pace_options)
     add(layers, _broker_options, _lake_options, _lexicon_options, _gold_options, _pace_options)
 
+    command = add(live, _lake_options, _lexicon_options, _gold_options, _retention_options, _pace_options)
+    command.add_argument("--upkeep-hours", type=float, default=24, help="arrival time between two upkeeps")
     command = add(quarantine, _broker_options, _lake_options, _pace_options)
     command.add_argument("--onward", required=True, help="folder for the sound messages")
     command = add(view, _lake_options, _pace_options)
-    command.add_argument("name", choices=[*TICK_VIEWS, *SILVER_VIEWS])
+    command.add_argument("name", choices=VIEWS)
+    command.add_argument("--arrivals-per-step", type=int, help="most arrival numbers in a step of the alerts or change log")
+    command.add_argument("--horizon-minutes", type=int, default=HORIZON_MINUTES, help="how long open windows stay in state")
     command = add(recompute, _lake_options)
     command.add_argument("--start", type=utc_time, required=True, help="first minute")
     command.add_argument("--end", type=utc_time, required=True, help="first minute to leave as it is")
-    command = add(upkeep, _lake_options)
+    add(rescore, _lake_options, _lexicon_options)
+    add(archive, _lake_options)
+    add(publish, _lake_options).add_argument("--namespace", default="default")
+    command = add(upkeep, _lake_options, _retention_options)
     command.add_argument("--now", type=utc_time, help="the time that retention counts back from")
-    command.add_argument("--silver-days", type=float, default=SILVER_RETENTION.days)
-    command.add_argument("--gold-days", type=float, default=GOLD_RETENTION.days)
     command = add(dashboard, _lake_options)
     command.add_argument("--output", required=True, help="a folder that doesn't exist yet")
 
@@ -174,6 +196,7 @@ def build_parser() -> ArgumentParser:
     add(send_news, _feed_options, _broker_options, _run_options)
     command = add(send_posts, _feed_options, _broker_options, _run_options)
     command.add_argument("--csv", action="store_true", help="the input is a CSV export")
+    command.add_argument("--start", type=utc_time, help="when the replay of an export without times begins")
     add(replay, _lake_options, _broker_options, _run_options)
 
     _add_reports(add(report))
@@ -193,6 +216,10 @@ def utc_time(text: str) -> datetime:
     return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
 
 
+def _now() -> datetime:
+    return datetime.now(UTC).replace(tzinfo=None, microsecond=0)
+
+
 def _add_reports(command: ArgumentParser) -> None:
     """One subcommand per query, with an option for each of its further parameters."""
     readers = {"int": int, "str": str, "datetime": utc_time}
@@ -252,27 +279,37 @@ def _pace_options(command: ArgumentParser) -> None:
 
 
 def _pace(args: Namespace) -> Pace:
-    return Pace(args.follow, args.interval, args.files_per_batch)
+    return Pace(args.follow, args.interval, args.files_per_batch, getattr(args, "arrivals_per_step", None))
+
+
+def _retention_options(command: ArgumentParser) -> None:
+    command.add_argument("--silver-days", type=float, default=SILVER_RETENTION.days)
+    command.add_argument("--gold-days", type=float, default=GOLD_RETENTION.days)
+
+
+def _retentions(args: Namespace) -> tuple[timedelta, timedelta]:
+    return timedelta(days=args.silver_days), timedelta(days=args.gold_days)
 
 
 def _lexicon_options(command: ArgumentParser) -> None:
     command.add_argument("--lexicon", required=True, help="Parquet table of scored words")
     command.add_argument("--scorer", choices=SCORERS, default="plain")
+    command.add_argument("--phrases", help="Parquet table of idioms and special phrases for the full scorer")
 
 
 def _lexicon(spark: SparkSession, args: Namespace) -> Lexicon:
-    return Lexicon(spark.read.schema(LEXICON).parquet(args.lexicon), SCORERS[args.scorer])
+    phrases = spark.read.schema(PHRASES).parquet(args.phrases) if args.phrases else None
+    return Lexicon(spark.read.schema(LEXICON).parquet(args.lexicon), SCORERS[args.scorer], phrases)
 
 
 def _gold_options(command: ArgumentParser) -> None:
     defaults = GoldSettings()
     command.add_argument("--refresh-interval", default=defaults.refresh_interval)
     command.add_argument("--baseline-per", choices=("tick", "window"), default=defaults.baseline_per)
-    command.add_argument("--restate-rvol", action="store_true", help="bring old minutes to the current baseline too")
 
 
 def _gold_settings(args: Namespace) -> GoldSettings:
-    return GoldSettings(args.refresh_interval, baseline_per=args.baseline_per, restate_rvol=args.restate_rvol)
+    return GoldSettings(args.refresh_interval, baseline_per=args.baseline_per)
 
 
 def _feed_options(command: ArgumentParser) -> None:

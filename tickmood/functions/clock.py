@@ -6,7 +6,8 @@ wrong in its daylight-saving gaps. Nothing here does.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from collections.abc import Iterable
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -51,6 +52,20 @@ def minute_number(moment: datetime) -> int:
     return (moment - EPOCH) // timedelta(minutes=1)
 
 
+def date_of_minute(minute: int) -> date:
+    return EPOCH.date() + timedelta(days=minute // MINUTES_PER_DAY)
+
+
+def dates_around(days: Iterable[date], before: int = 0, after: int = 0) -> set[date]:
+    """The dates from ``before`` days before each of ``days`` to ``after`` days after it, within the calendar."""
+    numbers = {day.toordinal() + offset for day in days for offset in range(-before, after + 1)}
+    return {date.fromordinal(number) for number in numbers if 1 <= number <= date.max.toordinal()}
+
+
+def dates_between(first: datetime, last: datetime) -> set[date]:
+    return dates_around([first.date()], after=(last.date() - first.date()).days)
+
+
 def from_epoch_minute(minute: ColumnOrName) -> Column:
     return from_epoch_micros(column(minute) * MICROS_PER_MINUTE)
 

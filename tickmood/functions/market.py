@@ -42,6 +42,20 @@ def is_positive(value: ColumnOrName) -> Column:
     return (column(value) > 0) & ~F.isnan(value)
 
 
+def rounded_price(price: ColumnOrName, decimals: int) -> Column:
+    """The double's exact binary value rounded to at most eight ``decimals``, halves to even: 2.675 gives 2.67.
+
+    Spark's own ``bround`` rounds the shortest decimal text instead. Scaling can round a near half to a half,
+    so the error of that product is found exactly, by splitting the price into two short parts (Dekker, 1971).
+    """
+    price, scale = column(price), 10.0**decimals
+    scaled, spread = price * scale, price * (2.0**27 + 1)
+    high = spread - (spread - price)
+    error = (high * scale - scaled) + (price - high) * scale
+    whole = F.rint(F.when(F.abs(scaled % 1) == 0.5, scaled + F.signum(error) / 2).otherwise(scaled))
+    return F.when(F.abs(scaled) < 2.0**53, whole / scale).otherwise(price)
+
+
 def whole_volume(volume: ColumnOrName, missing: int, least: int | None = None) -> Column:
     """A vendor's fractional volume as a whole number; ``missing`` replaces null and NaN."""
     whole = F.when(is_number(volume), column(volume).try_cast("long")).otherwise(missing)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickmood.functions.clock import MICROS_PER_HOUR, epoch_micros, iso_text
+from tickmood.concurrency import side_by_side
+from tickmood.functions.clock import EPOCH, MICROS_PER_HOUR, epoch_micros, instant, iso_text
 from tickmood.functions.columns import ColumnOrName, present
-from tickmood.functions.market import UNKNOWN_SECTOR, is_number, relative_change, whole_volume
+from tickmood.functions.market import UNKNOWN_SECTOR, is_number, relative_change, rounded_price, whole_volume
 from tickmood.functions.text import joined, or_empty, padded
 from tickmood.operators.joins import stack
 from tickmood.operators.keyed import top_per_group
@@ -26,6 +29,9 @@ BARS_PER_POLL = 3
 BODY_LENGTH = 3000
 # What an asset starts from when the vendor has no price for it.
 DEFAULT_ANCHOR = {"price": 100.0, "volume": 1000}
+# When the replay of an undated export begins, and how far apart its posts are.
+REPLAY_START = datetime(2025, 3, 10, 22, 10)
+REPLAY_SECONDS = 2
 
 POLLER_MARKS = layout(poller_id=LONG, handled_until=INSTANT)
 
@@ -66,7 +72,7 @@ def label_bars(bars: DataFrame, assets: DataFrame, decimals: int = 2, least_volu
         "polled_at",
         iso_text("bar_time").alias("timestamp"),
         "ticker",
-        F.bround("close_price", decimals).alias("price"),
+        rounded_price("close_price", decimals).alias("price"),
         whole_volume("volume", missing=0, least=least_volume).alias("volume"),
         F.coalesce("sector", F.lit(UNKNOWN_SECTOR)).alias("sector"),
         F.coalesce("name", "ticker").alias("name"),
@@ -90,7 +96,7 @@ def send_new_bars(
         return spark.read.schema(POLLER_MARKS).parquet(folder(run).path) if run >= 0 else None
 
     def send(run: int, bars: DataFrame) -> DataFrame:
-        ticks = numbered(label_bars(bars, assets), ["polled_at", "timestamp", "poller_id", "ticker"], "place").rows
+        ticks = numbered(label_bars(bars, assets), ["polled_at", "poller_id", "ticker", "timestamp"], "place").rows
         broker.send(tick_messages(ticks, run * _MESSAGES_PER_RUN + F.col("place"), topics), f"bars-{run:010d}")
         (folder(run) / "_sent").touch()
         return ticks.drop("place", "polled_at")
@@ -176,6 +182,37 @@ def tag_posts(archive: DataFrame, assets: DataFrame) -> DataFrame:
     )
 
 
+def replayed_posts(export: DataFrame, assets: DataFrame, start: datetime = REPLAY_START) -> DataFrame:
+    """``tag_posts`` for an export without times: numbered by ``record_id`` in ``send_no``, and timed from ``start``.
+
+    ``record_id`` may be of any type that sorts. Empty texts count as null, as they do in a CSV file.
+    """
+    undated = export.replace("", None, ["id", "author", "title"]).withColumn("created_at", instant(None))
+    posts = numbered(materialize(tag_posts(undated, assets)), ["record_id"], "send_no").rows.drop("record_id")
+    return posts.withColumn("timestamp", F.timestamp_add("SECOND", (F.col("send_no") - 1) * REPLAY_SECONDS, instant(start)))
+
+
+def send_replayed_posts(
+    export: DataFrame, assets: DataFrame, broker: Broker, start: datetime = REPLAY_START, topics: Topics = Topics()
+) -> DataFrame:
+    """Send the ``replayed_posts``, and return them as they were sent. A folder takes each start's replay once."""
+    posts = replayed_posts(export, assets, start)
+    messages = post_messages(posts.withColumnRenamed("send_no", "record_id"), topics, sent_at=F.col("timestamp"))
+    broker.send(messages, f"posts-from-{start:%Y%m%dT%H%M%S%f}")
+    return posts.withColumn("timestamp", iso_text("timestamp"))
+
+
+def send_all_feeds(
+    polls: DataFrame, articles: DataFrame, export: DataFrame, assets: DataFrame, broker: Broker, marks_dir: str
+) -> None:
+    """Run the market, news and social feeds side by side."""
+    side_by_side(polls.sparkSession, [
+        lambda: send_new_bars(polls, assets, broker, marks_dir),
+        lambda: broker.send(article_messages(tag_articles(articles, assets)), "articles"),
+        lambda: send_replayed_posts(export, assets, broker),
+    ])
+
+
 def tick_messages(ticks: DataFrame, number: Column, topics: Topics = Topics()) -> DataFrame:
     payload = MARKET.payload.names
     return as_messages(ticks, topics.market, number=number, key="ticker", sent_at="polled_at", payload=payload)
@@ -186,11 +223,13 @@ def article_messages(tagged: DataFrame, topics: Topics = Topics()) -> DataFrame:
     return as_messages(tagged, topics.news, number="fetch_id", key="url", sent_at="fetched_at", payload=payload)
 
 
-def post_messages(tagged: DataFrame, topics: Topics = Topics()) -> DataFrame:
+def post_messages(tagged: DataFrame, topics: Topics = Topics(), sent_at: Column | None = None) -> DataFrame:
+    """By default all are dated like the newest post, so that a second attempt makes the very same messages."""
     payload: list[Column | str] = [iso_text("timestamp").alias("timestamp")]
     payload += [name for name in tagged.columns if name not in ("record_id", "timestamp")]
-    now = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
-    return as_messages(tagged, topics.social, number="record_id", key="original_id", sent_at=now, payload=payload)
+    if sent_at is None:
+        sent_at = instant(tagged.agg(F.max("timestamp")).first()[0] or EPOCH)
+    return as_messages(tagged, topics.social, number="record_id", key="original_id", sent_at=sent_at, payload=payload)
 
 
 def replay_messages(bronze: DataFrame, feed: Feed, topics: Topics = Topics()) -> DataFrame:

@@ -63,6 +63,23 @@ SELECT record_id, created_at AS timestamp, id AS original_id, author, title, lef
        score, num_comments, upvote_ratio, related_tickers
 FROM post_archive JOIN tags USING (record_id)"""
 
+REPLAYED_POSTS = f"""
+SELECT row_number() OVER (ORDER BY record_id) AS send_no,
+       strftime(TIMESTAMP '2025-03-10 22:10:00' + to_seconds(2 * (send_no - 1)), '%Y-%m-%dT%H:%M:%S+00:00') AS timestamp,
+       nullif(original_id, '') AS original_id, nullif(author, '') AS author, nullif(title, '') AS title,
+       body, score, num_comments, upvote_ratio, related_tickers
+FROM ({POST_ARCHIVE_FEED})"""
+
+# The bronze tables that the three feeds' messages are landed as, so far as silver reads them.
+FED_BRONZE = f"""{_SENT_BARS},
+bronze_market AS (
+    SELECT row_number() OVER (ORDER BY polled_at, poller_id, ticker) AS arrival_id, bar_time::TEXT AS timestamp, ticker,
+           printf('%.2f', close_price)::DOUBLE AS price, if(isnan(volume), 0, trunc(volume))::BIGINT AS volume
+    FROM sent
+),
+bronze_news AS (SELECT fetch_id AS arrival_id, * FROM ({NEWS_TAGGING_FEED})),
+bronze_social AS (SELECT send_no AS arrival_id, * FROM ({REPLAYED_POSTS}))"""
+
 ANCHOR_PRICES = """
 SELECT ticker, bar_time, coalesce(close_price, 100) AS price,
        CASE WHEN bar_time IS NULL THEN 1000 WHEN NOT isnan(volume) THEN trunc(volume)::BIGINT ELSE 1 END AS volume

@@ -2,27 +2,31 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from collections.abc import Callable
+from datetime import date, datetime, timedelta
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmood.concurrency import side_by_side
-from tickmood.functions.clock import EPOCH, instant, window_start
+from tickmood.functions.clock import EPOCH, dates_between, instant, window_start
 from tickmood.functions.columns import present
 from tickmood.functions.market import vwap
 from tickmood.functions.statistics import weighted_mean
 from tickmood.operators.joins import join_lookup, stack
 from tickmood.operators.mutations import replace_range, upsert
-from tickmood.plans.silver import SilverViews, silver_rows, with_instant
-from tickmood.schemas import FEEDS, MARKET, MINUTE_KEY
+from tickmood.plans.history import SilverHistory
+from tickmood.plans.silver import SilverViews, landed_on, latest_landed, silver_rows, with_instant
+from tickmood.schemas import FEEDS, MARKET, MINUTE_KEY, Feed
 from tickmood.sources.datasets import read_table
 from tickmood.sources.lake import Lake
-from tickmood.sources.scratch import materialize
+from tickmood.sources.scratch import Scratch, materialize
 from tickmood.sources.tables import DatedTable
 
 BaselineUnit = Literal["tick", "window"]
+# Gives the silver rows that a feed has on some dates.
+DatedRows = Callable[[Feed, set[date]], DataFrame]
 
 VOLUME_LOOKBACK = timedelta(hours=24)
 
@@ -89,13 +93,20 @@ def usual_volume(
     return windows.groupBy("ticker").agg(F.try_divide(F.sum("total_volume"), units).alias("usual_volume"))
 
 
-def gold_rows(totals: DataFrame, baseline: DataFrame) -> DataFrame:
-    """The eight measures of every window and ticker that has ticks.
+def sentiment_measures() -> list[Column]:
+    """From the two feeds' means. One without texts counts as 0 when they are combined, but leaves the gap unknown."""
+    social, news = (F.coalesce(name, F.lit(0.0)) for name in ("social_sentiment", "news_sentiment"))
+    return [
+        social.alias("social_sentiment"),
+        news.alias("news_sentiment"),
+        (F.col("social_sentiment") - F.col("news_sentiment")).alias("sentiment_gap"),
+        ((social + news) / 2).alias("combined_sentiment"),
+    ]
 
-    A feed without texts counts as 0 in ``combined_sentiment``, but leaves ``sentiment_gap`` unknown.
-    """
+
+def gold_rows(totals: DataFrame, baseline: DataFrame) -> DataFrame:
+    """The eight measures of every window and ticker that has ticks."""
     traded = totals.where(present("ticker") & (F.col("tick_count") > 0))
-    social, news = (F.coalesce(name, F.lit(0.0)) for name in ("social_sentiment", "news_sentiment"))
     return join_lookup(traded, baseline, ["ticker"], "left").select(
         "window_start",
         "ticker",
@@ -103,10 +114,7 @@ def gold_rows(totals: DataFrame, baseline: DataFrame) -> DataFrame:
         vwap("traded_value", "total_volume", "avg_price").alias("vwap"),
         F.try_divide("total_volume", "usual_volume").alias("rvol"),
         F.coalesce("price_deviation", F.lit(0.0)).alias("volatility"),
-        social.alias("social_sentiment"),
-        news.alias("news_sentiment"),
-        (F.col("social_sentiment") - F.col("news_sentiment")).alias("sentiment_gap"),
-        ((social + news) / 2).alias("combined_sentiment"),
+        *sentiment_measures(),
     )
 
 
@@ -117,13 +125,40 @@ def compute_gold(
     minutes: int = 1,
     as_of: datetime | None = None,
     baseline_per: BaselineUnit = "tick",
+    by_date: DatedRows | None = None,
 ) -> DataFrame:
-    """The gold table of whole silver tables, in one batch and for any window length."""
+    """The gold table of whole silver tables, in one batch and for any window length.
+
+    The window in which the baseline begins is read a second time: from its own date, given ``by_date``.
+    """
     totals = materialize(window_totals(ticks, articles, posts, minutes))
     since = baseline_start(as_of or latest_tick(totals))
+    if by_date:
+        ticks = by_date(MARKET, dates_between(since, since + timedelta(minutes=minutes)))
     return gold_rows(totals, usual_volume(totals, ticks, since, baseline_per, minutes))
 
 
+def from_bronze(silver: SilverViews) -> DatedRows:
+    def rows_on(feed: Feed, days: set[date]) -> DataFrame:
+        landed = landed_on(silver.bronze(feed), days)
+        return silver_rows(landed, feed, keyless=False) if feed is MARKET else silver_rows(landed, feed, silver.lexicon)
+
+    return rows_on
+
+
+def totals_between(by_date: DatedRows, start: datetime, end: datetime) -> DataFrame:
+    """``window_totals`` of the minutes that begin from ``start`` up to but excluding ``end``, from their dates."""
+    days = dates_between(start, end - timedelta.resolution)
+    inside = (F.col("event_window") >= instant(start)) & (F.col("event_window") < instant(end))
+    return window_totals(*(by_date(feed, days).where(inside) for feed in FEEDS))
+
+
+def baseline_at(by_date: DatedRows, latest: datetime | None) -> DataFrame:
+    """``usual_volume`` per tick up to the ``latest`` of all ticks, from the dates of the lookback alone."""
+    ticks = by_date(MARKET, dates_between(baseline_start(latest), latest or EPOCH))
+    return recent_volume(ticks, instant(latest)).select("ticker", F.col("historical_avg_volume").alias("usual_volume"))
+
+
 def recent_volume(ticks: DataFrame, as_of: Column, lookback: timedelta = VOLUME_LOOKBACK) -> DataFrame:
     """Each ticker's ticks since ``lookback`` before ``as_of``: their number, and both volume baselines."""
     recent = ticks.where(present("ticker") & (F.col("timestamp") >= as_of - F.lit(lookback)))
@@ -146,18 +181,36 @@ def store_history(lake: Lake, history: DataFrame) -> DatedTable:
     return gold
 
 
+def with_origin(gold: DataFrame, stored: DataFrame, touched: DataFrame) -> DataFrame:
+    """Add ``origin``: ``inserted`` if a row's key was not ``stored``, else ``updated`` if ``touched``, else ``kept``."""
+    key, marked = list(MINUTE_KEY), gold
+    for name, keys in (("stored", stored), ("touched", touched)):
+        marked = marked.join(keys.select(*key, F.lit(True).alias(name)), key, "left")
+    origin = F.when(F.col("touched").isNull(), "kept").when(F.col("stored"), "updated").otherwise("inserted")
+    return marked.select(*gold.columns, origin.alias("origin"))
+
+
 def recompute_range(lake: Lake, start: datetime, end: datetime) -> None:
-    """Replace the gold minutes from ``start`` up to but excluding ``end`` by those of the lake's silver tables."""
-    expired = lake.expired_before(FEEDS)
-    if expired and start < expired:
-        raise ValueError(f"silver has no rows before {expired} any more, so gold cannot be rebuilt from {start}")
-    replace_range(lake.gold(), compute_gold(*(lake.silver(feed).read() for feed in FEEDS)), start, end)
+    """Compute the gold minutes from ``start`` up to but excluding ``end`` again, even if silver has let them go."""
+
+    def by_date(feed: Feed, days: set[date]) -> DataFrame:
+        return SilverHistory(lake, feed).read(days)
+
+    ticks = lake.silver(MARKET)
+    latest = ticks.latest_time()
+    if (expired := ticks.expired_before()) and (not latest or latest < expired):
+        latest = latest_landed(lake.landed(MARKET))
+    with Scratch(lake.spark) as scratch:
+        totals = scratch.keep(totals_between(by_date, start, end))
+        replace_range(lake.minute_totals(), totals, start, end)
+        replace_range(lake.gold(), gold_rows(totals, baseline_at(by_date, latest)), start, end)
 
 
 def gold_backfill(spark: SparkSession, data_dir: str, minutes: int = 1) -> DataFrame:
     """The gold table computed from the bronze tables in one batch, without streams or stored layers."""
     silver = SilverViews(spark, data_dir)
-    return compute_gold(silver_rows(silver.bronze(MARKET), MARKET), silver.articles(), silver.posts(), minutes)
+    ticks = silver_rows(silver.bronze(MARKET), MARKET)
+    return compute_gold(ticks, silver.articles(), silver.posts(), minutes, by_date=from_bronze(silver))
 
 
 def volume_baseline_24h(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
@@ -189,10 +242,7 @@ def gold_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: materialize(gold_backfill(spark, data_dir)),
     ])
     upsert(gold, updates, MINUTE_KEY)
-
-    key = list(MINUTE_KEY)
-    matched = updates.select(key).join(history.select(*key, F.lit("updated").alias("origin")), key, "left")
-    return gold.read().join(matched.fillna({"origin": "inserted"}), key, "left").fillna({"origin": "kept"})
+    return with_origin(gold.read(), history, updates)
 
 
 def gold_range_recompute(
@@ -202,9 +252,11 @@ def gold_range_recompute(
     end: datetime = datetime(2025, 3, 12),
 ) -> DataFrame:
     """Rebuild one time range of the stored history from the feeds, for instance after late news."""
-    gold, rebuilt = side_by_side(spark, [
+    silver = SilverViews(spark, data_dir)
+    gold, latest = side_by_side(spark, [
         lambda: store_history(Lake.scratch(spark), read_table(spark, data_dir, "gold_history")),
-        lambda: gold_backfill(spark, data_dir),
+        lambda: latest_landed(silver.bronze(MARKET)),
     ])
-    replace_range(gold, rebuilt, start, end)
+    by_date = from_bronze(silver)
+    replace_range(gold, gold_rows(totals_between(by_date, start, end), baseline_at(by_date, latest)), start, end)
     return gold.read()

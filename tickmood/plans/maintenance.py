@@ -34,11 +34,11 @@ REPORT = layout(
 
 @dataclass(frozen=True)
 class Upkeep:
-    """A table and how long it keeps its rows."""
+    """A table and how long it keeps its rows; without a ``retention`` it is only compacted."""
 
     name: str
     table: DatedTable
-    retention: timedelta
+    retention: timedelta | None = None
 
 
 def lake_upkeep(
@@ -65,7 +65,7 @@ def maintain(
 
 
 def _maintain(upkeep: Upkeep, now: datetime | None, file_bytes: int) -> dict:
-    table, cutoff = upkeep.table, now and now - upkeep.retention
+    table, cutoff = upkeep.table, now - upkeep.retention if now and upkeep.retention is not None else None
     report = {"table_name": upkeep.name, "cutoff": cutoff, "status": "failed"}
     try:
         report.update(files_before=_file_count(table), rows_before=table.read().count())
@@ -75,6 +75,8 @@ def _maintain(upkeep: Upkeep, now: datetime | None, file_bytes: int) -> dict:
         kept, oldest = table.read().agg(F.count("*"), F.min(F.col(table.time_column).cast(INSTANT))).first()
         report.update(rows_after=kept, rows_deleted=report["rows_before"] - kept, oldest_kept=oldest)
         report.update(files_after=_file_count(table), status="ok")
+        for path in table.leftovers():
+            log.warning("%s is the staged copy of a run that was stopped, and can be deleted", path)
     except Exception:
         log.exception("upkeep of %s at %s failed", upkeep.name, table.path)
     return report

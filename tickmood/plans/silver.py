@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from datetime import date, datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickmood.functions.clock import parse_instant, window_start
+from tickmood.functions.clock import dates_around, parse_instant, window_start
 from tickmood.functions.columns import computed_once, present
 from tickmood.functions.market import impact_score, standard_ticker
 from tickmood.functions.text import clean_text
@@ -18,7 +20,7 @@ from tickmood.schemas import MARKET, NEWS, SOCIAL, Feed
 from tickmood.sources.datasets import read_table
 
 # Articles are scored by their title alone, and posts by their body alone.
-_SCORED_TEXT = {NEWS.name: "title", SOCIAL.name: "body"}
+SCORED_TEXT = {NEWS.name: "title", SOCIAL.name: "body"}
 
 
 def with_instant(bronze: DataFrame) -> DataFrame:
@@ -28,6 +30,20 @@ def with_instant(bronze: DataFrame) -> DataFrame:
     return bronze.where(present("timestamp"))
 
 
+def landed_on(bronze: DataFrame, days: Collection[date]) -> DataFrame:
+    """``with_instant`` for the rows of some UTC dates, with a filter that reaches the scan.
+
+    A time text begins with the date that its sender wrote, which an offset moves by at most a day.
+    """
+    text, written = F.col("timestamp"), dates_around(days, 1, 1) or [date.min]
+    near = bronze.where(text.between(f"{min(written)}", f"{max(written)}~") | text.startswith(" "))
+    return with_instant(near).where(text.cast("date").isin(sorted(days)))
+
+
+def latest_landed(bronze: DataFrame) -> datetime | None:
+    return with_instant(bronze).agg(F.max("timestamp")).first()[0]
+
+
 def standardize(bronze: DataFrame, feed: Feed, lexicon: Lexicon | None = None) -> DataFrame:
     """Every version of every silver row, before newer versions replace older ones.
 
@@ -36,7 +52,7 @@ def standardize(bronze: DataFrame, feed: Feed, lexicon: Lexicon | None = None) -
     """
     if feed is MARKET:
         return with_instant(bronze).withColumn("ticker", standard_ticker("ticker"))
-    text = _SCORED_TEXT[feed.name]
+    text = SCORED_TEXT[feed.name]
     rows = with_instant(bronze.where(F.size("related_tickers") > 0)).withColumn(f"clean_{text}", clean_text(text))
     if lexicon:
         rows = lexicon.with_score(rows, f"clean_{text}")

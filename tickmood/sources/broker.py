@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tickmood.functions.clock import epoch_micros, from_zoned, parse_instant
 from tickmood.functions.columns import ColumnOrName, column
+from tickmood.functions.market import standard_ticker
 from tickmood.functions.payloads import encode_payload, payload_text
 from tickmood.schemas import FEEDS, MESSAGES, Feed
 from tickmood.sources.datasets import stream_parquet
@@ -107,12 +108,14 @@ class KafkaBroker:
 def to_kafka_records(messages: DataFrame) -> DataFrame:
     """Messages as Kafka's records.
 
-    Tasks send side by side. All versions of an event have its instant, and so are sent in order by one
-    task; otherwise a correction could overtake what it corrects.
+    Kafka keeps the order within a key, and only for one sender. So each key is sent by one task, and a
+    tick's key is its standard ticker: a correction then follows what it corrects, however it is spelt.
+    Messages without a key are kept together by their event's instant.
     """
-    event = parse_instant(F.get_json_object(payload_text("value"), "$.timestamp"))
-    together = messages.repartition(F.coalesce(epoch_micros(event), "arrival_id"))
-    return together.sortWithinPartitions("arrival_id").select("topic", "key", "value")
+    ticker, time = (F.get_json_object(payload_text("value"), f"$.{field}") for field in ("ticker", "timestamp"))
+    keyed = messages.withColumn("key", F.coalesce(standard_ticker(ticker).cast("binary"), "key"))
+    unkeyed = F.when(F.col("key").isNull(), F.coalesce(epoch_micros(parse_instant(time)), "arrival_id"))
+    return keyed.repartition("key", unkeyed).sortWithinPartitions("arrival_id").select("topic", "key", "value")
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

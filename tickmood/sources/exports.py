@@ -10,7 +10,8 @@ from pyspark.sql import types as T
 
 from tickmood.schemas import ASSETS, POST_ARCHIVE, TEXT, TEXTS, layout
 
-POST_COLUMNS = ("record_id", "id", "author", "title", "selftext", "score", "num_comments", "upvote_ratio")
+BARE_POST_COLUMNS = ("id", "author", "title", "selftext", "score", "num_comments", "upvote_ratio")
+POST_COLUMNS = ("record_id", *BARE_POST_COLUMNS)
 DATED_POST_COLUMNS = (*POST_COLUMNS, "created_at")
 
 # RFC 4180: fields in double quotes may span lines, and a quote inside them is doubled.
@@ -53,3 +54,9 @@ def read_post_export(spark: SparkSession, path: str, columns: Sequence[str] = PO
         raise MissingColumns(f"the export at {path} lacks the columns {missing}; its header is {header}")
     schema = layout(**{name: POST_ARCHIVE[name].dataType if name in columns else TEXT for name in header})
     return spark.read.options(**options).schema(schema).csv(path).select(*columns)
+
+
+def read_bare_post_export(spark: SparkSession, path: str) -> DataFrame:
+    """An export without record numbers, with a ``record_id`` that sorts by file name and place in the file."""
+    place = F.struct(F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("row"))
+    return read_post_export(spark, path, BARE_POST_COLUMNS).withColumn("record_id", place)

@@ -39,6 +39,10 @@ class Location:
     def _system(self):
         return self._handle.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    def url(self) -> str:
+        """The path in full, which means the same in any other application."""
+        return self._system.makeQualified(self._handle).toString()
+
     def exists(self) -> bool:
         return self._system.exists(self._handle)
 
@@ -60,7 +64,7 @@ class Location:
         # The paths come over as one text, "{a,b}": a call to the JVM for each would take seconds on a large table.
         paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(found)
         listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
-        _, *names = f",{listing[1:-1]}".split(f",{self._system.makeQualified(self._handle)}/")
+        _, *names = f",{listing[1:-1]}".split(f",{self.url()}/")
         return sorted(name for name in names if not re.search(_HIDDEN, name))
 
     def usage(self) -> Usage:
@@ -75,11 +79,14 @@ class Location:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create a new file, which appears whole or not at all."""
         draft = Location(self.spark, f"{self.path.rpartition('/')[0]}/.draft-{uuid4().hex}")
         stream = self._system.create(draft._handle, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.rename(self)

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
+from tickmood.functions.clock import dates_around
 from tickmood.schemas import DOUBLE, GOLD, INSTANT, LONG, TEXT, Feed, layout
-from tickmood.sources.datasets import stream_parquet
+from tickmood.sources.datasets import read_table, stream_parquet, stream_table
 from tickmood.sources.files import Location
 from tickmood.sources.scratch import Scratch
 from tickmood.sources.tables import DatedTable, KeyedTable
@@ -22,6 +23,7 @@ MINUTE_TOTALS = layout(
     avg_price=DOUBLE, price_deviation=DOUBLE, traded_value=DOUBLE, total_volume=DOUBLE, volume_count=LONG,
     last_tick=INSTANT, news_sentiment=DOUBLE, social_sentiment=DOUBLE,
 )
+NOTICES = layout(minute=INSTANT, ticker=TEXT)
 
 _FOLDER_SAFE_TICKER = r"^[A-Za-z0-9 .^=-]{1,32}\z"
 _ODD_TICKER = "ticker_verbatim"
@@ -50,8 +52,7 @@ class BronzeTable:
             safe = F.col("ticker").rlike(_FOLDER_SAFE_TICKER)
             rows = rows.withColumn(_ODD_TICKER, F.when(~safe, F.col("ticker")))
             rows = rows.withColumn("ticker", F.when(safe, F.col("ticker")))
-            tasks = self.spark.sparkContext.defaultParallelism
-            rows = rows.repartition(tasks, *folders, F.shiftright(F.spark_partition_id(), 3))
+            rows = rows.repartition(*folders, F.shiftright(F.spark_partition_id(), 3))
         return rows.writeStream.format("parquet").partitionBy(*folders).option("path", self.path)
 
     def read(self) -> DataFrame:
@@ -85,27 +86,42 @@ class Lake:
     silver_dir: str
     gold_dir: str
     progress_dir: str
+    # A dataset folder whose bronze tables stand in for the lake's own.
+    dataset: str | None = None
 
     @classmethod
-    def under(cls, spark: SparkSession, root: str) -> Lake:
+    def under(cls, spark: SparkSession, root: str, dataset: str | None = None) -> Lake:
         root = root.rstrip("/")
-        return cls(spark, f"{root}/bronze", f"{root}/silver", f"{root}/gold", f"{root}/progress")
+        return cls(spark, f"{root}/bronze", f"{root}/silver", f"{root}/gold", f"{root}/progress", dataset)
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> Lake:
+    def scratch(cls, spark: SparkSession, dataset: str | None = None) -> Lake:
         """A new, empty lake that lasts as long as the application."""
-        return cls.under(spark, Scratch(spark).path)
+        return cls.under(spark, Scratch(spark).path, dataset)
 
     def bronze(self, feed: Feed) -> BronzeTable:
         return BronzeTable(self.spark, f"{self.bronze_dir}/{feed.name}", feed)
 
+    def landed(self, feed: Feed, days: Iterable[date] | None = None) -> DataFrame:
+        """The bronze rows that feed silver. Given UTC ``days``, folders that hold none of their rows are skipped."""
+        if self.dataset:
+            return read_table(self.spark, self.dataset, feed.bronze_name)
+        rows = self.bronze(feed).read()
+        return rows if days is None else rows.where(F.col("ingestion_date").isin(sorted(dates_around(days, 1, 1))))
+
+    def landing(self, feed: Feed, files_per_batch: int | None = None) -> DataFrame:
+        """``landed`` as a stream."""
+        if self.dataset:
+            return stream_table(self.spark, self.dataset, feed.bronze_name)
+        return self.bronze(feed).stream(files_per_batch)
+
     def silver(self, feed: Feed) -> KeyedTable:
         path, schema = f"{self.silver_dir}/{feed.name}", layout(feed.silver, arrival_id=LONG)
         return KeyedTable(self.spark, path, schema, "timestamp", by_minute=True, key=feed.silver_key)
 
-    def expired_before(self, feeds: Iterable[Feed]) -> datetime | None:
-        """The time before which retention has deleted silver rows of any of the feeds, if it ever has."""
-        return max(filter(None, (self.silver(feed).expired_before() for feed in feeds)), default=None)
+    def notices(self, feed: Feed) -> Location:
+        """An append-only Parquet folder of the minutes that each batch has touched in the feed's silver table."""
+        return Location(self.spark, f"{self.silver_dir}/notices/{feed.name}")
 
     def gold(self) -> DatedTable:
         """The minute table of price, volume and sentiment measures that dashboards read."""

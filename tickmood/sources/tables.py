@@ -22,7 +22,7 @@ import math
 from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass, field
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 from functools import partial
 from itertools import chain, pairwise
 
@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickmood.concurrency import side_by_side
-from tickmood.functions.clock import EPOCH, MINUTES_PER_DAY, epoch_minute
+from tickmood.functions.clock import date_of_minute, epoch_minute
 from tickmood.operators.joins import stack
 from tickmood.operators.keyed import latest_versions
 from tickmood.schemas import LONG, layout
@@ -62,7 +62,7 @@ class TableBusy(RuntimeError):
     """Another job is changing the table, or was cut short in doing so and has to be run again."""
 
 
-def _everything(rows: DataFrame) -> DataFrame:
+def everything(rows: DataFrame) -> DataFrame:
     return rows
 
 
@@ -90,21 +90,20 @@ class DatedTable:
             description.write_text(json.dumps(_column_types(self.schema)))
         return json.loads(description.read_text())
 
-    def read(self, days: Iterable[Day] | None = None, narrow: Narrow = _everything) -> DataFrame:
+    def read(self, days: Iterable[Day] | None = None, narrow: Narrow = everything) -> DataFrame:
         """The rows of the given dates, or of all, that ``narrow`` keeps. An unwritten table is empty."""
         return self._current_rows(self._folders(days).values(), lambda folders: narrow(self._scan(folders)))
 
     def read_minutes(
-        self, minutes: Collection[int], narrow: Narrow = _everything, without_batch: str | None = None
+        self, minutes: Collection[int], narrow: Narrow = everything, without_batch: str | None = None
     ) -> DataFrame:
         """Like ``read``, for minutes numbered as by ``clock.epoch_minute``; rows of other minutes may come along.
 
         ``without_batch`` leaves out what a broken attempt at the batch with that tag may have written.
         """
-        days = {EPOCH.date() + timedelta(days=minute // MINUTES_PER_DAY) for minute in minutes}
         dates = (
             [folder for folder in folders if not folder.endswith(f"/batch={without_batch}")]
-            for folders in self._folders(days).values()
+            for folders in self._folders(set(map(date_of_minute, minutes))).values()
         )
         return self._current_rows(dates, lambda folders: narrow(self._scan(folders, minutes)))
 
@@ -119,9 +118,7 @@ class DatedTable:
 
     def usage(self, days: Iterable[Day] | None = None) -> dict[Day, Usage]:
         """The number and size of the files in each date's folder."""
-        listed = self._listed(self._root)
-        wanted = listed.keys() if days is None else listed.keys() & set(days)
-        return {day: (self._root / self._name(day)).usage() for day in wanted}
+        return {day: (self._root / self._name(day)).usage() for day in self._listed(self._root, days)}
 
     def replace_days(
         self,
@@ -163,6 +160,12 @@ class DatedTable:
             side_by_side(self.spark, overwrites)
             (stage / "pending.json").rename(stage / "finished.json")
 
+    def leftovers(self) -> list[str]:
+        """The staged copies of rewrites that a stopped run left behind. Nothing reads them any more."""
+        rewrites = self._root / "_rewrites"
+        stages = (rewrites / name for name in rewrites.names())
+        return [stage.path for stage in stages if not (stage / "pending.json").exists()]
+
     def expired_before(self) -> datetime | None:
         """The time before which retention has deleted rows, if it ever has."""
         return max(map(datetime.fromisoformat, (self._root / "_expired").names()), default=None)
@@ -178,21 +181,23 @@ class DatedTable:
     def _name(self, day: Day) -> str:
         return f"{self.date_column}={day or _NULL_FOLDER}"
 
-    def _listed(self, parent: Location) -> dict[Day, set[str]]:
-        """For each date below ``parent``, the folders that hold its files: its own, or one per batch."""
+    def _listed(self, parent: Location, days: Iterable[Day] | None = None) -> dict[Day, set[str]]:
+        """For each of these dates below ``parent``, the folders that hold its files: its own, or one per batch."""
+        wanted = f"{self.date_column}=*" if days is None else ",".join(map(self._name, days))
         folders = defaultdict(set)
-        for entry in parent.names(f"{self.date_column}=*/*"):
+        for entry in parent.names(f"{{{wanted}}}/*") if wanted else ():
             day_name, name = entry.split("/")
             folders[_day_of(day_name)].add(f"{parent.path}/{entry if name.startswith('batch=') else day_name}")
         return dict(folders)
 
     def _folders(self, days: Iterable[Day] | None = None) -> dict[Day, set[str]]:
         """The folders with the current rows of these dates; during an overwrite, the staged ones."""
-        folders = self._listed(self._root)
+        days = None if days is None else set(days)
+        folders = self._listed(self._root, days)
         for stage, planned in self._pending_rewrites():
             folders = {day: paths for day, paths in folders.items() if self._name(day) not in planned}
-            folders |= self._listed(stage / "rows")
-        return folders if days is None else {day: folders[day] for day in days if day in folders}
+            folders |= self._listed(stage / "rows", days)
+        return folders
 
     def _pending_rewrites(self) -> list[tuple[Location, dict[str, int]]]:
         rewrites = self._root / "_rewrites"

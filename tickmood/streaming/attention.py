@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import time
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,21 +11,25 @@ from pyspark.sql.streaming import StreamingQuery
 from tickmood.functions.clock import (
     MICROS_PER_DAY,
     MICROS_PER_MINUTE,
+    dates_around,
     epoch_micros,
     epoch_minute,
     from_epoch_micros,
-    plus_minutes,
+    from_epoch_minute,
 )
 from tickmood.functions.columns import floor_div, present
-from tickmood.operators.joins import join_lookup, stack
-from tickmood.operators.mutations import upsert
+from tickmood.operators.joins import join_lookup
+from tickmood.operators.keyed import having_key
+from tickmood.operators.mutations import days_of, upsert
 from tickmood.operators.series import MAX, MIN, SUM, merge_spans
 from tickmood.operators.timejoins import fold_next_minute
 from tickmood.plans.gold import social_sentiment
+from tickmood.plans.history import SilverHistory
 from tickmood.schemas import DOUBLE, INSTANT, LONG, MARKET, MINUTE_KEY, NEWS, SOCIAL, TEXT, layout
+from tickmood.sources.files import Location
 from tickmood.sources.lake import Lake
 from tickmood.sources.tables import DatedTable, KeyedTable
-from tickmood.streaming.following import Touched, follow_silver, unexpired
+from tickmood.streaming.following import Everything, Touched, follow_silver
 from tickmood.streaming.runner import Batch, Pace, run
 from tickmood.streaming.silver import refine_dataset
 
@@ -63,9 +66,9 @@ def start_buzz_windows(lake: Lake, pace: Pace = Pace()) -> StreamingQuery:
     def refresh(touched: Touched, batch: Batch) -> None:
         reach = SLIDE_MINUTES - WINDOW_MINUTES
         starts = touched.around(range(reach, 1, SLIDE_MINUTES), SLIDE_MINUTES)
-        posts = touched.around(range(reach, WINDOW_MINUTES), SLIDE_MINUTES).read(lake.silver(SOCIAL))
+        posts = touched.around(range(reach, WINDOW_MINUTES), SLIDE_MINUTES).read(SilverHistory(lake, SOCIAL))
         windows = starts.narrow(buzz_windows(posts.where(present("ticker"))), "window_start")
-        upsert(buzz_window_table(lake), windows.where(unexpired(lake, [SOCIAL], "window_start")), MINUTE_KEY)
+        upsert(buzz_window_table(lake), windows, MINUTE_KEY)
 
     return follow_silver(lake, [SOCIAL], "buzz_windows", refresh, pace)
 
@@ -101,35 +104,33 @@ def start_buzz_sessions(lake: Lake, pace: Pace = Pace()) -> StreamingQuery:
 
 
 def _refresh_sessions(lake: Lake, touched: Touched) -> None:
-    """Replace each ticker's sessions in the stretch that its new posts and the sessions near them cover."""
-    table = buzz_session_table(lake)
-    changed = touched.minutes.where(present("ticker")).groupBy("ticker").agg(
-        F.min("minute").alias("since"), (plus_minutes(F.max("minute"), 1) - F.lit(timedelta.resolution)).alias("until")
-    )
-    near = table.read().join(changed, "ticker").where(
-        (F.col("last_post") >= plus_minutes("since", -QUIET_MINUTES))
-        & (F.col("first_post") <= plus_minutes("until", QUIET_MINUTES))
-    )
-    # A session whose first posts have expired can't be counted again, so the stretch begins after it.
-    after_closed = F.when(~unexpired(lake, [SOCIAL], "first_post"), F.col("last_post") + F.lit(timedelta.resolution))
-    reached = near.select("ticker", "first_post", "last_post", after_closed).toDF(*changed.columns, "earliest")
-    stretches = touched.scratch.keep(
-        stack([changed, reached]).groupBy("ticker").agg(
-            F.greatest(F.min("since"), F.max("earliest")).alias("since"), F.max("until").alias("until")
-        )
-    )
-    dates = F.explode(F.sequence(F.least("since", "until").cast("date"), F.col("until").cast("date")))
-    days = {day for (day,) in stretches.select(dates).distinct().collect()}
-    if not days:
-        return
+    """Replace the sessions near the touched minutes, from the posts of those minutes and sessions alone.
 
-    def in_stretch(posts: DataFrame) -> DataFrame:
-        inside = F.col("timestamp").between(F.col("since"), F.col("until"))
-        return posts.where(present("author")).join(stretches, "ticker").where(inside).select(posts.columns)
-
-    outside = F.col("since").isNull() | ~F.col("first_post").between(F.col("since"), F.col("until"))
-    kept = table.read(days).join(stretches, "ticker", "left").where(outside).select(BUZZ_SESSIONS.names)
-    table.replace_days(kept.unionByName(buzz_sessions(lake.silver(SOCIAL).read(days, in_stretch))), days)
+    A session is stored under the date of its first post. Notes of how many midnights any session has
+    crossed tell how far back the dates must be searched.
+    """
+    table, scratch = buzz_session_table(lake), touched.scratch
+    midnights = Location(lake.spark, lake.progress("buzz_sessions_midnights"))
+    replaced = table.read()
+    if not isinstance(touched, Everything):
+        near = touched.around(range(-QUIET_MINUTES, QUIET_MINUTES + 1))
+        stored = table.read(dates_around(near.days, before=max(map(int, midnights.names()), default=0)))
+        replaced = scratch.keep(near.narrow(_by_minute(stored), "covered").drop("covered").distinct())
+        minutes = _by_minute(replaced).select(F.col("covered").alias("minute"), "ticker")
+        touched = Touched(touched.minutes.unionByName(minutes), "minute", scratch)
+
+    posts = touched.read(SilverHistory(lake, SOCIAL)).where(present("ticker", "author"))
+    sessions = scratch.keep(buzz_sessions(posts))
+    (midnights / str(sessions.agg(F.max(F.datediff("last_post", "first_post"))).first()[0] or 0)).touch()
+    if days := days_of(sessions.unionByName(replaced), "first_post"):
+        kept = having_key(table.read(days), replaced, ["ticker", "first_post"], how="left_anti")
+        table.replace_days(kept.unionByName(sessions), days)
+
+
+def _by_minute(sessions: DataFrame) -> DataFrame:
+    """Each session once per minute that it has ``covered``."""
+    numbers = F.explode(F.sequence(epoch_minute("first_post"), epoch_minute("last_post")))
+    return sessions.withColumn("covered", numbers).withColumn("covered", from_epoch_minute("covered"))
 
 
 def trading_after(articles: DataFrame, ticks: DataFrame) -> DataFrame:
@@ -154,16 +155,14 @@ def news_trading_table(lake: Lake) -> KeyedTable:
 
 def start_news_trading(lake: Lake, pace: Pace = Pace()) -> StreamingQuery:
     """Keep each article's trading figures current, whichever of the two sides arrives first."""
-    feeds = [NEWS, MARKET]
 
     def refresh(touched: Touched, batch: Batch) -> None:
-        articles = touched.around([-1, 0]).read(lake.silver(NEWS))
-        articles = articles.where(present(*NEWS.silver_key) & unexpired(lake, feeds, "timestamp"))
-        ticks = touched.around([-1, 0, 1]).read(lake.silver(MARKET)).where(present("ticker"))
+        articles = touched.around([-1, 0]).read(SilverHistory(lake, NEWS)).where(present(*NEWS.silver_key))
+        ticks = touched.around([-1, 0, 1]).read(SilverHistory(lake, MARKET)).where(present("ticker"))
         figures = trading_after(articles, ticks).withColumn("refreshed_at", F.lit(time.time_ns()))
         news_trading_table(lake).upsert(figures, batch.tag)
 
-    return follow_silver(lake, feeds, "news_trading", refresh, pace)
+    return follow_silver(lake, [NEWS, MARKET], "news_trading", refresh, pace)
 
 
 def stream_sliding_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:

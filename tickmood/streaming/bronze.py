@@ -10,12 +10,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickmood.functions.columns import all_of, present
 from tickmood.operators.joins import stack
+from tickmood.operators.mutations import compact
 from tickmood.plans.bronze import bronze_rows, with_fault
 from tickmood.schemas import BYTES, FEEDS, INSTANT, LONG, MARKET, NEWS, SOCIAL, TEXT, Feed, layout
 from tickmood.sources.broker import Broker, FileBroker, Topics
 from tickmood.sources.datasets import stream_table, table_path
 from tickmood.sources.lake import Lake
-from tickmood.sources.tables import BatchTable
+from tickmood.sources.tables import TARGET_FILE_BYTES, BatchTable
 from tickmood.streaming.runner import Batch, Pace, each_batch, run, start
 
 QUARANTINE = layout(arrival_id=LONG, topic=TEXT, reason=TEXT, value=BYTES, kafka_arrival_ts=INSTANT)
@@ -49,6 +50,24 @@ def landed(lake: Lake) -> DataFrame:
     )
 
 
+def archive_table(lake: Lake, feed: Feed) -> BatchTable:
+    path = f"{lake.bronze_dir}/{feed.name}_archive"
+    return BatchTable(lake.spark, path, feed.bronze, "ingestion_date", "ingestion_date")
+
+
+def archive_bronze(lake: Lake, feed: Feed, file_bytes: int = TARGET_FILE_BYTES) -> BatchTable:
+    """Bring the feed's archive up to date: the very rows of its bronze table, in few large files per date.
+
+    It can run while bronze is landing. The small files stay, as the sink's log and silver's progress name them.
+    """
+    archive = archive_table(lake, feed)
+    archive.finish_rewrites()
+    sink = each_batch(lake.landing(feed), lambda batch: archive.append(batch.rows, batch.tag))
+    run(start(sink, lake.progress(f"archive_{feed.name}"), Pace()))
+    compact(archive, file_bytes)
+    return archive
+
+
 def quarantine_table(lake: Lake) -> BatchTable:
     return BatchTable(lake.spark, f"{lake.bronze_dir}/quarantine", QUARANTINE, "kafka_arrival_ts", "arrival_date")
 

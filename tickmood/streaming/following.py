@@ -1,25 +1,28 @@
 """Keeping a result current by following the silver tables.
 
-A streamed row can be a correction, which a running aggregate cannot take back. So rows only tell
-which minutes of which tickers have changed, and those are computed again from the stored tables.
+A streamed row can be a correction, which a running aggregate cannot take back. So silver only gives
+notice of which minutes of which tickers have changed, and those are computed again from the stored tables.
 That needs no state and no watermark, counts a resent row once, and can be repeated at will.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from datetime import date
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickmood.functions.clock import epoch_minute, instant, plus_minutes, window_start
+from tickmood.functions.clock import date_of_minute, epoch_minute, plus_minutes, window_start
 from tickmood.functions.columns import ColumnOrName
 from tickmood.operators.joins import stack
 from tickmood.operators.keyed import having_key
+from tickmood.plans.history import SilverHistory
 from tickmood.schemas import Feed
-from tickmood.sources.lake import Lake
+from tickmood.sources.datasets import stream_parquet
+from tickmood.sources.lake import NOTICES, Lake
 from tickmood.sources.scratch import Scratch
 from tickmood.sources.tables import DatedTable
 from tickmood.streaming.runner import Batch, Pace, each_batch, start
@@ -41,15 +44,19 @@ class Touched:
         spread = self.minutes.withColumn("offset", F.explode(F.lit(list(offsets))))
         return Touched(spread, plus_minutes(window_start("minute", anchor_minutes), F.col("offset")), self.scratch)
 
-    def read(self, table: DatedTable, without_batch: str | None = None) -> DataFrame:
+    def read(self, table: DatedTable | SilverHistory, **options: str) -> DataFrame:
         """The table's rows that fall on these minutes. The scan skips other dates and most other minutes."""
-        return table.read_minutes(self._numbers, lambda rows: self.narrow(rows, table.time_column), without_batch)
+        return table.read_minutes(self._numbers, lambda rows: self.narrow(rows, table.time_column), **options)
 
     def narrow(self, rows: DataFrame, time: str) -> DataFrame:
         """The rows whose ``time`` and ticker fall on these minutes."""
         candidates = rows.withColumn("minute", window_start(time))
         return having_key(candidates, self.minutes, ["minute", "ticker"], null_safe=True).drop("minute")
 
+    @property
+    def days(self) -> set[date]:
+        return set(map(date_of_minute, self._numbers))
+
     @cached_property
     def _numbers(self) -> list[int]:
         """The touched clock minutes. They grow with the time that a batch spans, not with its rows."""
@@ -62,34 +69,28 @@ class Everything(Touched):
     def around(self, offsets: Sequence[int], anchor_minutes: int = 1) -> Touched:
         return self
 
-    def read(self, table: DatedTable, without_batch: str | None = None) -> DataFrame:
-        return super().read(table, without_batch) if without_batch else table.read()
+    def read(self, table: DatedTable | SilverHistory, **options: str) -> DataFrame:
+        return super().read(table, **options) if options else table.read()
 
     def narrow(self, rows: DataFrame, time: str) -> DataFrame:
         return rows
 
 
-def unexpired(lake: Lake, feeds: Sequence[Feed], time: str) -> Column:
-    """Whether silver still has all its rows from ``time`` on.
-
-    A result that reaches back further can no longer be computed in full, and stays as it was stored.
-    """
-    cutoff = lake.expired_before(feeds)
-    return F.col(time) >= instant(cutoff) if cutoff else F.lit(True)
-
-
 def follow_silver(
     lake: Lake, feeds: Sequence[Feed], job: str, refresh: Callable[[Touched, Batch], None], pace: Pace
 ) -> StreamingQuery:
-    """Stream the feeds' silver tables, and call ``refresh`` for each batch that touches a minute."""
-    changes = stack(lake.silver(feed).stream(pace.files_per_batch).select("event_window", "ticker") for feed in feeds)
+    """Stream the notices of the feeds' silver tables, and call ``refresh`` for each batch that touches a minute.
+
+    Upkeep gives no notice, so it causes no refresh, and it cannot take away one that is still due.
+    """
+    folders = (lake.notices(feed).make().path for feed in feeds)
+    notices = stack(stream_parquet(lake.spark, folder, NOTICES, pace.files_per_batch) for folder in folders)
 
     def notify(batch: Batch) -> None:
-        rows = batch.rows.where(unexpired(lake, feeds, "event_window"))
-        if rows.isEmpty():
+        if batch.rows.isEmpty():
             return
-        whole = batch.number == 0 and not pace.files_per_batch and not lake.expired_before(feeds)
+        whole = batch.number == 0 and not pace.files_per_batch
         with Scratch(lake.spark) as scratch:
-            refresh((Everything if whole else Touched)(rows, "event_window", scratch), batch)
+            refresh((Everything if whole else Touched)(batch.rows, "minute", scratch), batch)
 
-    return start(each_batch(changes, notify), lake.progress(job), pace)
+    return start(each_batch(notices, notify), lake.progress(job), pace)

@@ -1,18 +1,30 @@
-"""The gold job, which keeps the minute table current, and the run of all three layers."""
+"""The gold job, which keeps the minute table current, and the run of all three layers.
+
+The volume baseline moves with every tick. A refresh gives the current one to the minutes that it touches,
+and so costs only what changed. When a run has worked off its input, all other minutes follow, once. The
+finished table therefore doesn't depend on how the input was cut into batches and runs.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickmood.functions.clock import minute_number
+from tickmood.concurrency import side_by_side
+from tickmood.functions.clock import instant, minute_number
 from tickmood.functions.columns import present
+from tickmood.functions.valence import SCORERS
+from tickmood.operators.joins import stack
 from tickmood.operators.lexicon import Lexicon
 from tickmood.operators.mutations import upsert
+from tickmood.plans.feeds import send_all_feeds
 from tickmood.plans.gold import (
     VOLUME_LOOKBACK,
     BaselineUnit,
@@ -21,35 +33,35 @@ from tickmood.plans.gold import (
     latest_tick,
     usual_volume,
     window_totals,
+    with_origin,
 )
+from tickmood.plans.history import SilverHistory, note_lexicon
+from tickmood.plans.rescoring import rescore
 from tickmood.plans.silver import read_lexicon
 from tickmood.schemas import FEEDS, MARKET, MINUTE_KEY
-from tickmood.sources.broker import Broker, Topics
+from tickmood.sources.broker import Broker, FileBroker, Topics
+from tickmood.sources.datasets import read_table
+from tickmood.sources.files import Location
 from tickmood.sources.lake import Lake
+from tickmood.sources.scratch import materialize, new_path
 from tickmood.streaming.bronze import dataset_broker, start_bronze
-from tickmood.streaming.following import Touched, follow_silver
-from tickmood.streaming.runner import Pace, run
-from tickmood.streaming.silver import refine_dataset, start_silver
+from tickmood.streaming.following import Everything, Touched, follow_silver
+from tickmood.streaming.runner import Batch, Pace, run
+from tickmood.streaming.silver import refine, refine_dataset, start_silver, touched_minutes
 
 
 @dataclass(frozen=True)
 class GoldSettings:
-    """How the gold table is refreshed.
-
-    The volume baseline moves with every tick. By default a minute keeps the ``rvol`` of its last
-    refresh. With ``restate_rvol`` each refresh brings all stored minutes to the current baseline, so
-    that the table doesn't depend on how the stream was batched; that rewrites the table each time.
-    """
+    """How often the gold table is refreshed, and what its relative volume is measured against."""
 
     refresh_interval: str = "1 minute"
     lookback: timedelta = VOLUME_LOOKBACK
     baseline_per: BaselineUnit = "tick"
-    restate_rvol: bool = False
 
 
 def refresh_totals(lake: Lake, touched: Touched) -> None:
     """Compute the touched minutes' totals from the ticks, news and posts that are stored now."""
-    totals = window_totals(*(touched.read(lake.silver(feed)) for feed in FEEDS))
+    totals = window_totals(*(touched.read(SilverHistory(lake, feed)) for feed in FEEDS))
     upsert(lake.minute_totals(), totals, MINUTE_KEY, null_safe=True)
 
 
@@ -60,15 +72,29 @@ def stored_baseline(lake: Lake, settings: GoldSettings) -> DataFrame:
     as_of = next(filter(None, (latest_tick(totals.read([day])) for day in days)), None)
     since = baseline_start(as_of, settings.lookback)
     recent = totals.read(day for day in days if day >= since.date())
-    first_ticks = lake.silver(MARKET).read_minutes([minute_number(since)])
-    return usual_volume(recent, first_ticks, since, settings.baseline_per)
+    expired = lake.silver(MARKET).expired_before()
+    ticks = SilverHistory(lake, MARKET) if expired and since < expired else lake.silver(MARKET)
+    return usual_volume(recent, ticks.read_minutes([minute_number(since)]), since, settings.baseline_per)
 
 
 def refresh_gold(lake: Lake, settings: GoldSettings, touched: Touched) -> None:
     """Refresh the touched minutes' totals, and upsert the measures that follow from them."""
+    if not isinstance(touched, Everything):
+        _rvol_note(lake, "stale").touch()
     refresh_totals(lake, touched)
-    changed = lake.minute_totals().read() if settings.restate_rvol else touched.read(lake.minute_totals())
-    upsert(lake.gold(), gold_rows(changed, stored_baseline(lake, settings)), MINUTE_KEY)
+    upsert(lake.gold(), gold_rows(touched.read(lake.minute_totals()), stored_baseline(lake, settings)), MINUTE_KEY)
+
+
+def restate_rvol(lake: Lake, settings: GoldSettings = GoldSettings()) -> None:
+    """Bring the untouched minutes to the current volume baseline too, if any refresh has left some behind."""
+    stale = _rvol_note(lake, "stale")
+    if stale.exists():
+        upsert(lake.gold(), gold_rows(lake.minute_totals().read(), stored_baseline(lake, settings)), MINUTE_KEY)
+        stale.rename(_rvol_note(lake, f"restated-{uuid4().hex}"))
+
+
+def _rvol_note(lake: Lake, name: str) -> Location:
+    return Location(lake.spark, lake.progress("gold_rvol")) / name
 
 
 def start_gold(lake: Lake, settings: GoldSettings = GoldSettings(), pace: Pace = Pace()) -> StreamingQuery:
@@ -77,6 +103,20 @@ def start_gold(lake: Lake, settings: GoldSettings = GoldSettings(), pace: Pace =
     return follow_silver(lake, FEEDS, "gold", lambda touched, _: refresh_gold(lake, settings, touched), pace)
 
 
+def run_gold(lake: Lake, settings: GoldSettings = GoldSettings(), pace: Pace = Pace()) -> None:
+    """The whole gold job: run the stream and, when it has ended, restate the relative volumes."""
+    run(start_gold(lake, settings, pace))
+    restate_rvol(lake, settings)
+
+
+def take_batch(lake: Lake, lexicon: Lexicon, bronze: Mapping[Feed, DataFrame], tag: str) -> None:
+    """Upsert one batch of bronze rows into silver, and refresh gold once. After a stop, repeat it with its tag."""
+    note_lexicon(lake, lexicon)
+    filled = {feed: Batch(rows, 0, tag) for feed, rows in bronze.items() if not rows.isEmpty()}
+    side_by_side(lake.spark, [partial(refine, lake, feed, lexicon, batch) for feed, batch in filled.items()])
+    run(start_gold(lake))
+
+
 def start_minute_totals(lake: Lake, pace: Pace = Pace()) -> StreamingQuery:
     """Keep only the minute totals current, in a lake where the gold job, which includes them, doesn't run."""
     return follow_silver(lake, FEEDS, "minute_totals", lambda touched, _: refresh_totals(lake, touched), pace)
@@ -94,7 +134,7 @@ def run_layers(
     lake: Lake,
     lexicon: Lexicon,
     topics: Topics = Topics(),
-    settings: GoldSettings = GoldSettings(restate_rvol=True),
+    settings: GoldSettings = GoldSettings(),
     pace: Pace = Pace(),
 ) -> None:
     """Run bronze, silver and gold: side by side when following, else each after the one before has ended."""
@@ -108,12 +148,13 @@ def run_layers(
     else:
         for layer in layers:
             run(layer())
+    restate_rvol(lake, settings)
 
 
 def gold_sentiment_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole gold job: price, volume and sentiment measures per minute and ticker, from streamed ticks."""
     lake = refine_dataset(spark, data_dir, *FEEDS)
-    run(start_gold(lake))
+    run_gold(lake)
     return lake.gold().read()
 
 
@@ -124,6 +165,42 @@ def messages_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.gold().read()
 
 
+def feeds_to_gold(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """The whole system: vendor polls, articles and archived posts become messages and pass through all layers.
+
+    With a ``lake_dir`` the messages and tables stay there, and a stopped run can be resumed.
+    """
+    root = lake_dir or new_path(spark, "lake")
+    lake, broker = Lake.under(spark, root), FileBroker(spark, f"{root}/messages")
+    sources = (read_table(spark, data_dir, name) for name in ("polled_bars", "fetched_articles", "post_archive", "assets"))
+    broker.table().create()
+    send_all_feeds(*sources, broker, lake.progress("poller_marks"))
+    run_layers(broker, lake, read_lexicon(spark, data_dir))
+    return lake.gold().read()
+
+
+def gold_incremental_refresh(spark: SparkSession, data_dir: str, cut: datetime = datetime(2025, 3, 13, 0, 49)) -> DataFrame:
+    """One refresh of a stored lake by the rows that arrived from ``cut`` on, with each gold row's ``origin``."""
+    lake, lexicon = Lake.scratch(spark, data_dir), read_lexicon(spark, data_dir)
+    early = F.col("kafka_arrival_ts") < instant(cut)
+    take_batch(lake, lexicon, {feed: lake.landed(feed).where(early) for feed in FEEDS}, "load")
+    stored = materialize(lake.gold().read().select(*MINUTE_KEY))
+
+    last = {feed: lake.landed(feed).where(~early) for feed in FEEDS}
+    take_batch(lake, lexicon, last, "refresh")
+    touched = stack(touched_minutes(rows, feed) for feed, rows in last.items()).distinct().toDF(*MINUTE_KEY)
+    return with_origin(lake.gold().read(), stored, touched)
+
+
+def lake_sentiment_rescore(spark: SparkSession, data_dir: str, scorer: str = "full") -> DataFrame:
+    """Move a stored lake to another scorer, and set each minute's new sentiment beside the old."""
+    lake = refine_dataset(spark, data_dir, *FEEDS)
+    run_gold(lake)
+    old = materialize(lake.gold().read().select(*MINUTE_KEY, F.col("combined_sentiment").alias("old_combined_sentiment")))
+    rescore(lake, read_lexicon(spark, data_dir, SCORERS[scorer]))
+    return lake.gold().read().join(old, list(MINUTE_KEY))
+
+
 def stream_gold_text_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """A minute table that all three streams keep current, so that late news and posts update old minutes."""
     lake = refine_dataset(spark, data_dir, *FEEDS)

@@ -1,13 +1,35 @@
 """What the queries in ``gold`` return, in DuckDB SQL."""
 
 from tickmood.plans.bronze_sql import LANDED
+from tickmood.plans.feeds_sql import FED_BRONZE
 from tickmood.plans.gold_sql import GOLD, NEWS_MINUTES, SOCIAL_MINUTES
-from tickmood.plans.silver_sql import SILVER
+from tickmood.plans.silver_sql import SILVER, instant, standard
 
 GOLD_SENTIMENT_IMPACT = f"WITH {GOLD} FROM gold"
 
 MESSAGES_TO_GOLD = f"WITH {LANDED}, {GOLD} FROM gold"
 
+FEEDS_TO_GOLD = f"WITH {FED_BRONZE}, {GOLD} FROM gold"
+
+_EARLY = "kafka_arrival_ts < TIMESTAMP '2025-03-13 00:49:00'"
+_LOADED = ", ".join(f"bronze_{feed} AS (FROM main.bronze_{feed} WHERE {_EARLY})" for feed in ("market", "news", "social"))
+GOLD_INCREMENTAL_REFRESH = f"""
+WITH stored AS (WITH {_LOADED}, {GOLD} FROM gold),
+finished AS (WITH {GOLD} FROM gold),
+touched AS (
+    SELECT date_trunc('minute', {instant("timestamp")}) AS window_start, {standard("unnest(tickers)")} AS ticker
+    FROM (
+        SELECT kafka_arrival_ts, timestamp, [ticker] AS tickers FROM bronze_market
+        UNION ALL SELECT kafka_arrival_ts, timestamp, related_tickers FROM bronze_news
+        UNION ALL SELECT kafka_arrival_ts, timestamp, related_tickers FROM bronze_social
+    )
+    WHERE NOT {_EARLY}
+),
+refreshed AS (FROM finished SEMI JOIN touched USING (window_start, ticker))
+SELECT *, 'kept' AS origin FROM stored ANTI JOIN touched USING (window_start, ticker)
+UNION ALL SELECT *, 'updated' FROM refreshed SEMI JOIN stored USING (window_start, ticker)
+UNION ALL SELECT *, 'inserted' FROM refreshed ANTI JOIN stored USING (window_start, ticker)"""
+
 STREAM_GOLD_TEXT_REFRESH = f"""
 WITH {SILVER}
 SELECT window_start, ticker, coalesce(tick_count, 0) AS tick_count, coalesce(article_count, 0) AS article_count,

@@ -9,6 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tickmood.functions.columns import floor_div
+
 Job = StreamingQuery | Iterable[StreamingQuery]
 
 _POLL_SECONDS = 0.2
@@ -21,12 +23,14 @@ class Pace:
 
     By default it works off what is there and ends. With ``follow`` it keeps going, and starts a batch
     every ``interval`` (such as "1 minute") or as soon as it can. ``files_per_batch`` limits how many
-    files of a stored table one batch takes.
+    files of a stored table one batch takes. A job that needs the order of arrival can't be cut by files,
+    as those lie by ticker; it takes whole bronze commits, in steps of ``arrivals_per_step`` arrival numbers.
     """
 
     follow: bool = False
     interval: str | None = None
     files_per_batch: int | None = None
+    arrivals_per_step: int | None = None
 
 
 @dataclass(frozen=True)
@@ -37,6 +41,14 @@ class Batch:
     number: int
     tag: str
 
+    def steps(self, arrivals: int | None) -> list[Batch]:
+        """The batch cut into consecutive ranges of so many ``arrival_id``, each with a tag of its own."""
+        if not arrivals:
+            return [self]
+        step = floor_div("arrival_id", arrivals)
+        numbers = sorted(number for (number,) in self.rows.select(step).distinct().collect())
+        return [Batch(self.rows.where(step == one), self.number, f"{self.tag}-{one}") for one in numbers] or [self]
+
 
 def start(writer: DataStreamWriter, progress_dir: str, pace: Pace) -> StreamingQuery:
     """Start a stream that resumes from ``progress_dir``."""

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickmood.concurrency import side_by_side
 from tickmood.functions.clock import MICROS_PER_HOUR, MICROS_PER_SECOND, epoch_micros
 from tickmood.functions.columns import present
 from tickmood.functions.market import is_positive, relative_change
@@ -17,7 +16,7 @@ from tickmood.plans.silver import tick_versions
 from tickmood.schemas import DOUBLE, INSTANT, LONG, MARKET, TEXT, layout
 from tickmood.sources.datasets import stream_table
 from tickmood.sources.lake import Lake
-from tickmood.sources.scratch import Scratch
+from tickmood.sources.scratch import Scratch, small_frame
 from tickmood.sources.tables import BatchTable, DatedTable
 from tickmood.streaming.following import Touched
 from tickmood.streaming.runner import Batch, Pace, each_batch, run, start
@@ -86,7 +85,7 @@ def tick_change_table(lake: Lake) -> BatchTable:
 
 
 def start_tick_changes(bronze: DataFrame, lake: Lake, pace: Pace = Pace()) -> StreamingQuery:
-    """Append every insert and real update of a tick to a log. Batches must come in order of arrival."""
+    """Append every insert and real update of a tick to a log. ``bronze`` must bring whole commits."""
     table = tick_change_table(lake)
 
     def append_changes(batch: Batch) -> None:
@@ -103,7 +102,11 @@ def start_tick_changes(bronze: DataFrame, lake: Lake, pace: Pace = Pace()) -> St
             changes = tick_changes(stack([logged, versions]), block_width)
             table.append(having_key(changes, logged, ["arrival_id"], how="left_anti"), batch.tag)
 
-    return start(each_batch(bronze, append_changes), lake.progress("tick_changes"), pace)
+    def in_steps(batch: Batch) -> None:
+        for step in batch.steps(pace.arrivals_per_step):
+            append_changes(step)
+
+    return start(each_batch(bronze, in_steps), lake.progress("tick_changes"), pace)
 
 
 def quote_board(lake: Lake) -> DatedTable:
@@ -163,7 +166,7 @@ def price_alert_table(lake: Lake) -> BatchTable:
 
 
 def start_price_alerts(bronze: DataFrame, lake: Lake, threshold: float = SHOCK, pace: Pace = Pace()) -> StreamingQuery:
-    """Append an alert for each jump between accepted ticks. Batches must come in order of arrival.
+    """Append an alert for each jump between accepted ticks. ``bronze`` must bring whole commits.
 
     Each ticker's last accepted tick opens the next batch. Even and odd batches store those ticks in
     separate folders, so a replayed batch still finds the ones that it started from.
@@ -174,17 +177,18 @@ def start_price_alerts(bronze: DataFrame, lake: Lake, threshold: float = SHOCK,
 
     def alert(batch: Batch) -> None:
         plausible = is_positive("price") & (F.col("timestamp") <= F.col("kafka_arrival_ts"))
-        ticks = tick_versions(batch.rows).where(plausible).select(PRICED_TICKS.names)
         if batch.number:
-            remembered = lake.spark.read.schema(PRICED_TICKS).parquet(memory(batch.number - 1))
-            ticks = ticks.unionByName(remembered.withColumn("arrival_id", F.lit(_BEFORE_ALL_ARRIVALS)))
+            last_ticks = lake.spark.read.schema(PRICED_TICKS).parquet(memory(batch.number - 1))
+        else:
+            last_ticks = small_frame(lake.spark, [], PRICED_TICKS)
         with Scratch(lake.spark) as scratch:
-            accepted = scratch.keep(accepted_ticks(ticks, scratch))
-            last_ticks = latest_per_key(accepted, ["ticker"], "timestamp")
-            side_by_side(lake.spark, [
-                lambda: price_alert_table(lake).append(price_jumps(accepted, threshold), batch.tag),
-                lambda: last_ticks.write.parquet(memory(batch.number), mode="overwrite"),
-            ])
+            for step in batch.steps(pace.arrivals_per_step):
+                ticks = tick_versions(step.rows).where(plausible).select(PRICED_TICKS.names)
+                ticks = ticks.unionByName(last_ticks.withColumn("arrival_id", F.lit(_BEFORE_ALL_ARRIVALS)))
+                accepted = scratch.keep(accepted_ticks(ticks, scratch))
+                price_alert_table(lake).append(price_jumps(accepted, threshold), step.tag)
+                last_ticks = latest_per_key(accepted, ["ticker"], "timestamp")
+            last_ticks.write.parquet(memory(batch.number), mode="overwrite")
 
     return start(each_batch(bronze, alert), lake.progress("price_alerts"), pace)
 

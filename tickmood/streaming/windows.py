@@ -1,6 +1,6 @@
 """Minute figures straight from the tick stream, under three policies for late ticks.
 
-``start_open_windows``      lets a late tick reopen its window, for ever or up to a watermark.
+``start_open_windows``      counts every tick in its window, however late.
 ``start_closed_windows``    emits each minute once, when event time has moved on, and drops what is late.
 ``start_deadline_windows``  judges each tick by its own arrival time, and diverts the late ones.
 """
@@ -9,15 +9,18 @@ from __future__ import annotations
 
 import json
 import logging
+from collections.abc import Iterator
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickmood.concurrency import side_by_side
 from tickmood.functions.clock import from_zoned, plus_minutes, to_zoned, window_start
 from tickmood.functions.market import vwap
+from tickmood.functions.statistics import weighted_mean
 from tickmood.operators.joins import stack
 from tickmood.operators.mutations import upsert
 from tickmood.plans.silver import tick_versions
@@ -33,6 +36,10 @@ from tickmood.streaming.runner import Batch, Pace, each_batch, run, start
 log = logging.getLogger(__name__)
 
 GRACE_MINUTES = 5
+HORIZON_MINUTES = 120
+
+# Spark's watermark starts at 1970. Event times run 2,000 years ahead, so that no tick lies before that.
+_HEAD_START_MINUTES = 5 * 146_097 * 1440
 
 OPEN_WINDOWS = layout(
     window_start=INSTANT, ticker=TEXT, tick_count=LONG,
@@ -49,42 +56,84 @@ ARRIVED_TICKS = layout(
 
 
 def open_window_table(lake: Lake) -> DatedTable:
-    return lake.result("open_windows", OPEN_WINDOWS)
+    return lake.result("open_windows", layout(OPEN_WINDOWS, price_count=LONG, traded_value=DOUBLE))
+
+
+def stray_tick_table(lake: Lake) -> KeyedTable:
+    """The ticks that came beyond the horizon of the open windows, each message once."""
+    return _tick_table(lake, "stray")
 
 
 def start_open_windows(
-    bronze: DataFrame, lake: Lake, minutes: int = 1, watermark: str | None = None, pace: Pace = Pace()
-) -> StreamingQuery:
-    """Aggregate every tick message in Spark's state store, and upsert the windows that a batch changes.
+    bronze: DataFrame, lake: Lake, minutes: int = 1, horizon_minutes: int | None = None, pace: Pace = Pace()
+) -> Iterator[StreamingQuery]:
+    """Aggregate every tick message once in Spark's state store, and upsert the windows that a batch changes.
+
+    This is the quickest view of the market, as it never reads a tick twice; in return a tick that is
+    resent as a new message counts again. Without a horizon the state keeps everything.
 
-    This is the quickest view of the market, as it never reads a tick twice; in return resent ticks
-    count again. Without a ``watermark`` (such as "2 hours") the state keeps every window.
+    With one, the state keeps only that many minutes, and ``bronze`` must bring whole commits. A tick that
+    arrives later than that, or before its own time, goes to a table instead. The watermark then never
+    passes a tick that is still to come, and ``read_open_windows`` puts both parts together.
     """
-    ticks = tick_versions(bronze).withColumn("event_time", to_zoned("timestamp"))
-    if watermark:
-        ticks = ticks.withWatermark("event_time", watermark)
-    windows = ticks.groupBy(F.window("event_time", f"{minutes} minutes"), "ticker").agg(
+    ticks = tick_versions(bronze).select(ARRIVED_TICKS.names)
+    timed = ticks.withColumn("event_time", _event_time())
+    if horizon_minutes:
+        time, arrival = F.col("timestamp"), F.col("kafka_arrival_ts")
+        within = (time <= arrival) & (time > plus_minutes(arrival, -horizon_minutes))
+        timed = timed.where(within).withWatermark("event_time", f"{horizon_minutes + 1} minutes")
+        sink = each_batch(ticks.where(~within), lambda batch: stray_tick_table(lake).upsert(batch.rows.distinct(), batch.tag))
+        yield start(sink, lake.progress("stray_ticks"), pace)
+    window = F.window("event_time", f"{minutes} minutes", startTime=f"{_HEAD_START_MINUTES % minutes} minutes")
+    windows = timed.dropDuplicates(["arrival_id", "event_time"]).groupBy(window, "ticker").agg(*_window_figures())
+
+    def store(batch: Batch) -> None:
+        upsert(open_window_table(lake), batch.rows, MINUTE_KEY)
+
+    yield start(each_batch(_flat(windows), store).outputMode("update"), lake.progress("open_windows"), pace)
+
+
+def read_open_windows(lake: Lake, minutes: int = 1) -> DataFrame:
+    """The figures of all tick messages: those from the state store, merged with those of the stray ticks."""
+    strays = stray_tick_table(lake).read().groupBy(window_start("timestamp", minutes).alias("window_start"), "ticker")
+    parts = open_window_table(lake).read().unionByName(strays.agg(*_window_figures()))
+    count, mean = F.col("price_count"), weighted_mean("avg_price", "price_count")
+    between = F.try_divide(F.min(count) * F.max(count) * (F.max("avg_price") - F.min("avg_price")) ** 2, F.sum(count))
+    variance = F.try_divide(F.sum((count - 1) * F.col("volatility") ** 2) + between, F.sum(count) - 1)
+    return parts.groupBy(*MINUTE_KEY).agg(
+        F.sum("tick_count").alias("tick_count"),
+        mean.alias("avg_price"),
+        vwap(F.sum("traded_value"), F.sum("sum_volume"), mean).alias("vwap"),
+        F.sum("sum_volume").alias("sum_volume"),
+        F.coalesce(F.sqrt(variance), F.lit(0.0)).alias("volatility"),
+    )
+
+
+def _window_figures() -> list[Column]:
+    traded_value = F.sum(F.col("price") * F.col("volume"))
+    return [
         F.count("*").alias("tick_count"),
         F.avg("price").alias("avg_price"),
-        vwap(F.sum(F.col("price") * F.col("volume")), F.sum("volume"), F.avg("price")).alias("vwap"),
+        vwap(traded_value, F.sum("volume"), F.avg("price")).alias("vwap"),
         F.sum("volume").alias("sum_volume"),
         F.coalesce(F.stddev_samp("price"), F.lit(0.0)).alias("volatility"),
-    )
+        F.count("price").alias("price_count"),
+        traded_value.alias("traded_value"),
+    ]
 
-    def store(batch: Batch) -> None:
-        upsert(open_window_table(lake), batch.rows, MINUTE_KEY)
 
-    return start(each_batch(_flat(windows), store).outputMode("update"), lake.progress("open_windows"), pace)
+def _event_time() -> Column:
+    return to_zoned(plus_minutes("timestamp", _HEAD_START_MINUTES))
 
 
 def start_closed_windows(bronze: DataFrame, lake: Lake, pace: Pace = Pace()) -> StreamingQuery:
     """Append each minute once the newest tick is ``GRACE_MINUTES`` past its end, and forget it.
 
     Ticks stamped later than their arrival are left out, as one of them would close every open minute.
-    Spark's watermark starts at 1970, so earlier ticks are always late.
+    ``bronze`` must bring whole commits, or a batch of one ticker would close the minutes of the others.
     """
     ticks = tick_versions(bronze).where(F.col("timestamp") <= F.col("kafka_arrival_ts"))
-    timed = ticks.withColumn("event_time", to_zoned("timestamp"))
+    timed = ticks.withColumn("event_time", _event_time())
     timed = timed.withWatermark("event_time", f"{GRACE_MINUTES} minutes")
     windows = timed.groupBy(F.window("event_time", "1 minute"), "ticker").agg(
         F.count("*").alias("tick_count"), F.max("price").alias("high_price"), F.min("price").alias("low_price")
@@ -106,7 +155,8 @@ def record_lateness(lake: Lake, query: StreamingQuery) -> None:
     for progress in query.recentProgress:
         note = Location(lake.spark, f"{_closed_path(lake)}_lateness/{progress.batchId:09d}.json")
         if "addBatch" in progress.durationMs and not note.exists():
-            state, watermark = progress.stateOperators[0], progress.eventTime["watermark"]
+            state, ahead = progress.stateOperators[0], np.datetime64(progress.eventTime["watermark"].strip("+Z"))
+            watermark = f"{ahead - np.timedelta64(_HEAD_START_MINUTES, 'm')}Z"
             figures = progress.batchId, watermark, state.numRowsDroppedByWatermark, state.numRowsTotal
             note.write_text(json.dumps(dict(zip(LATENESS_REPORT.names, figures))))
             log.info("batch %d, watermark %s: %d dropped as late, %d windows open", *figures)
@@ -122,13 +172,17 @@ def _closed_path(lake: Lake) -> str:
 
 def _flat(windows: DataFrame) -> DataFrame:
     """Replace the window by its start. Done before the aggregate, this would lose the watermark."""
-    return windows.select(from_zoned("window.start").alias("window_start"), *windows.columns[1:])
+    start_time = plus_minutes(from_zoned("window.start"), -_HEAD_START_MINUTES)
+    return windows.select(start_time.alias("window_start"), *windows.columns[1:])
 
 
 def arrived_tick_table(lake: Lake, late: bool) -> KeyedTable:
     """The on-time or the late ticks, each message once."""
-    path = f"{lake.silver_dir}/{'late' if late else 'on_time'}_ticks"
-    key = (*MARKET.silver_key, "arrival_id")
+    return _tick_table(lake, "late" if late else "on_time")
+
+
+def _tick_table(lake: Lake, kind: str) -> KeyedTable:
+    path, key = f"{lake.silver_dir}/{kind}_ticks", (*MARKET.silver_key, "arrival_id")
     return KeyedTable(lake.spark, path, ARRIVED_TICKS, "timestamp", by_minute=True, key=key)
 
 
@@ -161,10 +215,10 @@ def start_deadline_windows(bronze: DataFrame, lake: Lake, pace: Pace = Pace()) -
 
 
 def stream_market_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running minute figures of all tick messages, which a late tick reopens however old they are."""
+    """Running minute figures of all tick messages, however late they come, with two hours of them in the state store."""
     lake = Lake.scratch(spark)
-    run(start_open_windows(stream_table(spark, data_dir, MARKET.bronze_name), lake))
-    return open_window_table(lake).read()
+    run(start_open_windows(stream_table(spark, data_dir, MARKET.bronze_name), lake, horizon_minutes=HORIZON_MINUTES))
+    return read_open_windows(lake)
 
 
 def stream_watermark_windows(spark: SparkSession, data_dir: str) -> DataFrame:

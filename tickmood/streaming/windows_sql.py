@@ -7,7 +7,7 @@ WITH {TICKS}
 SELECT event_window AS window_start, ticker, count(*) AS tick_count, avg(price) AS avg_price,
        CASE WHEN sum(volume) > 0 THEN sum(price * volume) / sum(volume) ELSE avg(price) END AS vwap,
        sum(volume)::BIGINT AS sum_volume, coalesce(stddev_samp(price), 0) AS volatility
-FROM tick_versions WHERE ticker IS NOT NULL GROUP BY ALL"""
+FROM (SELECT DISTINCT * FROM tick_versions) WHERE ticker IS NOT NULL GROUP BY ALL"""
 
 # This holds where all ticks come in one batch, so that none is dropped as late.
 STREAM_WATERMARK_WINDOWS = f"""
