@@ -51,7 +51,9 @@ def test_the_index_finds_every_occurrence(alphabet):
     phrases = np.vstack([chance.integers(0, alphabet + 2, (40, 6)), symbols.reshape(-1, 6)[:20]])
     lengths = chance.integers(1, 7, 60)
     wanted = [phrase[:length] for phrase, length in zip(phrases.tolist(), lengths)]
-    expected = [(row, at) for row, one in enumerate(wanted) for at in range(600) if ended[:-1][at : at + len(one)] == one]
+    expected = [
+        (row, at) for row, one in enumerate(wanted) for at in range(600) if ended[:-1][at : at + len(one)] == one
+    ]
     assert sorted(zip(*FMIndex(symbols).occurrences(phrases, lengths))) == expected
 
 
@@ -69,7 +71,9 @@ def test_the_report_equals_brute_force(spark, tmp_path):
 
 def test_small_shards_and_several_blocks_of_items_give_the_same_hits(spark):
     words = prose(3, 120).split()
-    items = frame(spark, items_of(*((at, " ".join(words[at : at + 12])) for at in (0, 8, 20, 50, 61))), TABLES["benchmark"])
+    items = frame(
+        spark, items_of(*((at, " ".join(words[at : at + 12])) for at in (0, 8, 20, 50, 61))), TABLES["benchmark"]
+    )
     docs = documents(spark, [" ".join(words[at:]) for at in range(0, 120, 9)])
     whole, cut = (
         decontamination.with_contamination(docs, items, "seen", **options).select("doc_id", "seen")
@@ -81,7 +85,9 @@ def test_small_shards_and_several_blocks_of_items_give_the_same_hits(spark):
 
 def test_removal_cuts_merged_spans_and_leaves_the_rest_alone(spark):
     items = frame(spark, items_of((1, "red green"), (2, "green blue")), TABLES["benchmark"])
-    texts = [(1, "Né: Red, GREEN blue! End"), (2, "red green."), (3, "red or green"), (3, "red or green"), (None, None), (4, "")]
+    texts = [(
+        1, "Né: Red, GREEN blue! End"
+    ), (2, "red green."), (3, "red or green"), (3, "red or green"), (None, None), (4, "")]
     docs = documents(spark, texts)
     cleaned = decontamination.remove_contamination(docs, items)
     assert cleaned.columns == docs.columns

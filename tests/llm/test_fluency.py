@@ -59,7 +59,9 @@ def test_the_gradient_matches_finite_differences(model):
     def loss(weights: np.ndarray) -> float:
         return -Network(SMALL, weights, model.class_prior).log_probabilities(*batch).sum() / batch[2].sum()
 
-    slopes = [(loss(model.weights + step) - loss(model.weights - step)) / 2e-3 for step in np.eye(len(model.weights)) * 1e-3]
+    slopes = [
+        (loss(model.weights + step) - loss(model.weights - step)) / 2e-3 for step in np.eye(len(model.weights)) * 1e-3
+    ]
     assert model.network().gradient(*batch) == pytest.approx(slopes, abs=5e-3)
 
 
@@ -105,7 +107,9 @@ def test_the_model_learns_what_only_attention_can_see(spark):
         firsts = chance.choices(colours, k=60)
         return " ".join(f"{one} and then {one if faithful else chance.choice(colours)}" for one in firsts)
 
-    training, tested = [echoing() for _ in range(900)], [(1, echoing()), (2, echoing(False)), (None, None), (3, "new"), (3, "new")]
+    training, tested = [echoing() for _ in range(900)], [
+        (1, echoing()), (2, echoing(False)), (None, None), (3, "new"), (3, "new")
+    ]
     docs = documents(spark, training)
     unigrams, vocabulary = Unigrams.of(word_counts(docs), shipped_bytes=40), Vocabulary.read()
     model = fluency.fit_fluency(fluency.encode(docs, unigrams, vocabulary), vocabulary, part_tokens=40_000)

@@ -17,7 +17,9 @@ SYLLABLES = {"north": "sk jø rn vik hol", "south": "ña ci ón lle ro"}
 
 def segmentations(text: bytes) -> list[list[int]]:
     starts = [number for number, piece in enumerate(PIECES) if text.startswith(piece)]
-    return [[number, *rest] for number in starts for rest in segmentations(text[len(PIECES[number]) :])] if text else [[]]
+    return [
+        [number, *rest] for number in starts for rest in segmentations(text[len(PIECES[number]) :])
+    ] if text else [[]]
 
 
 def test_the_lattice_sums_over_all_segmentations():
@@ -72,6 +74,8 @@ def test_only_rejected_rows_go(spark, model):
 
 
 def test_a_tie_goes_to_the_first_language_and_is_rejected(spark):
-    twins = language.fit_languages(frame(spark, [{"lang": name, "text": "same words"} for name in "ba"], DOCUMENTS), iterations=1)
+    twins = language.fit_languages(
+        frame(spark, [{"lang": name, "text": "same words"} for name in "ba"], DOCUMENTS), iterations=1
+    )
     assert twins.predict([b"words"]).to_pylist() == [{"lang": "a", "score": 0.5, "has_letters": True}]
     assert language.keep_identified(documents(spark, ["words"]), twins).isEmpty()

@@ -30,7 +30,9 @@ def recall(found: list[tuple], truth: list[tuple]) -> float:
 
 def search(spark, vectors, **options) -> list[tuple]:
     rows = with_clashes(frame(spark, ({"vec_id": i, "embedding": v} for i, v in vectors), TABLES["embeddings"]))
-    return rows_of(neighbours.nearest_neighbours(neighbours.build_index(rows), rows.where("vec_id % 20 = 0"), **options))
+    return rows_of(
+        neighbours.nearest_neighbours(neighbours.build_index(rows), rows.where("vec_id % 20 = 0"), **options)
+    )
 
 
 def test_recall_on_the_dataset(spark):

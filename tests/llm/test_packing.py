@@ -23,7 +23,9 @@ def encoder() -> Encoder:
 
 @pytest.fixture(scope="module")
 def plain_ids(encoder):
-    plain = tiktoken.Encoding("plain", pat_str=SPLIT_PATTERN, mergeable_ranks=Vocabulary.read().ids(), special_tokens={})
+    plain = tiktoken.Encoding(
+        "plain", pat_str=SPLIT_PATTERN, mergeable_ranks=Vocabulary.read().ids(), special_tokens={}
+    )
     return lambda text: [*plain.encode_ordinary(text or ""), encoder.end]
 
 
@@ -31,7 +33,9 @@ def plain_ids(encoder):
 @given(st.lists(st.text(" \n\t a's1<|>é.", max_size=14), min_size=1, max_size=4))
 def test_encoding_each_distinct_unit_once_gives_the_tokenizers_ids(encoder, plain_ids, texts):
     tokens = encoder.encode_texts([text.encode() for text in texts])
-    assert [part.tolist() for part in np.split(tokens.ids, np.cumsum(tokens.counts)[:-1])] == list(map(plain_ids, texts))
+    assert [
+        part.tolist() for part in np.split(tokens.ids, np.cumsum(tokens.counts)[:-1])
+    ] == list(map(plain_ids, texts))
 
 
 @pytest.mark.parametrize("seed", range(12))

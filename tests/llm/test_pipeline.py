@@ -7,7 +7,18 @@ import pytest
 import corpus_pipeline
 from tests.llm.samples import document_rows, documents, prose, write_corpus
 from tests.support import assert_same_rows, rows_of
-from tickmood.llm import credentials, decontamination, fluency, language, neighbours, packing, repeats, sharding, simhash, toxicity
+from tickmood.llm import (
+    credentials,
+    decontamination,
+    fluency,
+    language,
+    neighbours,
+    packing,
+    repeats,
+    sharding,
+    simhash,
+    toxicity,
+)
 from tickmood.sources.scratch import materialize
 
 QUERIES = [
@@ -45,6 +56,8 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     for result, kept in zip(results[1:], [(1, 1, 2, None, 6, 7, 8), (1, 6, 7, 8), (1, 7, 8)]):
         assert_same_rows(result.select("doc_id"), zip(kept))
     final = {1: long, 7: f"{before} \n {after}", 8: f"{after} token=[REDACTED]"}
-    assert_same_rows(results[4].select("doc_id", "text", "n_chars"), [(i, text, len(text)) for i, text in final.items()])
+    assert_same_rows(
+        results[4].select("doc_id", "text", "n_chars"), [(i, text, len(text)) for i, text in final.items()]
+    )
     sequences = dict(rows_of(results[5].groupBy("doc_id").count()))
     assert sequences.keys() == final.keys() and sequences[1] > 1

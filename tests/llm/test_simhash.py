@@ -68,14 +68,18 @@ def test_components_equal_brute_force(spark, tmp_path):
 
 def test_slicing_large_buckets_loses_no_link(spark):
     prints = dict(enumerate(np.array(drifting(300, 9), np.uint64).view(np.int64).tolist()))
-    rows = frame(spark, ({"doc_id": k, "fingerprint": v} for k, v in prints.items()), layout(doc_id=LONG, fingerprint=LONG))
+    rows = frame(
+        spark, ({"doc_id": k, "fingerprint": v} for k, v in prints.items()), layout(doc_id=LONG, fingerprint=LONG)
+    )
     linked = simhash.link_fingerprints(rows, slice_size=5)
     assert dict(rows_of(linked.drop("fingerprint"))) == plain_components(prints, 4)
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text = prose(2, 2000)
-    docs = documents(spark, [(7, text), (3, text + " more"), (3, text + " more"), (None, text), (5, None), (6, ""), (8, "x")])
+    docs = documents(
+        spark, [(7, text), (3, text + " more"), (3, text + " more"), (None, text), (5, None), (6, ""), (8, "x")]
+    )
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert_same_rows(kept.select("doc_id", "fingerprint"), [(3, "mine"), (5, "mine"), (8, "mine")])

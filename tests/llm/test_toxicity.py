@@ -23,7 +23,9 @@ def test_gradients_match_finite_differences():
 
     def loss(values: np.ndarray) -> float:
         edges = np.array([-np.inf, *values[5:], np.inf])
-        return -importance[levels] @ np.log(sigmoid(edges[levels + 1] - values[:5]) - sigmoid(edges[levels] - values[:5]))
+        return -importance[levels] @ np.log(
+            sigmoid(edges[levels + 1] - values[:5]) - sigmoid(edges[levels] - values[:5])
+        )
 
     slopes = [(loss(point + step) - loss(point - step)) / 2e-6 for step in np.eye(8) * 1e-6]
     assert np.concatenate(gradients(point[:5], point[5:], levels, importance)) == pytest.approx(slopes, abs=1e-6)

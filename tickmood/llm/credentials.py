@@ -34,13 +34,14 @@ class Rule(NamedTuple):
 
 
 # The forms of secrets: three that are always reported, then published token formats and long random-looking strings.
+_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 8, True),
+    Rule("assign", _ASSIGNMENT, group=2, least_length=8, certain=True),
     Rule("access", r"AKIA[A-Z0-9]{12,}", certain=True),
     Rule("hex", r"[0-9a-f]{32,}", certain=True),
     Rule("vendor", r"(?<![\w-])(?:gh[opsur]_|github_pat_|glpat-|xox[abprs]-|[rs]k_live_|sk-|AIza)[\w-]{20,}"),
     Rule("jwt", r"eyJ(?<![\w-]eyJ)[\w-]{10,}+\.[\w-]{10,}+\.[\w-]{10,}"),
-    Rule("url", r"://[^\s/:@]{1,64}:([^\s/@]{8,128})(?=@)", 1),
+    Rule("url", r"://[^\s/:@]{1,64}:([^\s/@]{8,128})(?=@)", group=1),
     Rule("opaque", r"(?<![\w+/.-])(?=[A-Za-z0-9]{32,128}(?![\w+/-]))[A-Za-z]*+[0-9][A-Za-z0-9]*"),
 )
 CERTAIN_KINDS = tuple(rule.kind for rule in RULES if rule.certain)
@@ -98,6 +99,7 @@ def _candidates(docs: DataFrame, repository: ColumnOrName, owner: ColumnOrName)
 
     def matches_of(number: int, rule: Rule) -> Column:
         def described(match: Column, gap: Column, place: Column) -> Column:
+            # The "@" is what the rule for URLs looks ahead to.
             secret = F.regexp_extract(F.concat(match, F.lit("@")), rule.pattern, rule.group) if rule.group else match
             return F.struct(
                 F.lit(number).alias("rule"),

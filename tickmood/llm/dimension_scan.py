@@ -58,8 +58,8 @@ class Best:
         self.offer(query, ids[candidate], scores[query, candidate])
 
     def columns(self) -> dict[str, np.ndarray]:
-        query, rank = np.nonzero(self._scores > -np.inf)
-        return {"query_id": self._query_ids[query], "vec_id": self._ids[query, rank], "score": self._scores[query, rank]}
+        filled = np.nonzero(self._scores > -np.inf)
+        return {"query_id": self._query_ids[filled[0]], "vec_id": self._ids[filled], "score": self._scores[filled]}
 
 
 class DimensionScan:

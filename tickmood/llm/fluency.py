@@ -64,7 +64,7 @@ class FluencyModel:
         classes = np.searchsorted(ends[1:-1], ranks, "right").astype(np.int16)
         prior = np.bincount(classes, probabilities, shape.classes)
         own = shape.inputs - max(1, shape.inputs // 4)
-        inputs = np.where(ranks < own, ranks, own + ranks % (shape.inputs - own)).astype(np.min_scalar_type(shape.inputs))
+        inputs = np.where(ranks < own, ranks, own + ranks % (shape.inputs - own)).astype(_id_type(shape.inputs))
         return cls(shape, shape.initial_weights(), prior, inputs, classes, np.log(probabilities / prior[classes]))
 
     def network(self) -> Network:
@@ -103,7 +103,8 @@ def encode(docs: DataFrame, unigrams: Unigrams, vocabulary: Vocabulary) -> DataF
         return struct_of(subwords=subwords, n_subwords=tokens.counts, **frequent.tally(words, places))
 
     fields = f"struct<subwords: binary, n_subwords: long, {TALLY_FIELDS}>"
-    encoded = docs.select("doc_id", per_block("text", lambda: partial(of_block, Encoder(vocabulary)), fields).alias("found"))
+    found = per_block("text", lambda: partial(of_block, Encoder(vocabulary)), fields)
+    encoded = docs.select("doc_id", found.alias("found"))
     # Once stored, the rows keep their numbers whatever is retried.
     return materialize(encoded.select("doc_id", F.monotonically_increasing_id().alias("row"), "found.*"))
 
@@ -128,7 +129,9 @@ def fit_fluency(
     mean = F.sum(F.col("weight") * F.col("tokens")) / F.sum("tokens")
     for number, rate in enumerate(rates):
         dealt = texts.where(F.col("part") % len(rates) == number).repartition(parts, "part").groupBy("part")
-        trained = dealt.applyInArrow(lambda part: _train_part(part, model, rate), "cell long, weight double, tokens long")
+        trained = dealt.applyInArrow(
+            lambda part: _train_part(part, model, rate), "cell long, weight double, tokens long"
+        )
         with shuffles_freed(encoded.sparkSession):
             averaged = trained.groupBy("cell").agg(mean.alias("weight")).toArrow().sort_by("cell")
         if averaged.num_rows:
@@ -166,8 +169,8 @@ def _train_part(part: pa.Table, model: FluencyModel, rate: float) -> pa.Table:
         order = chance.permutation(len(text))
         network.train(zip(*(np.array_split(rows.take(order, axis=0), steps) for rows in windows)), rate)
         token_count += len(tokens.ids)
-    cells = np.arange(len(network.weights))
-    return pa.table({"cell": cells, "weight": network.weights.astype(float), "tokens": np.full_like(cells, token_count)})
+    cells, weights = np.arange(len(network.weights)), network.weights.astype(float)
+    return pa.table({"cell": cells, "weight": weights, "tokens": np.full_like(cells, token_count)})
 
 
 def score_texts(encoded: DataFrame, model: FluencyModel, unigrams: Unigrams) -> DataFrame:

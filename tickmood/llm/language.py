@@ -112,7 +112,9 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"language": np.full(len(counts), language), "word": spellings, "count": counts})
 
 
-def _expect(trie: PieceTrie, log_probabilities: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _expect(
+    trie: PieceTrie, log_probabilities: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(log_probabilities.shape)
     for language, rows in _by_language(batches):
         scores, weights = log_probabilities[:, language].copy(), rows["count"].to_numpy()

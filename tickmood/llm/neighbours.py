@@ -171,7 +171,12 @@ def _probing_order(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
 
 
 def _route(
-    centroids: np.ndarray, sizes: np.ndarray, probes: int, count: int, shard_rows: int, batches: Iterator[pa.RecordBatch]
+    centroids: np.ndarray,
+    sizes: np.ndarray,
+    probes: int,
+    count: int,
+    shard_rows: int,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """Each query once per shard that it probes, with that shard's probed lists."""
     offsets = offsets_of(sizes)

@@ -9,7 +9,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickmood.functions.columns import floor_div
 from tickmood.llm.arrays import offsets_of
 from tickmood.llm.corpus import read_corpus
 from tickmood.llm.subwords import Encoder, Tokens, Vocabulary
@@ -117,7 +116,8 @@ def padded_batches(docs: DataFrame, plan: DataFrame, vocabulary_path: str | None
 
     encoded = docs.select("doc_id", "text").join(places, "doc_id").dropDuplicates(["doc_id"]).withColumn("ids", ids)
     rows = encoded.select(F.inline(F.transform("places", row)))
-    batches = rows.groupBy("batch_id").agg(F.sort_array(F.collect_list(F.struct("slot", "doc_id", "ids"))).alias("rows"))
+    by_slot = F.sort_array(F.collect_list(F.struct("slot", "doc_id", "ids")))
+    batches = rows.groupBy("batch_id").agg(by_slot.alias("rows"))
     return batches.select("batch_id", F.col("rows.doc_id").alias("doc_ids"), F.col("rows.ids").alias("input_ids"))
 
 

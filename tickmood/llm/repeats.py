@@ -87,7 +87,8 @@ def _draw(windows: Windows, one_in: int, batches: Iterator[pa.RecordBatch]) -> I
     keys = []
     for records in _records(windows, batches):
         chance = np.random.default_rng(records.places[:1].view(np.uint8))
-        keys += windows.sort_keys(records.take(np.flatnonzero(chance.random(len(records.places)) * one_in < 1))).tolist()
+        drawn = np.flatnonzero(chance.random(len(records.places)) * one_in < 1)
+        keys += windows.sort_keys(records.take(drawn)).tolist()
     yield pa.record_batch({"key": pa.array(keys, pa.binary())})
 
 

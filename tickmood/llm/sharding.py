@@ -115,7 +115,8 @@ def hilbert_shards(
     ordered, size = numbered(rows.withColumn(index, hilbert_index(cells, bits)), [index, *tie_break], place)
     shard = floor_div((F.col(place) - 1) * shards, max(1, size))
     slot = F.col(place) - 1 - floor_div(shard * size + shards - 1, shards)
-    return ordered.withColumns({"curve_index": F.col(index), "shard": shard.cast("int"), "slot": slot}).drop(index, place)
+    added = {"curve_index": F.col(index), "shard": shard.cast("int"), "slot": slot}
+    return ordered.withColumns(added).drop(index, place)
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
@@ -129,14 +130,14 @@ def write_shards(sharded: DataFrame, path: str) -> None:
 def shard_ranges(sharded: DataFrame, dimensions: Mapping[str, ColumnOrName]) -> DataFrame:
     """Per shard, ``n_rows`` and each dimension's ``min_`` and ``max_``: what a reader needs to skip shards."""
     extremes = (("min", F.min), ("max", F.max))
-    bounds = [extreme(value).alias(f"{side}_{name}") for name, value in dimensions.items() for side, extreme in extremes]
+    bounds = [of(value).alias(f"{side}_{name}") for name, value in dimensions.items() for side, of in extremes]
     return sharded.groupBy("shard").agg(F.count("*").alias("n_rows"), *bounds)
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot on the curve through language, source and size."""
-    size, checksum = F.length(utf8("text")).cast("long") + 1, F.crc32(utf8("text"))
-    docs = read_corpus(spark, data_dir).select("doc_id", "lang", "source", size.alias("size"), checksum.alias("text_crc32"))
+    measures = (F.length(utf8("text")).cast("long") + 1).alias("size"), F.crc32(utf8("text")).alias("text_crc32")
+    docs = read_corpus(spark, data_dir).select("doc_id", "lang", "source", *measures)
     return hilbert_shards(materialize(docs), ["lang", "source", "size"], ["text_crc32", "doc_id"]).select(
         "doc_id",
         "size",

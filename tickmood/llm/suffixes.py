@@ -17,7 +17,7 @@ import numpy as np
 import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
 
-from tickmood.llm.arrays import ranges, runs_from, runs_of
+from tickmood.llm.arrays import runs_from, runs_of
 from tickmood.llm.multikey import as_keys, multikey_quicksort
 from tickmood.llm.texts import text_starts
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -67,10 +68,11 @@ def _hashes(words: Words) -> list[np.ndarray]:
     """For each kind of feature, the hash that each distinct word has of it."""
 
     def hashed(strings: pa.Array, seed: int) -> np.ndarray:
-        return np.fromiter(map(partial(xxhash.xxh64_intdigest, seed=seed), strings.to_pylist()), np.uint64).view(np.int64)
+        return np.fromiter(map(xxhash.xxh64_intdigest, strings.to_pylist(), repeat(seed)), np.uint64).view(np.int64)
 
     stems = {size: pc.binary_slice(words.distinct, 0, size).dictionary_encode() for size in STEM_BYTES}
-    return [hashed(words.distinct, 0), *(hashed(own.dictionary, size)[own.indices.to_numpy()] for size, own in stems.items())]
+    of_stems = [hashed(own.dictionary, size)[own.indices.to_numpy()] for size, own in stems.items()]
+    return [hashed(words.distinct, 0), *of_stems]
 
 
 def _feature_rows(words: Words, features: np.ndarray, hashes: list[np.ndarray] | None = None) -> SparseRows:
@@ -81,7 +83,8 @@ def _feature_rows(words: Words, features: np.ndarray, hashes: list[np.ndarray] |
         cells.append(owners(np.diff(np.searchsorted(uses, offsets))) << 32 | of_word.take(words.codes.take(uses)))
     cells, counts = np.unique(np.concatenate(cells), return_counts=True)
     row, column = np.divmod(cells, 1 << 32)
-    return SparseRows(row, column, np.minimum(1, counts * PAGE_WORDS / words.counts[row]), (len(words.counts), len(known)))
+    rates = np.minimum(1, counts * PAGE_WORDS / words.counts[row])
+    return SparseRows(row, column, rates, (len(words.counts), len(known)))
 
 
 def fit_severity(docs: DataFrame, grades: DataFrame, docs_per_grade: int = DOCS_PER_GRADE) -> SeverityModel:
@@ -108,7 +111,8 @@ def fit_severity(docs: DataFrame, grades: DataFrame, docs_per_grade: int = DOCS_
         return SeverityModel(features[:0], np.zeros(0), np.zeros(0), seen if len(seen) else np.zeros(1, int))
     cells = table["cells"].combine_chunks()
     column, value = (part.to_numpy() for part in cells.flatten().flatten())
-    rows = SparseRows(owners(cells.value_lengths().to_numpy()), column.astype(np.int64), value, (len(cells), len(features)))
+    row = owners(cells.value_lengths().to_numpy())
+    rows = SparseRows(row, column.astype(np.int64), value, (len(cells), len(features)))
     totals = np.array([sizes[grade] for grade in seen])
     weights, thresholds = fit_ordinal(rows, levels, totals / totals.sum() * len(levels) / counts, PENALTY)
     return SeverityModel(features[weights > 0], weights[weights > 0], thresholds, seen)

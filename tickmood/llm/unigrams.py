@@ -85,7 +85,8 @@ class Unigrams:
     def of(cls, counts: DataFrame, shipped_bytes: int = SHIPPED_BYTES) -> Unigrams:
         """From ``word_counts``. N tokens have fewer than sqrt(2N) different counts, which one task can order."""
         ends = F.when(F.col("word") == F.lit(END), F.col("count"))
-        total, kinds, end_count = (value or 0 for value in counts.agg(F.sum("count"), F.count("*"), F.sum(ends)).first())
+        sums = counts.agg(F.sum("count"), F.count("*"), F.sum(ends)).first()
+        total, kinds, end_count = (value or 0 for value in sums)
         short = F.length("word") <= _LONGEST_SHIPPED_WORD
         sizes = counts.where(short).groupBy("count").agg(F.sum(F.length("word") + _ENTRY_BYTES).alias("size"))
         sizes = sizes.withColumn("size", F.sum("size").over(Window.orderBy(F.desc("count"))))
