@@ -38,6 +38,8 @@ def test_from_vendor_data_to_the_dashboard(spark, odd_dir, lake, tmp_path):
         ("view", "buzz-windows", *in_lake),
         ("recompute", *in_lake, "--start", "2025-03-10T23:55", "--end", "2025-03-10T19:05-05:00"),
         ("upkeep", *in_lake, "--now", "2025-03-11T12:00"),
+        ("rescore", *in_lake, "--lexicon", table_path(odd_dir, "sentiment_lexicon")),
+        ("publish", *in_lake),
         ("dashboard", *in_lake, "--output", tmp_path / "dashboard"),
         ("replay", *in_lake, "--messages", tmp_path / "replayed"),
     ]
@@ -45,6 +47,7 @@ def test_from_vendor_data_to_the_dashboard(spark, odd_dir, lake, tmp_path):
 
     traded = [("AAA",), ("BBB",), ("EEE",), ("ZYVQ",)]
     assert sorted(rows_of(quote_board(lake).read().select("ticker"))) == traded
+    assert_same_rows(spark.table("sentiment_impact"), lake.gold().read())
     assert not buzz_window_table(lake).read().isEmpty()
     assert not lake.gold().read().where("social_sentiment <> 0").isEmpty()
     assert_same_rows(spark.read.parquet(str(tmp_path / "dashboard/overview")), overview(snapshot(lake.gold().read())))

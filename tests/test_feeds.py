@@ -8,12 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, rows_of, run_sql, stopping
+from tickmood.cli import main
 from tickmood.functions.clock import instant, parse_instant
 from tickmood.plans import feeds, feeds_sql
 from tickmood.plans.bronze import bronze_rows
 from tickmood.schemas import FEEDS, MARKET, NEWS, SOCIAL
 from tickmood.sources.broker import FileBroker
-from tickmood.sources.datasets import read_table
+from tickmood.sources.datasets import read_table, table_path
 from tickmood.sources.exports import CSV_DIALECT
 
 
@@ -59,6 +60,7 @@ def test_post_messages_land_as_they_were_tagged(spark, odd_dir, assets):
     landed = bronze_rows(messages, SOCIAL).withColumn("timestamp", parse_instant("timestamp"))
     assert_same_rows(landed.select(fields), tagged.select(fields))
     assert_keyed_by(messages, "original_id")
+    assert_same_rows(messages.select("timestamp").distinct(), tagged.agg(F.max("timestamp")))
 
 
 def test_the_archive_may_come_as_csv(spark, odd_dir, tmp_path):
@@ -68,6 +70,25 @@ def test_the_archive_may_come_as_csv(spark, odd_dir, tmp_path):
     assert_same_rows(feeds.post_archive_feed(spark, odd_dir, str(tmp_path / "export")), from_table)
 
 
+def test_an_undated_export_is_replayed_alike_however_it_is_split(spark, odd_dir, tmp_path):
+    header, start = "upvote_ratio,flair,id,author,title,selftext,score,num_comments\n", at(0, -2)
+    records = ['0.5,x,b,,Zyvarq,"two\nlines",1,2\n', "1,x,c,ann,no asset,,1,2\n", *[",x,a,ann,,buy aaa,,\n"] * 2]
+    for name, files in {"whole": [records], "split": [records[:1], records[1:3], records[3:]]}.items():
+        (tmp_path / name).mkdir()
+        for number, lines in enumerate(files):
+            (tmp_path / name / f"{number}.csv").write_text("".join([header, *lines]))
+        broker = FileBroker(spark, str(tmp_path / f"{name}-messages"))
+        sending = "--assets", table_path(odd_dir, "assets"), "--messages", broker.path, "--start", start.isoformat()
+        main(["send-posts", "--csv", "--input", str(tmp_path / name), *sending])
+        landed = bronze_rows(broker.table().read(), SOCIAL).select("arrival_id", "timestamp", "author", "body")
+        assert_same_rows(landed, [
+            (1, "2025-03-10T23:59:58+00:00", None, "two\nlines"),
+            (2, "2025-03-11T00:00:00+00:00", "ann", "buy aaa"),
+            (3, "2025-03-11T00:00:02+00:00", "ann", "buy aaa"),
+        ])
+        assert_keyed_by(broker.table().read(), "original_id")
+
+
 def test_replayed_messages_give_the_bronze_rows_back(spark, data_dir):
     messages = feeds.message_replay_encode(spark, data_dir)
     for feed, key in zip(FEEDS, ("ticker", "url", "related_tickers[1]")):

@@ -135,7 +135,8 @@ def test_late_rows_update_gold_and_the_views_after_their_minute_has_expired(spar
         assert maintain(spark, lake_upkeep(lake) + view_upkeep(lake), at()).where("status <> 'ok'").isEmpty()
 
     day_before = "market", {"timestamp": "2025-03-07T19:00:00-05:00", "ticker": "AAA-USD", "price": 1.0, "volume": 10}
-    send(day_before, tick(old(0, 1), 3.0), tick(at(), 9.0), article(old(0), "good"), post(old(0), "good"), post(old(4), "good"))
+    send(day_before, tick(old(0, 1), 3.0), tick(at(), 9.0))
+    send(article(old(0), "good"), post(old(0), "good"), post(old(4), "good"))
     run_all()
     upkeep()
     assert lake.silver(MARKET).read().count() == 1
@@ -179,7 +180,9 @@ def test_a_live_lake_keeps_itself_up_and_resumes_after_a_stop_in_its_upkeep(brok
 
 def test_rescoring_changes_the_sentiment_alone_and_can_be_repeated(spark, broker, send, lake, lexicon):
     old = at(days=-2)
-    send(tick(old, 1.0), article(old, "not bad"), tick(at(), 2.0), tick(at(1), 3.0), *[post(at(), "not good", None)] * 2)
+    send(
+        tick(old, 1.0), article(old, "not bad"), tick(at(), 2.0), tick(at(1), 3.0), *[post(at(), "not good", None)] * 2
+    )
     run_layers(broker, lake, lexicon)
     maintain(spark, lake_upkeep(lake), at())
     prices = rows_of(lake.gold().read().select(lake.gold().schema.names[:6]))
@@ -205,7 +208,9 @@ def test_ordered_views_get_arrival_order_from_folders_by_ticker_and_date(broker,
         for name in ("price-alerts", "tick-changes", "closed-windows"):
             run_view(lake, name, Pace(files_per_batch=1, arrivals_per_step=3))
 
-    assert_same_rows(ticks.price_alert_table(lake).read().select("previous_price", "price"), [(100.0, 102.0), (102.5, 90.0)])
+    assert_same_rows(
+        ticks.price_alert_table(lake).read().select("previous_price", "price"), [(100.0, 102.0), (102.5, 90.0)]
+    )
     corrected = ticks.tick_change_table(lake).read().where("minute(timestamp) = 59")
     assert_same_rows(corrected.select("change_type", "price"), [("insert", 102.0), ("update", 103.0)])
     counts = [(moments[0], "ZZZ", 1), *((moment, "AAA", moments.count(moment)) for moment in set(moments[:5]))]

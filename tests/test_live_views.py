@@ -125,7 +125,9 @@ def test_a_closed_minute_is_emitted_once_and_forgotten(spark, lake, tmp_path):
     from_the_future = at(90)
     long_ago = datetime(1969, 7, 21)
     feed_in(long_ago, at(0), at(1), at(6), from_the_future)
-    assert_same_rows(windows.read_closed_windows(lake).select("window_start", "tick_count"), [(long_ago, 1), (at(0), 1)])
+    assert_same_rows(
+        windows.read_closed_windows(lake).select("window_start", "tick_count"), [(long_ago, 1), (at(0), 1)]
+    )
     feed_in(at(0, 30), at(1, 30), at(7))
     closed = windows.read_closed_windows(lake).select("window_start", "tick_count")
     assert_same_rows(closed, [(long_ago, 1), (at(0), 1), (at(1), 2)])
@@ -137,7 +139,9 @@ def test_a_closed_minute_is_emitted_once_and_forgotten(spark, lake, tmp_path):
 
 def test_a_horizon_bounds_the_state_and_loses_no_tick(spark, lake, tmp_path):
     first = [(1, at(1), at(1), 1.0), (1, at(1), at(1), 1.0), (2, at(900), at(2), 9.0), (3, at(130), at(130), 5.0)]
-    second = [(3, at(130), at(130), 5.0), (4, at(2), at(131), 3.0), (4, at(2), at(131), 3.0), (5, at(130), at(132), 5.0)]
+    second = [
+        (3, at(130), at(130), 5.0), (4, at(2), at(131), 3.0), (4, at(2), at(131), 3.0), (5, at(130), at(132), 5.0)
+    ]
     for ticks_sent in (first, second):
         names = "arrival_id", "timestamp", "kafka_arrival_ts", "price", "ticker"
         rows = [dict(zip(names, (number, str(time), *rest, "A"))) for number, time, *rest in ticks_sent]

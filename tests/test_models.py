@@ -194,7 +194,9 @@ def test_planted_themes_are_told_from_boilerplate_and_names(spark, tmp_path):
 
 def test_themes_that_all_tickers_share_are_found_and_every_ticker_has_rows(spark, tmp_path):
     chance = random.Random(5)
-    subjects = [{"merger", "takeover", "bid", "stake", "ai", "5g"}, {"lawsuit", "court", "judge", "appeal", "jury", "eu"}]
+    subjects = [
+        {"merger", "takeover", "bid", "stake", "ai", "5g"}, {"lawsuit", "court", "judge", "appeal", "jury", "eu"}
+    ]
     articles = [
         {
             "arrival_id": number,

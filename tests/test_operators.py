@@ -147,7 +147,9 @@ def test_components_of_a_chain_a_star_and_a_pair(spark, chance):
 
 
 def test_iterated_ranks_equal_the_solved_system(spark, chance):
-    edges = [(leaf, hub, chance.uniform(1, 9)) for leaf in range(5, 25) for hub in {0, chance.randrange(4)}] + [(25, 4, 1.0)]
+    edges = [
+        (leaf, hub, chance.uniform(1, 9)) for leaf in range(5, 25) for hub in {0, chance.randrange(4)}
+    ] + [(25, 4, 1.0)]
     weights = np.zeros((26, 26))
     for leaf, hub, weight in edges:
         weights[leaf, hub] = weights[hub, leaf] = weight

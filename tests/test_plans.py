@@ -3,18 +3,25 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, settings
+from tests.support import at, frame, rows_of, settings
 from tickmood.functions.clock import instant, minute_number, plus_minutes
 from tickmood.operators.quantiles import exact_median
+from tickmood.plans.gold import recompute_range
 from tickmood.reports import all_reports
-from tickmood.schemas import INSTANT, TEXT, layout
+from tickmood.schemas import INSTANT, MARKET, SOCIAL, TEXT, layout
 from tickmood.sources.scratch import Scratch, small_frame
-from tickmood.sources.tables import BatchTable
+from tickmood.sources.tables import BatchTable, DatedTable
+from tickmood.streaming.attention import buzz_session_table, start_buzz_sessions
 from tickmood.streaming.following import Touched
+from tickmood.streaming.runner import Batch, run
+from tickmood.streaming.silver import refine
 
 
 @pytest.fixture
@@ -66,6 +73,47 @@ def test_a_ticker_view_reads_only_its_rows_and_columns(spark, odd_dir, plan):
     assert "EqualTo(ticker,ZYVQ)" in explained and "volatility" not in explained
 
 
+def test_a_baseline_that_begins_within_a_minute_adds_only_a_filtered_scan(spark, odd_dir, plan):
+    scans = [part for part in plan(all_reports()["gold_backfill"](spark, odd_dir)).split("\n\n") if "bronze_" in part]
+    assert len(scans) == 1 and "GreaterThanOrEqual(timestamp,2025-03-10)" in scans[0]
+
+
+@contextmanager
+def dates_read(table: DatedTable) -> Iterator[set[str]]:
+    dates, scan = set(), DatedTable._scan
+
+    def noting(scanned: DatedTable, folders, *minutes):
+        folders = list(folders)
+        if scanned.path == table.path:
+            dates.update(re.search(r"date=\d+-([\d-]+)", folder)[1] for folder in folders)
+        return scan(scanned, folders, *minutes)
+
+    with mock.patch.object(DatedTable, "_scan", noting):
+        yield dates
+
+
+def test_a_range_is_rebuilt_from_its_own_dates_and_those_of_the_baseline(spark, lake):
+    ticks = [{"arrival_id": day, "timestamp": str(at(60, days=-day)), "ticker": "A", "volume": day} for day in range(6)]
+    refine(lake, MARKET, None, Batch(frame(spark, ticks, MARKET.bronze), 0, "all"))
+    with dates_read(lake.silver(MARKET)) as dates:
+        recompute_range(lake, at(days=-4), at(days=-3))
+    assert dates == {"03-07", "03-10", "03-11"} and rows_of(lake.gold().read().select("rvol")) == [(8.0,)]
+
+
+def test_late_posts_reread_only_the_dates_around_them(spark, lake):
+    def take(minute: int, *days: int) -> None:
+        same = {"arrival_id": minute, "author": "ann", "related_tickers": ["A"]}
+        posts = frame(spark, ({"timestamp": str(at(minute, days=day)), **same} for day in days), SOCIAL.bronze)
+        refine(lake, SOCIAL, None, Batch(posts, 0, str(minute)))
+        run(start_buzz_sessions(lake))
+
+    take(60, 0, 1, 2, 3)
+    with dates_read(lake.silver(SOCIAL)) as of_posts, dates_read(buzz_session_table(lake)) as of_sessions:
+        take(61, 0, 3)
+    assert of_posts == of_sessions == {"03-11", "03-14"}
+    assert [count for _, _, _, count, _ in sorted(rows_of(buzz_session_table(lake).read()))] == [2, 1, 1, 2]
+
+
 @pytest.fixture(scope="module")
 def busy_table(spark, tmp_path_factory) -> BatchTable:
     """Two days of 400 rows per minute."""

@@ -92,6 +92,15 @@ def test_the_versions_of_an_event_go_to_kafka_in_order_from_one_task(spark):
     assert len(set(tasks)) == 1 and [json.loads(value)["price"] for value in values] == list(range(20))
 
 
+def test_all_spellings_of_a_ticker_share_a_key_and_one_instant_has_many_senders(spark):
+    tickers = [f"T{number}{suffix}" for suffix in ("-USD", "") for number in range(20)]
+    payloads = [json.dumps({"timestamp": str(at()), "ticker": ticker}).encode() for ticker in tickers]
+    messages = frame(spark, ({"key": key.encode(), "value": value} for key, value in zip(tickers, payloads)), MESSAGES)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        senders = set(rows_of(to_kafka_records(messages).select("key", F.spark_partition_id())))
+    assert len(senders) == 20 and len(set(dict(senders).values())) > 4
+
+
 def test_listings_skip_hidden_names_in_any_folder(spark, tmp_path):
     root = tmp_path / "odd, [name] {50%}"
     for name in ("a,b/one", "a,b/_note", "c/two", ".staging/three"):

@@ -11,11 +11,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_same_rows, at, rows_of, stopping
+from tests.support import assert_matches_sql, assert_same_rows, at, frame, rows_of, stopping
 from tickmood.functions.clock import minute_number
 from tickmood.operators.mutations import compact, delete_before, replace_range, upsert
 from tickmood.plans.maintenance import Upkeep, maintain, table_maintenance
 from tickmood.plans.maintenance_sql import MAINTAINED_ROWS
+from tickmood.plans.publishing import publish_gold
 from tickmood.schemas import INSTANT, LONG, TEXT, layout
 from tickmood.sources.scratch import small_frame
 from tickmood.sources.tables import BatchTable, DatedTable, ForeignFolder, KeyedTable, SchemaMismatch, TableBusy
@@ -76,6 +77,24 @@ def test_a_stop_within_an_overwrite_loses_nothing(dated, rows):
     assert_same_rows(dated.spark.read.parquet(dated.path).select(SCHEMA.names), expected)
 
 
+def test_upkeep_tells_of_the_copy_that_a_stopped_rewrite_left(spark, dated, rows, caplog):
+    with stopping(DatedTable, "_overwrite_day"):
+        upsert(dated, rows((at(6), "b", 2)), KEY)
+    maintain(spark, [Upkeep("dated", dated)], at(days=60))
+    (leftover,) = dated.leftovers()
+    assert leftover in caplog.text and dated.read().count() == len(ROWS) + 1
+
+
+def test_a_published_name_shows_every_change_even_from_and_to_no_rows(spark, lake):
+    reader, gold = spark.newSession(), lake.gold()
+    name = publish_gold(lake, "markets")
+    assert reader.table(name).dtypes == gold.read().dtypes and reader.table(name).isEmpty()
+    upsert(gold, frame(spark, [{"window_start": at(), "ticker": "A"}], gold.schema), ["window_start"])
+    assert rows_of(reader.sql("SELECT window_start, ticker FROM markets.sentiment_impact")) == [(at(), "A")]
+    delete_before(gold, at(1))
+    assert reader.table(name).isEmpty()
+
+
 def test_a_failed_computation_leaves_the_table_as_it_was(dated):
     with pytest.raises(Exception, match="made to fail"):
         dated.replace_days(dated.read().withColumn("version", F.raise_error("made to fail").cast("long")))

@@ -14,7 +14,9 @@ from tickmood.schemas import POLLED_BARS
 
 DAY, DAY_BEFORE = at().date(), at(-1).date()
 # These valences give the scores 0.25, -0.25 and 0.875.
-LEXICON = [{"token": token, "valence": valence} for token, valence in {"up": 1, "down": -1, "moon": 7, "flat": 0}.items()]
+LEXICON = [
+    {"token": token, "valence": valence} for token, valence in {"up": 1, "down": -1, "moon": 7, "flat": 0}.items()
+]
 
 _arrivals = count()
 
@@ -101,7 +103,9 @@ def test_the_trailing_baseline_holds_exactly_1440_minutes(report):
 
 
 def test_candles_open_and_close_by_time_and_exclude_their_end(report):
-    ticks = [tick(at(4, 59), 2.0, 3), tick(at(0), 6.0, 1), tick(at(1), 9.0, None), tick(at(2), None, 8), tick(at(5), 5.0, 0)]
+    ticks = [
+        tick(at(4, 59), 2.0, 3), tick(at(0), 6.0, 1), tick(at(1), 9.0, None), tick(at(2), None, 8), tick(at(5), 5.0, 0)
+    ]
     result = report("price_candles", bronze_market=ticks).where("width_minutes IN (5, 1440)")
     assert_same_rows(result, [
         (5, at(0), "A", 6.0, 9.0, 2.0, 2.0, 3, 4, 3.0),
@@ -111,7 +115,9 @@ def test_candles_open_and_close_by_time_and_exclude_their_end(report):
 
 
 def test_the_running_vwap_starts_anew_at_midnight(report):
-    ticks = [tick(at(0, -1), 9.0, 5), tick(at(0), 2.0, None), tick(at(1), 4.0, 0), tick(at(70), 5.0, 1), tick(at(71), 1.0, 3)]
+    ticks = [
+        tick(at(0, -1), 9.0, 5), tick(at(0), 2.0, None), tick(at(1), 4.0, 0), tick(at(70), 5.0, 1), tick(at(71), 1.0, 3)
+    ]
     result = report("running_daily_vwap", bronze_market=ticks).select("price", "day_volume", "day_vwap")
     assert_same_rows(result, [(9.0, 5, 9.0), (2.0, 0, 2.0), (4.0, 0, 3.0), (5.0, 1, 5.0), (1.0, 4, 2.0)])
 
@@ -130,8 +136,12 @@ def test_a_misspelt_ticker_is_matched_with_the_catalogue(report):
 
 def test_the_rollup_takes_the_smallest_sector_and_adds_up(report):
     assets = [{"ticker": "a-USD", "sector": "Coins"}, {"ticker": "A", "sector": "Metals"}]
-    history = [minute(-1, combined_sentiment=0.5, rvol=2.0), minute(0), minute(0, "B", combined_sentiment=0.1), minute(0, None)]
-    result = report("sector_sentiment_rollup", gold_history=history, assets=assets).where("rollup_level <> 'day_sector'")
+    history = [
+        minute(-1, combined_sentiment=0.5, rvol=2.0), minute(0), minute(0, "B", combined_sentiment=0.1), minute(0, None)
+    ]
+    result = report(
+        "sector_sentiment_rollup", gold_history=history, assets=assets
+    ).where("rollup_level <> 'day_sector'")
     assert_same_rows(result, [
         ("day", DAY_BEFORE, None, 1, 1, 0.5, None, 2.0), ("day", DAY, None, 2, 2, 0.05, None, None),
         ("sector", None, "Coins", 2, 1, 0.25, None, 2.0), ("sector", None, "Unknown", 1, 1, 0.1, None, None),
@@ -140,13 +150,17 @@ def test_the_rollup_takes_the_smallest_sector_and_adds_up(report):
 
 
 def test_a_source_is_compared_with_the_others_in_its_hour(report):
-    articles = [article(at(0), "up"), article(at(1), "moon"), article(at(59), "down", "Wire"), article(at(60), "", "solo")]
+    articles = [
+        article(at(0), "up"), article(at(1), "moon"), article(at(59), "down", "Wire"), article(at(60), "", "solo")
+    ]
     expected = [("wire", 2, 0.5625, 2, 0.8125), ("Wire", 1, -0.25, 1, -0.8125), ("solo", 1, 0.0, 0, None)]
     assert_same_rows(report("news_source_bias", bronze_news=articles), expected)
 
 
 def test_tickers_are_named_together_across_the_versions_of_a_text(report):
-    articles = [article(at(), tickers="AA"), article(at(), tickers="B"), article(at(1)), article(at(2), tickers="AB", url=None)]
+    articles = [
+        article(at(), tickers="AA"), article(at(), tickers="B"), article(at(1)), article(at(2), tickers="AB", url=None)
+    ]
     result = report("ticker_co_mentions", bronze_news=articles, bronze_social=[post(at(), "ann", tickers="BA")])
     assert_same_rows(result, [("A", "B", 1, 1, 2 / 3)])
 
@@ -160,7 +174,9 @@ def test_a_call_is_judged_by_the_closes_five_minutes_apart(report):
 
 
 def test_closed_accounts_count_in_the_share_but_take_no_place(report):
-    posts = [post(at(0), "bob", "up", votes=3), post(at(1), "bob", "down"), post(at(), "ann", votes=4), post(at(), "[gone]", votes=8)]
+    posts = [post(
+        at(0), "bob", "up", votes=3
+    ), post(at(1), "bob", "down"), post(at(), "ann", votes=4), post(at(), "[gone]", votes=8)]
     expected = [("A", "ann", 1, 1, 4.0, 0.25, 0.0), ("A", "bob", 2, 2, 4.0, 0.25, 0.125)]
     assert_same_rows(report("top_authors_per_ticker", bronze_social=posts), expected)
 
@@ -174,8 +190,12 @@ def test_driving_words_count_every_occurrence(report):
 def test_rings_are_chains_of_equal_long_posts_in_one_minute(report):
     first, second, short = "x" * 40, "y" * 40, "z" * 39
     posts = [post(at(), "cy", first), post(at(0, 59), "bob", f"<b>{first.upper()}"), post(at(1), "dee", first)]
-    posts += [post(at(7), name, second) for name in ("bob", "ann", "[gone]")] + [post(at(), name, short) for name in "ef"]
-    assert_same_rows(report("copy_posting_rings", bronze_social=posts), [(name, "ann", 3) for name in ("ann", "bob", "cy")])
+    posts += [
+        post(at(7), name, second) for name in ("bob", "ann", "[gone]")
+    ] + [post(at(), name, short) for name in "ef"]
+    assert_same_rows(
+        report("copy_posting_rings", bronze_social=posts), [(name, "ann", 3) for name in ("ann", "bob", "cy")]
+    )
 
 
 def led_by_sentiment(moods: list[float]) -> list[dict]:
@@ -189,18 +209,24 @@ def led_by_sentiment(moods: list[float]) -> list[dict]:
 
 def test_sentiment_that_comes_first_has_a_positive_lag(report):
     result = report("sentiment_lead_lag", gold_history=led_by_sentiment([0.5, -0.5, 0.25, 0.0]))
-    expected = [("A", "social", 1, 3, 1.0), ("A", "news", 1, 3, None), ("A", "social", 2, 2, None), ("A", "news", 2, 2, None)]
+    expected = [
+        ("A", "social", 1, 3, 1.0), ("A", "news", 1, 3, None), ("A", "social", 2, 2, None), ("A", "news", 2, 2, None)
+    ]
     assert_same_rows(result.where("lag_minutes IN (1, 2)"), expected)
 
 
 def test_the_regression_needs_ten_examples_and_finds_an_exact_law(report):
     history = led_by_sentiment([0.5, -0.5, 0.25, 0.0, 0.1, 0.9, -0.3, 0.0, 0.2, -1.0, 0.0])
-    result = report("sentiment_return_regression", gold_history=history + [row | {"ticker": "B"} for row in history[1:]])
+    result = report(
+        "sentiment_return_regression", gold_history=history + [row | {"ticker": "B"} for row in history[1:]]
+    )
     assert_same_rows(result, [("A", 10, 0.001, 0.02, -0.01, 1.0)])
 
 
 def test_a_bet_is_placed_from_the_threshold_on(report):
-    result = report("sentiment_backtest", gold_history=led_by_sentiment([0.5, -0.5, 0.25, 0.9])).where("threshold = 0.5")
+    result = report(
+        "sentiment_backtest", gold_history=led_by_sentiment([0.5, -0.5, 0.25, 0.9])
+    ).where("threshold = 0.5")
     assert_same_rows(result, [(DAY_BEFORE, "social_sentiment", 0.5, 2, 1.0, 0.01, 0.001 * math.sqrt(2))])
 
 
@@ -214,15 +240,21 @@ def test_the_rolling_window_is_thirty_clock_minutes(report):
 def test_an_episode_crosses_midnight_but_no_missing_minute(report):
     gaps = {-1: 0.5, 0: 0.9, 1: -0.5, 2: -0.6, 4: -0.7, 5: None, 6: -0.8, 7: -0.49}
     result = report("sentiment_gap_episodes", gold_history=[minute(n, sentiment_gap=gap) for n, gap in gaps.items()])
-    assert_same_rows(result, [("A", at(-1), at(0), "social_higher", 2, 0.9), ("A", at(1), at(2), "news_higher", 2, -0.6)])
+    assert_same_rows(
+        result, [("A", at(-1), at(0), "social_higher", 2, 0.9), ("A", at(1), at(2), "news_higher", 2, -0.6)]
+    )
 
 
 def test_a_spike_is_five_times_the_median_and_looks_five_minutes_back(report):
-    history = [minute(n, rvol=rvol, social_sentiment=n / 10) for n, rvol in {-4: 1.0, -3: 1.0, -1: None, 2: 10.0, 3: 3.0}.items()]
+    history = [minute(n, rvol=rvol, social_sentiment=n / 10) for n, rvol in {
+        -4: 1.0, -3: 1.0, -1: None, 2: 10.0, 3: 3.0
+    }.items()]
     assert_same_rows(report("volume_spike_context", gold_history=history), [(at(2), "A", 10.0, 2.0, 2, -0.2, 0.0)])
 
 
 def test_smoothing_is_carried_from_day_to_day(report):
     moods = {-1450: 1.0, -1440: 0.0, -1430: 0.0, -10: 0.8, 10: 0.0, 9000: -0.5}
-    result = report("smoothed_sentiment", gold_history=[minute(n, combined_sentiment=mood) for n, mood in moods.items()])
+    result = report(
+        "smoothed_sentiment", gold_history=[minute(n, combined_sentiment=mood) for n, mood in moods.items()]
+    )
     assert_same_rows(result, [(at(n), "A", value) for n, value in zip(moods, [1.0, 0.5, 0.25, 0.8, 0.2, -0.5])])

@@ -7,7 +7,6 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
-from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,7 +64,8 @@ def layers(spark: SparkSession, args: Namespace) -> None:
 def live(spark: SparkSession, args: Namespace) -> None:
     """Run silver, gold and their upkeep as one stream, which never has to be stopped."""
     interval = timedelta(hours=args.upkeep_hours)
-    LiveLake(_lake(spark, args), _lexicon(spark, args), _gold_settings(args), interval, *_retentions(args)).run(_pace(args))
+    job = LiveLake(_lake(spark, args), _lexicon(spark, args), _gold_settings(args), interval, *_retentions(args))
+    job.run(_pace(args))
 
 
 def quarantine(spark: SparkSession, args: Namespace) -> None:
@@ -178,8 +178,8 @@ def build_parser() -> ArgumentParser:
     command.add_argument("--onward", required=True, help="folder for the sound messages")
     command = add(view, _lake_options, _pace_options)
     command.add_argument("name", choices=VIEWS)
-    command.add_argument("--arrivals-per-step", type=int, help="most arrival numbers in a step of the alerts or change log")
-    command.add_argument("--horizon-minutes", type=int, default=HORIZON_MINUTES, help="how long open windows stay in state")
+    command.add_argument("--arrivals-per-step", type=int, help="size of a step of the alerts and the change log")
+    command.add_argument("--horizon-minutes", type=int, default=HORIZON_MINUTES, help="how long windows stay open")
     command = add(recompute, _lake_options)
     command.add_argument("--start", type=utc_time, required=True, help="first minute")
     command.add_argument("--end", type=utc_time, required=True, help="first minute to leave as it is")

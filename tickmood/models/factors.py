@@ -49,7 +49,7 @@ def principal_factors(minutes: DataFrame, count: int = 3, spare_vectors: int = _
 
     vectors *= np.sign(vectors[np.abs(vectors).argmax(axis=0), np.arange(count)])
     place, factor = np.indices(vectors.shape, np.int32).reshape(2, -1)
-    columns = {"factor": factor + 1, "place": place + 1, "loading": vectors.ravel(), "value": np.maximum(values, 0)[factor]}
+    columns = {"factor": factor + 1, "place": place + 1, "loading": vectors.ravel(), "value": values.clip(0)[factor]}
     loadings = spark.createDataFrame(pa.table(columns)).join(tickers, "place").withColumns({
         "factor_variance": F.col("value") / (minute_count - 1), "variance_share": F.try_divide("value", F.lit(spread))
     })

@@ -124,8 +124,8 @@ def posteriors(chains: DataFrame, model: RegimeModel) -> DataFrame:
         switches = shares(before[..., None] * steps * behind[:, :, None], (2, 3))[real]
         counted = switches.reshape(-1, 9) * follows[real][:, None]
         figures = pd.DataFrame(np.hstack([signals[real], switches.sum(axis=1), counted]), columns=columns[2:])
-        sectors, minutes = np.repeat(part["sector"].to_numpy(), real.sum(axis=1)), np.concatenate(part["minute"].to_list())
-        return figures.assign(sector=sectors, minute=minutes)[columns]
+        sectors = np.repeat(part["sector"].to_numpy(), real.sum(axis=1))
+        return figures.assign(sector=sectors, minute=np.concatenate(part["minute"].to_list()))[columns]
 
     return _map_pieces(chains, model, forward_backward, _POSTERIORS.toDDL())
 

@@ -67,7 +67,7 @@ def feature_weights(articles: DataFrame) -> np.ndarray:
     two of the feature's uses share their ticker more often than by chance, which stock phrases don't.
     """
     uses, count = articles.select("tickers", F.explode("features").alias("feature")), F.col("count").cast("double")
-    mentions = materialize(uses.select("feature", F.explode("tickers").alias("ticker")).groupBy("feature", "ticker").count())
+    mentions = materialize(uses.withColumn("ticker", F.explode("tickers")).groupBy("feature", "ticker").count())
     coverage = mentions.groupBy("ticker").agg(F.sum(count).alias("coverage"))
     shares = coverage.withColumn("share", F.col("coverage") / mentions.agg(F.sum(count)).scalar())
     lift = F.try_divide(F.sum(count * (count - 1) / F.col("share")), F.sum(count) * (F.sum(count) - 1))
@@ -150,7 +150,9 @@ def themes_by_ticker(articles: DataFrame, count: int = 12) -> DataFrame:
     summed = shares.groupBy("ticker", "topic_id").agg(
         F.avg("share").alias("topic_share"), weighted_mean("tone", "share").alias("mean_sentiment")
     )
-    labels = small_frame(articles.sparkSession, enumerate(top_words(articles, themes)), layout(topic_id=INT, top_words=TEXTS))
+    labels = small_frame(
+        articles.sparkSession, enumerate(top_words(articles, themes)), layout(topic_id=INT, top_words=TEXTS)
+    )
     return summed.join(labels, "topic_id").select(TICKER_THEMES.names)
 
 

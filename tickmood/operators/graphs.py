@@ -76,9 +76,11 @@ def bipartite_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1
     def received(sent: DataFrame, target: str, name: str = "rank") -> DataFrame:
         return sent.groupBy(target).agg((base + damping * F.sum(F.col("rank") * F.col(f"to_{target}"))).alias(name))
 
-    # ``least`` is what a hub gets even if all hubs rank 0. Residuals below a share of it keep all errors below that share.
+    # A hub gets ``least`` even if all hubs rank 0. Residuals below a share of it keep all errors below that share.
     least = base * (1 + damping * F.col("pull"))
-    ranks = hubs.select("hub", least.alias("least"), (least / (1 - damping**2)).alias("rank"), F.lit(0.0).alias("older"))
+    ranks = hubs.select(
+        "hub", least.alias("least"), (least / (1 - damping**2)).alias("rank"), F.lit(0.0).alias("older")
+    )
     radius, weight, residual = damping**2 / (2 - damping**2), 1.0, F.col("next") - F.col("rank")
     for number in count():
         leaf_ranks = received(join_salted(edges, ranks.select("hub", "rank"), ["hub"], "leaf"), "leaf")

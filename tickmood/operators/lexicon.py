@@ -71,7 +71,8 @@ class Lexicon:
         words = rows.select("digest", "words").distinct().select("digest", F.posexplode("words").alias("pos", "token"))
         entries = self._entries.select("token", F.struct("*").alias("entry"))
         in_order = F.sort_array(F.collect_list(F.struct("pos", "entry")))["entry"]
-        found = join_salted(words, entries, ["token"], "digest", "left").groupBy("digest").agg(in_order.alias("entries"))
+        looked_up = join_salted(words, entries, ["token"], "digest", "left")
+        found = looked_up.groupBy("digest").agg(in_order.alias("entries"))
         joined = join_lookup(rows, found, ["digest"], "left").drop("digest")
         return joined.withColumn("entries", F.coalesce("entries", F.array()))
 

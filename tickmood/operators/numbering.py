@@ -32,5 +32,5 @@ def numbered(rows: DataFrame, order: Sequence[ColumnOrName], name: str, path: st
     as_written = Window.orderBy(*(F.regexp_extract(file, _PART_FILE, part).cast("long") for part in (1, 2)))
     first = F.sum("count").over(as_written) - F.col("count") + 1
     starts = materialize(placed.groupBy(file).count().select(file, first.alias(start)))
-    place = F.col(start) + F.col(index)
-    return Numbered(placed.join(starts, file).select(place.alias(name), *rows.columns), stored.count())
+    with_place = placed.join(starts, file).select((F.col(start) + F.col(index)).alias(name), "*")
+    return Numbered(with_place.drop(file, index, start), stored.count())

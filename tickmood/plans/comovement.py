@@ -57,7 +57,8 @@ def sentiment_scatter(minutes: DataFrame) -> Scatter:
     """
     minute_count, ticker_count, tickers = ticker_summaries(minutes)
     centred = minutes.join(tickers.select("ticker", "centre"), "ticker")
-    vectors = centred.groupBy("window_start").agg(sparse_vector("ticker", F.col("combined_sentiment") - F.col("centre")))
+    deviation = F.col("combined_sentiment") - F.col("centre")
+    vectors = centred.groupBy("window_start").agg(sparse_vector("ticker", deviation))
     products = gram_matrix(vectors).toDF("ticker_a", "ticker_b", "product")
 
     comoment = F.coalesce("product", F.lit(0.0)) - F.col("total_a") * F.col("total_b") / minute_count

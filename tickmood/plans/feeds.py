@@ -189,7 +189,8 @@ def replayed_posts(export: DataFrame, assets: DataFrame, start: datetime = REPLA
     """
     undated = export.replace("", None, ["id", "author", "title"]).withColumn("created_at", instant(None))
     posts = numbered(materialize(tag_posts(undated, assets)), ["record_id"], "send_no").rows.drop("record_id")
-    return posts.withColumn("timestamp", F.timestamp_add("SECOND", (F.col("send_no") - 1) * REPLAY_SECONDS, instant(start)))
+    waited = (F.col("send_no") - 1) * REPLAY_SECONDS
+    return posts.withColumn("timestamp", F.timestamp_add("SECOND", waited, instant(start)))
 
 
 def send_replayed_posts(

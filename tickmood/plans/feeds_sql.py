@@ -65,7 +65,7 @@ FROM post_archive JOIN tags USING (record_id)"""
 
 REPLAYED_POSTS = f"""
 SELECT row_number() OVER (ORDER BY record_id) AS send_no,
-       strftime(TIMESTAMP '2025-03-10 22:10:00' + to_seconds(2 * (send_no - 1)), '%Y-%m-%dT%H:%M:%S+00:00') AS timestamp,
+       strftime(TIMESTAMP '2025-03-10 22:10' + to_seconds(2 * (send_no - 1)), '%Y-%m-%dT%H:%M:%S+00:00') AS timestamp,
        nullif(original_id, '') AS original_id, nullif(author, '') AS author, nullif(title, '') AS title,
        body, score, num_comments, upvote_ratio, related_tickers
 FROM ({POST_ARCHIVE_FEED})"""

@@ -182,7 +182,7 @@ def store_history(lake: Lake, history: DataFrame) -> DatedTable:
 
 
 def with_origin(gold: DataFrame, stored: DataFrame, touched: DataFrame) -> DataFrame:
-    """Add ``origin``: ``inserted`` if a row's key was not ``stored``, else ``updated`` if ``touched``, else ``kept``."""
+    """Add ``origin``: a row is kept unless ``touched``, and then updated if it was ``stored``, or else inserted."""
     key, marked = list(MINUTE_KEY), gold
     for name, keys in (("stored", stored), ("touched", touched)):
         marked = marked.join(keys.select(*key, F.lit(True).alias(name)), key, "left")

@@ -111,8 +111,9 @@ def _refresh_sessions(lake: Lake, touched: Touched) -> None:
     """
     table, scratch = buzz_session_table(lake), touched.scratch
     midnights = Location(lake.spark, lake.progress("buzz_sessions_midnights"))
-    replaced = table.read()
-    if not isinstance(touched, Everything):
+    if isinstance(touched, Everything):
+        replaced = table.read()
+    else:
         near = touched.around(range(-QUIET_MINUTES, QUIET_MINUTES + 1))
         stored = table.read(dates_around(near.days, before=max(map(int, midnights.names()), default=0)))
         replaced = scratch.keep(near.narrow(_by_minute(stored), "covered").drop("covered").distinct())

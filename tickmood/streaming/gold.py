@@ -172,14 +172,16 @@ def feeds_to_gold(spark: SparkSession, data_dir: str, lake_dir: str | None = Non
     """
     root = lake_dir or new_path(spark, "lake")
     lake, broker = Lake.under(spark, root), FileBroker(spark, f"{root}/messages")
-    sources = (read_table(spark, data_dir, name) for name in ("polled_bars", "fetched_articles", "post_archive", "assets"))
+    sources = map(partial(read_table, spark, data_dir), ("polled_bars", "fetched_articles", "post_archive", "assets"))
     broker.table().create()
     send_all_feeds(*sources, broker, lake.progress("poller_marks"))
     run_layers(broker, lake, read_lexicon(spark, data_dir))
     return lake.gold().read()
 
 
-def gold_incremental_refresh(spark: SparkSession, data_dir: str, cut: datetime = datetime(2025, 3, 13, 0, 49)) -> DataFrame:
+def gold_incremental_refresh(
+    spark: SparkSession, data_dir: str, cut: datetime = datetime(2025, 3, 13, 0, 49)
+) -> DataFrame:
     """One refresh of a stored lake by the rows that arrived from ``cut`` on, with each gold row's ``origin``."""
     lake, lexicon = Lake.scratch(spark, data_dir), read_lexicon(spark, data_dir)
     early = F.col("kafka_arrival_ts") < instant(cut)
@@ -196,7 +198,7 @@ def lake_sentiment_rescore(spark: SparkSession, data_dir: str, scorer: str = "fu
     """Move a stored lake to another scorer, and set each minute's new sentiment beside the old."""
     lake = refine_dataset(spark, data_dir, *FEEDS)
     run_gold(lake)
-    old = materialize(lake.gold().read().select(*MINUTE_KEY, F.col("combined_sentiment").alias("old_combined_sentiment")))
+    old = materialize(lake.gold().read().selectExpr(*MINUTE_KEY, "combined_sentiment AS old_combined_sentiment"))
     rescore(lake, read_lexicon(spark, data_dir, SCORERS[scorer]))
     return lake.gold().read().join(old, list(MINUTE_KEY))
 

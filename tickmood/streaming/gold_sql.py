@@ -12,7 +12,9 @@ MESSAGES_TO_GOLD = f"WITH {LANDED}, {GOLD} FROM gold"
 FEEDS_TO_GOLD = f"WITH {FED_BRONZE}, {GOLD} FROM gold"
 
 _EARLY = "kafka_arrival_ts < TIMESTAMP '2025-03-13 00:49:00'"
-_LOADED = ", ".join(f"bronze_{feed} AS (FROM main.bronze_{feed} WHERE {_EARLY})" for feed in ("market", "news", "social"))
+_LOADED = ", ".join(
+    f"bronze_{feed} AS (FROM main.bronze_{feed} WHERE {_EARLY})" for feed in ("market", "news", "social")
+)
 GOLD_INCREMENTAL_REFRESH = f"""
 WITH stored AS (WITH {_LOADED}, {GOLD} FROM gold),
 finished AS (WITH {GOLD} FROM gold),

@@ -82,7 +82,9 @@ def start_open_windows(
         time, arrival = F.col("timestamp"), F.col("kafka_arrival_ts")
         within = (time <= arrival) & (time > plus_minutes(arrival, -horizon_minutes))
         timed = timed.where(within).withWatermark("event_time", f"{horizon_minutes + 1} minutes")
-        sink = each_batch(ticks.where(~within), lambda batch: stray_tick_table(lake).upsert(batch.rows.distinct(), batch.tag))
+        sink = each_batch(
+            ticks.where(~within), lambda batch: stray_tick_table(lake).upsert(batch.rows.distinct(), batch.tag)
+        )
         yield start(sink, lake.progress("stray_ticks"), pace)
     window = F.window("event_time", f"{minutes} minutes", startTime=f"{_HEAD_START_MINUTES % minutes} minutes")
     windows = timed.dropDuplicates(["arrival_id", "event_time"]).groupBy(window, "ticker").agg(*_window_figures())
@@ -215,7 +217,7 @@ def start_deadline_windows(bronze: DataFrame, lake: Lake, pace: Pace = Pace()) -
 
 
 def stream_market_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running minute figures of all tick messages, however late they come, with two hours of them in the state store."""
+    """Running minute figures of all tick messages, however late, with two hours of them in the state store."""
     lake = Lake.scratch(spark)
     run(start_open_windows(stream_table(spark, data_dir, MARKET.bronze_name), lake, horizon_minutes=HORIZON_MINUTES))
     return read_open_windows(lake)
