@@ -38,6 +38,12 @@ def test_encoding_each_distinct_unit_once_gives_the_tokenizers_ids(encoder, plai
     ] == list(map(plain_ids, texts))
 
 
+@pytest.mark.parametrize("sign", " \n\xa0a")
+def test_a_run_of_a_million_signs_is_encoded_whole(encoder, sign):
+    text, pieces = (sign * 1_200_000).encode(), {number: piece for piece, number in Vocabulary.read().ids().items()}
+    assert b"".join(map(pieces.get, encoder.encode_texts([text]).ids[:-1].tolist())) == text
+
+
 @pytest.mark.parametrize("seed", range(12))
 def test_no_other_widths_need_less_padding(seed):
     chance = np.random.default_rng(seed)

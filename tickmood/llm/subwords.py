@@ -22,6 +22,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # No unit holds a space between two printable characters, so none can hold this.
 _BETWEEN_UNITS = "<| |>"
+# A unit is broken after so many characters, as a million spaces in a row overflow the tokenizer's stack.
+_LONGEST_UNIT, _BREAK = 1 << 18, "<| - |>"
 
 
 class Vocabulary(NamedTuple):
@@ -52,12 +54,11 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary) -> None:
         ids = vocabulary.ids()
         self.end = max(ids.values()) + 1
-        self._merges = tiktoken.Encoding(
-            "subwords", pat_str=SPLIT_PATTERN, mergeable_ranks=ids, special_tokens={_BETWEEN_UNITS: self.end}
-        )
+        marks = {_BETWEEN_UNITS: self.end, _BREAK: self.end + 1}
+        self._merges = tiktoken.Encoding("subwords", pat_str=SPLIT_PATTERN, mergeable_ranks=ids, special_tokens=marks)
 
     def encode_texts(self, texts: Sequence[bytes]) -> Tokens:
-        """Exactly the tokenizer's ids. A space beside a printable ASCII character always begins a token."""
+        """The tokenizer's own ids. A space beside a printable ASCII character always begins a token."""
         data, starts = b"".join(texts), text_starts(texts, gap=0)
         signs = np.frombuffer(data, np.uint8)
         printable = (signs > 0x20) & (signs < 0x7F)
@@ -83,8 +84,11 @@ class Encoder:
         return self._encode(words, b" ")
 
     def _encode(self, units: Sequence[bytes], lead: bytes = b"") -> Tokens:
+        if max(map(len, units), default=0) > _LONGEST_UNIT:
+            units = list(map(_broken, units))
         joined = (_BETWEEN_UNITS.encode() + lead).join([b"", *units]).decode(errors="replace")
         ids = self._merges.encode_to_numpy(joined, allowed_special="all", disallowed_special=()).astype(np.int32)
+        ids = ids[ids <= self.end]
         marks = ids == self.end
         return Tokens(ids[~marks], np.diff(np.flatnonzero(marks), append=len(ids)) - 1)
 
@@ -93,3 +97,8 @@ class Encoder:
         codes = np.insert(codes, text_offsets[1:], len(counts) - 1)
         ids = ids.take(ranges(offsets_of(counts).take(codes), counts.take(codes)))
         return Tokens(ids, np.diff(np.flatnonzero(ids == self.end), prepend=-1))
+
+
+def _broken(unit: bytes) -> bytes:
+    text = unit.decode(errors="replace")
+    return _BREAK.join(text[at : at + _LONGEST_UNIT] for at in range(0, len(text), _LONGEST_UNIT)).encode()
