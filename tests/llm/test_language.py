@@ -1,6 +1,5 @@
 from __future__ import annotations
 
-import math
 import zlib
 
 import numpy as np
@@ -55,27 +54,26 @@ def model(spark) -> language.LanguageModel:
 
 def test_odd_texts_get_a_defined_answer(spark, model):
     turning = prose(1, 500, SYLLABLES["north"]) + " " + prose(2, 60_000, SYLLABLES["south"]).upper()
-    texts = [*ODD_TEXTS, turning]
+    texts = [*ODD_TEXTS, turning, "a" * 1_000_000]
     found = dict(rows_of(documents(spark, texts).select("text", language.identify(model))))
-    assert model.languages == ["north", "south"] and found[turning]["lang"] == "south"
+    assert model.languages == ["north", "south"] and (found[turning]["lang"], found[turning]["score"]) == ("south", 1)
     for text in texts:
         lettered = any(sign.isalpha() for sign in text or "")
-        assert (found[text]["lang"] != "und") == lettered == (found[text]["score"] >= 0.5)
-        assert math.isfinite(found[text]["score"])
+        assert (found[text]["lang"] != "und") == lettered and 0 <= found[text]["score"] <= lettered
 
 
 def test_only_rejected_rows_go(spark, model):
     text = prose(3, 20, SYLLABLES["north"])
-    docs = documents(spark, [(1, text), (1, text), (None, text), (2, None), (3, "1 + 1")])
-    for judge in (model, language.fit_languages(docs.limit(0))):
+    docs = documents(spark, [(1, text), (1, text), (None, text), (2, None), (3, "1 + 1"), (4, "日本語のテキストです。" * 9)])
+    for judge, foreign in (model, []), (language.fit_languages(docs.limit(0)), [(4,)]):
         kept = language.keep_identified(docs, judge)
         assert kept.columns == docs.columns
-        assert_same_rows(kept.select("doc_id"), [(1,), (1,), (None,)])
+        assert_same_rows(kept.select("doc_id"), [(1,), (1,), (None,), *foreign])
 
 
 def test_a_tie_goes_to_the_first_language_and_is_rejected(spark):
     twins = language.fit_languages(
         frame(spark, [{"lang": name, "text": "same words"} for name in "ba"], DOCUMENTS), iterations=1
     )
-    assert twins.predict([b"words"]).to_pylist() == [{"lang": "a", "score": 0.5, "has_letters": True}]
+    assert twins.predict([b"words"]).to_pylist() == [{"lang": "a", "score": pytest.approx(0.5), "has_letters": True}]
     assert language.keep_identified(documents(spark, ["words"]), twins).isEmpty()

@@ -30,6 +30,8 @@ UNDETERMINED = "und"
 DOCS_PER_LANGUAGE = 2000
 ITERATIONS = 3
 SMOOTHING = 0.01
+# The prior odds that a text is in none of the model's languages.
+OTHER_PRIOR = 1e-6
 LEAST_SCORE = 0.6
 FOLDS, HELD_OUT_FOLD = 4, 2
 
@@ -42,11 +44,12 @@ class LanguageModel:
     log_probabilities: np.ndarray  # a row per piece and a column per language
 
     def log_likelihoods(self, texts: list[bytes]) -> np.ndarray:
-        """A row per text and a column per language."""
-        words = _words(texts)
-        of_word = np.zeros((len(words.distinct), len(self.languages)))
+        """A row per text, and a column per language and then one for any other, where all pieces are alike."""
+        words, other = _words(texts), np.full(self.trie.piece_count, -np.log(self.trie.piece_count))
+        models = np.column_stack([self.log_probabilities, other])
+        of_word = np.zeros((len(words.distinct), models.shape[1]))
         for part, lattice in self.trie.lattices(words.distinct.to_pylist()):
-            of_word[part] = lattice.log_likelihoods(self.log_probabilities)
+            of_word[part] = lattice.log_likelihoods(models)
         doc, codes = owners(words.counts), words.codes.astype(np.int64)
         return np.stack([np.bincount(doc, scores.copy().take(codes), len(texts)) for scores in of_word.T], axis=1)
 
@@ -54,9 +57,10 @@ class LanguageModel:
         lettered = np.array([regex.search(r"\p{L}", text.decode(errors="replace")) is not None for text in texts])
         best, scores = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
         if self.languages:
-            joint = (self.log_likelihoods(texts) + self.log_priors)[lettered]
-            best[lettered] = joint.argmax(axis=1)
-            scores[lettered] = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
+            joint = (self.log_likelihoods(texts) + np.append(self.log_priors, np.log(OTHER_PRIOR)))[lettered]
+            odds = np.exp(joint - joint.max(axis=1, keepdims=True))
+            best[lettered] = joint[:, :-1].argmax(axis=1)
+            scores[lettered] = odds[:, :-1].max(axis=1) / odds.sum(axis=1)
         return struct_of(lang=pa.array([*self.languages, UNDETERMINED]).take(best), score=scores, has_letters=lettered)
 
 
@@ -127,6 +131,7 @@ def _expect(
 def identify(model: LanguageModel, text: ColumnOrName = "text") -> Column:
     """A struct of the whole text's likeliest ``lang``, its posterior probability ``score``, and ``has_letters``.
 
+    A text that fits no language better than random pieces would, as one in an unknown script, scores near 0.
     Case is ignored, and a tie goes to the language that sorts first. A text that is null or has no letter
     gets ``und`` with the score 0, as does every text if the model was fitted on no rows.
     """

@@ -11,6 +11,9 @@ import pandas as pd
 from tickmood.llm.arrays import offsets_of, owners, portions, runs_from
 from tickmood.llm.texts import text_starts
 
+# No piece spans a multiple of so many bytes within a word, which bounds the steps for one endless word.
+LONGEST_STRETCH = 256
+
 _LATTICE_BYTES = 1 << 17
 
 
@@ -55,7 +58,9 @@ class Lattice:
     def __init__(self, trie: PieceTrie, words: Sequence[bytes]) -> None:
         data, offsets = np.frombuffer(b" ".join([b"", *words]), np.uint8), text_starts(words)
         self._size, self._word = len(data), owners(np.diff(offsets))
-        self._starts, self._ends, self._pieces = trie.matches(data, offsets[1:][self._word])
+        places = np.arange(self._size)
+        breaks = places + LONGEST_STRETCH - (places - offsets[self._word]) % LONGEST_STRETCH
+        self._starts, self._ends, self._pieces = trie.matches(data, np.minimum(offsets[1:][self._word], breaks))
         opened, closed = (np.bincount(side, minlength=self._size + 1) for side in (self._starts + 1, self._ends))
         self._cuts = np.flatnonzero(np.cumsum(opened - closed) == 0)
         self._stretch = owners(np.diff(self._cuts))[self._starts]
