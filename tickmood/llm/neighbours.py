@@ -205,10 +205,18 @@ def _search_shard(queries: pa.Table, rows: pa.Table, width: int, count: int, sig
     asked, askers = probed.flatten().to_numpy()[order], owners(probed.value_lengths().to_numpy())[order]
     for start, size in zip(*runs_of(lists)):
         first, stop = np.searchsorted(asked, [lists[start], lists[start] + 1])
-        scan.visit(askers[first:stop], vec_ids[start : start + size], vectors[start : start + size])
+        own = start + _first_copies(vectors[start : start + size], count + 1)
+        scan.visit(askers[first:stop], vec_ids[own], vectors[own])
     return pa.table(best.columns())
 
 
+def _first_copies(vectors: np.ndarray, most: int) -> np.ndarray:
+    """The places of the first ``most`` copies of each vector. Later ones would lose every tie against these."""
+    kinds = np.unique(np.ascontiguousarray(vectors).view(f"V{vectors[0].nbytes}").ravel(), return_inverse=True)[1]
+    order = np.argsort(kinds, kind="stable")
+    return np.sort(order[ranges(0, np.bincount(kinds)) < most])
+
+
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty embeddings with the largest inner product, for every twentieth id."""
     vectors = read_corpus(spark, data_dir, "embeddings")
