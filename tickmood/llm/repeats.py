@@ -44,7 +44,7 @@ def repeated_spans(docs: DataFrame, length: int = REPEAT_BYTES, bucket_records:
     texts = docs.where(present("doc_id")).select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
     splitters = _splitters(texts, windows, bucket_records)
     dealt = texts.mapInArrow(partial(_deal, windows, splitters), "bucket long, strings binary, places binary")
-    found = dealt.groupBy("bucket").applyInArrow(
+    found = dealt.repartition(len(splitters) + 1, "bucket").groupBy("bucket").applyInArrow(
         lambda bucket: _search_bucket(bucket, windows), "doc_id long, start int, end int, string binary"
     )
     with Scratch(spark) as scratch:
@@ -76,10 +76,15 @@ def _records(windows: Windows, batches: Iterable[pa.RecordBatch]) -> Iterator[Su
 
 def _splitters(texts: DataFrame, windows: Windows, bucket_records: int) -> np.ndarray:
     """Evenly spaced keys of a sorted sample of all records. They decide the balance only, not the result."""
-    expected = int((texts.agg(F.sum(F.length("text"))).first()[0] or 0) / windows.bytes_per_record) + 1
-    buckets = min(parts_for(texts.sparkSession, expected, bucket_records), MOST_BUCKETS)
-    draw = partial(_draw, windows, max(1, expected // (buckets * _SAMPLES_PER_BUCKET)))
-    sample = np.sort(np.array(texts.mapInArrow(draw, "key binary").toArrow()["key"].to_pylist(), bytes))
+
+    def buckets_for(records: int) -> int:
+        return min(parts_for(texts.sparkSession, records, bucket_records), MOST_BUCKETS)
+
+    expected = int((texts.agg(F.sum(F.length("text"))).first()[0] or 0) / windows.bytes_per_record)
+    one_in = max(1, expected // (buckets_for(expected) * _SAMPLES_PER_BUCKET))
+    drawn = texts.mapInArrow(partial(_draw, windows, one_in), "key binary").toArrow()
+    # Monotonous text makes more records than expected, which the sample shows.
+    sample, buckets = np.sort(np.array(drawn["key"].to_pylist(), bytes)), buckets_for(drawn.num_rows * one_in)
     return sample[np.arange(1, buckets) * len(sample) // buckets] if len(sample) else sample
 
 
