@@ -26,19 +26,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     steps: list[DataFrame] = []
     while not (steps and links.isEmpty()):
         leaders = scratch.keep(_leaders(links, len(steps)))
-        for end in ("a", "b"):
-            links = links.join(leaders.toDF(end, "leader"), end).drop(end).withColumnRenamed("leader", end)
-        links = scratch.keep(_simple(links))
+        for end, other in ("ab", "ba"):
+            led = join_salted(links, leaders.toDF(end, "leader"), [end], other).withColumn(end, F.col("leader"))
+            links = scratch.keep(_simple(led) if end == "b" else led.select("a", "b").distinct())
         steps.append(leaders)
 
     labels = steps.pop()
     for earlier in reversed(steps):
-        followed = earlier.join(labels.toDF("leader", "later"), "leader", "left")
+        followed = join_salted(earlier, labels.toDF("leader", "later"), ["leader"], "node", "left")
         labels = followed.select("node", F.coalesce("later", "leader").alias("leader"))
     if steps:
         labels = scratch.keep(labels)
     components = labels.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return join_lookup(labels, components, ["leader"]).select("node", "component", "size")
+    return join_salted(labels, components, ["leader"], "node").select("node", "component", "size")
 
 
 def _simple(edges: DataFrame) -> DataFrame:
