@@ -94,5 +94,5 @@ def test_influence_solves_the_whole_graphs_equations(spark, data_dir):
         weights[a, b] = weights[b, a] = weight
     system = np.eye(len(nodes)) - 0.85 * weights / weights.sum(axis=0)
     exact = np.linalg.solve(system, np.full(len(nodes), 0.15 / len(nodes)))
-    found = {(kind, node): rank for kind, node, rank in rows_of(forum.author_ticker_rank(spark, data_dir))}
+    found = {(kind, node): rank for kind, node, rank in rows_of(forum.author_ticker_rank(spark, data_dir, 1e-9))}
     assert found == pytest.approx(dict(zip(nodes, exact)), rel=1e-9)

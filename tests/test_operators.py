@@ -154,5 +154,5 @@ def test_iterated_ranks_equal_the_solved_system(spark, chance):
     for leaf, hub, weight in edges:
         weights[leaf, hub] = weights[hub, leaf] = weight
     solved = np.linalg.solve(np.eye(26) - 0.85 * weights / weights.sum(axis=0), np.full(26, 0.15 / 26))
-    leaves, hubs = bipartite_rank(small_frame(spark, edges, layout(leaf=LONG, hub=LONG, weight=DOUBLE)))
+    leaves, hubs = bipartite_rank(small_frame(spark, edges, layout(leaf=LONG, hub=LONG, weight=DOUBLE)), 0.85, 1e-4)
     assert dict(rows_of(leaves.union(hubs))) == pytest.approx(dict(enumerate(solved)), rel=1e-4)

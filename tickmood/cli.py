@@ -222,7 +222,7 @@ def _now() -> datetime:
 
 def _add_reports(command: ArgumentParser) -> None:
     """One subcommand per query, with an option for each of its further parameters."""
-    readers = {"int": int, "str": str, "datetime": utc_time}
+    readers = {"int": int, "float": float, "str": str, "datetime": utc_time}
     names = command.add_subparsers(required=True, metavar="NAME")
     for name, query in all_reports().items():
         one = names.add_parser(name, help=query.__doc__.splitlines()[0], description=query.__doc__)

@@ -12,6 +12,8 @@ from tickmood.operators.gram import both_ways
 from tickmood.operators.joins import join_lookup, join_salted
 from tickmood.sources.scratch import Scratch
 
+RANK_TOLERANCE = 5e-4
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each ``node`` of the undirected edges ``(a, b)``, its ``component`` and that component's ``size``.
@@ -55,7 +57,9 @@ def _leaders(links: DataFrame, step: int) -> DataFrame:
     return both_ways(links, "a", "b").groupBy(F.col("a").alias("node")).agg(least.alias("leader"))
 
 
-def bipartite_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-4) -> tuple[DataFrame, DataFrame]:
+def bipartite_rank(
+    edges: DataFrame, damping: float = 0.85, tolerance: float = RANK_TOLERANCE
+) -> tuple[DataFrame, DataFrame]:
     """PageRank of a bipartite graph with distinct undirected edges ``(leaf, hub, weight)``, where a hub may be hot.
 
     Returns ``(leaf, rank)`` and ``(hub, rank)``, each within ``tolerance`` of the solution, relatively. The

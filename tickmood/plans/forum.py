@@ -9,7 +9,7 @@ from tickmood.functions.columns import present
 from tickmood.functions.market import is_named_author, is_positive, relative_change
 from tickmood.functions.statistics import varies
 from tickmood.functions.text import clean_text, hashtags
-from tickmood.operators.graphs import bipartite_rank, connected_components
+from tickmood.operators.graphs import RANK_TOLERANCE, bipartite_rank, connected_components
 from tickmood.operators.joins import join_lookup, stack
 from tickmood.operators.keyed import top_per_group
 from tickmood.operators.lexicon import Lexicon
@@ -80,10 +80,10 @@ def weightiest_words(posts: DataFrame, lexicon: Lexicon, count: int = 10) -> Dat
     return best.select("ticker", "token", "place", "occurrences", "post_count", "total_valence")
 
 
-def mutual_influence(posts: DataFrame) -> DataFrame:
+def mutual_influence(posts: DataFrame, tolerance: float = RANK_TOLERANCE) -> DataFrame:
     """PageRank over the graph in which authors and tickers are joined by the impact of their posts."""
     edges = posts.where(is_named_author()).groupBy("author", "ticker").agg(F.sum("impact_score"))
-    sides = zip(("author", "ticker"), bipartite_rank(edges.toDF("leaf", "hub", "weight")))
+    sides = zip(("author", "ticker"), bipartite_rank(edges.toDF("leaf", "hub", "weight"), tolerance=tolerance))
     return stack(ranks.toDF("node", "influence").select(F.lit(kind).alias("node_type"), "*") for kind, ranks in sides)
 
 
@@ -147,9 +147,9 @@ def sentiment_driver_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return weightiest_words(silver.posts(), silver.lexicon)
 
 
-def author_ticker_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def author_ticker_rank(spark: SparkSession, data_dir: str, tolerance: float = RANK_TOLERANCE) -> DataFrame:
     """Rank authors and tickers by mutual influence: each side lifts the other."""
-    return mutual_influence(SilverViews(spark, data_dir, scored=False).posts(keyless=False))
+    return mutual_influence(SilverViews(spark, data_dir, scored=False).posts(keyless=False), tolerance)
 
 
 def copy_posting_rings(spark: SparkSession, data_dir: str) -> DataFrame:
