@@ -30,6 +30,7 @@ DOCS_PER_GRADE = 8000
 STEM_BYTES = (4, 5, 6, 7)
 PAGE_WORDS = 1000
 PENALTY = 0.02
+LEAST_LIFT = 3.0
 LEAST_EVIDENCE = 8.0
 # A document is flagged from this probability on: to miss a toxic one is taken as four times as bad as a false alarm.
 FLAG_PROBABILITY = 0.2
@@ -92,8 +93,9 @@ def fit_severity(docs: DataFrame, grades: DataFrame, docs_per_grade: int = DOCS_
 
     It learns from the whole texts of about ``docs_per_grade`` documents of each grade, weighted back to the
     grades' true shares. Copies of a text count once, conflicting grades as the highest, and rows with a null
-    id or grade not at all. A feature takes part if it favours harmful documents by a log-likelihood ratio
-    of ``LEAST_EVIDENCE``. With a single grade the model always predicts it, and with none, 0.
+    id or grade not at all. A feature takes part if it is ``LEAST_LIFT`` times as common in harmful documents
+    as in the others, with a log-likelihood ratio of ``LEAST_EVIDENCE``. With a single grade the model always
+    predicts it, and with none, 0.
     """
     graded = grades.where(present("doc_id", "grade")).groupBy("doc_id").agg(F.max("grade").cast("int").alias("grade"))
     sizes = dict(graded.groupBy("grade").count().collect()) or {0: 1}
@@ -147,7 +149,7 @@ def _telling_features(sample: DataFrame) -> np.ndarray:
     docs, harmful = F.sum("docs"), F.sum("harmful")
     sides = (harmful, docs * share), (docs - harmful, docs * (1 - share))
     ratio = sum(F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0) for seen, expected in sides)
-    evidence = F.when(harmful > docs * share, ratio)
+    evidence = F.when(harmful / share >= LEAST_LIFT * (docs - harmful) / (1 - share), ratio)
     counted = sample.mapInArrow(count, "feature long, docs long, harmful double").groupBy("feature")
     telling = counted.agg(evidence.alias("evidence")).where(F.col("evidence") >= LEAST_EVIDENCE)
     return np.sort(telling.toArrow()["feature"].to_numpy())
