@@ -15,6 +15,7 @@ from tickmood.llm import fluency
 from tickmood.llm.attention import RECENCY, Network, Shape
 from tickmood.llm.subwords import Encoder, Tokens, Vocabulary
 from tickmood.llm.texts import split_words
+from tickmood.llm.token_classes import TokenClasses
 from tickmood.llm.unigrams import Unigrams, word_counts
 
 SMALL = Shape(width=6, hidden=5, window=5, overlap=2, classes=4, inputs=8)
@@ -24,19 +25,21 @@ SMALL = Shape(width=6, hidden=5, window=5, overlap=2, classes=4, inputs=8)
 def model() -> fluency.FluencyModel:
     """Random weights over twelve subwords, of which the last ends a text."""
     chance = np.random.default_rng(0)
-    plain = fluency.FluencyModel.untrained(SMALL, chance.integers(0, 50, 12).astype(float))
-    return replace(plain, weights=chance.normal(0, 0.5, len(plain.weights)))
+    plain = TokenClasses.of(chance.integers(0, 50, 12), SMALL, counted_tokens=6)
+    weights = chance.normal(0, 0.5, len(SMALL.initial_weights()))
+    return fluency.FluencyModel(SMALL, weights, plain.having_seen(chance.integers(0, 9, 8 * len(plain.slot_classes))))
 
 
 def next_probabilities(model: fluency.FluencyModel, context: list[int]) -> np.ndarray:
     """The model for one token, without batches or masks."""
-    layers = model.shape.split(model.weights)
-    seen = layers["token"][model.inputs[context]] + layers["position"][: len(context)]
+    layers, table = model.shape.split(model.weights), model.table
+    seen = layers["token"][table.inputs[context]] + layers["position"][: len(context)]
     attention = np.exp(seen @ (seen[-1] @ layers["match"]) + RECENCY * np.arange(len(context)))
     state = seen[-1] + attention / attention.sum() @ seen @ layers["value"]
     state = state + np.maximum(state @ layers["widen"], 0) @ layers["narrow"]
-    odds = np.exp(state @ layers["output"]) * model.class_prior
-    return (odds / odds.sum())[model.classes] * np.exp(model.log_shares)
+    odds = np.exp(state @ layers["output"]) * table.prior
+    within = table.log_slot_shares[table.inputs[context[-1]], table.slots] + table.log_shares
+    return (odds / odds.sum())[table.classes] * np.exp(within)
 
 
 def test_batched_windows_score_each_token_once_from_its_past(model):
@@ -57,7 +60,7 @@ def test_the_gradient_matches_finite_differences(model):
     batch = chance.integers(0, 8, (6, 5)), chance.integers(0, 4, (6, 5)), chance.random((6, 5)) < 0.8
 
     def loss(weights: np.ndarray) -> float:
-        return -Network(SMALL, weights, model.class_prior).log_probabilities(*batch).sum() / batch[2].sum()
+        return -Network(SMALL, weights, model.table.prior).log_probabilities(*batch).sum() / batch[2].sum()
 
     slopes = [
         (loss(model.weights + step) - loss(model.weights - step)) / 2e-3 for step in np.eye(len(model.weights)) * 1e-3

@@ -156,12 +156,13 @@ class Network:
         to, share = self._slopes, scored.ravel() / np.float32(np.count_nonzero(scored))
 
         errors = _odds(seen.states @ layers["output"])
-        errors *= (share / (errors @ self._prior))[:, None]
-        targets = targets.ravel().astype(np.int64)
-        # The errors lack the prior as a factor of each column; it goes into the two small matrices instead.
-        errors.ravel()[np.arange(0, errors.size, self.shape.classes) + targets] -= share / self._prior.take(targets)
-        to["output"][:] = seen.states.T @ errors * self._prior
+        totals, targets = errors @ self._prior, targets.ravel().astype(np.int64)
+        errors.ravel()[np.arange(0, errors.size, self.shape.classes) + targets] -= totals / self._prior.take(targets)
+        # The errors still lack a factor per row and the prior per column. Those go into the smaller matrices.
+        of_rows = np.repeat(share / totals, width).reshape(-1, width)
+        to["output"][:] = (seen.states * of_rows).T @ errors * self._prior
         d_states = errors @ (layers["output"] * self._prior).T.copy()
+        d_states *= of_rows
 
         to["narrow"][:] = seen.hidden.T @ d_states
         d_hidden = d_states @ layers["narrow"].T.copy()

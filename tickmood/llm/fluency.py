@@ -1,8 +1,8 @@
 """Scoring texts with a self-attention language model that is trained on the corpus itself.
 
-The model reads the subword ids of a text's lower-cased words. It predicts the next token's frequency
-class, and the token within its class by its count in the corpus (Goodman, "Classes for fast maximum
-entropy training", 2001), so its probabilities add up to one over the whole vocabulary.
+The model reads the subword ids of a text's lower-cased words. The network predicts the next token's
+frequency class, within which the corpus's counts decide, so the probabilities add up to one over the
+whole vocabulary.
 
 Training is one pass over all the training texts. They are dealt by hash into rounds, and within a round
 into parts. A task runs Adam on its part, and the round ends by averaging the tasks' weights.
@@ -11,7 +11,7 @@ into parts. A task runs Adam on its part, and the round ends by averaging the ta
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -25,7 +25,8 @@ from tickmood.llm.attention import Contexts, Network, Shape
 from tickmood.llm.corpus import fold, read_corpus, shuffles_freed
 from tickmood.llm.subwords import Encoder, Tokens, Vocabulary
 from tickmood.llm.texts import BLOCK_BYTES, per_block, split_words, struct_of, text_blocks
-from tickmood.llm.unigrams import SMOOTHING, TALLY_FIELDS, Unigrams, word_counts
+from tickmood.llm.token_classes import TokenClasses
+from tickmood.llm.unigrams import TALLY_FIELDS, Unigrams, word_counts
 from tickmood.sources.scratch import materialize
 
 FOLDS, HELD_OUT_FOLD = 10, 0
@@ -33,7 +34,8 @@ FOLDS, HELD_OUT_FOLD = 10, 0
 RATES = (0.03, 0.015, 0.005)
 PART_TOKENS = 3_000_000
 
-_WINDOWS_PER_BATCH = 96
+_WINDOWS_PER_BATCH = 120
+_SCORING_BLOCK_BYTES = 1 << 18
 _LEAST_STEPS = 200
 
 
@@ -41,39 +43,15 @@ _LEAST_STEPS = 200
 class FluencyModel:
     shape: Shape
     weights: np.ndarray
-    class_prior: np.ndarray
-    # Per subword id: its row of the embeddings, its class, and its log probability within that class.
-    inputs: np.ndarray
-    classes: np.ndarray
-    log_shares: np.ndarray
-
-    @classmethod
-    def untrained(cls, shape: Shape, counts: np.ndarray) -> FluencyModel:
-        """A model that predicts each subword by its smoothed count alone.
-
-        Classes are stretches of the frequency order with about equal probability, so the commonest tokens
-        are alone in theirs. Frequent tokens have an embedding each, and the rest share a quarter of the rows.
-        """
-        probabilities = (counts + SMOOTHING) / (counts + SMOOTHING).sum()
-        order = np.argsort(-probabilities, kind="stable")
-        ranks, mass = np.argsort(order), np.cumsum(np.append(0, probabilities[order]))
-        ends = [0]
-        for left in range(shape.classes, 0, -1):
-            end = np.searchsorted(mass, mass[ends[-1]] + (mass[-1] - mass[ends[-1]]) / left)
-            ends.append(int(np.clip(end, ends[-1] + 1, len(counts) - left + 1)))
-        classes = np.searchsorted(ends[1:-1], ranks, "right").astype(np.int16)
-        prior = np.bincount(classes, probabilities, shape.classes)
-        own = shape.inputs - max(1, shape.inputs // 4)
-        inputs = np.where(ranks < own, ranks, own + ranks % (shape.inputs - own)).astype(_id_type(shape.inputs))
-        return cls(shape, shape.initial_weights(), prior, inputs, classes, np.log(probabilities / prior[classes]))
+    table: TokenClasses
 
     def network(self) -> Network:
-        return Network(self.shape, self.weights, self.class_prior)
+        return Network(self.shape, self.weights, self.table.prior)
 
     def windows(self, tokens: Tokens, overlap: int) -> tuple[np.ndarray, ...]:
-        """For each window: its text, inputs, targets and what it scores. A text's first input is the end token."""
+        """For each window: its text, inputs, targets and what it scores."""
         window, contexts = self.shape.window, Contexts.over(tokens.counts, self.shape.window, overlap)
-        inputs, targets = np.roll(self.inputs[tokens.ids], 1), self.classes[tokens.ids]
+        inputs, targets = self.table.previous(tokens.ids), self.table.classes.take(tokens.ids)
         return contexts.text, contexts.rows(inputs, window), contexts.rows(targets, window), contexts.scored(window)
 
     def log10_probabilities(self, tokens: Tokens) -> np.ndarray:
@@ -81,7 +59,7 @@ class FluencyModel:
         network, (text, *windows) = self.network(), self.windows(tokens, self.shape.overlap)
         batches = zip(*(np.array_split(part, len(text) // _WINDOWS_PER_BATCH + 1) for part in windows))
         of_windows = np.concatenate([network.log_probabilities(*batch) for batch in batches])
-        within_classes = np.add.reduceat(self.log_shares[tokens.ids], offsets_of(tokens.counts)[:-1])
+        within_classes = np.add.reduceat(self.table.log_within(tokens.ids), offsets_of(tokens.counts)[:-1])
         return (np.bincount(text, of_windows) + within_classes) / math.log(10)
 
 
@@ -119,10 +97,11 @@ def fit_fluency(
     """Train on every token of the ``encoded`` rows; without any, all subwords are equally likely.
 
     The result doesn't depend on how the rows are partitioned or ordered, and repeated rows count as often.
-    Only the weights and one count per subword are collected.
+    Only the weights and tables of counts, whose sizes are fixed, are collected.
     """
-    counts = _subword_counts(encoded, max(vocabulary.ids().values()) + 2)
-    model = FluencyModel.untrained(shape, counts)
+    id_count = max(vocabulary.ids().values()) + 2
+    counts = _counted(encoded, id_count, lambda ids: ids, id_count)
+    model = FluencyModel(shape, shape.initial_weights(), TokenClasses.of(counts, shape))
     parts = int(counts.sum()) // (part_tokens * len(rates)) + 1
     texts = encoded.select(F.xxhash64("doc_id", "subwords").alias("lot"), "subwords")
     texts = texts.withColumn("part", F.pmod("lot", F.lit(parts * len(rates))))
@@ -136,7 +115,8 @@ def fit_fluency(
             averaged = trained.groupBy("cell").agg(mean.alias("weight")).toArrow().sort_by("cell")
         if averaged.num_rows:
             model = replace(model, weights=averaged["weight"].to_numpy().astype(np.float32))
-    return model
+    pair_counts = _counted(encoded, id_count, model.table.pairs, shape.inputs * len(model.table.slot_classes))
+    return replace(model, table=model.table.having_seen(pair_counts))
 
 
 def _id_type(id_count: int) -> np.dtype:
@@ -145,24 +125,27 @@ def _id_type(id_count: int) -> np.dtype:
 
 def _unpacked(packed: list[bytes], id_count: int) -> Tokens:
     ids = np.frombuffer(b"".join(packed), _id_type(id_count))
-    return Tokens(ids, np.array(list(map(len, packed))) // ids.itemsize)
+    return Tokens(ids.astype(np.int64), np.array(list(map(len, packed))) // ids.itemsize)
 
 
-def _subword_counts(encoded: DataFrame, id_count: int) -> np.ndarray:
+def _counted(encoded: DataFrame, id_count: int, cells: Callable[[np.ndarray], np.ndarray], size: int) -> np.ndarray:
+    """How many of all tokens fall into each of ``size`` cells."""
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(id_count, np.int64)
-        for block in (block for batch in batches for block in text_blocks(batch["subwords"])):
-            sums += np.bincount(_unpacked(block, id_count).ids, minlength=id_count)
-        yield pa.record_batch({"id": np.flatnonzero(sums), "count": sums[sums > 0]})
+        sums = np.zeros(size, np.int64)
+        for block in (block for batch in batches for block in text_blocks(batch["subwords"], _SCORING_BLOCK_BYTES)):
+            np.add.at(sums, cells(_unpacked(block, id_count).ids), 1)
+        yield pa.record_batch({"cell": np.flatnonzero(sums), "count": sums[sums > 0]})
 
-    summed = encoded.select("subwords").mapInArrow(count, "id long, count long").groupBy("id").sum("count").toArrow()
-    return np.bincount(summed[0].to_numpy(), summed[1].to_numpy(), id_count)
+    parts = encoded.select("subwords").mapInArrow(count, "cell long, count long")
+    summed = parts.groupBy("cell").sum("count").toArrow()
+    return np.bincount(summed[0].to_numpy(), summed[1].to_numpy(), size)
 
 
 def _train_part(part: pa.Table, model: FluencyModel, rate: float) -> pa.Table:
     network, chance, token_count = model.network(), np.random.default_rng(0), 0
     for block in text_blocks(part.sort_by("lot")["subwords"], 2 * BLOCK_BYTES):
-        tokens = _unpacked(block, len(model.classes))
+        tokens = _unpacked(block, len(model.table.classes))
         text, *windows = model.windows(tokens, overlap=0)
         # A small part takes smaller batches, to make enough steps.
         steps = max(-(-len(text) // _WINDOWS_PER_BATCH), min(_LEAST_STEPS, len(text) // 8))
@@ -182,9 +165,11 @@ def score_texts(encoded: DataFrame, model: FluencyModel, unigrams: Unigrams) ->
     """
 
     def of_block(packed: list[bytes]) -> pa.Array:
-        return pa.array(model.log10_probabilities(_unpacked(packed, len(model.classes))))
+        return pa.array(model.log10_probabilities(_unpacked(packed, len(model.table.classes))))
 
-    scores = encoded.select("row", per_block("subwords", lambda: of_block, "double").alias("score"))
+    scores = encoded.select(
+        "row", per_block("subwords", lambda: of_block, "double", _SCORING_BLOCK_BYTES).alias("score")
+    )
     both = unigrams.complete(encoded.drop("subwords")).join(scores, "row")
     return both.select("doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score", "n_subwords")
 
