@@ -13,6 +13,9 @@ from tickmood.functions.columns import ColumnOrName, column
 from tickmood.session import overridden
 from tickmood.sources.datasets import table_path
 
+# A model grows with the number of its labels, and travels with the tasks.
+MOST_LABELS = 256
+
 _LOTS = 1 << 52
 
 
@@ -36,8 +39,16 @@ def lot(*key: ColumnOrName) -> Column:
     return F.pmod(F.xxhash64(F.lit("lot"), *key), F.lit(_LOTS)) / _LOTS
 
 
+def class_sizes(rows: DataFrame, label: str) -> dict:
+    """The number of rows of each label, none of which is null, in the labels' order."""
+    sizes = rows.groupBy(label).count().limit(MOST_LABELS + 1).collect()
+    if len(sizes) > MOST_LABELS:
+        raise ValueError(f"{label} has more than {MOST_LABELS} different values")
+    return dict(sorted(sizes))
+
+
 def class_sample(rows: DataFrame, label: str, sizes: dict, most: int, key: Sequence[str]) -> DataFrame:
-    """About ``most`` rows of each label, or all of a rarer one. ``sizes`` has each label's number of rows."""
+    """About ``most`` rows of each label, or all of a rarer one. ``sizes`` are the ``class_sizes``."""
     shares = F.create_map(*(F.lit(part) for value, size in sizes.items() for part in (value, most / size)))
     return rows.where(lot(*key) < shares[F.col(label)])
 

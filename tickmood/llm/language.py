@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tickmood.functions.columns import ColumnOrName, present
 from tickmood.llm.arrays import owners
-from tickmood.llm.corpus import class_sample, fold, read_corpus, unused_name, utf8
+from tickmood.llm.corpus import class_sample, class_sizes, fold, read_corpus, unused_name, utf8
 from tickmood.llm.lattice import PieceTrie
 from tickmood.llm.subwords import Vocabulary
 from tickmood.llm.texts import Words, per_block, split_words, struct_of, text_blocks
@@ -81,7 +81,7 @@ def fit_languages(
     """
     trie = PieceTrie(Vocabulary.read(vocabulary_path).ids())
     labelled = labelled.select("text", F.col("lang").cast("string")).where(present("text", "lang"))
-    sizes = dict(sorted(labelled.groupBy("lang").count().collect()))
+    sizes = class_sizes(labelled, "lang")
     log_priors = np.log(np.array(list(sizes.values())) / max(1, sum(sizes.values())))
     log_probabilities = np.full((trie.piece_count, len(sizes)), -np.log(trie.piece_count))
     if not sizes:

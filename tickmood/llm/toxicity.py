@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tickmood.functions.columns import ColumnOrName, present
 from tickmood.llm.arrays import offsets_of, owners
-from tickmood.llm.corpus import class_sample, read_corpus, utf8
+from tickmood.llm.corpus import class_sample, class_sizes, read_corpus, utf8
 from tickmood.llm.ordinal import SparseRows, fit_ordinal, sigmoid
 from tickmood.llm.texts import ASCII_SIGNS, Words, lists_of, per_block, split_words, struct_of, text_blocks
 from tickmood.sources.scratch import Scratch, materialize
@@ -98,7 +98,7 @@ def fit_severity(docs: DataFrame, grades: DataFrame, docs_per_grade: int = DOCS_
     predicts it, and with none, 0.
     """
     graded = grades.where(present("doc_id", "grade")).groupBy("doc_id").agg(F.max("grade").cast("int").alias("grade"))
-    sizes = dict(graded.groupBy("grade").count().collect()) or {0: 1}
+    sizes = class_sizes(graded, "grade") or {0: 1}
     # The drawn ids are bounded by the number of grades times ``docs_per_grade``.
     drawn = F.broadcast(class_sample(graded, "grade", sizes, docs_per_grade, ["doc_id"]))
     chosen = docs.select("doc_id", "text").join(drawn, "doc_id")
@@ -128,7 +128,7 @@ def _cells(features: np.ndarray, texts: list[bytes]) -> pa.Array:
 
 def _telling_features(sample: DataFrame) -> np.ndarray:
     """The features that pass a G-test for being commoner above the lowest grade than in it."""
-    sizes = dict(sample.groupBy("grade").count().collect())
+    sizes = class_sizes(sample, "grade")
     if len(sizes) < 2:
         return np.zeros(0, np.int64)
     lowest = min(sizes)
