@@ -33,6 +33,8 @@ def at(minutes: float = 0, seconds: float = 0, days: int = 0) -> datetime:
 
 
 def dataset(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"], name))
 
 
@@ -75,18 +77,6 @@ def in_parts(rows: Sequence[Mapping], count: int) -> list[Sequence[Mapping]]:
     return [rows[first : first + size] for first in range(0, len(rows), size)]
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in values}
-    try:
-        for name, value in values.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 class Stopped(Exception):
     """Stands for the end of the process."""
 

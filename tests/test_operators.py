@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, at, rows_of, settings
+from tests.support import assert_same_rows, at, rows_of
 from tickmood.operators.gram import gram_matrix, sparse_vector
 from tickmood.operators.graphs import bipartite_rank, connected_components
 from tickmood.operators.keyed import latest_versions, merge_rows
@@ -22,6 +22,7 @@ from tickmood.operators.quantiles import exact_median
 from tickmood.operators.series import MAX, MIN, SUM, merge_spans, with_preceding, with_previous
 from tickmood.operators.timejoins import fold_next_minute, with_latest_tick
 from tickmood.schemas import DOUBLE, INSTANT, LONG, TEXT, layout
+from tickmood.session import overridden
 from tickmood.sources.scratch import small_frame
 
 SERIES = layout(key=TEXT, position=LONG, value=LONG)
@@ -101,7 +102,7 @@ def test_medians_are_exact_however_coarse_the_sketch(spark, chance):
 
 
 def test_numbers_run_on_across_files(spark):
-    with settings(spark, {"spark.sql.files.maxRecordsPerFile": "40"}):
+    with overridden(spark, {"spark.sql.files.maxRecordsPerFile": "40"}):
         rows, size = numbered(spark.range(500).repartition(3), [F.desc("id")], "place")
     assert size == 500 and len(rows.inputFiles()) > 10
     assert_same_rows(rows, [(500 - value, value) for value in range(500)])

@@ -10,12 +10,13 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, frame, rows_of, settings
+from tests.support import at, frame, rows_of
 from tickmood.functions.clock import instant, minute_number, plus_minutes
 from tickmood.operators.quantiles import exact_median
 from tickmood.plans.gold import recompute_range
 from tickmood.reports import all_reports
 from tickmood.schemas import INSTANT, MARKET, SOCIAL, TEXT, layout
+from tickmood.session import overridden
 from tickmood.sources.scratch import Scratch, small_frame
 from tickmood.sources.tables import BatchTable, DatedTable
 from tickmood.streaming.attention import buzz_session_table, start_buzz_sessions
@@ -62,7 +63,7 @@ def test_a_hot_key_is_split_even_between_two_aggregates_by_that_key(spark, plan)
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
     }
-    with settings(spark, as_if_large):
+    with overridden(spark, as_if_large):
         medians = exact_median(rows, ["key"], "value", "median")
         assert dict(medians.collect())[0] == 30_000
         assert "skew=true" in plan(medians)

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import odd_rows
-from tests.support import assert_same_rows, frame, rows_of, run_sql
+from tests.support import assert_same_rows, frame, rows_of, run_sql, write_dataset
 from tickmood.functions.valence import SCORERS
 from tickmood.operators.lexicon import Lexicon
 from tickmood.plans import sentiment, sentiment_sql
@@ -125,6 +125,21 @@ def test_agreement_counts_each_scorers_calls(spark, odd_dir):
     assert_same_rows(sentiment.scorer_agreement(spark, odd_dir), expected, tolerance=1e-6)
 
 
+def test_a_phrase_counts_where_no_earlier_or_longer_one_takes_its_words(spark, tmp_path):
+    # The chat posts are made up for the test.
+    posts = [{"body": body} for body in ("The bomb, THE BOMB", "yeah right good", "the bomb at the very bad end", None)]
+    folder = write_dataset(
+        tmp_path, chat_posts=posts, sentiment_lexicon=odd_rows.LEXICON, sentiment_phrases=odd_rows.PHRASES
+    )
+    effects = sentiment.chat_phrase_effects(spark, folder)
+    assert effects.count() == len(odd_rows.PHRASES)
+    assert_same_rows(effects.where("phrase IN ('the bomb', 'yeah right', 'right good')"), [
+        ("the bomb", 2, 1, 1, normalised(6.0), normalised(-4.42)),
+        ("yeah right", 1, 1, 1, normalised(-0.1), normalised(1.9)),
+        ("right good", 0, 0, 0, None, None),
+    ], tolerance=1e-6)
+
+
 def test_a_second_backfill_replaces_the_first(spark, odd_dir, empty_dir, tmp_path):
     first = rows_of(sentiment.archive_sentiment_backfill(spark, odd_dir, str(tmp_path)))
     assert_same_rows(sentiment.archive_sentiment_backfill(spark, odd_dir, str(tmp_path)), first)

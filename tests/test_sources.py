@@ -12,8 +12,9 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tests.support import assert_same_rows, at, frame, rows_of, settings
+from tests.support import assert_same_rows, at, frame, rows_of
 from tickmood.schemas import BYTES, INT, LONG, MESSAGES, TEXT, layout
+from tickmood.session import overridden
 from tickmood.sources.broker import KafkaBroker, from_kafka_records, to_kafka_records
 from tickmood.sources.exports import MissingColumns, read_asset_catalog, read_post_export
 from tickmood.sources.files import Location
@@ -86,7 +87,7 @@ def test_the_versions_of_an_event_go_to_kafka_in_order_from_one_task(spark):
         {"arrival_id": number, "value": json.dumps({"timestamp": spellings[number % 2], "price": number}).encode()}
         for number in reversed(range(20))
     ]
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         records = to_kafka_records(frame(spark, messages, MESSAGES))
         tasks, values = zip(*rows_of(records.select(F.spark_partition_id(), "value")))
     assert len(set(tasks)) == 1 and [json.loads(value)["price"] for value in values] == list(range(20))
@@ -96,7 +97,7 @@ def test_all_spellings_of_a_ticker_share_a_key_and_one_instant_has_many_senders(
     tickers = [f"T{number}{suffix}" for suffix in ("-USD", "") for number in range(20)]
     payloads = [json.dumps({"timestamp": str(at()), "ticker": ticker}).encode() for ticker in tickers]
     messages = frame(spark, ({"key": key.encode(), "value": value} for key, value in zip(tickers, payloads)), MESSAGES)
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         senders = set(rows_of(to_kafka_records(messages).select("key", F.spark_partition_id())))
     assert len(senders) == 20 and len(set(dict(senders).values())) > 4
 

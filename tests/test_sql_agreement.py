@@ -17,7 +17,7 @@ WITHOUT_SQL = {
     "approx_arrival_lag", "approx_distinct_authors", "approx_trending_hashtags", "approx_volume_quantiles",
     "author_ticker_rank", "full_rule_sentiment", "market_state_clusters", "message_replay_encode", "news_topics",
     "post_stance_classifier", "price_direction_forecast", "scorer_agreement", "sector_regime_model",
-    "lake_sentiment_rescore", "sentiment_factors", "table_maintenance",
+    "chat_phrase_effects", "lake_sentiment_rescore", "sentiment_factors", "table_maintenance",
 }
 
 

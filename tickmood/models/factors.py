@@ -23,6 +23,9 @@ from tickmood.sources.scratch import Scratch, small_frame
 
 LOADINGS = layout(factor=INT, ticker=TEXT, loading=DOUBLE, factor_variance=DOUBLE, variance_share=DOUBLE)
 
+# Bounds the block of vectors that travels with the tasks, at about 200 MB.
+MOST_TICKERS = 500_000
+
 _SPARE_VECTORS = 13
 _RESIDUAL = 1e-7
 
@@ -33,6 +36,8 @@ def principal_factors(minutes: DataFrame, count: int = 3, spare_vectors: int = _
     Three times ``count + spare_vectors`` numbers per ticker travel to the tasks and back in each step.
     """
     spark, (minute_count, size, tickers) = minutes.sparkSession, ticker_summaries(minutes)
+    if size > MOST_TICKERS:
+        raise ValueError(f"{size} tickers are more than the {MOST_TICKERS} whose factors can be held in memory")
     if minute_count < 2:
         return small_frame(spark, [], LOADINGS)
     count, entry = min(count, size), sparse_vector(F.col("place") - 1, F.col("combined_sentiment") - F.col("centre"))

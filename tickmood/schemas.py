@@ -100,6 +100,7 @@ GOLD = layout(window_start=INSTANT, ticker=TEXT, **dict.fromkeys(GOLD_MEASURES,
 ASSETS = layout(ticker=TEXT, name=TEXT, search_keywords=TEXTS, sector=TEXT, type=TEXT)
 LEXICON = layout(token=TEXT, valence=DOUBLE, boost=DOUBLE, negates=FLAG)
 PHRASES = layout(phrase=TEXT, valence=DOUBLE, boost=DOUBLE, factor=DOUBLE, reach=INT)
+CHAT_POSTS = layout(post_id=LONG, posted_at=INSTANT, author=TEXT, body=TEXT)
 POLLED_BARS = layout(
     poller_id=LONG, polled_at=INSTANT, bar_time=INSTANT, ticker=TEXT, close_price=DOUBLE, volume=DOUBLE
 )

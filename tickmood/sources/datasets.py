@@ -19,6 +19,7 @@ TABLES = {
     "assets": schemas.ASSETS,
     "sentiment_lexicon": schemas.LEXICON,
     "sentiment_phrases": schemas.PHRASES,
+    "chat_posts": schemas.CHAT_POSTS,
 }
 
 
