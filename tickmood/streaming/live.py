@@ -107,7 +107,7 @@ def replay_arrivals(live: LiveLake) -> None:
         for number, first, last in sorted(spans):
             inbox.append(arrivals.where(F.col("kafka_arrival_ts").between(instant(first), instant(last))), str(number))
             query.processAllAvailable()
-        if spans:
+        if spans and live.reports().latest_time() < last:
             live.upkeep(last, "closing")
     finally:
         query.stop()
