@@ -5,8 +5,8 @@ import hashlib
 import pytest
 
 import corpus_pipeline
-from tests.llm.samples import document_rows, documents, prose, write_corpus
-from tests.support import assert_same_rows, rows_of
+from tests.llm.samples import DOCUMENTS, document_rows, documents, prose, with_clashes, write_corpus
+from tests.support import assert_same_rows, frame, rows_of
 from tickmood.llm import (
     credentials,
     decontamination,
@@ -41,6 +41,26 @@ def test_empty_tables_give_an_empty_result(spark, tmp_path, query):
     assert query(spark, write_corpus(tmp_path)).collect() == []
 
 
+@pytest.mark.parametrize("name, kept", [
+    ("language_id", [None, 3, 3, 4]),
+    ("simhash_near_dedup", [1, 3, 4]),
+    ("benchmark_decontamination", [None, None, 1, 2, 3, 3, 4]),
+    ("secret_scan", [None, None, 1, 2, 3, 3, 4]),
+    ("packing", [None, None, 1, 2, 3, 3, 4]),
+])
+def test_every_stage_takes_odd_rows_itself(spark, tmp_path, name, kept):
+    texts = [(None, prose(5, 9)), (2, ""), *[(3, prose(6, 9))] * 2, (4, prose(7, 50_000))]
+    docs = with_clashes(frame(spark, [{}, {"doc_id": 1}, *document_rows(texts)], DOCUMENTS))
+    folder = write_corpus(tmp_path, benchmark=[{}, {"item_id": 1, "text": "no such passage"}])
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, folder)
+    if name == "packing":
+        assert_same_rows(result.where("token_start = 0").select("doc_id"), zip(kept))
+    else:
+        rows = rows_of(result)
+        assert_same_rows([row[:1] for row in rows], zip(kept))
+        assert set(rows) <= set(rows_of(docs))
+
+
 def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     # The secret is made up for the test.
     item, secret, long = prose(1, 25), hashlib.sha1(b"made up").hexdigest(), prose(2, 40_000)
