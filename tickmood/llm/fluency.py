@@ -81,7 +81,7 @@ def encode(docs: DataFrame, unigrams: Unigrams, vocabulary: Vocabulary) -> DataF
         return struct_of(subwords=subwords, n_subwords=tokens.counts, **frequent.tally(words, places))
 
     fields = f"struct<subwords: binary, n_subwords: long, {TALLY_FIELDS}>"
-    found = per_block("text", lambda: partial(of_block, Encoder(vocabulary)), fields)
+    found = per_block("text", lambda: partial(of_block, Encoder(vocabulary)), fields, BLOCK_BYTES // 2)
     encoded = docs.select("doc_id", found.alias("found"))
     # Once stored, the rows keep their numbers whatever is retried.
     return materialize(encoded.select("doc_id", F.monotonically_increasing_id().alias("row"), "found.*"))

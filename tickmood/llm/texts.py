@@ -28,6 +28,8 @@ def text_blocks(texts: pa.Array | pa.ChunkedArray, most_bytes: int = BLOCK_BYTES
     """The texts in order, in blocks of whole texts."""
     for part in portions(pc.binary_length(texts).to_numpy() + 1, most_bytes):
         yield texts[part].to_pylist()
+        # Arrow would otherwise keep what it has freed, out of NumPy's reach, for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
 
 
 def per_block(
