@@ -52,7 +52,10 @@ class BronzeTable:
             safe = F.col("ticker").rlike(_FOLDER_SAFE_TICKER)
             rows = rows.withColumn(_ODD_TICKER, F.when(~safe, F.col("ticker")))
             rows = rows.withColumn("ticker", F.when(safe, F.col("ticker")))
-            rows = rows.repartition(*folders, F.shiftright(F.spark_partition_id(), 3))
+            # A fixed number keeps a small batch's many folders from being merged into one task.
+            partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            tasks = max(partitions, self.spark.sparkContext.defaultParallelism)
+            rows = rows.repartition(tasks, *folders, F.shiftright(F.spark_partition_id(), 3))
         return rows.writeStream.format("parquet").partitionBy(*folders).option("path", self.path)
 
     def read(self) -> DataFrame:
