@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from tests.llm.samples import documents, mixed_rows, prose, write_corpus
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, dataset, rows_of
 from tickmood.llm import fluency
 from tickmood.llm.attention import RECENCY, Network, Shape
 from tickmood.llm.subwords import Encoder, Tokens, Vocabulary
@@ -37,7 +37,7 @@ def next_probabilities(model: fluency.FluencyModel, context: list[int]) -> np.nd
     attention = np.exp(seen @ (seen[-1] @ layers["match"]) + RECENCY * np.arange(len(context)))
     state = seen[-1] + attention / attention.sum() @ seen @ layers["value"]
     state = state + np.maximum(state @ layers["widen"], 0) @ layers["narrow"]
-    odds = np.exp(state @ layers["output"]) * table.prior
+    odds = np.exp(state @ layers["output"]) * table.prior[table.inputs[context[-1]]]
     within = table.log_slot_shares[table.inputs[context[-1]], table.slots] + table.log_shares
     return (odds / odds.sum())[table.classes] * np.exp(within)
 
@@ -130,3 +130,9 @@ def test_training_does_not_depend_on_the_partitioning(spark):
     encoded = (fluency.encode(documents(spark, rows), unigrams, vocabulary) for rows in (texts, texts[::-1]))
     first, second = (fluency.fit_fluency(rows, vocabulary, rates=(0.01,)) for rows in encoded)
     assert np.array_equal(first.weights, second.weights)
+
+
+def test_held_out_texts_are_likelier_by_attention_than_by_word_frequencies(spark):
+    held_out = fluency.language_model_scores(spark, dataset("sf0.1")).where("held_out")
+    by_attention, by_frequency, words = held_out.groupBy().sum("score", "base_score", "n_tokens").first()
+    assert by_attention / words > by_frequency / words + 0.05

@@ -1,7 +1,8 @@
 """A small causal self-attention network (Vaswani et al., 2017) in NumPy, with its gradients and Adam.
 
 One block: embeddings of token and position, masked attention, and a feed-forward layer, the last two
-with residual connections. It predicts the *class* of the next token.
+with residual connections. It predicts the *class* of the next token. The output layer has a fixed bias
+per input, so the narrow states are spent on what the earlier tokens add to the last one.
 """
 
 from __future__ import annotations
@@ -104,11 +105,11 @@ class _Pass(NamedTuple):
 
 
 class Network:
-    """Weights, and the classes' prior probabilities, which the network's scores multiply."""
+    """Weights, and for each input the next class's prior probabilities, which the network's odds multiply."""
 
     def __init__(self, shape: Shape, weights: np.ndarray, prior: np.ndarray) -> None:
         self.shape, self.weights, self._prior = shape, weights.astype(np.float32), prior.astype(np.float32)
-        self._log_prior, self._gradient = np.log(self._prior), np.zeros_like(self.weights)
+        self._sum_classes, self._gradient = np.ones(shape.classes, np.float32), np.zeros_like(self.weights)
         self._layers, self._slopes = shape.split(self.weights), shape.split(self._gradient)
         self._token_cells = np.arange(shape.inputs * shape.width).reshape(-1, shape.width)
         distances = np.subtract.outer(*[np.arange(shape.window, dtype=np.float32)] * 2)
@@ -144,10 +145,10 @@ class Network:
     def log_probabilities(self, inputs: np.ndarray, targets: np.ndarray, scored: np.ndarray) -> np.ndarray:
         """For a batch of windows, the sum of the scored target classes' log probabilities in each."""
         places = np.flatnonzero(scored)
-        targets = targets.take(places).astype(np.int64)
         odds = _odds(self._forward(inputs).states.take(places, axis=0) @ self._layers["output"])
-        own, logs = odds.take(np.arange(0, odds.size, self.shape.classes) + targets), np.zeros(scored.size)
-        logs[places] = np.log(own) - np.log(odds @ self._prior) + self._log_prior.take(targets)
+        priors, logs = self._prior.take(inputs.take(places), axis=0), np.zeros(scored.size)
+        own = np.arange(0, odds.size, self.shape.classes) + targets.take(places)
+        logs[places] = np.log(odds.take(own)) + np.log(priors.take(own)) - np.log(np.einsum("ij,ij->i", odds, priors))
         return logs.reshape(scored.shape) @ np.ones(self.shape.window)
 
     def gradient(self, inputs: np.ndarray, targets: np.ndarray, scored: np.ndarray) -> np.ndarray:
@@ -156,12 +157,13 @@ class Network:
         to, share = self._slopes, scored.ravel() / np.float32(np.count_nonzero(scored))
 
         errors = _odds(seen.states @ layers["output"])
-        totals, targets = errors @ self._prior, targets.ravel().astype(np.int64)
-        errors.ravel()[np.arange(0, errors.size, self.shape.classes) + targets] -= totals / self._prior.take(targets)
-        # The errors still lack a factor per row and the prior per column. Those go into the smaller matrices.
+        errors *= self._prior.take(inputs.ravel(), axis=0)
+        totals = errors @ self._sum_classes
+        errors.ravel()[np.arange(0, errors.size, self.shape.classes) + targets.ravel()] -= totals
+        # The errors still lack a factor per row, which goes into the smaller matrices.
         of_rows = np.repeat(share / totals, width).reshape(-1, width)
-        to["output"][:] = (seen.states * of_rows).T @ errors * self._prior
-        d_states = errors @ (layers["output"] * self._prior).T.copy()
+        to["output"][:] = (seen.states * of_rows).T @ errors
+        d_states = errors @ layers["output"].T.copy()
         d_states *= of_rows
 
         to["narrow"][:] = seen.hidden.T @ d_states

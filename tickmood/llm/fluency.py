@@ -101,7 +101,9 @@ def fit_fluency(
     """
     id_count = max(vocabulary.ids().values()) + 2
     counts = _counted(encoded, id_count, lambda ids: ids, id_count)
-    model = FluencyModel(shape, shape.initial_weights(), TokenClasses.of(counts, shape))
+    table = TokenClasses.of(counts, shape)
+    table = table.having_seen(_counted(encoded, id_count, table.pairs, shape.inputs * len(table.slot_classes)))
+    model = FluencyModel(shape, shape.initial_weights(), table)
     parts = int(counts.sum()) // (part_tokens * len(rates)) + 1
     texts = encoded.select(F.xxhash64("doc_id", "subwords").alias("lot"), "subwords")
     texts = texts.withColumn("part", F.pmod("lot", F.lit(parts * len(rates))))
@@ -115,8 +117,7 @@ def fit_fluency(
             averaged = trained.groupBy("cell").agg(mean.alias("weight")).toArrow().sort_by("cell")
         if averaged.num_rows:
             model = replace(model, weights=averaged["weight"].to_numpy().astype(np.float32))
-    pair_counts = _counted(encoded, id_count, model.table.pairs, shape.inputs * len(model.table.slot_classes))
-    return replace(model, table=model.table.having_seen(pair_counts))
+    return model
 
 
 def _id_type(id_count: int) -> np.dtype:

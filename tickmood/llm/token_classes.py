@@ -1,7 +1,7 @@
 """A vocabulary cut into frequency classes, so that a network need only choose among those.
 
 The probability of a token is that of its class times its share within the class (Goodman, "Classes for
-fast maximum entropy training", 2001). The shares are counted, given the token before.
+fast maximum entropy training", 2001). The shares and the classes' priors are counted, given the token before.
 """
 
 from __future__ import annotations
@@ -14,8 +14,8 @@ from tickmood.llm.attention import Shape
 
 SMOOTHING = 0.1
 COUNTED_TOKENS = 2048
-# After any token, the plain shares within a class weigh in as so many observations.
-PRIOR_PAIRS = 3.0
+# After any token, the plain shares within a class, and those of the classes, weigh in as so many observations.
+PRIOR_PAIRS, PRIOR_CLASSES = 3.0, 10.0
 
 
 @dataclass(frozen=True)
@@ -25,7 +25,7 @@ class TokenClasses:
     The commonest tokens have a slot each, and the others of a class share one.
     """
 
-    prior: np.ndarray  # per class
+    prior: np.ndarray  # per class; once pairs are seen, a line of them per input row
     inputs: np.ndarray  # per token: its row of the network's embeddings
     classes: np.ndarray  # per token
     slots: np.ndarray  # per token
@@ -66,10 +66,13 @@ class TokenClasses:
         return self.previous(ids) * len(self.slot_classes) + self.slots.take(ids)
 
     def having_seen(self, pair_counts: np.ndarray) -> TokenClasses:
-        """With the shares that follow from the counts of all ``pairs``."""
-        seen = pair_counts.reshape(-1, len(self.slot_classes)) + PRIOR_PAIRS * np.exp(self.log_slot_shares)
-        totals = seen @ np.eye(len(self.prior))[self.slot_classes]
-        return replace(self, log_slot_shares=np.log(seen / totals[:, self.slot_classes]).astype(np.float32))
+        """With the priors and shares that follow from the counts of all ``pairs``."""
+        counts, members = pair_counts.reshape(-1, len(self.slot_classes)), np.eye(len(self.prior))[self.slot_classes]
+        of_slots = counts + PRIOR_PAIRS * np.exp(self.log_slot_shares)
+        of_classes = counts @ members
+        shares = of_slots / (of_classes + PRIOR_PAIRS)[:, self.slot_classes]
+        prior = (of_classes + PRIOR_CLASSES * self.prior) / (of_classes.sum(axis=1, keepdims=True) + PRIOR_CLASSES)
+        return replace(self, prior=prior, log_slot_shares=np.log(shares).astype(np.float32))
 
     def log_within(self, ids: np.ndarray) -> np.ndarray:
         """Each token's log probability within its class, once pairs have been seen."""
