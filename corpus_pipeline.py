@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmood.llm import credentials, decontamination, language, packing, simhash
-from tickmood.llm.corpus import read_corpus
+from tickmood.llm.corpus import read_corpus, read_documents
 from tickmood.session import build_session
 from tickmood.sources.scratch import materialize
 
@@ -67,7 +67,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` of a dataset folder."""
-    docs = read_corpus(spark, sf_dir)
+    docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs

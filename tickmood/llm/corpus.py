@@ -12,18 +12,28 @@ from pyspark.sql import functions as F
 from tickmood.functions.columns import ColumnOrName, column
 from tickmood.session import overridden
 from tickmood.sources.datasets import table_path
+from tickmood.sources.files import Location
 
 # A model grows with the number of its labels, and travels with the tasks.
 MOST_LABELS = 256
 
 _LOTS = 1 << 52
+# Parquet's usual size of a row group, which only one task can read.
+_ROW_GROUP_BYTES = 128 << 20
 
 
-def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
+def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of ``documents``, ``embeddings``, ``benchmark`` and ``labels``, with all the columns that it has."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents, for costly work on their texts: dealt over all cores if reading would leave most of those idle."""
+    docs, cores = read_corpus(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
+    files, size = Location(spark, table_path(data_dir, "documents")).usage()
+    return docs.repartition(cores, "doc_id") if 2 * (files + size // _ROW_GROUP_BYTES) < cores else docs
+
+
 def utf8(text: ColumnOrName) -> Column:
     """The bytes of a text; none for null."""
     return F.coalesce(column(text).cast("binary"), F.lit(b""))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickmood.functions.columns import ColumnOrName, bind, column
-from tickmood.llm.corpus import read_corpus, unused_name, utf8
+from tickmood.llm.corpus import read_documents, unused_name, utf8
 from tickmood.llm.spans import cut_out, merged
 from tickmood.operators.joins import join_salted
 from tickmood.sources.scratch import materialize
@@ -164,7 +164,7 @@ def redact_secrets(docs: DataFrame, **options) -> DataFrame:
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, where its secrets lie, how many there are of each kind, and how many look live."""
-    docs = read_corpus(spark, data_dir)
+    docs = read_documents(spark, data_dir)
     rule = F.array_position(F.lit([rule.kind for rule in RULES]), F.col("kind"))
     found = F.struct("start", rule.alias("rule"), "end", "kind", "verdict")
     summaries = find_secrets(docs).groupBy(F.struct("doc_id", "text_hash").alias("key"))

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmood.llm.arrays import offsets_of, owners, ranges, runs_from
-from tickmood.llm.corpus import read_corpus, unused_name, utf8
+from tickmood.llm.corpus import read_corpus, read_documents, unused_name, utf8
 from tickmood.llm.fm_index import FMIndex
 from tickmood.llm.spans import SPANS, covered, cut_out, merged
 from tickmood.llm.texts import ASCII_SIGNS, lists_of, per_block, split_words, struct_of, text_starts
@@ -156,7 +156,7 @@ def _items_found(phrases: _Phrases, doc: np.ndarray, window: np.ndarray, doc_cou
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many of its words lie in passages of benchmark items, and of which items."""
-    docs = read_corpus(spark, data_dir).select("doc_id", "text")
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
     hits = with_contamination(docs, read_corpus(spark, data_dir, "benchmark"), "hits").select("doc_id", "hits.*")
     return hits.select(
         "doc_id",

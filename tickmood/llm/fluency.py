@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tickmood.llm.arrays import offsets_of
 from tickmood.llm.attention import Contexts, Network, Shape
-from tickmood.llm.corpus import fold, read_corpus, shuffles_freed
+from tickmood.llm.corpus import fold, read_documents, shuffles_freed
 from tickmood.llm.subwords import Encoder, Tokens, Vocabulary
 from tickmood.llm.texts import BLOCK_BYTES, per_block, split_words, struct_of, text_blocks
 from tickmood.llm.token_classes import TokenClasses
@@ -177,7 +177,7 @@ def score_texts(encoded: DataFrame, model: FluencyModel, unigrams: Unigrams) ->
 
 def language_model_scores(spark: SparkSession, data_dir: str, vocabulary_path: str | None = None) -> DataFrame:
     """Each document's probability by attention and by word frequencies, both learnt from nine tenths of them."""
-    docs, held_out = read_corpus(spark, data_dir), fold("doc_id", FOLDS).eqNullSafe(HELD_OUT_FOLD)
+    docs, held_out = read_documents(spark, data_dir), fold("doc_id", FOLDS).eqNullSafe(HELD_OUT_FOLD)
     unigrams, vocabulary = Unigrams.of(word_counts(docs.where(~held_out))), Vocabulary.read(vocabulary_path)
     encoded = encode(docs, unigrams, vocabulary)
     scores = score_texts(encoded, fit_fluency(encoded.where(~held_out), vocabulary), unigrams)

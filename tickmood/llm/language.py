@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tickmood.functions.columns import ColumnOrName, present
 from tickmood.llm.arrays import owners
-from tickmood.llm.corpus import class_sample, class_sizes, fold, read_corpus, unused_name, utf8
+from tickmood.llm.corpus import class_sample, class_sizes, fold, read_documents, unused_name, utf8
 from tickmood.llm.lattice import PieceTrie
 from tickmood.llm.subwords import Vocabulary
 from tickmood.llm.texts import Words, per_block, split_words, struct_of, text_blocks
@@ -155,6 +155,6 @@ def held_out() -> Column:
 
 def language_identification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language, by models that never saw a quarter of the documents."""
-    docs = read_corpus(spark, data_dir)
+    docs = read_documents(spark, data_dir)
     found = docs.select("doc_id", identify(fit_languages(docs.where(~held_out()))).alias("found"))
     return found.select("doc_id", held_out().alias("held_out"), F.col("found.lang").alias("lang_pred"), "found.score")

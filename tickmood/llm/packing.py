@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmood.llm.arrays import offsets_of
-from tickmood.llm.corpus import read_corpus
+from tickmood.llm.corpus import read_documents
 from tickmood.llm.subwords import Encoder, Tokens, Vocabulary
 from tickmood.llm.texts import BlockFunction, lists_of, per_block
 from tickmood.operators.numbering import numbered
@@ -133,4 +133,4 @@ def _tokenized(vocabulary_path: str | None, result: Callable[[Tokens], pa.Array]
 
 def length_bucket_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every training sequence of the documents, with its length bucket, batch and padding."""
-    return pack_documents(read_corpus(spark, data_dir))
+    return pack_documents(read_documents(spark, data_dir))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tickmood.functions.columns import present
 from tickmood.llm.arrays import runs_of
-from tickmood.llm.corpus import parts_for, read_corpus, shuffles_freed, utf8
+from tickmood.llm.corpus import parts_for, read_documents, shuffles_freed, utf8
 from tickmood.llm.spans import covered, cut_out, merged, no_spans
 from tickmood.llm.suffixes import Stretches, Suffixes, Windows, joined
 from tickmood.llm.texts import text_blocks
@@ -142,7 +142,7 @@ def _across_boundaries(windows: DataFrame) -> DataFrame:
 
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how much goes because an earlier document has it too, and a digest of what stays."""
-    return remove_repeats(read_corpus(spark, data_dir)).withColumn("n_removed", covered(F.col("spans"))).select(
+    return remove_repeats(read_documents(spark, data_dir)).withColumn("n_removed", covered(F.col("spans"))).select(
         "doc_id",
         (F.length("kept") + F.col("n_removed")).alias("n_bytes"),
         "n_removed",

@@ -137,7 +137,7 @@ def shard_ranges(sharded: DataFrame, dimensions: Mapping[str, ColumnOrName]) ->
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot on the curve through language, source and size."""
     measures = (F.length(utf8("text")).cast("long") + 1).alias("size"), F.crc32(utf8("text")).alias("text_crc32")
-    docs = read_corpus(spark, data_dir).select("doc_id", "lang", "source", *measures)
+    docs = read_corpus(spark, data_dir, "documents").select("doc_id", "lang", "source", *measures)
     return hilbert_shards(materialize(docs), ["lang", "source", "size"], ["text_crc32", "doc_id"]).select(
         "doc_id",
         "size",

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tickmood.functions.columns import ColumnOrName, present
 from tickmood.llm.bitslices import bits_of, close_pairs
-from tickmood.llm.corpus import parts_for, read_corpus, unused_name
+from tickmood.llm.corpus import parts_for, read_documents, unused_name
 from tickmood.llm.texts import per_block
 from tickmood.operators.graphs import connected_components
 from tickmood.operators.joins import join_salted
@@ -150,5 +150,5 @@ def _united(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint, in hex, and the first document of its group of near copies."""
-    groups = near_duplicates(read_corpus(spark, data_dir))
+    groups = near_duplicates(read_documents(spark, data_dir))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tickmood.functions.columns import ColumnOrName, present
 from tickmood.llm.arrays import offsets_of, owners
-from tickmood.llm.corpus import class_sample, class_sizes, read_corpus, utf8
+from tickmood.llm.corpus import class_sample, class_sizes, read_corpus, read_documents, utf8
 from tickmood.llm.ordinal import SparseRows, fit_ordinal, sigmoid
 from tickmood.llm.texts import ASCII_SIGNS, Words, lists_of, per_block, split_words, struct_of, text_blocks
 from tickmood.sources.scratch import Scratch, materialize
@@ -180,7 +180,7 @@ def grades_from_flags(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def toxicity_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's expected severity from 0 to 3, its median grade, and whether it is flagged as toxic."""
-    docs = read_corpus(spark, data_dir)
+    docs = read_documents(spark, data_dir)
     model = fit_severity(docs, grades_from_flags(docs, read_corpus(spark, data_dir, "labels")))
     scored = docs.select("doc_id", severity(model).alias("found")).select("doc_id", "found.*")
     return scored.withColumn("is_toxic", F.col("toxic_probability") >= FLAG_PROBABILITY)
