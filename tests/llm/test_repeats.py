@@ -11,6 +11,7 @@ from tests.llm.samples import documents, mixed_rows, prose, write_corpus
 from tests.support import assert_same_rows
 from tickmood.llm import repeats
 from tickmood.llm.multikey import as_keys, multikey_quicksort
+from tickmood.llm.suffixes import Windows, joined
 
 
 def plain_removal(texts: dict[int, str | None], length: int = 50) -> dict[int, tuple[bytes, bytearray]]:
@@ -49,8 +50,24 @@ def test_removal_equals_brute_force(spark, tmp_path):
     assert_same_rows(repeats.repeated_passage_removal(spark, write_corpus(tmp_path, documents=rows)), expected)
 
 
+@pytest.fixture(params=["modest", "huge"])
+def corpus_size(request, monkeypatch) -> None:
+    """With these bounds a few documents take the way of a huge corpus: divided ranges and two hops."""
+    if request.param == "huge":
+        for name, bound in {"MOST_RANGES": 9, "MOST_DIRECT_BUCKETS": 4, "MOST_TASKS": 13}.items():
+            monkeypatch.setattr(repeats, name, bound)
+
+
+def test_buckets_stay_small_when_half_of_the_documents_are_one_passage(spark, corpus_size):
+    chance, windows = random.Random(0), Windows(50)
+    texts = [(doc_id, b"x" * 60 if doc_id % 2 else chance.randbytes(250)) for doc_id in range(4000)]
+    buckets = repeats._plan_buckets(spark.createDataFrame(texts, "doc_id long, text binary"), windows, 1000)
+    sizes = np.bincount(buckets.of(windows, joined(windows.records(texts))))
+    assert len(buckets.splitters) < repeats.MOST_RANGES and sizes.sum() > 40_000 and sizes.max() < 2000
+
+
 @pytest.mark.parametrize("length", [16, 50])
-def test_a_hot_passage_is_compared_across_many_buckets(spark, length):
+def test_a_hot_passage_is_compared_across_many_buckets(spark, corpus_size, length):
     chance, passage = random.Random(length), prose(3, 14)
     texts = {
         doc_id: prose(doc_id, 2) + passage[chance.randrange(20) : -chance.randrange(1, 20)] + "ü" * chance.randrange(40)

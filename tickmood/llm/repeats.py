@@ -4,13 +4,19 @@ Splitters drawn from a sample cut the sorted order of the suffixes into buckets
 Each bucket is sorted in one task by multikey quicksort, where equal strings become neighbours. A
 splitter may fall inside a run of equal leading bytes, which is how a hot passage is spread over many
 tasks; the runs at the buckets' ends are then compared across the boundaries.
+
+Two things keep the tasks of a huge corpus as small as those of a modest one. The number of splitters is
+bounded, and a range between two of them that is too large is divided further. And records reach a very
+large number of buckets in two hops, so that a task always has many for each place that it sends to.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,18 +27,47 @@ from tickmood.functions.columns import present
 from tickmood.llm.arrays import runs_of
 from tickmood.llm.corpus import parts_for, read_documents, shuffles_freed, utf8
 from tickmood.llm.spans import covered, cut_out, merged, no_spans
-from tickmood.llm.suffixes import Stretches, Suffixes, Windows, joined
+from tickmood.llm.suffixes import Stretches, Suffixes, Windows, anchors_in, joined
 from tickmood.llm.texts import text_blocks
 from tickmood.operators.joins import join_salted
 from tickmood.sources.scratch import Scratch, materialize
 
 REPEAT_BYTES = 50
 BUCKET_RECORDS = 200_000
-# Bounds the sample that is collected and the splitters that are shipped. Beyond it, buckets grow.
-MOST_BUCKETS = 1 << 19
-
-_SAMPLES_PER_BUCKET = 24
+# Bounds the sample that is collected and the splitters that are shipped.
+MOST_RANGES = 1 << 19
+# To how many buckets a task deals in one hop.
+MOST_DIRECT_BUCKETS = 1 << 14
+# Bounds the partitions of a shuffle. Beyond it, a task sorts several buckets, one after the other.
+MOST_TASKS = 1 << 19
+
+_SAMPLES_PER_RANGE = 24
 _RECORDS_PER_DEAL = 400_000
+_DEALT = "bucket long, strings binary, places binary"
+
+
+class _Buckets(NamedTuple):
+    """The ranges between sorted splitters, each divided into the same number of buckets."""
+
+    splitters: np.ndarray
+    per_range: int
+
+    @property
+    def size(self) -> int:
+        return (len(self.splitters) + 1) * self.per_range
+
+    def of(self, windows: Windows, records: Suffixes) -> np.ndarray:
+        """Each record's bucket. An anchor's records stay together, unless a splitter has that anchor.
+
+        Such an anchor is the first or last of every bucket that it reaches, and so compared across them.
+        """
+        keys = windows.sort_keys(records)
+        ranges = np.searchsorted(self.splitters, keys)
+        if self.per_range == 1:
+            return ranges
+        bounds = self.splitters.take(np.stack([ranges - 1, ranges]), mode="clip")
+        lots = windows.lots(records, scattered=(anchors_in(bounds) == anchors_in(keys)).any(axis=0))
+        return ranges * self.per_range + lots % self.per_range
 
 
 def repeated_spans(docs: DataFrame, length: int = REPEAT_BYTES, bucket_records: int = BUCKET_RECORDS) -> DataFrame:
@@ -42,9 +77,9 @@ def repeated_spans(docs: DataFrame, length: int = REPEAT_BYTES, bucket_records:
     """
     spark, windows = docs.sparkSession, Windows(length)
     texts = docs.where(present("doc_id")).select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
-    splitters = _splitters(texts, windows, bucket_records)
-    dealt = texts.mapInArrow(partial(_deal, windows, splitters), "bucket long, strings binary, places binary")
-    found = dealt.repartition(len(splitters) + 1, "bucket").groupBy("bucket").applyInArrow(
+    buckets = _plan_buckets(texts, windows, bucket_records)
+    dealt = _dealt(texts, windows, buckets).repartition(min(buckets.size, MOST_TASKS), "bucket")
+    found = dealt.groupBy("bucket").applyInArrow(
         lambda bucket: _search_bucket(bucket, windows), "doc_id long, start int, end int, string binary"
     )
     with Scratch(spark) as scratch:
@@ -74,18 +109,28 @@ def _records(windows: Windows, batches: Iterable[pa.RecordBatch]) -> Iterator[Su
         yield from windows.records(zip(batch["doc_id"].to_pylist(), chain.from_iterable(text_blocks(batch["text"]))))
 
 
-def _splitters(texts: DataFrame, windows: Windows, bucket_records: int) -> np.ndarray:
-    """Evenly spaced keys of a sorted sample of all records. They decide the balance only, not the result."""
+def _unpacked(windows: Windows, batches: Iterable[pa.RecordBatch | pa.Table]) -> Iterator[Suffixes]:
+    for batch in batches:
+        yield from map(windows.unpack, batch["strings"].to_pylist(), batch["places"].to_pylist())
+
+
+def _plan_buckets(texts: DataFrame, windows: Windows, bucket_records: int) -> _Buckets:
+    """The splitters are evenly spaced keys of a sorted sample of all records. They decide only the balance."""
 
     def buckets_for(records: int) -> int:
-        return min(parts_for(texts.sparkSession, records, bucket_records), MOST_BUCKETS)
+        return parts_for(texts.sparkSession, records, bucket_records)
 
     expected = int((texts.agg(F.sum(F.length("text"))).first()[0] or 0) / windows.bytes_per_record)
-    one_in = max(1, expected // (buckets_for(expected) * _SAMPLES_PER_BUCKET))
+    one_in = max(1, expected // (min(buckets_for(expected), MOST_RANGES) * _SAMPLES_PER_RANGE))
     drawn = texts.mapInArrow(partial(_draw, windows, one_in), "key binary").toArrow()
+    sample = np.sort(np.array(drawn["key"].to_pylist(), bytes))
+    if not len(sample):
+        return _Buckets(sample, 1)
     # Monotonous text makes more records than expected, which the sample shows.
-    sample, buckets = np.sort(np.array(drawn["key"].to_pylist(), bytes)), buckets_for(drawn.num_rows * one_in)
-    return sample[np.arange(1, buckets) * len(sample) // buckets] if len(sample) else sample
+    wanted = buckets_for(len(sample) * one_in)
+    per_range = math.ceil(wanted / MOST_RANGES)
+    ranges = math.ceil(wanted / per_range)
+    return _Buckets(sample[np.arange(1, ranges) * len(sample) // ranges], per_range)
 
 
 def _draw(windows: Windows, one_in: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,20 +142,32 @@ def _draw(windows: Windows, one_in: int, batches: Iterator[pa.RecordBatch]) -> I
     yield pa.record_batch({"key": pa.array(keys, pa.binary())})
 
 
-def _deal(windows: Windows, splitters: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The records, gathered for a while and then sent as one compressed row per bucket."""
+def _dealt(texts: DataFrame, windows: Windows, buckets: _Buckets) -> DataFrame:
+    """All records, in compressed rows that each belong to one ``bucket``."""
+    stride = 1 if buckets.size <= MOST_DIRECT_BUCKETS else math.isqrt(buckets.size)
+    dealt = texts.mapInArrow(lambda batches: _deal(windows, buckets, stride, _records(windows, batches)), _DEALT)
+    if stride == 1:
+        return dealt
+    tasks = min(buckets.size, MOST_TASKS)
+    share = F.pmod(F.xxhash64("places"), F.lit(math.ceil(tasks * stride / buckets.size)))
+    nearer = dealt.repartition(tasks, "bucket", share).sortWithinPartitions("bucket")
+    return nearer.mapInArrow(lambda batches: _deal(windows, buckets, 1, _unpacked(windows, batches)), _DEALT)
+
+
+def _deal(windows: Windows, targets: _Buckets, stride: int, portions: Iterable[Suffixes]) -> Iterator[pa.RecordBatch]:
+    """The records, gathered for a while and then sent as one compressed row per ``stride`` neighbouring buckets."""
 
     def rows(parts: list[Suffixes]) -> pa.RecordBatch:
         records = joined(parts)
         parts.clear()
-        buckets = np.searchsorted(splitters, windows.sort_keys(records))
-        order = np.argsort(buckets.astype(np.min_scalar_type(len(splitters))), kind="stable")
+        buckets = targets.of(windows, records) // stride
+        order = np.argsort(buckets.astype(np.min_scalar_type(targets.size)), kind="stable")
         starts, _ = runs_of(buckets[order])
         strings, places = zip(*(windows.pack(records.take(own)) for own in np.split(order, starts[1:])))
         return pa.record_batch({"bucket": buckets[order[starts]], "strings": strings, "places": places})
 
     waiting, count = [], 0
-    for part in _records(windows, batches):
+    for part in portions:
         waiting.append(part)
         count += len(part.places)
         if count >= _RECORDS_PER_DEAL:
@@ -129,7 +186,7 @@ def _search_bucket(bucket: pa.Table, windows: Windows) -> pa.Table:
         starts, ends = found.starts.astype(np.int32), found.ends.astype(np.int32)
         return pa.table({"doc_id": found.doc_ids.copy(), "start": starts, "end": ends, "string": strings})
 
-    records = joined(map(windows.unpack, bucket["strings"].to_pylist(), bucket["places"].to_pylist()))
+    records = joined(_unpacked(windows, [bucket]))
     return pa.concat_tables(map(table, windows.repeats(records))).combine_chunks()
 
 

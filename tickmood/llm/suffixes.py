@@ -45,6 +45,10 @@ def joined(parts: Iterable[Suffixes]) -> Suffixes:
     return Suffixes(*map(np.concatenate, zip(*parts)))
 
 
+def anchors_in(sort_keys: np.ndarray) -> np.ndarray:
+    return sort_keys.astype(f"S{_ANCHOR_BYTES}")
+
+
 class Stretches(NamedTuple):
     """Stretches of documents. With ``strings`` they are single windows that another bucket may also hold."""
 
@@ -80,6 +84,13 @@ class Windows:
         keys = np.hstack([self._anchors(records), doc_ids[:, None].view(np.uint8), origins[:, None].view(np.uint8)])
         return keys.view(f"S{keys.shape[1]}").ravel()
 
+    def lots(self, records: Suffixes, scattered: np.ndarray) -> np.ndarray:
+        """A hash of each record's anchor and, where ``scattered``, of its place too."""
+        low, high = self._anchors(records).copy().view("<u8").T
+        places = (records.places["doc_id"] * scattered).view(np.uint64) * _MIXERS[0]
+        places += (records.places["origin"] * scattered).astype(np.uint64)
+        return (((high * _MIXERS[1] ^ low) + places) * _MIXERS[0] >> np.uint64(32)).view(np.int64)
+
     def _anchors(self, records: Suffixes) -> np.ndarray:
         return records.strings[:, self.reach : self.length]
 
