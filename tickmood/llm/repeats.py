@@ -20,10 +20,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickmood.functions.columns import present
+from tickmood.functions.columns import floor_div, present
 from tickmood.llm.arrays import runs_of
 from tickmood.llm.corpus import parts_for, read_documents, shuffles_freed, utf8
 from tickmood.llm.spans import covered, cut_out, merged, no_spans
@@ -78,8 +78,7 @@ def repeated_spans(docs: DataFrame, length: int = REPEAT_BYTES, bucket_records:
     spark, windows = docs.sparkSession, Windows(length)
     texts = docs.where(present("doc_id")).select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
     buckets = _plan_buckets(texts, windows, bucket_records)
-    dealt = _dealt(texts, windows, buckets).repartition(min(buckets.size, MOST_TASKS), "bucket")
-    found = dealt.groupBy("bucket").applyInArrow(
+    found = _evenly(_dealt(texts, windows, buckets), F.col("bucket"), buckets).groupBy("task", "bucket").applyInArrow(
         lambda bucket: _search_bucket(bucket, windows), "doc_id long, start int, end int, string binary"
     )
     with Scratch(spark) as scratch:
@@ -148,12 +147,18 @@ def _dealt(texts: DataFrame, windows: Windows, buckets: _Buckets) -> DataFrame:
     dealt = texts.mapInArrow(lambda batches: _deal(windows, buckets, stride, _records(windows, batches)), _DEALT)
     if stride == 1:
         return dealt
-    tasks = min(buckets.size, MOST_TASKS)
-    share = F.pmod(F.xxhash64("places"), F.lit(math.ceil(tasks * stride / buckets.size)))
-    nearer = dealt.repartition(tasks, "bucket", share).sortWithinPartitions("bucket")
+    first = F.col("bucket") * stride
+    neighbour = first + F.pmod(F.xxhash64("places"), F.least(F.lit(stride), buckets.size - first))
+    nearer = _evenly(dealt, neighbour, buckets)
     return nearer.mapInArrow(lambda batches: _deal(windows, buckets, 1, _unpacked(windows, batches)), _DEALT)
 
 
+def _evenly(rows: DataFrame, bucket: Column, buckets: _Buckets) -> DataFrame:
+    """Give every ``task`` an equal run of neighbouring buckets. A hash would give some many times their share."""
+    tasks = min(buckets.size, MOST_TASKS)
+    return rows.withColumn("task", floor_div(bucket * tasks, buckets.size).cast("int")).repartitionById(tasks, "task")
+
+
 def _deal(windows: Windows, targets: _Buckets, stride: int, portions: Iterable[Suffixes]) -> Iterator[pa.RecordBatch]:
     """The records, gathered for a while and then sent as one compressed row per ``stride`` neighbouring buckets."""
 
