@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import json
+import random
 from datetime import UTC
 from pathlib import Path
 from unittest import mock
@@ -16,26 +17,69 @@ from tests.support import assert_same_rows, at, frame, rows_of
 from tickmood.schemas import BYTES, INT, LONG, MESSAGES, TEXT, layout
 from tickmood.session import overridden
 from tickmood.sources.broker import KafkaBroker, from_kafka_records, to_kafka_records
-from tickmood.sources.exports import MissingColumns, read_asset_catalog, read_post_export
+from tickmood.sources.exports import (
+    BARE_POST_COLUMNS,
+    WHOLE_FILE_BYTES,
+    MissingColumns,
+    read_asset_catalog,
+    read_bare_post_export,
+    read_post_export,
+)
 from tickmood.sources.files import Location
 from tickmood.sources.scratch import Scratch, shared_folder
 
 
+@pytest.mark.parametrize("whole_file_bytes", [WHOLE_FILE_BYTES, 0])
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_csv_columns_are_found_by_name_and_texts_survive(spark, tmp_path, line_end):
+def test_csv_columns_are_found_by_name_and_texts_survive(spark, tmp_path, line_end, whole_file_bytes):
     texts = ['a, "b"\\', "line\nbreak", "two\r\nlines\r", "  padded  ", "株価 🚀" * 9000, '"', "#hash", "\\N"]
     with open(tmp_path / "export.csv", "w", newline="", encoding="utf-8") as file:
         writer = csv.writer(file, lineterminator=line_end)
         writer.writerow(["flair", "selftext", "score", "record_id"])
         writer.writerows(["x\ny", text, "many", number] for number, text in enumerate(texts))
         writer.writerow(["", "", -3, 99])
-    loaded = read_post_export(spark, str(tmp_path), ["record_id", "selftext", "score"])
+    loaded = read_post_export(spark, str(tmp_path), ["record_id", "selftext", "score"], whole_file_bytes)
     assert loaded.dtypes == [("record_id", "bigint"), ("selftext", "string"), ("score", "int")]
     assert_same_rows(loaded, [*((number, text, None) for number, text in enumerate(texts)), (99, None, -3)])
     with pytest.raises(MissingColumns, match="author"):
         read_post_export(spark, str(tmp_path))
 
 
+def test_large_csv_files_are_cut_between_records_and_keep_their_order(spark, tmp_path):
+    chance, pieces = random.Random(0), ['"', '""', ",", "\n", "\r\n", "word", "é🚀", '",1\n2,"']
+    texts = ["".join(chance.choices(pieces, k=chance.randint(1, 40))) for _ in range(120)]
+    texts[7], texts[70] = "lines that fill whole splits\n" * 90, "one long line " * 150
+    posts = [(f"p{number}", "a", None, text, number, None, 0.5) for number, text in enumerate(texts)]
+    for name, part in (("a.csv", posts[:60]), ("b.csv", posts[60:])):
+        with open(tmp_path / name, "w", newline="", encoding="utf-8") as file:
+            csv.writer(file).writerows([BARE_POST_COLUMNS, *part[:9], [], *part[9:]])
+    small_tasks = {"spark.sql.files.maxPartitionBytes": "500", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with overridden(spark, small_tasks):
+        loaded = read_bare_post_export(spark, str(tmp_path), whole_file_bytes=500)
+        assert rows_of(loaded.orderBy("record_id").drop("record_id")) == posts
+        assert loaded.select(F.spark_partition_id()).distinct().count() > 2
+
+
+def test_both_csv_readers_give_values_the_same_types(spark, tmp_path):
+    records = ['"7",1e-1,2025-03-11 00:00:00.5', " 7,NaN,2025-03-11T01:00:00", "1.0,x,y", "3"]
+    lines = ["score,upvote_ratio,created_at", *records]
+    (tmp_path / "export.csv").write_text("\n".join(lines))
+    whole, split = (read_post_export(spark, str(tmp_path), lines[0].split(","), size) for size in (1000, 0))
+    assert whole.count() == split.count() == 4 and whole.exceptAll(split).isEmpty()
+
+
+# The damage is made up for the test.
+@pytest.mark.parametrize("content, complaint", [
+    ('id,title\na,5" disk\nb,3" disk\n', "quote out of place"),
+    ("title,id\n", "another header"),
+])
+def test_a_split_csv_file_is_refused_rather_than_misread(spark, tmp_path, content, complaint):
+    (tmp_path / "a.csv").write_text("id,title\n" + "sound,record\n" * 9)
+    (tmp_path / "b.csv").write_text(content)
+    with pytest.raises(Exception, match=complaint):
+        read_post_export(spark, str(tmp_path), ["id", "title"], whole_file_bytes=0).collect()
+
+
 def test_the_catalogue_is_read_from_one_document(spark, tmp_path):
     document = {"version": 2, "assets": [{"ticker": "A", "search_keywords": ["é", "b"], "isin": "?"}, {"ticker": "B"}]}
     (tmp_path / "whole.json").write_text(json.dumps(document, indent=2))

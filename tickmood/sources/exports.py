@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickmood.schemas import ASSETS, POST_ARCHIVE, TEXT, TEXTS, layout
+from tickmood.sources.split_csv import read_split_csv
 
 BARE_POST_COLUMNS = ("id", "author", "title", "selftext", "score", "num_comments", "upvote_ratio")
 POST_COLUMNS = ("record_id", *BARE_POST_COLUMNS)
@@ -23,6 +24,8 @@ CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# Up to this size a file is left to one task, which needs no shuffle.
+WHOLE_FILE_BYTES = 256 << 20
 
 
 class MissingColumns(ValueError):
@@ -36,13 +39,24 @@ def read_asset_catalog(spark: SparkSession, path: str) -> DataFrame:
     return assets.withColumn("search_keywords", F.coalesce("search_keywords", F.array().cast(TEXTS)))
 
 
-def read_post_export(spark: SparkSession, path: str, columns: Sequence[str] = POST_COLUMNS) -> DataFrame:
+def read_post_export(
+    spark: SparkSession, path: str, columns: Sequence[str] = POST_COLUMNS, whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> DataFrame:
     """The named columns of a forum export in CSV, typed as in the post archive.
 
     Columns are found by their header, in any order and among any others; all files of one export
     must have the same header. Empty fields and unreadable numbers become null. A record may span
-    lines, so a file cannot be split: a large export should come as many files.
+    lines. Files above ``whole_file_bytes`` are shared among many tasks, and must be quoted correctly.
     """
+    return _placed_posts(spark, path, columns, whole_file_bytes).drop("place")
+
+
+def read_bare_post_export(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+    """An export without record numbers, with a ``record_id`` that sorts by file name and place in the file."""
+    return _placed_posts(spark, path, BARE_POST_COLUMNS, whole_file_bytes).withColumnRenamed("place", "record_id")
+
+
+def _placed_posts(spark: SparkSession, path: str, columns: Sequence[str], whole_file_bytes: int) -> DataFrame:
     options = {**CSV_DIALECT, "multiLine": True, "enforceSchema": False}
     first_line = spark.read.text(path, lineSep="\n").first()
     if first_line and first_line.value.endswith("\r"):
@@ -52,11 +66,8 @@ def read_post_export(spark: SparkSession, path: str, columns: Sequence[str] = PO
     missing = [name for name in columns if name not in header]
     if missing:
         raise MissingColumns(f"the export at {path} lacks the columns {missing}; its header is {header}")
+    if not spark.read.format("binaryFile").load(path).where(F.col("length") > whole_file_bytes).isEmpty():
+        return read_split_csv(spark, path, header, T.StructType([POST_ARCHIVE[name] for name in columns]))
     schema = layout(**{name: POST_ARCHIVE[name].dataType if name in columns else TEXT for name in header})
-    return spark.read.options(**options).schema(schema).csv(path).select(*columns)
-
-
-def read_bare_post_export(spark: SparkSession, path: str) -> DataFrame:
-    """An export without record numbers, with a ``record_id`` that sorts by file name and place in the file."""
     place = F.struct(F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("row"))
-    return read_post_export(spark, path, BARE_POST_COLUMNS).withColumn("record_id", place)
+    return spark.read.options(**options).schema(schema).csv(path).select(*columns, place.alias("place"))
