@@ -69,6 +69,12 @@ def test_a_hot_key_is_split_even_between_two_aggregates_by_that_key(spark, plan)
         assert "skew=true" in plan(medians)
 
 
+def test_the_reconciliation_reads_each_bronze_table_once_and_no_text(spark, odd_dir, plan):
+    explained = plan(all_reports()["layer_reconciliation"](spark, odd_dir))
+    assert len(re.findall(r"^\(\d+\) Scan parquet", explained, re.MULTILINE)) == 3
+    assert not re.search("title|body|SortAggregate", explained)
+
+
 def test_a_ticker_view_reads_only_its_rows_and_columns(spark, odd_dir, plan):
     explained = plan(all_reports()["ticker_headline"](spark, odd_dir))
     assert "EqualTo(ticker,ZYVQ)" in explained and "volatility" not in explained

@@ -15,13 +15,13 @@ from tickmood.functions.clock import (
     parse_instant,
     window_start,
 )
-from tickmood.functions.columns import any_of, present
+from tickmood.functions.columns import any_of, computed_once, present
 from tickmood.functions.market import standard_ticker
 from tickmood.functions.payloads import field_types, is_json_object, payload_text
 from tickmood.operators.joins import stack
 from tickmood.operators.numbering import numbered
 from tickmood.operators.series import with_previous
-from tickmood.plans.silver import silver_rows, standardize, tick_versions, with_instant
+from tickmood.plans.silver import standardize, tick_versions, with_instant
 from tickmood.schemas import FEEDS, MARKET, Feed
 from tickmood.sources.broker import Topics
 from tickmood.sources.datasets import read_table
@@ -47,38 +47,53 @@ def field_census(messages: DataFrame, topics: Topics = Topics()) -> DataFrame:
 
 
 def reconcile(bronze: Mapping[Feed, DataFrame]) -> DataFrame:
-    """Per feed and arrival date, how many bronze rows are dropped, split, superseded, kept and left out of gold."""
-    group = ["feed", "arrival_date"]
-    arrival_date = F.col("kafka_arrival_ts").cast("date").alias("arrival_date")
-
-    def landed(feed: Feed) -> DataFrame:
-        entries = F.lit(1) if feed is MARKET else F.coalesce(F.array_size("related_tickers"), F.lit(0))
-        yields = F.when(parse_instant("timestamp").isNotNull(), entries)
-        return bronze[feed].select(F.lit(feed.name).alias("feed"), arrival_date, yields.alias("yields"))
-
-    def kept(feed: Feed) -> DataFrame:
-        return silver_rows(bronze[feed], feed).select(
-            F.lit(feed.name).alias("feed"), arrival_date, "ticker", "event_window"
-        )
+    """Per feed and arrival date, how many bronze rows are dropped, split, superseded, kept and left out of gold.
 
-    intake = stack(map(landed, bronze)).groupBy(*group).agg(
-        F.count("*").alias("bronze_rows"),
-        F.count_if(F.col("yields").isNull()).alias("unreadable_rows"),
-        F.count_if(F.col("yields") == 0).alias("untagged_rows"),
-        F.sum("yields").alias("expanded_rows"),
+    Each table is read once: one aggregate counts its entries both by arrival date and by silver key.
+    """
+    keyless, of_date = ~present("ticker", "identity"), F.col("of_date")
+    # Rows without a whole key all stay, each under its own date.
+    entries = stack(_entries(rows, feed) for feed, rows in bronze.items()).withColumns(
+        {"own_date": F.when(keyless, F.col("arrived")), "any_date": F.col("arrived")}
+    )
+    key = ["ticker", "timestamp", "identity", "own_date"]
+    intake = {
+        "bronze_rows": F.count_if(F.coalesce("entry", F.lit(0)) == 0),
+        "unreadable_rows": F.count_if(~F.col("readable")),
+        "untagged_rows": F.count_if(F.col("readable") & F.col("entry").isNull()),
+        "expanded_rows": F.count("entry"),
+    }
+    counted = entries.groupingSets([["feed", "any_date"], ["feed", *key]], "feed", "any_date", *key).agg(
+        (F.grouping("any_date") == 0).alias("of_date"),
+        F.max_by("arrived", "arrival_id").alias("arrival_date"),
+        *(count.alias(name) for name, count in intake.items()),
     )
-    minutes = stack(map(kept, bronze)).groupBy(*group, "ticker", "event_window").count()
-    traded = present("ticker") & F.max(F.col("feed") == MARKET.name).over(Window.partitionBy("ticker", "event_window"))
-    outcome = minutes.withColumn("traded", traded).groupBy(*group).agg(
-        F.sum("count").alias("silver_rows"),
-        F.sum(F.when(~F.col("traded"), F.col("count"))).alias("outside_gold_rows"),
+    minutes = counted.groupBy("feed", "arrival_date", "ticker", window_start("timestamp").alias("minute")).agg(
+        *(F.sum(F.when(of_date, F.col(name)).otherwise(0)).alias(name) for name in intake),
+        F.sum(F.when(of_date, 0).when(keyless, F.col("expanded_rows")).otherwise(1)).alias("kept"),
     )
-    return intake.join(outcome, group, "left").fillna(0).select(
-        *intake.columns,
-        (F.col("expanded_rows") - F.col("silver_rows")).alias("superseded_rows"),
-        "silver_rows",
-        "outside_gold_rows",
+    traded = present("ticker") & F.max(F.col("feed") == MARKET.name).over(Window.partitionBy("ticker", "minute"))
+    return minutes.withColumn("traded", traded).groupBy("feed", "arrival_date").agg(
+        *(F.sum(name).alias(name) for name in intake),
+        F.sum(F.col("expanded_rows") - F.col("kept")).alias("superseded_rows"),
+        F.sum("kept").alias("silver_rows"),
+        F.sum(F.when(F.col("traded"), 0).otherwise(F.col("kept"))).alias("outside_gold_rows"),
+    )
+
+
+def _entries(bronze: DataFrame, feed: Feed) -> DataFrame:
+    """A row's silver keys, numbered from 0 in ``entry``. A row that yields none appears once, without a number."""
+    tickers = F.array("ticker") if feed is MARKET else F.col("related_tickers")
+    entries = bronze.withColumn("timestamp", computed_once(parse_instant("timestamp"))).select(
+        F.lit(feed.name).alias("feed"),
+        "arrival_id",
+        F.col("kafka_arrival_ts").cast("date").alias("arrived"),
+        "timestamp",
+        present("timestamp").alias("readable"),
+        (F.lit("") if feed is MARKET else F.col(feed.silver_key[-1])).alias("identity"),
+        F.posexplode_outer(F.when(present("timestamp"), tickers)).alias("entry", "spelling"),
     )
+    return entries.withColumn("ticker", standard_ticker("spelling"))
 
 
 def silent_stretches(ticks: DataFrame) -> DataFrame:
