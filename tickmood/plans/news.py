@@ -11,7 +11,6 @@ from tickmood.concurrency import side_by_side
 from tickmood.functions.clock import plus_minutes, window_start
 from tickmood.functions.columns import present
 from tickmood.functions.market import is_positive, relative_change
-from tickmood.operators.gram import gram_matrix
 from tickmood.operators.joins import join_lookup, stack
 from tickmood.operators.timejoins import with_latest_tick
 from tickmood.plans.silver import SilverViews, standardize
@@ -65,20 +64,21 @@ def source_bias(articles: DataFrame) -> DataFrame:
 def co_mentions(articles: DataFrame, posts: DataFrame) -> DataFrame:
     """For every two tickers that are named together, in how many articles and posts, and their overlap.
 
-    The counts are the product of the text-by-ticker matrix with itself, and its diagonal holds each
-    ticker's own count. Texts that name the same set of tickers enter it once, with a weight.
+    Texts that name the same set of tickers count once, with a weight. A set's pairs are summed up in the
+    task that forms them, and a ticker's pair with itself gives its own count.
     """
+    pair = ["ticker_a", "ticker_b"]
 
     def together(rows: DataFrame, identity: str, name: str) -> DataFrame:
         texts = rows.where(present("ticker", identity)).groupBy("timestamp", identity)
         sets = texts.agg(F.sort_array(F.collect_set("ticker")).alias("tickers")).groupBy("tickers").count()
-        vector = F.transform("tickers", lambda ticker: F.struct(ticker.alias("name"), F.lit(1.0).alias("value")))
-        counts = gram_matrix(sets.withColumn("vector", vector), weight=F.col("count"))
-        return counts.withColumn("product", F.col("product").cast("long")).toDF("ticker_a", "ticker_b", name)
+        firsts = sets.select("*", F.posexplode("tickers").alias("place", "ticker_a"))
+        onward = F.slice("tickers", F.col("place") + 1, F.size("tickers"))
+        return firsts.withColumn("ticker_b", F.explode(onward)).groupBy(*pair).agg(F.sum("count").alias(name))
 
     kinds = stack([together(articles, "url", "article_count"), together(posts, "author", "post_count")]).fillna(0)
     sums = (F.sum(name).alias(name) for name in ("article_count", "post_count"))
-    counts = materialize(kinds.groupBy("ticker_a", "ticker_b").agg(*sums))
+    counts = materialize(kinds.groupBy(*pair).agg(*sums))
     both = F.col("article_count") + F.col("post_count")
     alone = counts.where(F.col("ticker_a") == F.col("ticker_b")).select("ticker_a", both)
     pairs = counts.where(F.col("ticker_a") != F.col("ticker_b"))
