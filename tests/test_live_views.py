@@ -128,12 +128,12 @@ def test_a_closed_minute_is_emitted_once_and_forgotten(spark, lake, tmp_path):
     assert_same_rows(
         windows.read_closed_windows(lake).select("window_start", "tick_count"), [(long_ago, 1), (at(0), 1)]
     )
-    feed_in(at(0, 30), at(1, 30), at(7))
+    feed_in(at(0, 30), at(0, 30), at(0, 40), at(1, 30), at(7))
     closed = windows.read_closed_windows(lake).select("window_start", "tick_count")
     assert_same_rows(closed, [(long_ago, 1), (at(0), 1), (at(1), 2)])
 
     report = windows.read_lateness(lake).orderBy("batch").collect()
-    assert sum(line.dropped_as_late for line in report) == 1
+    assert sum(line.dropped_as_late for line in report) == 3
     assert (report[-1].open_windows, report[-1].watermark) == (2, "2025-03-11T00:02:00.000Z")
 
 

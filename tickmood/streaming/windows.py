@@ -16,6 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from tickmood.concurrency import side_by_side
 from tickmood.functions.clock import from_zoned, plus_minutes, to_zoned, window_start
@@ -135,12 +136,13 @@ def start_closed_windows(bronze: DataFrame, lake: Lake, pace: Pace = Pace()) ->
     ``bronze`` must bring whole commits, or a batch of one ticker would close the minutes of the others.
     """
     ticks = tick_versions(bronze).where(F.col("timestamp") <= F.col("kafka_arrival_ts"))
-    timed = ticks.withColumn("event_time", _event_time())
-    timed = timed.withWatermark("event_time", f"{GRACE_MINUTES} minutes")
+    timed = ticks.withColumn("event_time", _event_time()).select("event_time", "ticker", "price")
+    timed = timed.observe("taken", F.count("*")).withWatermark("event_time", f"{GRACE_MINUTES} minutes")
     windows = timed.groupBy(F.window("event_time", "1 minute"), "ticker").agg(
         F.count("*").alias("tick_count"), F.max("price").alias("high_price"), F.min("price").alias("low_price")
     )
-    dated = _flat(windows).withColumn("event_date", F.col("window_start").cast("date"))
+    closed = _flat(windows).observe("closed", F.sum("tick_count"))
+    dated = closed.withColumn("event_date", F.col("window_start").cast("date"))
     writer = dated.writeStream.format("parquet").partitionBy("event_date").option("path", _closed_path(lake))
     return start(writer, lake.progress("closed_windows"), pace)
 
@@ -150,20 +152,33 @@ def read_closed_windows(lake: Lake) -> DataFrame:
 
 
 def record_lateness(lake: Lake, query: StreamingQuery) -> None:
-    """Store one line per batch on what the watermark dropped; pass it to ``run`` as ``watch``.
-
-    Spark drops ticks after summing them up per minute and ticker, and counts those sums.
-    """
+    """Store one line per batch on how many ticks the watermark dropped; pass it to ``run`` as ``watch``."""
     for progress in query.recentProgress:
         note = Location(lake.spark, f"{_closed_path(lake)}_lateness/{progress.batchId:09d}.json")
         if "addBatch" in progress.durationMs and not note.exists():
             state, ahead = progress.stateOperators[0], np.datetime64(progress.eventTime["watermark"].strip("+Z"))
             watermark = f"{ahead - np.timedelta64(_HEAD_START_MINUTES, 'm')}Z"
-            figures = progress.batchId, watermark, state.numRowsDroppedByWatermark, state.numRowsTotal
+            figures = progress.batchId, watermark, _dropped_ticks(lake, progress), state.numRowsTotal
             note.write_text(json.dumps(dict(zip(LATENESS_REPORT.names, figures))))
             log.info("batch %d, watermark %s: %d dropped as late, %d windows open", *figures)
 
 
+def _dropped_ticks(lake: Lake, progress: StreamingQueryProgress) -> int:
+    """The batch's ticks that went neither into the state nor into a closed minute.
+
+    Spark drops ticks after summing them up per minute and ticker, and its own figure counts those sums.
+    """
+    if not progress.stateOperators[0].numRowsDroppedByWatermark:
+        return 0
+
+    def open_after(batch: int) -> int:
+        state = lake.spark.read.format("statestore").option("batchId", batch).load(lake.progress("closed_windows"))
+        return state.agg(F.sum("value.count")).first()[0] or 0
+
+    taken, closed = (progress.observedMetrics[name][0] or 0 for name in ("taken", "closed"))
+    return taken - closed - (open_after(progress.batchId) - open_after(progress.batchId - 1))
+
+
 def read_lateness(lake: Lake) -> DataFrame:
     return lake.spark.read.schema(LATENESS_REPORT).json(f"{_closed_path(lake)}_lateness")
 
