@@ -6,6 +6,7 @@ import json
 import time
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -15,7 +16,8 @@ from tests.support import assert_matches_sql, assert_same_rows, at, deliver, fra
 from tickmood.cli import main
 from tickmood.functions.valence import rule_score
 from tickmood.operators.lexicon import Lexicon
-from tickmood.plans.gold import recompute_range
+from tickmood.plans.gold import recompute_range, store_history
+from tickmood.plans.history import SilverHistory
 from tickmood.plans.maintenance import lake_upkeep, maintain
 from tickmood.plans.rescoring import rescore
 from tickmood.schemas import LEXICON, MARKET, MESSAGES, NEWS, SOCIAL
@@ -178,6 +180,35 @@ def test_a_live_lake_keeps_itself_up_and_resumes_after_a_stop_in_its_upkeep(brok
         run(start_silver(lake, lexicon))
 
 
+def test_a_batch_with_upkeep_writes_gold_once(broker, send, lake, lexicon):
+    store_history(lake, frame(lake.spark, [{"window_start": at(), "ticker": "AAA"}], lake.gold().schema))
+    send(tick(at(), 3.0), tick(at(1), 5.0))
+    run(start_bronze(broker, lake))
+    with mock.patch.object(DatedTable, "replace_days", autospec=True, side_effect=DatedTable.replace_days) as rewrite:
+        LiveLake(lake, lexicon).run()
+    assert [call.args[0].path for call in rewrite.call_args_list].count(lake.gold().path) == 1
+    assert_same_rows(lake.gold().read().select("window_start", "avg_price"), [(at(), 3.0), (at(1), 5.0)])
+
+    send(tick(at(0, 1), 1.0), tick(at(days=1), 7.0))
+    run(start_bronze(broker, lake))
+    run(LiveLake(lake, lexicon).start())
+    prices = [(at(), 2.0), (at(1), 5.0), (at(days=1), 7.0)]
+    assert_same_rows(lake.gold().read().select("window_start", "avg_price"), prices)
+
+
+def test_only_the_wanted_expired_texts_are_scored_again(broker, send, lake, lexicon):
+    # The posts are made up for the test.
+    topic, payload = post(at(), "good", None)
+    send(*((topic, {**payload, "related_tickers": named}) for named in (["aaa-USD", "BBB", "AAA"], ["BBB"], ["CCC"])))
+    run(start_bronze(broker, lake))
+    run(start_silver(lake, lexicon))
+    lake.silver(SOCIAL).note_expiry(at(days=1))
+    with mock.patch.object(Lexicon, "with_score", autospec=True, side_effect=Lexicon.with_score) as scoring:
+        restored = SilverHistory(lake, SOCIAL).read([at().date()], lambda rows: rows.where("ticker = 'AAA'"))
+    assert_same_rows(restored.select("ticker", "sentiment_score"), [("AAA", GOOD)] * 2, 1e-6)
+    assert scoring.call_args.args[1].count() == 2
+
+
 def test_rescoring_changes_the_sentiment_alone_and_can_be_repeated(spark, broker, send, lake, lexicon):
     old = at(days=-2)
     send(

@@ -7,7 +7,7 @@ That needs no state and no watermark, counts a resent row once, and can be repea
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import date
 from functools import cached_property
 
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickmood.functions.clock import date_of_minute, epoch_minute, plus_minutes, window_start
-from tickmood.functions.columns import ColumnOrName
+from tickmood.functions.columns import ColumnOrName, column
 from tickmood.operators.joins import stack
 from tickmood.operators.keyed import having_key
 from tickmood.plans.history import SilverHistory
@@ -76,6 +76,20 @@ class Everything(Touched):
         return rows
 
 
+class WithNewDays(Touched):
+    """Touched minutes that include all rows of some ``new_days``. Those are read whole, and only the rest matched."""
+
+    def __init__(self, rows: DataFrame, time: ColumnOrName, scratch: Scratch, new_days: Collection[date]) -> None:
+        super().__init__(rows, time, scratch)
+        self._new_days = sorted(new_days)
+        self._rest = Touched(rows.where(~column(time).cast("date").isin(self._new_days)), time, scratch)
+
+    def read(self, table: DatedTable | SilverHistory, **options: str) -> DataFrame:
+        if options or not self._new_days:
+            return super().read(table, **options)
+        return table.read(self._new_days).unionByName(self._rest.read(table))
+
+
 def follow_silver(
     lake: Lake, feeds: Sequence[Feed], job: str, refresh: Callable[[Touched, Batch], None], pace: Pace
 ) -> StreamingQuery:

@@ -85,6 +85,13 @@ def refresh_gold(lake: Lake, settings: GoldSettings, touched: Touched) -> None:
     upsert(lake.gold(), gold_rows(touched.read(lake.minute_totals()), stored_baseline(lake, settings)), MINUTE_KEY)
 
 
+def refresh_and_restate(lake: Lake, settings: GoldSettings, touched: Touched) -> None:
+    """``refresh_gold`` and ``restate_rvol`` with one rewrite of gold, as the restated minutes include the touched."""
+    _rvol_note(lake, "stale").touch()
+    refresh_totals(lake, touched)
+    restate_rvol(lake, settings)
+
+
 def restate_rvol(lake: Lake, settings: GoldSettings = GoldSettings()) -> None:
     """Bring the untouched minutes to the current volume baseline too, if any refresh has left some behind."""
     stale = _rvol_note(lake, "stale")

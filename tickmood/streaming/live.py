@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,14 +25,15 @@ from tickmood.plans.history import note_lexicon
 from tickmood.plans.maintenance import GOLD_RETENTION, REPORT, SILVER_RETENTION, lake_upkeep, maintain
 from tickmood.plans.silver import read_lexicon
 from tickmood.schemas import FEEDS, INSTANT, MARKET, MINUTE_KEY, Feed, layout
-from tickmood.sources.datasets import read_table
+from tickmood.sources.datasets import read_table, stream_parquet
+from tickmood.sources.files import Location
 from tickmood.sources.lake import Lake
 from tickmood.sources.scratch import Scratch, new_path
 from tickmood.sources.tables import BatchTable
-from tickmood.streaming.following import Touched
-from tickmood.streaming.gold import GoldSettings, refresh_gold, restate_rvol
+from tickmood.streaming.following import WithNewDays
+from tickmood.streaming.gold import GoldSettings, refresh_and_restate, refresh_gold, restate_rvol
 from tickmood.streaming.runner import Batch, Pace, each_batch, run, start
-from tickmood.streaming.silver import claim_silver, refine, touched_minutes
+from tickmood.streaming.silver import claim_silver, refine_alone
 
 
 @dataclass(frozen=True)
@@ -76,20 +77,25 @@ class LiveLake:
         arrived_until = batch.rows.agg(F.max("kafka_arrival_ts")).first()[0]
         if arrived_until is None:
             return
-        bronze = {feed: batch.rows.where(present(feed.name)).select(f"{feed.name}.*") for feed in FEEDS}
-
-        def refine_feed(feed: Feed) -> None:
-            self.lake.silver(feed).finish_rewrites()
-            refine(self.lake, feed, self.lexicon, replace(batch, rows=bronze[feed]))
-
-        side_by_side(self.lake.spark, [partial(refine_feed, feed) for feed in FEEDS])
-        with Scratch(self.lake.spark) as scratch:
-            minutes = stack(touched_minutes(rows, feed) for feed, rows in bronze.items())
-            refresh_gold(self.lake, self.gold, Touched(minutes, "minute", scratch))
         last = self.reports().latest_time()
-        if not last or (arrived_until - EPOCH) // self.upkeep_interval > (last - EPOCH) // self.upkeep_interval:
+        due = not last or (arrived_until - EPOCH) // self.upkeep_interval > (last - EPOCH) // self.upkeep_interval
+        with Scratch(self.lake.spark) as scratch:
+            minutes = side_by_side(self.lake.spark, [partial(self._refine, feed, batch, scratch) for feed in FEEDS])
+            refresh = refresh_and_restate if due and self.lake.gold().days() else refresh_gold
+            refresh(self.lake, self.gold, WithNewDays(stack(minutes), "minute", scratch, self._new_days()))
+        if due:
             self.upkeep(arrived_until, batch.tag)
 
+    def _refine(self, feed: Feed, batch: Batch, scratch: Scratch) -> DataFrame:
+        bronze = batch.rows.where(present(feed.name)).select(f"{feed.name}.*")
+        return refine_alone(self.lake, feed, self.lexicon, replace(batch, rows=bronze), scratch)
+
+    def _new_days(self) -> set[date]:
+        """The silver dates after all that ever had totals. Their rows can only be those of the current batch."""
+        totals = self.lake.minute_totals()
+        known = max({(totals.expired_before() or datetime.min).date(), *totals.days()})
+        return {day for feed in FEEDS for day in self.lake.silver(feed).days() if day > known}
+
 
 def as_arrivals(bronze: Mapping[Feed, DataFrame]) -> DataFrame:
     """The bronze rows in one table: ``kafka_arrival_ts``, and the row in a struct that is named after its feed."""
@@ -101,11 +107,14 @@ def replay_arrivals(live: LiveLake) -> None:
     spark, arrivals = live.lake.spark, as_arrivals({feed: live.lake.landed(feed) for feed in FEEDS})
     period = floor_div(epoch_micros("kafka_arrival_ts"), live.upkeep_interval // timedelta.resolution)
     spans = arrivals.groupBy(period).agg(F.min("kafka_arrival_ts"), F.max("kafka_arrival_ts")).collect()
-    inbox = BatchTable(spark, new_path(spark, "arrivals"), arrivals.schema, "kafka_arrival_ts")
-    query = live.start(Pace(follow=True), inbox.stream())
+    folder = Location(spark, new_path(spark, "arrivals"))
+    draft, inbox = folder / "draft", (folder / "inbox").make()
+    query = live.start(Pace(follow=True), stream_parquet(spark, inbox.path, arrivals.schema, recursiveFileLookup=True))
     try:
         for number, first, last in sorted(spans):
-            inbox.append(arrivals.where(F.col("kafka_arrival_ts").between(instant(first), instant(last))), str(number))
+            arrivals.where(F.col("kafka_arrival_ts").between(instant(first), instant(last))).write.parquet(draft.path)
+            # The stream must find all files of an interval at once.
+            draft.rename(inbox / str(number))
             query.processAllAvailable()
         if spans and live.reports().latest_time() < last:
             live.upkeep(last, "closing")
