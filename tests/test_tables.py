@@ -12,12 +12,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_same_rows, at, frame, rows_of, stopping
-from tickmood.functions.clock import minute_number
+from tickmood.functions.clock import instant, minute_number, plus_minutes
 from tickmood.operators.mutations import compact, delete_before, replace_range, upsert
 from tickmood.plans.maintenance import Upkeep, maintain, table_maintenance
 from tickmood.plans.maintenance_sql import MAINTAINED_ROWS
 from tickmood.plans.publishing import publish_gold
 from tickmood.schemas import INSTANT, LONG, TEXT, layout
+from tickmood.session import overridden
+from tickmood.sources import tables as stored_tables
 from tickmood.sources.scratch import small_frame
 from tickmood.sources.tables import BatchTable, DatedTable, ForeignFolder, KeyedTable, SchemaMismatch, TableBusy
 
@@ -181,6 +183,29 @@ def test_compaction_aims_at_the_target_size(spark, tmp_path):
     assert data_files(table) == near_enough
 
 
+@pytest.mark.parametrize("kind, minutes, files", [(DatedTable, 1440, 1), (BatchTable, 1440, 3), (BatchTable, 1, 1)])
+def test_a_rewrite_sorts_in_small_pieces_and_never_a_whole_file(spark, tmp_path, capsys, kind, minutes, files):
+    time = plus_minutes(instant(at()), F.col("id") * 7 % minutes).alias("time")
+    rows = spark.range(8000, numPartitions=1).select(time, F.lit("a").alias("name"), F.col("id").alias("version"))
+    table = kind(spark, str(tmp_path), SCHEMA, "time")
+    table.replace_days(rows)
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        with stopping(DatedTable, "_overwrite_day"):
+            table.replace_days(rows, file_bytes=1, most_files={at().date(): files})
+    pieces = Path(table.path).glob("_rewrites/**/*.parquet")
+    assert max(pq.read_metadata(piece).num_rows for piece in pieces) < 2000
+
+    with mock.patch.object(stored_tables, "_writer", wraps=stored_tables._writer) as writer:
+        table.finish_rewrites()
+    writer.call_args.args[0].explain()
+    assert "Sort" not in capsys.readouterr().out
+    assert_same_rows(table.read(), rows)
+    assert len(data_files(table)) == files
+    for file in data_files(table):
+        times = pq.ParquetFile(file).read()["time"].to_pylist()
+        assert times == sorted(times)
+
+
 def test_compaction_gives_way_to_a_batch_that_comes_meanwhile(keyed, rows):
     stage = DatedTable._stage
 

@@ -44,7 +44,10 @@ def rescore(lake: Lake, lexicon: Lexicon) -> None:
 def _rescore_texts(lake: Lake, feed: Feed, lexicon: Lexicon) -> None:
     table = lake.silver(feed)
     table.finish_rewrites()
-    table.replace_days(lexicon.with_score(table.read().drop("sentiment_score"), f"clean_{SCORED_TEXT[feed.name]}"))
+    scored = lexicon.with_score(table.read().drop("sentiment_score"), f"clean_{SCORED_TEXT[feed.name]}")
+    # A rewrite samples its rows before it sorts them, which would score each text twice.
+    with Scratch(table.spark) as scratch:
+        table.replace_days(scratch.keep(scored))
 
 
 def _set_columns(table: DatedTable, values: DataFrame) -> None:
