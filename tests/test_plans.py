@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tests.support import at, frame, rows_of
 from tickmood.functions.clock import instant, minute_number, plus_minutes
 from tickmood.operators.quantiles import exact_median
+from tickmood.plans import maintenance
 from tickmood.plans.gold import recompute_range
 from tickmood.reports import all_reports
 from tickmood.schemas import INSTANT, MARKET, SOCIAL, TEXT, layout
@@ -85,6 +86,19 @@ def test_a_baseline_that_begins_within_a_minute_adds_only_a_filtered_scan(spark,
     assert len(scans) == 1 and "GreaterThanOrEqual(timestamp,2025-03-10)" in scans[0]
 
 
+def test_compacted_messages_are_counted_in_as_many_tasks_as_their_size_asks_for(spark, tmp_path, plan, monkeypatch):
+    table = BatchTable(spark, str(tmp_path), MARKET.bronze, "ingestion_date", "ingestion_date")
+    days = at().date(), None
+    ticks = [{"arrival_id": number, "volume": 2, "ingestion_date": day} for number in range(50) for day in days]
+    for tag in ("one", "two"):
+        table.append(frame(spark, ticks, MARKET.bronze), tag)
+    size = sum(usage.size for usage in table.usage().values())
+    monkeypatch.setattr(maintenance, "COUNTED_BYTES_PER_TASK", size // 4, raising=False)
+    totals = maintenance.compact_ticks(table)
+    assert re.search(r"arrival_id#\d+L, 5\), REPARTITION_BY_NUM", plan(totals))
+    assert set(rows_of(totals)) == {(day, 100, 50, 200, 2, 1) for day in days}
+
+
 @contextmanager
 def dates_read(table: DatedTable) -> Iterator[set[str]]:
     dates, scan = set(), DatedTable._scan

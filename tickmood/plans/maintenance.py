@@ -25,6 +25,8 @@ log = logging.getLogger(__name__)
 
 SILVER_RETENTION = timedelta(days=1)
 GOLD_RETENTION = timedelta(days=7)
+# Counting distinct messages holds their ids in memory, so each task gets those of this much of a table.
+COUNTED_BYTES_PER_TASK = 8 * 1024 * 1024
 
 REPORT = layout(
     table_name=TEXT, cutoff=INSTANT, rows_before=LONG, rows_deleted=LONG, rows_after=LONG,
@@ -95,7 +97,9 @@ def compact_ticks(table: DatedTable, file_bytes: int = TARGET_FILE_BYTES) -> Dat
         ((day, before[day].files, usage.files) for day, usage in table.usage().items()),
         layout(day=DATE, files_before=LONG, files_after=LONG),
     )
-    totals = table.read().groupBy(F.col(table.time_column).cast("date").alias(table.date_column)).agg(
+    tasks = 1 + sum(usage.size for usage in before.values()) // COUNTED_BYTES_PER_TASK
+    ticks = table.read().select(F.col(table.time_column).cast("date").alias(table.date_column), "arrival_id", "volume")
+    totals = ticks.repartition(tasks, table.date_column, "arrival_id").groupBy(table.date_column).agg(
         F.count("*").alias("row_count"),
         F.count_distinct("arrival_id").alias("message_count"),
         F.sum("volume").alias("total_volume"),
