Stop rereading batches and tables in live_lake_upkeep

Symptom: live_lake_upkeep read 12,692,438 rows for 228,000 bronze rows.
Evidence: De-duplication scanned its input again for rows with null keys, upkeep counted every table twice and merged a whole date to see whether anything had expired, and restating gold copied rows that were already stored.
Fix: Batches and whole dates are de-duplicated in one scan, upkeep recounts only rewritten dates and probes only the minutes up to the cutoff, and gold is restated straight from its totals.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3495 -> 2708 s, shuffle 10.17 -> 9.25 GB, spill 0.00 -> 0.00 GB, read 22.50 -> 17.08 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 772 -> 772 MB; at 6 GB of input CPU 12143 -> 9424 s, shuffle 59.38 -> 54.42 GB, spill 0.35 -> 0.00 GB, read 128.91 -> 97.46 GB, longest task 30 -> 26 s, peak JVM execution memory of a task 1208 -> 1208 MB; with hot keys, at 1 GB of input CPU 3235 -> 2626 s, shuffle 10.11 -> 9.19 GB, spill 0.00 -> 0.00 GB, read 22.47 -> 17.05 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 772 -> 772 MB.

@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from tickmood.functions.columns import all_of, present
 
 
-def latest_per_key(rows: DataFrame, key: Sequence[str], version: str) -> DataFrame:
-    """For each key without a null part, the whole row with the greatest ``version``.
+def latest_per_key(rows: DataFrame, key: Sequence[str], version: str, keyless: bool = False) -> DataFrame:
+    """For each key without a null part, the whole row with the greatest ``version``; if ``keyless``, the rest too.
 
     Rows that agree in key and version must be copies. That allows one ``max_by`` per column, so that
     columns which the caller doesn't use are pruned before the shuffle.
     """
+    if keyless:
+        return latest_in_one_scan(rows, key, version)
     others = [name for name in rows.columns if name not in key]
     winners = rows.where(present(*key)).groupBy(*key).agg(*(F.max_by(name, version).alias(name) for name in others))
     return winners.select(rows.columns)
@@ -26,6 +28,24 @@ def latest_versions(rows: DataFrame, key: Sequence[str], version: str) -> DataFr
     return latest_per_key(rows, key, version).unionByName(rows.where(~present(*key)))
 
 
+def latest_in_one_scan(rows: DataFrame, key: Sequence[str], version: str, hot_keys: bool = True) -> DataFrame:
+    """``latest_versions`` without a second scan for the keyless rows. It sorts, as whole rows with texts do anyway.
+
+    Without ``hot_keys`` no key has many versions, so they aren't sorted and thinned out before the shuffle.
+    """
+    keyless = ~present(*key)
+    # Keyless rows are grouped by their version too, so they all rank first and are spread over the tasks.
+    group, newest_first = [*key, F.when(keyless, F.col(version))], F.desc(version)
+    versions = Window.partitionBy(*group).orderBy(newest_first)
+    current = keyless | (F.col("version_place") == 1)
+    if hot_keys:
+        # Spark applies a limit on the rank map-side. Sorting for it here keeps the computed group out of the buffer.
+        rows = rows.sortWithinPartitions(*group, newest_first)
+        current &= F.col("version_rank") == 1
+    ranked = rows.withColumns({"version_rank": F.rank().over(versions), "version_place": F.row_number().over(versions)})
+    return ranked.where(current).select(rows.columns)
+
+
 def merge_rows(target: DataFrame, updates: DataFrame, key: Sequence[str], null_safe: bool = False) -> DataFrame:
     """``target`` with matching rows replaced by ``updates`` and the other updates inserted.
 

@@ -3,7 +3,7 @@ repeated after a stop without losing or doubling rows."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import datetime, time, timedelta
 
 from pyspark.sql import DataFrame
@@ -20,10 +20,18 @@ def days_of(rows: DataFrame, time_column: str) -> set[Day]:
     return {day for (day,) in rows.select(F.col(time_column).cast("date")).distinct().collect()}
 
 
-def upsert(table: DatedTable, updates: DataFrame, key: Sequence[str], null_safe: bool = False) -> None:
+def upsert(
+    table: DatedTable,
+    updates: DataFrame,
+    key: Sequence[str],
+    null_safe: bool = False,
+    days: Collection[Day] | None = None,
+) -> None:
     """Replace the rows that match ``updates`` by key and insert the rest, creating the table if need be.
 
     The key includes the table's time column, so a row can only match within its own date.
+    ``updates`` are first copied, to learn their dates. A caller who derives them from stored rows can
+    save that by naming the ``days``, which must include every date on which an update falls.
     """
     if table.time_column not in key:
         raise ValueError(f"the key {key} must include the table's time column {table.time_column}")
@@ -31,8 +39,9 @@ def upsert(table: DatedTable, updates: DataFrame, key: Sequence[str], null_safe:
         table.replace_days(updates)
         return
     with Scratch(table.spark) as scratch:
-        updates = scratch.keep(updates)
-        days = days_of(updates, table.time_column)
+        if days is None:
+            updates = scratch.keep(updates)
+            days = days_of(updates, table.time_column)
         if days:
             table.replace_days(merge_rows(table.read(days), updates, key, null_safe))
 
@@ -46,8 +55,8 @@ def replace_range(table: DatedTable, rows: DataFrame, start: datetime, end: date
     table.replace_days(table.read(days).where(~inside).unionByName(rows.where(inside)), days)
 
 
-def delete_before(table: DatedTable, cutoff: datetime) -> None:
-    """Delete the rows whose time is before ``cutoff``; rows without a time stay.
+def delete_before(table: DatedTable, cutoff: datetime) -> set[Day]:
+    """Delete the rows whose time is before ``cutoff``, and return their dates; rows without a time stay.
 
     Only the cutoff's own date is read. Earlier dates are overwritten with no rows.
     """
@@ -55,21 +64,21 @@ def delete_before(table: DatedTable, cutoff: datetime) -> None:
     table.note_expiry(cutoff)
     stored = table.days()
     days = {day for day in stored if day and datetime.combine(day, time.min) < cutoff}
-    boundary = table.read(days & {cutoff.date()})
-    expired = F.col(table.time_column) < instant(cutoff)
-    if cutoff.date() in days and boundary.where(expired).isEmpty():
+    if cutoff.date() in days and not table.day_begins_before(cutoff):
         days.remove(cutoff.date())
-        boundary = table.read([])
     if days:
+        kept = table.read(days & {cutoff.date()}).where(F.col(table.time_column) >= instant(cutoff))
         files = {day: usage.files for day, usage in table.usage([cutoff.date()]).items()}
-        table.replace_days(boundary.where(~expired), days, most_files=files)
+        table.replace_days(kept, days, most_files=files)
+    return days
 
 
-def compact(table: DatedTable, file_bytes: int = TARGET_FILE_BYTES) -> None:
-    """Rewrite each date whose files average less than half of ``file_bytes``; no date gains files."""
+def compact(table: DatedTable, file_bytes: int = TARGET_FILE_BYTES) -> set[Day]:
+    """Rewrite the dates whose files average less than half of ``file_bytes``, and return them; none gains files."""
     table.finish_rewrites()
     fragmented = {
         day: files for day, (files, size) in table.usage().items() if files > 1 and size < files * file_bytes / 2
     }
     if fragmented:
         table.replace_days(table.read(fragmented), fragmented, file_bytes, most_files=fragmented)
+    return set(fragmented)

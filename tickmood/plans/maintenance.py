@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tickmood.concurrency import side_by_side
@@ -19,7 +19,7 @@ from tickmood.schemas import DATE, FEEDS, INSTANT, LONG, MARKET, TEXT, Feed, lay
 from tickmood.sources.datasets import read_table
 from tickmood.sources.lake import Lake
 from tickmood.sources.scratch import small_frame
-from tickmood.sources.tables import TARGET_FILE_BYTES, DatedTable
+from tickmood.sources.tables import TARGET_FILE_BYTES, DatedTable, Day
 
 log = logging.getLogger(__name__)
 
@@ -70,11 +70,14 @@ def _maintain(upkeep: Upkeep, now: datetime | None, file_bytes: int) -> dict:
     table, cutoff = upkeep.table, now - upkeep.retention if now and upkeep.retention is not None else None
     report = {"table_name": upkeep.name, "cutoff": cutoff, "status": "failed"}
     try:
-        report.update(files_before=_file_count(table), rows_before=table.read().count())
-        if cutoff:
-            delete_before(table, cutoff)
-        compact(table, file_bytes)
-        kept, oldest = table.read().agg(F.count("*"), F.min(F.col(table.time_column).cast(INSTANT))).first()
+        before = _count_by_day(table, table.days())
+        report.update(files_before=_file_count(table), rows_before=sum(counted.rows for counted in before))
+        rewritten = delete_before(table, cutoff) if cutoff else set()
+        rewritten |= compact(table, file_bytes)
+        after = [counted for counted in before if counted.day not in rewritten]
+        after += _count_by_day(table, rewritten & table.days())
+        kept = sum(counted.rows for counted in after)
+        oldest = min((counted.oldest for counted in after if counted.day), default=None)
         report.update(rows_after=kept, rows_deleted=report["rows_before"] - kept, oldest_kept=oldest)
         report.update(files_after=_file_count(table), status="ok")
         for path in table.leftovers():
@@ -84,6 +87,15 @@ def _maintain(upkeep: Upkeep, now: datetime | None, file_bytes: int) -> dict:
     return report
 
 
+def _count_by_day(table: DatedTable, days: set[Day]) -> list[Row]:
+    """For each ``day`` of these, the number of its ``rows`` and their ``oldest`` time."""
+    if not days:
+        return []
+    time = F.col(table.time_column)
+    by_day = table.read(days).groupBy(time.cast("date").alias("day"))
+    return by_day.agg(F.count("*").alias("rows"), F.min(time.cast(INSTANT)).alias("oldest")).collect()
+
+
 def _file_count(table: DatedTable) -> int:
     return sum(usage.files for usage in table.usage().values())
 

@@ -76,12 +76,15 @@ def tick_versions(bronze_market: DataFrame) -> DataFrame:
     return standardize(bronze_market.where(present("ticker")), MARKET)
 
 
-def silver_rows(bronze: DataFrame, feed: Feed, lexicon: Lexicon | None = None, keyless: bool = True) -> DataFrame:
+def silver_rows(
+    bronze: DataFrame, feed: Feed, lexicon: Lexicon | None = None, keyless: bool = True, one_scan: bool = False
+) -> DataFrame:
     """The feed's silver rows, with the ``arrival_id`` and ``kafka_arrival_ts`` of their bronze row.
 
     Of the versions of a key, the last to arrive wins. Rows with a null in their key match nothing and
     all stay, unless ``keyless`` is false. They bypass the shuffle, and are picked out before any
-    parsing or scoring so that this work isn't done twice.
+    parsing or scoring so that this work isn't done twice. That second scan is cheap only on plain
+    files. With ``one_scan``, as for a micro-batch, they go along with the other rows.
     """
     if feed is MARKET:
         incomplete = F.col("ticker").isNull()
@@ -90,8 +93,8 @@ def silver_rows(bronze: DataFrame, feed: Feed, lexicon: Lexicon | None = None, k
     versions = standardize(bronze.withColumn("incomplete", incomplete), feed, lexicon)
     kept = [name for name in feed.silver.names if name not in ("event_window", "date")]
     kept += ["arrival_id", "kafka_arrival_ts"]
-    rows = latest_per_key(versions.select(kept), feed.silver_key, "arrival_id")
-    if keyless:
+    rows = latest_per_key(versions.select(kept), feed.silver_key, "arrival_id", keyless and one_scan)
+    if keyless and not one_scan:
         rows = rows.unionByName(versions.where(F.col("incomplete") & ~present(*feed.silver_key)).select(kept))
     dated = rows.withColumns({"event_window": window_start("timestamp"), "date": F.col("timestamp").cast("date")})
     return dated.select(*feed.silver.names, "arrival_id", "kafka_arrival_ts")

@@ -31,9 +31,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickmood.concurrency import side_by_side
-from tickmood.functions.clock import date_of_minute, epoch_minute
+from tickmood.functions.clock import MINUTES_PER_DAY, date_of_minute, epoch_minute, instant, minute_number
 from tickmood.operators.joins import stack
-from tickmood.operators.keyed import latest_versions
+from tickmood.operators.keyed import latest_in_one_scan, latest_versions
 from tickmood.schemas import LONG, layout
 from tickmood.sources.datasets import stream_parquet
 from tickmood.sources.files import Location, OwnFolder, Usage
@@ -95,7 +95,8 @@ class DatedTable:
 
     def read(self, days: Iterable[Day] | None = None, narrow: Narrow = everything) -> DataFrame:
         """The rows of the given dates, or of all, that ``narrow`` keeps. An unwritten table is empty."""
-        return self._current_rows(self._folders(days).values(), lambda folders: narrow(self._scan(folders)))
+        dates = self._folders(days).values()
+        return self._current_rows(dates, lambda folders: narrow(self._scan(folders)), whole=True)
 
     def read_minutes(
         self, minutes: Collection[int], narrow: Narrow = everything, without_batch: str | None = None
@@ -119,6 +120,12 @@ class DatedTable:
         last_day = sorted(self.days() - {None})[-1:]
         return self._scan(chain(*self._folders(last_day).values())).agg(F.max(self.time_column)).first()[0]
 
+    def day_begins_before(self, moment: datetime) -> bool:
+        """Whether the moment's own date has an earlier row. Versions share their time, so none are merged for this."""
+        last = minute_number(moment)
+        rows = self._scan(chain(*self._folders([moment.date()]).values()), range(last - MINUTES_PER_DAY, last + 1))
+        return not rows.where(F.col(self.time_column) < instant(moment)).isEmpty()
+
     def usage(self, days: Iterable[Day] | None = None) -> dict[Day, Usage]:
         """The number and size of the files in each date's folder."""
         return {day: (self._root / self._name(day)).usage() for day in self._listed(self._root, days)}
@@ -207,8 +214,8 @@ class DatedTable:
         notes = rewrites.names("*/pending.json")
         return [(rewrites / note.partition("/")[0], json.loads((rewrites / note).read_text())) for note in notes]
 
-    def _current_rows(self, dates: Iterable[Collection[str]], scan: Scan) -> DataFrame:
-        """The rows that the folders of each of the dates stand for."""
+    def _current_rows(self, dates: Iterable[Collection[str]], scan: Scan, whole: bool = False) -> DataFrame:
+        """The rows that the folders of each of the dates stand for; ``scan`` reads them ``whole`` or by minute."""
         return scan(chain(*dates))
 
     def _scan(self, folders: Iterable[str], minutes: Collection[int] = ()) -> DataFrame:
@@ -353,13 +360,17 @@ class KeyedTable(BatchTable):
         """Insert or replace by key. ``rows`` must themselves be free of repeated keys."""
         self.append(rows, tag)
 
-    def _current_rows(self, dates: Iterable[Collection[str]], scan: Scan) -> DataFrame:
+    def _current_rows(self, dates: Iterable[Collection[str]], scan: Scan, whole: bool = False) -> DataFrame:
         settled, layered = [], []
         for batches in dates:
             (layered if len(batches) > 1 else settled).extend(batches)
         if not layered:
             return scan(settled)
-        merged = latest_versions(scan(layered), self.key, self.version)
+        if whole:
+            # A key has at most one version per batch.
+            merged = latest_in_one_scan(scan(layered), self.key, self.version, hot_keys=False)
+        else:
+            merged = latest_versions(scan(layered), self.key, self.version)
         return merged.unionByName(scan(settled)) if settled else merged
 
 

@@ -96,7 +96,9 @@ def restate_rvol(lake: Lake, settings: GoldSettings = GoldSettings()) -> None:
     """Bring the untouched minutes to the current volume baseline too, if any refresh has left some behind."""
     stale = _rvol_note(lake, "stale")
     if stale.exists():
-        upsert(lake.gold(), gold_rows(lake.minute_totals().read(), stored_baseline(lake, settings)), MINUTE_KEY)
+        days = lake.minute_totals().days()
+        restated = gold_rows(lake.minute_totals().read(days), stored_baseline(lake, settings))
+        upsert(lake.gold(), restated, MINUTE_KEY, days=days)
         stale.rename(_rvol_note(lake, f"restated-{uuid4().hex}"))
 
 
