@@ -13,10 +13,10 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tests import odd_rows
-from tests.support import assert_same_rows, at, frame, rows_of
+from tests.support import assert_same_rows, at, frame, rows_of, stopping
 from tickmood.operators.keyed import latest_in_one_scan
 from tickmood.operators.lexicon import Lexicon
-from tickmood.operators.mutations import delete_before
+from tickmood.operators.mutations import compact, delete_before
 from tickmood.plans.gold import store_history
 from tickmood.plans.maintenance import Upkeep, maintain
 from tickmood.plans.silver import silver_rows
@@ -24,9 +24,10 @@ from tickmood.schemas import FEEDS, INSTANT, LEXICON, LONG, MARKET, TEXT, layout
 from tickmood.sources.datasets import read_table
 from tickmood.sources.scratch import Scratch, materialize, small_frame
 from tickmood.sources.tables import DatedTable, KeyedTable
+from tickmood.streaming.following import Touched
 from tickmood.streaming.gold import restate_rvol, take_batch
 from tickmood.streaming.runner import Batch
-from tickmood.streaming.silver import refine_alone
+from tickmood.streaming.silver import refine, refine_alone, touched_minutes
 
 SCHEMA = layout(time=INSTANT, name=TEXT, version=LONG, note=TEXT)
 KEY = ("time", "name")
@@ -122,3 +123,27 @@ def test_gold_is_restated_without_a_copy_and_keeps_minutes_that_have_no_totals(s
         restate_rvol(lake)
     assert not copy.called
     assert_same_rows(lake.gold().read().select(columns), [*history, (at(-1), "AAA", 0.5), (at(), "AAA", 1.5)])
+
+
+def test_a_silver_batch_scans_bronze_once_whatever_its_tag(spark, lake):
+    bronze = stored_ticks(spark, *[(at(0, 5), "aaa-usd", 1)] * 98, (at(1), None, 1), ("unreadable", "BBB", 1))
+    assert 100 <= rows_read(spark, lambda: refine(lake, MARKET, None, Batch(bronze, 0, "load=#1"))) < 110
+    assert_same_rows(spark.read.parquet(lake.notices(MARKET).path), [(at(), "AAA-USD"), (at(1), None)])
+
+
+@pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.name)
+def test_odd_rows_touch_the_same_minutes_in_silver_as_in_bronze(spark, odd_dir, feed):
+    bronze = read_table(spark, odd_dir, feed.bronze_name)
+    assert_same_rows(touched_minutes(silver_rows(bronze, feed, one_scan=True), feed), touched_minutes(bronze, feed))
+
+
+def test_a_repeated_refresh_takes_gold_from_the_totals_that_it_has_just_computed(spark, lake, lexicon):
+    take_batch(lake, lexicon, {MARKET: stored_ticks(spark, (at(), "AAA", 10), (at(1), "AAA", 10))}, "load")
+    last = {MARKET: stored_ticks(spark, (at(1), "AAA", 30), (at(1), None, 1), first_id=2)}
+    with stopping(KeyedTable, "upsert", after=True):
+        take_batch(lake, lexicon, last, "refresh")
+    compact(lake.silver(MARKET))
+    with mock.patch.object(Touched, "read", autospec=True, side_effect=Touched.read) as read:
+        take_batch(lake, lexicon, last, "refresh")
+    assert not any(isinstance(call.args[1], DatedTable) for call in read.call_args_list)
+    assert_same_rows(lake.gold().read().select("window_start", "rvol"), [(at(), 1.0), (at(1), 1.5)])

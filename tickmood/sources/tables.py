@@ -25,6 +25,7 @@ from dataclasses import dataclass, field
 from datetime import date, datetime
 from functools import partial
 from itertools import chain, pairwise
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -314,7 +315,8 @@ class BatchTable(DatedTable):
 
     def read_batch(self, tag: str) -> DataFrame:
         """The rows that a batch has added, as long as no upkeep has run since."""
-        return self._scan(folder for folder in chain(*self._folders().values()) if folder.endswith(f"/batch={tag}"))
+        folders = chain(*self._folders().values())
+        return self._scan(folder for folder in folders if unquote(folder).endswith(f"/batch={tag}"))
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The appended rows as a stream. Rows that upkeep rewrites are delivered again."""

@@ -23,7 +23,7 @@ from tickmood.functions.columns import present
 from tickmood.functions.valence import SCORERS
 from tickmood.operators.joins import stack
 from tickmood.operators.lexicon import Lexicon
-from tickmood.operators.mutations import upsert
+from tickmood.operators.mutations import days_of, upsert
 from tickmood.plans.feeds import send_all_feeds
 from tickmood.plans.gold import (
     VOLUME_LOOKBACK,
@@ -59,10 +59,16 @@ class GoldSettings:
     baseline_per: BaselineUnit = "tick"
 
 
-def refresh_totals(lake: Lake, touched: Touched) -> None:
-    """Compute the touched minutes' totals from the ticks, news and posts that are stored now."""
+def refresh_totals(lake: Lake, touched: Touched) -> DataFrame:
+    """Store and return the touched minutes' totals, from the ticks, news and posts that are stored now."""
+    table = lake.minute_totals()
     totals = window_totals(*(touched.read(SilverHistory(lake, feed)) for feed in FEEDS))
-    upsert(lake.minute_totals(), totals, MINUTE_KEY, null_safe=True)
+    if isinstance(touched, Everything) or not table.days():
+        upsert(table, totals, MINUTE_KEY, null_safe=True)
+        return table.read()
+    totals = touched.scratch.keep(totals)
+    upsert(table, totals, MINUTE_KEY, null_safe=True, days=days_of(totals, table.time_column))
+    return totals
 
 
 def stored_baseline(lake: Lake, settings: GoldSettings) -> DataFrame:
@@ -81,8 +87,8 @@ def refresh_gold(lake: Lake, settings: GoldSettings, touched: Touched) -> None:
     """Refresh the touched minutes' totals, and upsert the measures that follow from them."""
     if not isinstance(touched, Everything):
         _rvol_note(lake, "stale").touch()
-    refresh_totals(lake, touched)
-    upsert(lake.gold(), gold_rows(touched.read(lake.minute_totals()), stored_baseline(lake, settings)), MINUTE_KEY)
+    totals = refresh_totals(lake, touched)
+    upsert(lake.gold(), gold_rows(totals, stored_baseline(lake, settings)), MINUTE_KEY)
 
 
 def refresh_and_restate(lake: Lake, settings: GoldSettings, touched: Touched) -> None:
@@ -199,8 +205,8 @@ def gold_incremental_refresh(
 
     last = {feed: lake.landed(feed).where(~early) for feed in FEEDS}
     take_batch(lake, lexicon, last, "refresh")
-    touched = stack(touched_minutes(rows, feed) for feed, rows in last.items()).distinct().toDF(*MINUTE_KEY)
-    return with_origin(lake.gold().read(), stored, touched)
+    touched = stack(touched_minutes(lake.silver(feed).read_batch("refresh"), feed) for feed in FEEDS)
+    return with_origin(lake.gold().read(), stored, touched.distinct().toDF(*MINUTE_KEY))
 
 
 def lake_sentiment_rescore(spark: SparkSession, data_dir: str, scorer: str = "full") -> DataFrame:
