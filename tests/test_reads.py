@@ -16,11 +16,12 @@ from tests import odd_rows
 from tests.support import assert_same_rows, at, frame, rows_of, stopping
 from tickmood.operators.keyed import latest_in_one_scan
 from tickmood.operators.lexicon import Lexicon
-from tickmood.operators.mutations import compact, delete_before
+from tickmood.operators.mutations import compact, delete_before, upsert
 from tickmood.plans.gold import store_history
 from tickmood.plans.maintenance import Upkeep, maintain
+from tickmood.plans.rescoring import rescore
 from tickmood.plans.silver import silver_rows
-from tickmood.schemas import FEEDS, INSTANT, LEXICON, LONG, MARKET, TEXT, layout
+from tickmood.schemas import FEEDS, INSTANT, LEXICON, LONG, MARKET, SOCIAL, TEXT, layout
 from tickmood.sources.datasets import read_table
 from tickmood.sources.scratch import Scratch, materialize, small_frame
 from tickmood.sources.tables import DatedTable, KeyedTable
@@ -147,3 +148,28 @@ def test_a_repeated_refresh_takes_gold_from_the_totals_that_it_has_just_computed
         take_batch(lake, lexicon, last, "refresh")
     assert not any(isinstance(call.args[1], DatedTable) for call in read.call_args_list)
     assert_same_rows(lake.gold().read().select("window_start", "rvol"), [(at(), 1.0), (at(1), 1.5)])
+
+
+def test_an_update_of_some_columns_neither_adds_nor_drops_a_row(spark, tmp_path):
+    table = DatedTable(spark, str(tmp_path), SCHEMA, "time")
+    changes = [(at(), "a", 0, None), (at(), None, 0, "keyless"), (at(days=1), "a", 0, "unmatched")]
+    updates = small_frame(spark, changes, SCHEMA).drop("version")
+    upsert(table, updates, KEY, insert=False)
+    assert not table.days()
+
+    untouched = [(at(), None, 3, "old"), (at(), "b", 4, "old"), (None, "a", 5, "old")]
+    table.replace_days(small_frame(spark, [(at(), "a", 1, "old"), (at(), "a", 2, "old"), *untouched], SCHEMA))
+    upsert(table, updates, KEY, insert=False)
+    assert_same_rows(table.read(), [(at(), "a", 1, None), (at(), "a", 2, None), *untouched])
+
+
+def test_rescoring_joins_gold_once(spark, lake, lexicon):
+    stored = ({"window_start": at(), "ticker": name, "rvol": 2.0, "sentiment_gap": 1.0} for name in ("A", "B", None))
+    gold = store_history(lake, frame(spark, stored, lake.gold().schema))
+    without_text = {"timestamp": at(), "ticker": "A", "sentiment_score": 1.0, "impact_score": 1.0, "arrival_id": 1}
+    lake.silver(SOCIAL).upsert(frame(spark, [without_text] * 2, lake.silver(SOCIAL).schema), "posts")
+    with mock.patch.object(DatedTable, "read", autospec=True, side_effect=DatedTable.read) as read:
+        rescore(lake, lexicon)
+    assert [call.args[0].path for call in read.call_args_list].count(gold.path) == 1
+    expected = [("A", 2.0, None), ("B", 2.0, 1.0), (None, 2.0, 1.0)]
+    assert_same_rows(gold.read().select("ticker", "rvol", "sentiment_gap"), expected)

Set the new sentiment with one join in lake_sentiment_rescore

Symptom: lake_sentiment_rescore read and shuffled gold and its totals twice each to change their sentiment columns.
Evidence: Each table was joined to the new means, the result was copied, and the table was then joined to that copy again.
Fix: An upsert can now set just some columns of the rows that it matches, which takes one left join and no copy.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1162 -> 1229 s, shuffle 4.15 -> 3.74 GB, spill 0.00 -> 0.00 GB, read 4.14 -> 2.54 GB, longest task 32 -> 39 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 5595 -> 4984 s, shuffle 23.44 -> 20.99 GB, spill 0.00 -> 0.00 GB, read 22.89 -> 13.93 GB, longest task 175 -> 167 s, peak JVM execution memory of a task 772 -> 805 MB; with hot keys, at 1 GB of input CPU 1374 -> 1144 s, shuffle 4.13 -> 3.72 GB, spill 0.00 -> 0.00 GB, read 4.13 -> 2.54 GB, longest task 39 -> 38 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -46,21 +46,32 @@ def latest_in_one_scan(rows: DataFrame, key: Sequence[str], version: str, hot_ke
     return ranked.where(current).select(rows.columns)
 
 
-def merge_rows(target: DataFrame, updates: DataFrame, key: Sequence[str], null_safe: bool = False) -> DataFrame:
+def merge_rows(
+    target: DataFrame, updates: DataFrame, key: Sequence[str], null_safe: bool = False, insert: bool = True
+) -> DataFrame:
     """``target`` with matching rows replaced by ``updates`` and the other updates inserted.
 
     ``updates`` has one row per key. A null in a key matches nothing, unless ``null_safe``.
+    Without ``insert`` they only set the columns that they have, in the rows that they match.
     """
-    return having_key(target, updates, key, null_safe, how="left_anti").unionByName(updates)
+    if insert:
+        return having_key(target, updates, key, null_safe, how="left_anti").unionByName(updates)
+    paired = having_key(target, updates.withColumn("found", F.lit(True)), key, null_safe, how="left")
+    changed = [name for name in updates.columns if name not in key]
+    values = {name: F.when(F.col("other_found"), F.col(f"other_{name}")).otherwise(F.col(name)) for name in changed}
+    return paired.withColumns(values).select(target.columns)
 
 
 def having_key(
     rows: DataFrame, others: DataFrame, key: Sequence[str], null_safe: bool = False, how: str = "left_semi"
 ) -> DataFrame:
-    """The rows whose key occurs in ``others`` or, with ``how="left_anti"``, doesn't."""
-    keys = others.select(*(F.col(name).alias(f"other_{name}") for name in key))
+    """The rows whose key occurs in ``others`` or, with ``how="left_anti"``, doesn't.
+
+    With ``how="left"`` all rows stay, and get the columns of their match as ``other_<name>``.
+    """
+    others = others.toDF(*(f"other_{name}" for name in others.columns))
     pairs = [(F.col(name), F.col(f"other_{name}")) for name in key]
-    return rows.join(keys, all_of(a.eqNullSafe(b) if null_safe else a == b for a, b in pairs), how)
+    return rows.join(others, all_of(a.eqNullSafe(b) if null_safe else a == b for a, b in pairs), how)
 
 
 def last_known(rows: DataFrame, key: Sequence[str], time: str, columns: Sequence[str]) -> DataFrame:

@@ -26,24 +26,27 @@ def upsert(
     key: Sequence[str],
     null_safe: bool = False,
     days: Collection[Day] | None = None,
+    insert: bool = True,
 ) -> None:
     """Replace the rows that match ``updates`` by key and insert the rest, creating the table if need be.
 
     The key includes the table's time column, so a row can only match within its own date.
     ``updates`` are first copied, to learn their dates. A caller who derives them from stored rows can
     save that by naming the ``days``, which must include every date on which an update falls.
+    Without ``insert`` the updates only set the columns that they have, in the rows that they match.
     """
     if table.time_column not in key:
         raise ValueError(f"the key {key} must include the table's time column {table.time_column}")
     if not table.days():
-        table.replace_days(updates)
+        if insert:
+            table.replace_days(updates)
         return
     with Scratch(table.spark) as scratch:
         if days is None:
             updates = scratch.keep(updates)
             days = days_of(updates, table.time_column)
         if days:
-            table.replace_days(merge_rows(table.read(days), updates, key, null_safe))
+            table.replace_days(merge_rows(table.read(days), updates, key, null_safe, insert))
 
 
 def replace_range(table: DatedTable, rows: DataFrame, start: datetime, end: datetime) -> None:

@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame
 from tickmood.concurrency import side_by_side
 from tickmood.functions.columns import present
 from tickmood.operators.lexicon import Lexicon
-from tickmood.operators.mutations import upsert
+from tickmood.operators.mutations import days_of, upsert
 from tickmood.plans.gold import sentiment_measures, window_totals
 from tickmood.plans.history import SilverHistory, note_lexicon
 from tickmood.plans.silver import SCORED_TEXT
 from tickmood.schemas import MARKET, MINUTE_KEY, NEWS, SOCIAL, Feed
 from tickmood.sources.lake import Lake
 from tickmood.sources.scratch import Scratch
-from tickmood.sources.tables import DatedTable
+from tickmood.sources.tables import DatedTable, Day
 
 
 def rescore(lake: Lake, lexicon: Lexicon) -> None:
@@ -33,9 +33,10 @@ def rescore(lake: Lake, lexicon: Lexicon) -> None:
     with Scratch(lake.spark) as scratch:
         totals = window_totals(lake.silver(MARKET).read([]), *texts)
         means = scratch.keep(totals.select(*MINUTE_KEY, "news_sentiment", "social_sentiment"))
+        text_days = days_of(means, "window_start")
         side_by_side(lake.spark, [
-            partial(_set_columns, lake.minute_totals(), means),
-            partial(_set_columns, lake.gold(), means.select(*MINUTE_KEY, *sentiment_measures())),
+            partial(_set_columns, lake.minute_totals(), means, text_days),
+            partial(_set_columns, lake.gold(), means.select(*MINUTE_KEY, *sentiment_measures()), text_days),
         ])
         posted = means.where(present("social_sentiment")).select(*MINUTE_KEY).toDF("minute", "ticker")
         posted.write.parquet(lake.notices(SOCIAL).path, mode="append")
@@ -50,8 +51,6 @@ def _rescore_texts(lake: Lake, feed: Feed, lexicon: Lexicon) -> None:
         table.replace_days(scratch.keep(scored))
 
 
-def _set_columns(table: DatedTable, values: DataFrame) -> None:
-    """Give the stored minutes that ``values`` names its other columns."""
-    replaced = set(values.columns) - set(MINUTE_KEY)
-    if table.days():
-        upsert(table, table.read().drop(*replaced).join(values, list(MINUTE_KEY)), MINUTE_KEY)
+def _set_columns(table: DatedTable, values: DataFrame, days: set[Day]) -> None:
+    """Give the stored minutes that ``values`` names, all on these ``days``, its other columns."""
+    upsert(table, values, MINUTE_KEY, days=days, insert=False)
